@@ -1,12 +1,12 @@
 """Jobs that run the song models through ``pyspark.ml``, for teams whose tooling expects that."""
 
-from pyspark.ml import Pipeline, Transformer
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.learning import spark_ml
-from tallyfit.learning.model import POLYNOMIAL, RIDGE, rmse
+from tallyfit.learning.model import RIDGE, rmse
 from tallyfit.learning.splits import TEST, TRAIN, SplitRule, StoredSplits
 from tallyfit.learning.tuning import RIDGE_PENALTIES
 from tallyfit.plans.song_inputs import song_lines
@@ -24,11 +24,6 @@ def _train(songs: DataFrame) -> DataFrame:
     return songs.where(F.col("split") == TRAIN)
 
 
-def _test_error(model: Transformer, songs: DataFrame) -> DataFrame:
-    scored = model.transform(songs.where(F.col("split") == TEST))
-    return scored.agg(F.count("*").alias("n"), rmse())
-
-
 def to_ml_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs as estimators see them, with each vector shown as an array."""
     songs, _ = _vectors(spark, data_dir)
@@ -46,13 +41,8 @@ def expanded_ridge_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of a chain that adds the terms of degree two, but fits on the features."""
     songs, width = _vectors(spark, data_dir)
     chain = Pipeline(stages=[spark_ml.polynomial_expander(), spark_ml.estimator(RIDGE, width)])
-    return _test_error(chain.fit(_train(songs)), songs)
-
-
-def expanded_elastic_net_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test error of a chain that adds the terms of degree two and fits an elastic net."""
-    songs, width = _vectors(spark, data_dir)
-    return _test_error(spark_ml.estimator(POLYNOMIAL, width).fit(_train(songs)), songs)
+    scored = chain.fit(_train(songs)).transform(songs.where(F.col("split") == TEST))
+    return scored.agg(F.count("*").alias("n"), rmse())
 
 
 def cross_validator_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,15 +13,15 @@ cells AS (
     SELECT *, len(numbers) > 1 AND len(list_filter(numbers, lambda x: isfinite(x))) = len(numbers)
         AS is_numeric
     FROM cells
+), first_numeric AS (
+    SELECT arg_min(len(numbers), line_id) AS n_fields FROM checked WHERE is_numeric
 ), judged AS (
     SELECT line_id, song_file, line,
         CASE WHEN NOT is_numeric THEN 'malformed'
-            WHEN len(numbers) <> (
-                SELECT arg_min(len(numbers), line_id) FROM checked WHERE is_numeric
-            ) THEN 'wrong_width' END AS problem,
+            WHEN len(numbers) <> n_fields THEN 'wrong_width' END AS problem,
         CASE WHEN problem IS NULL THEN numbers[1] END AS label,
         CASE WHEN problem IS NULL THEN numbers[2:] END AS features
-    FROM checked
+    FROM checked, first_numeric
 ), points AS MATERIALIZED (
     SELECT line_id, song_file, label AS raw_label, label - min(label) OVER () AS label, features,
         ('0x' || md5('42:' || line)[:8])::BIGINT AS draw, draw / 4294967296 AS u,

@@ -115,7 +115,6 @@ EXPECTED = {
     estimators.to_ml_frame: estimators_sql.ESTIMATOR_INPUT,
     estimators.model_predict: estimators_sql.RIDGE_PREDICTIONS,
     estimators.expanded_ridge_rmse: estimators_sql.RIDGE_TEST_ERROR,
-    estimators.expanded_elastic_net_rmse: estimators_sql.POLYNOMIAL_TEST_ERROR,
     estimators.cross_validator_scores: estimators_sql.PENALTY_SCORES,
     tracks.linear_predict: tracks_sql.PREDICTIONS,
     tracks.weight_set_rmse: tracks_sql.MODEL_ERRORS,
