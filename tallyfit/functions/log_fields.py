@@ -7,6 +7,8 @@ line costs only that field. Where a line holds several candidates, as two glued
 last one wins. White space, digits and word characters are the ASCII ones.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,14 +23,26 @@ def _group(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
+def _after_last(line: Column, mark: str, pattern: str, nth_last: int = 1) -> Column:
+    """The group of ``pattern`` after the last ``mark`` that is followed by a match.
+
+    In a regular line that is the ``nth_last`` mark, the last one that could be. Trying it first
+    halves the work, and leaves the search through the whole line to the few odd ones.
+    """
+    # Without enough marks the whole text comes back, and no pattern can begin with its "#".
+    usual_place = F.substring_index(F.concat(F.lit("#"), line), mark, -nth_last)
+    anywhere = _group(line, rf"(?s)^.*{re.escape(mark)}{pattern}")
+    return F.coalesce(_group(usual_place, rf"(?s)^{pattern}"), anywhere)
+
+
 def host(line: Column) -> Column:
     """The token that starts the line, provided that white space follows it."""
-    return _group(line, r"^(\S++)\s")
+    return _group(line, r"^(\S+)\s")
 
 
 def date(line: Column) -> Column:
     """The text in the last brackets that have the shape of a date, real or not."""
-    return _group(line, rf"(?s)^.*\[({DATE_SHAPE})\]")
+    return _after_last(line, "[", rf"({DATE_SHAPE})\]")
 
 
 def request_uri(line: Column) -> Column:
@@ -36,22 +50,22 @@ def request_uri(line: Column) -> Column:
 
     The two alternatives keep the search linear on a long URI whose closing quote is missing.
     """
-    return _group(line, r'(?s)^.*"\w++\s++(\S++(?=[^"]*+")|\S+(?="))')
+    return _after_last(line, '"', r'\w+\s+((?>\S+)(?=[^"]*")|\S+(?="))', nth_last=2)
 
 
 def _response(line: Column) -> Column:
     """The rest of the line from the last token that follows a quote and white space."""
-    return F.regexp_extract(line, r'(?s)^.*"\s++(.+)', 1)
+    return _after_last(line, '"', r"\s+(\S.*)")
 
 
 def status(line: Column) -> Column:
     """The first token after the request, if it is all digits and fits an int."""
-    return _group(_response(line), r"^(\d++)(?!\S)").try_cast("int")
+    return _group(_response(line), r"^(\d+)(?!\S)").try_cast("int")
 
 
 def response_bytes(line: Column) -> Column:
     """The token that ends the line after the status, if it is all digits and fits a bigint."""
-    return _group(_response(line), r"\s(\d++)\z").try_cast("bigint")
+    return _group(_response(line), r"\s(\d+)\z").try_cast("bigint")
 
 
 def utc_time(log_date: Column) -> Column:

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 # A decimal number with optional padding. Spark's cast alone would also take "1f", "0x1p3" or "NaN".
 NUMBER = r"\s*+[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?+\d++)?+\s*+"
 
+# On nothing but digits and "+,-./" the cast is strict enough, and this test is far quicker.
+PLAIN_LINE = r"^[+-9]+\z"
+
 
 def numbers(line: Column) -> Column:
-    """The line's numbers; null unless it holds at least two and nothing else.
+    """The line's fields as doubles, ignoring commas at its very end.
 
-    Commas at the very end are ignored. A number too large for a double becomes infinite.
+    If any field isn't a number, the array is null or holds a null. A number too large for a
+    double becomes infinite.
     """
-    fields = F.split(F.rtrim(line, F.lit(",")), ",")
-    return F.when(line.rlike(rf"^{NUMBER}(?:,{NUMBER})++,*+\z"), fields.try_cast("array<double>"))
+    trimmed = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    can_be_cast = line.rlike(PLAIN_LINE) | line.rlike(rf"^{NUMBER}(?:,{NUMBER})*+,*+\z")
+    return F.when(can_be_cast, F.split(trimmed, ",").try_cast("array<double>"))

@@ -25,12 +25,16 @@ def is_valid() -> Column:
     return F.col("problem").isNull()
 
 
+def _is_numeric(values: Column) -> Column:
+    return is_finite_vector(values) & (F.size(values) > 1)
+
+
 def find_width(lines: DataFrame) -> int:
     """The number of features in the first numeric line, or 0 if no line is numeric."""
     lines = lines.select("line_id", "line")
     for candidates in (lines.orderBy("line_id").limit(OPENING_LINES), lines):
         values = with_column_once(candidates, "values", numbers(F.col("line")))
-        numeric = values.where(is_finite_vector(F.col("values")))
+        numeric = values.where(_is_numeric(F.col("values")))
         n_values = numeric.agg(F.min_by(F.size("values"), "line_id")).first()[0]
         if n_values:
             return n_values - 1
@@ -44,9 +48,7 @@ def parse_points(lines: DataFrame, width: int) -> DataFrame:
     neither label nor features.
     """
     values = F.col("_values")
-    problem = F.when(~is_finite_vector(values), MALFORMED).when(
-        F.size(values) != width + 1, WRONG_WIDTH
-    )
+    problem = F.when(~_is_numeric(values), MALFORMED).when(F.size(values) != width + 1, WRONG_WIDTH)
     parsed = with_column_once(lines, "_values", numbers(F.col("line")))
     return parsed.withColumn("problem", problem).select(
         *lines.columns,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions import log_fields
+from tallyfit.operators.columns import with_column_once
 
 # The fields of a record, each with the value that stands in for it when it is missing.
 DEFAULTS = {"host": "0", "date": "0", "request_uri": "0", "status": 0, "bytes": 0}
@@ -42,7 +43,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
 
 def parse_requests_only(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_log`, but without the lines in which no request can be found."""
-    return fill_defaults(find_fields(lines).dropna(subset="request_uri")).drop("line")
+    found = with_column_once(find_fields(lines), "request_uri", F.col("request_uri"))
+    return fill_defaults(found.dropna(subset="request_uri")).drop("line")
 
 
 def distinct_requests(archive: DataFrame, *columns: str) -> DataFrame:

@@ -70,13 +70,14 @@ def newly_broken_paths(records: DataFrame, archive: DataFrame) -> DataFrame:
         .agg(n_not_found(), F.max("line_id").alias("line_id"))
         .withColumn("not_found_line_id", F.when(F.col("n_not_found") > 0, F.col("line_id")))
     )
+    is_real = F.col("request_uri") != DEFAULTS["request_uri"]
+    ends_missing = F.max("not_found_line_id") == F.max(F.when(is_real, F.col("line_id")))
     by_uri = by_host.groupBy("request_uri").agg(
         F.sum("n_not_found").alias("n_not_found"),
         F.count("turned_away").alias("n_hosts"),
-        (F.max("not_found_line_id") == F.max("line_id")).alias("ends_missing"),
+        ends_missing.alias("is_broken"),
     )
-    broken = by_uri.where(F.col("ends_missing") & (F.col("request_uri") != DEFAULTS["request_uri"]))
-    return served.join(broken.drop("ends_missing"), "request_uri")
+    return served.join(by_uri.where("is_broken").drop("is_broken"), "request_uri")
 
 
 def dominant_items(records: DataFrame, min_share: float = 0.01, error: float = 0.001) -> DataFrame:
