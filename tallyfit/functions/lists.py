@@ -1,5 +1,7 @@
 """Operations on lists and strings that are held in one row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,25 +28,27 @@ def second_to_last(values: Column) -> Column:
     return F.try_element_at(values, F.lit(-2))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, not again for every element of a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def most_frequent(strings: Column) -> Column:
     """``struct<value, n>``: the commonest of an array's strings, ties going to the smallest.
 
-    An empty array gives a null value and a count of 0.
+    The array must hold no nulls. An empty or null array gives a null value and a count of 0.
     """
 
-    def tally(value: Column, n: Column) -> Column:
-        return F.struct(value.alias("value"), n.alias("n"))
-
-    def state(run: Column, best: Column) -> Column:
-        return F.struct(run.alias("run"), best.alias("best"))
+    def longest_run(ordered: Column) -> Column:
+        def pick(starts: Column) -> Column:
+            lengths = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
+            n = F.array_max(lengths)
+            start = F.get(starts, F.array_position(lengths, n).cast("int") - 1)
+            return F.struct(F.get(ordered, start).alias("value"), F.zeroifnull(n).alias("n"))
 
-    def longest(seen: Column) -> Column:
-        return F.when(seen["run"]["n"] > seen["best"]["n"], seen["run"]).otherwise(seen["best"])
+        def starts_run(i: Column) -> Column:
+            return ~F.get(ordered, i).eqNullSafe(F.get(ordered, i - 1))
 
-    def advance(seen: Column, value: Column) -> Column:
-        extended = state(tally(value, seen["run"]["n"] + 1), seen["best"])
-        restarted = state(tally(value, F.lit(1)), longest(seen))
-        return F.when(value == seen["run"]["value"], extended).otherwise(restarted)
+        return _given(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), starts_run), pick)
 
-    nothing = tally(F.lit(None).cast("string"), F.lit(0))
-    return F.aggregate(F.sort_array(strings), state(nothing, nothing), advance, longest)
+    return _given(F.sort_array(strings), longest_run)

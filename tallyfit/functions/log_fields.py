@@ -20,7 +20,8 @@ MAX_OFFSET_MINUTES = 18 * 60
 
 
 def _group(text: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    # Null without a match. ``nullif(regexp_extract(...), '')`` would search twice in a filter.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def _after_last(line: Column, mark: str, pattern: str, nth_last: int = 1) -> Column:

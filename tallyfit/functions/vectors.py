@@ -1,4 +1,9 @@
-"""Arithmetic on ``array<double>`` columns of any length."""
+"""Arithmetic on ``array<double>`` columns of any length.
+
+Spark interprets loops over arrays, which is some twenty times slower than compiled code. So where
+the usual ``width`` is known and small, the arithmetic is spelled out element by element, and the
+loop is kept for the other rows. These functions take column names.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,55 +11,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Longer sums would make the generated method too large for the JVM to compile.
-MAX_UNROLLED_TERMS = 32
+# Beyond this width the generated method would be too large for the JVM to compile.
+MAX_SPELLED_WIDTH = 16
 
 
-def finite_or_null(value: Column) -> Column:
+def finite_or_null(value: str) -> Column:
     """The value, or null if it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(value) < math.inf, F.col(value))
 
 
-def is_finite_vector(vector: Column) -> Column:
+def is_finite_vector(vector: Column | str) -> Column:
     """True if the array is non-empty and holds only finite numbers; never null."""
     # The overlap is null when nothing matches but an element is null.
     holds_odd_value = F.arrays_overlap(vector, F.lit([math.nan, math.inf, -math.inf]))
     return holds_odd_value.eqNullSafe(False) & (F.size(vector) > 0)
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays of the same length."""
+def _elements(vector: str, width: int) -> list[str]:
+    return [f"coalesce(get(`{vector}`, {j}), 0D)" for j in range(width)]
+
+
+def _sum_of_products(left: Sequence[str], right: Sequence[str]) -> Column:
+    return F.expr(" + ".join(["0D", *(f"{a} * {b}" for a, b in zip(left, right))]))
+
+
+def _looped_dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def vector_literal(values: Sequence[float]) -> Column:
-    """A constant array, sent to Spark as one string rather than with a call per element."""
-    text = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(text), ",").cast("array<double>")
+def dot(left: str, right: str, width: int = 0) -> Column:
+    """The dot product of two arrays of the same length; quickest up to length ``width``."""
+    width = min(width, MAX_SPELLED_WIDTH)
+    spelled = _sum_of_products(_elements(left, width), _elements(right, width))
+    return F.when(F.size(left) <= width, spelled).otherwise(_looped_dot(left, right))
 
 
-def weighted_sum(vector: Column, weights: Sequence[float]) -> Column:
-    """The dot product with constant weights; a short one is spelled out so that it compiles."""
-    if len(weights) > MAX_UNROLLED_TERMS:
-        return dot(vector, vector_literal(weights))
-    return sum((vector[j] * float(weight) for j, weight in enumerate(weights)), F.lit(0.0))
+def weighted_sum(vector: str, weights: Sequence[float]) -> Column:
+    """The dot product of an array with as many constant weights."""
+    constants = [f"double('{float(weight)!r}')" for weight in weights]
+    if len(weights) > MAX_SPELLED_WIDTH:
+        return _looped_dot(vector, F.expr(f"array({', '.join(constants)})"))
+    return _sum_of_products(_elements(vector, len(weights)), constants)
 
 
-def _scaled(vector: Column, factor: Column) -> Column:
+def _scaled(vector: Column | str, factor: Column) -> Column:
     return F.transform(vector, lambda value: value * factor)
 
 
-def ordered_products(vector: Column) -> Column:
+def _spelled_or_looped(vector: str, width: int, terms: Sequence[str], looped: Column) -> Column:
+    if not 0 < width <= MAX_SPELLED_WIDTH:
+        return looped
+    return F.when(F.size(vector) == width, F.expr(f"array({', '.join(terms)})")).otherwise(looped)
+
+
+def ordered_products(vector: str, width: int = 0) -> Column:
     """All d*d products: [2, 3, 5] gives [4, 6, 10, 6, 9, 15, 10, 15, 25]."""
-    return F.flatten(F.transform(vector, lambda value: _scaled(vector, value)))
+    x = _elements(vector, width)
+    looped = F.flatten(F.transform(vector, lambda value: _scaled(vector, value)))
+    return _spelled_or_looped(vector, width, [f"{a} * {b}" for a in x for b in x], looped)
 
 
-def distinct_products(vector: Column) -> Column:
+def distinct_products(vector: str) -> Column:
     """Each pairwise product once: [2, 3, 5] gives [4, 6, 9, 10, 15, 25]."""
-    return F.flatten(F.transform(vector, lambda value, j: _scaled(F.slice(vector, 1, j + 1), value)))
+    rows = F.transform(vector, lambda value, j: _scaled(F.slice(vector, 1, j + 1), value))
+    return F.flatten(rows)
 
 
-def polynomial_terms(vector: Column) -> Column:
+def polynomial_terms(vector: str, width: int = 0) -> Column:
     """The monomials of degree one and two: [2, 3, 5] gives [2, 4, 3, 6, 9, 5, 10, 15, 25].
 
     The order is that of ``pyspark.ml.feature.PolynomialExpansion``.
@@ -63,4 +86,6 @@ def polynomial_terms(vector: Column) -> Column:
     def terms_ending_in(value: Column, j: Column) -> Column:
         return _scaled(F.array_prepend(F.slice(vector, 1, j + 1), 1.0), value)
 
-    return F.flatten(F.transform(vector, terms_ending_in))
+    x = _elements(vector, width)
+    terms = [f"{a} * {b}" for j, b in enumerate(x) for a in ["1D", *x[: j + 1]]]
+    return _spelled_or_looped(vector, width, terms, F.flatten(F.transform(vector, terms_ending_in)))

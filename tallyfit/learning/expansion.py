@@ -4,6 +4,7 @@ from enum import StrEnum
 
 import numpy as np
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tallyfit.functions import vectors
 
@@ -35,13 +36,13 @@ class Expansion(StrEnum):
         has_twins = self is Expansion.PRODUCTS
         return [2 if has_twins and i != j else 1 for i, j in self.terms(width)]
 
-    def column(self, features: Column) -> Column:
-        """The terms' values for an array of features."""
+    def column(self, features: str) -> Column:
+        """The terms' values for the array column named ``features``."""
         if self is Expansion.PRODUCTS:
             return vectors.distinct_products(features)
         if self is Expansion.POLYNOMIAL:
             return vectors.polynomial_terms(features)
-        return features
+        return F.col(features)
 
 
 def fold_twins(weights: np.ndarray) -> np.ndarray:

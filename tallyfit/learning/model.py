@@ -2,11 +2,14 @@
 
 from dataclasses import asdict, dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.errors import StoredStateError
-from tallyfit.functions.vectors import dot, is_finite_vector, vector_literal, weighted_sum
+from tallyfit.functions.vectors import is_finite_vector, weighted_sum
 from tallyfit.learning.expansion import Expansion
 from tallyfit.sources.journal import Journal
 
@@ -51,19 +54,32 @@ class LinearModel:
     expansion: Expansion = Expansion.LINEAR
     label_shift: float = 0.0
 
-    def accepts(self, features: Column) -> Column:
-        """Whether the features have the model's width and are all finite."""
-        return is_finite_vector(features) & (F.size(features) == self.width)
+    def accepts(self) -> Column:
+        """Whether a row's ``features`` have the model's width and are all finite."""
+        return is_finite_vector("features") & (F.size("features") == self.width)
 
-    def prediction(self, features: Column) -> Column:
-        """The predicted shifted label, for features that the model accepts."""
+    def prediction(self) -> Column:
+        """The predicted shifted label, for a row whose ``features`` the model accepts."""
         if self.expansion is Expansion.LINEAR:
-            return weighted_sum(features, self.weights) + self.intercept
-        return dot(self.expansion.column(features), vector_literal(self.weights)) + self.intercept
+            return weighted_sum("features", self.weights) + self.intercept
+
+        # With a 1 put before the features, the model is x' M x, and no term need be formed.
+        matrix = np.zeros((self.width + 1, self.width + 1))
+        matrix[tuple(zip(*self.expansion.terms(self.width)))] = self.weights
+        matrix[0, 0] = self.intercept
+
+        @F.arrow_udf("double")
+        def quadratic_form(features: pa.Array) -> pa.Array:
+            x = np.insert(features.flatten().to_numpy().reshape(-1, len(matrix) - 1), 0, 1, axis=1)
+            values = np.einsum("ij,ij->i", x @ matrix, x)
+            nulls = pa.nulls(len(features), pa.float64())
+            return pc.replace_with_mask(nulls, features.is_valid(), values)
+
+        return quadratic_form(F.when(self.accepts(), F.col("features")))
 
     def transform(self, points: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each row's ``features``."""
-        return points.withColumn("prediction", self.prediction(F.col("features")))
+        return points.withColumn("prediction", self.prediction())
 
     def numbered_weights(self) -> list[tuple[int, float]]:
         """``(0, intercept)``, followed by the weights numbered from 1."""

@@ -4,6 +4,8 @@ The input has a ``line`` and a ``line_id`` that gives the order. A line is *nume
 at least two finite numbers and nothing else. The first numeric line sets the *width* d.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,8 +91,8 @@ def load_clean_point_files(lines: DataFrame, width: int, file: str, path: str) -
     faults = {
         f"n_{problem}": F.col("problem").eqNullSafe(problem) for problem in (MALFORMED, WRONG_WIDTH)
     }
-    columns = ["line_id", "label", "features"]
-    return load_clean_files(parse_points(lines, width), file, faults, columns, path)
+    parse = partial(parse_points, width=width)
+    return load_clean_files(lines, file, parse, faults, ["line_id", "label", "features"], path)
 
 
 def preview(lines: DataFrame, width: int, k: int = 5) -> DataFrame:

@@ -158,7 +158,7 @@ class ScannedSample(Sample):
         return np.array([row.slope for row in rows]), rows[0].rmse
 
     def _sd(self, expansion: Expansion) -> np.ndarray:
-        terms = self._points.select(F.posexplode(expansion.column(F.col("features"))))
+        terms = self._points.select(F.posexplode(expansion.column("features")))
         rows = sorted(terms.groupBy("pos").agg(F.stddev_pop("col").alias("sd")).collect())
         return np.array([self.moments.sd()[0], *(row.sd for row in rows)])
 

@@ -8,7 +8,7 @@ reading and a model *match* if features and weights are equally long, non-empty
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.vectors import dot, finite_or_null, is_finite_vector
+from tallyfit.functions.vectors import MAX_SPELLED_WIDTH, dot, finite_or_null, is_finite_vector
 from tallyfit.learning.model import LinearModel, rmse
 from tallyfit.operators.quantiles import approximate_percentiles
 from tallyfit.sources.stored_table import Batch, KeyedTable
@@ -24,9 +24,12 @@ class ModelTable:
 
     def __init__(self, models: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.models = models
-        usable = models.where(is_finite_vector(F.col("weights")))
-        self._usable = usable.withColumn("width", F.size("weights"))
-        size = self._usable.agg(F.zeroifnull(F.sum(F.col("width") * 8 + 64))).first()[0]
+        width = F.size("weights")
+        self._usable = models.where(is_finite_vector("weights")).withColumn("width", width)
+        size, self._spelled_width = self._usable.agg(
+            F.zeroifnull(F.sum(width * 8 + 64)),
+            F.zeroifnull(F.max(F.when(width <= MAX_SPELLED_WIDTH, width))),
+        ).first()
         self._is_small = size <= max_broadcast_bytes
 
     def score(self, readings: DataFrame) -> DataFrame:
@@ -35,12 +38,12 @@ class ModelTable:
         The prediction is the dot product. The label is the release year minus the model's
         ``base_year``, or null if the year isn't known.
         """
-        readings = readings.where(is_finite_vector(F.col("features")))
+        readings = readings.where(is_finite_vector("features"))
         return self._pair(readings.withColumn("width", F.size("features"))).select(
             "model_id",
             *READING_KEY,
-            dot(F.col("weights"), F.col("features")).alias("prediction"),
-            (finite_or_null(F.col("release_year")) - F.col("base_year")).alias("label"),
+            dot("weights", "features", self._spelled_width).alias("prediction"),
+            (finite_or_null("release_year") - F.col("base_year")).alias("label"),
             "base_year",
             "features",
         )
@@ -60,7 +63,7 @@ def predicted_year() -> Column:
 
 
 def _has_year() -> Column:
-    return finite_or_null(F.col("release_year")).isNotNull()
+    return finite_or_null("release_year").isNotNull()
 
 
 def predictions(readings: DataFrame, models: ModelTable) -> DataFrame:
@@ -100,14 +103,13 @@ def estimate_missing_years(readings: DataFrame, model: LinearModel) -> DataFrame
 
     ``measured_at`` and ``predicted_year`` are null if the model accepts none of its readings.
     """
-    features = F.col("features")
-    usable = model.accepts(features)
+    usable = model.accepts()
     # Scoring first leaves three numbers per reading to shuffle instead of its features.
     scored = readings.select(
         "track_id",
         _has_year().alias("dated"),
         F.when(usable, F.col("measured_at")).alias("measured_at"),
-        F.when(usable, model.prediction(features) + model.label_shift).alias("predicted_year"),
+        F.when(usable, model.prediction() + model.label_shift).alias("predicted_year"),
     )
     dated = F.bool_or("dated").alias("dated")
     tracks = scored.groupBy("track_id").agg(*_latest_prediction(), dated)
@@ -140,7 +142,7 @@ class CurrentPredictions:
         # Only a track's latest reading of each width can be current, so only that is scored.
         reading = F.struct("measured_at", "release_year", "features")
         latest = (
-            readings.where(is_finite_vector(F.col("features")))
+            readings.where(is_finite_vector("features"))
             .groupBy("track_id", F.size("features"))
             .agg(F.max_by(reading, "measured_at").alias("reading"))
             .select("track_id", "reading.*")

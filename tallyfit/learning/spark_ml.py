@@ -43,11 +43,12 @@ def estimator(regression: Regression, width: int) -> Pipeline:
         return Pipeline(stages=[_regressor(regression, "features")])
     if regression.expansion is Expansion.POLYNOMIAL:
         return Pipeline(stages=[polynomial_expander(), _regressor(regression, "terms")])
-    # Interaction needs two different columns of a declared size.
+    # Interaction needs two different columns that describe their elements, as assembled ones do.
     sized = VectorSizeHint(inputCol="features", size=width, handleInvalid="optimistic")
-    copy = VectorAssembler(inputCols=["features"], outputCol="features_again")
-    products = Interaction(inputCols=["features", "features_again"], outputCol="terms")
-    return Pipeline(stages=[sized, copy, products, _regressor(regression, "terms")])
+    sides = ["left_factors", "right_factors"]
+    copies = [VectorAssembler(inputCols=["features"], outputCol=side) for side in sides]
+    products = Interaction(inputCols=sides, outputCol="terms")
+    return Pipeline(stages=[sized, *copies, products, _regressor(regression, "terms")])
 
 
 def cross_validator(chain: Pipeline, penalties: Sequence[float], n_folds: int) -> CrossValidator:

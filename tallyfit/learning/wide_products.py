@@ -8,14 +8,14 @@ The passes drive conjugate gradients, preconditioned by the features' own second
 undoes their scales and correlations, so a few dozen passes do where there are enough points.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyfit.errors import DivergenceError
 from tallyfit.learning.moments import Moments, labels_and_features
@@ -27,6 +27,8 @@ TOLERANCE = 1e-6
 # The tasks' sums are collected as they are up to this size, and added up on the cluster beyond it.
 MAX_COLLECTED_BYTES = 32 * 2**20
 
+POINTS_WORTH_A_TASK = 10_000
+
 BlockSum = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -52,7 +54,7 @@ def fit_products(
     def opening_sums(y: np.ndarray, x: np.ndarray) -> np.ndarray:
         return np.stack([x.T @ x, (x * x).T @ (x * x), (x.T * (y - label_mean)) @ x])
 
-    with _cached_blocks(points) as blocks:
+    with closing(_Blocks(points, label.n, width)) as blocks:
         means, mean_squares, pull = blocks.sum(opening_sums, (3, width, width)) / label.n
         variances = mean_squares - means**2
         if not np.isfinite(variances).all():
@@ -98,42 +100,45 @@ def _scaled_inverse(second_moments: np.ndarray) -> np.ndarray:
 
 
 class _Blocks:
-    """Points packed into dense matrices, so that a pass decodes no single rows."""
+    """Points cached as dense matrices, so that a pass decodes no single rows."""
+
+    def __init__(self, points: DataFrame, n_points: int, width: int):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                yield _as_batch(np.column_stack(labels_and_features(batch)))
+
+        self._width = width
+        self._max_tasks = math.ceil(n_points / POINTS_WORTH_A_TASK)
+        points = points.select("label", "features").coalesce(self._max_tasks)
+        self._packed = points.mapInArrow(pack, "values binary").persist()
 
-    def __init__(self, packed: DataFrame):
-        self._packed = packed
-        self._n_tasks = packed.select(F.count_distinct("task")).first()[0]
+    def close(self) -> None:
+        self._packed.unpersist()
 
     def sum(self, block_sum: BlockSum, shape: tuple[int, ...]) -> np.ndarray:
-        """Add up ``block_sum(labels, features)`` over all blocks."""
-
-        def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = None
-            for batch in batches:
-                for n, values in zip(batch.column("n"), batch.column("values")):
-                    rows = np.frombuffer(values.as_buffer()).reshape(n.as_py(), -1)
-                    part = block_sum(rows[:, 0], rows[:, 1:])
-                    total = part if total is None else total + part
-            if total is not None:
-                yield pa.record_batch({"cells": pa.array([total.ravel()])})
-
-        sums = self._packed.mapInArrow(task_sum, "cells array<double>")
-        if self._n_tasks * 8 * np.prod(shape) <= MAX_COLLECTED_BYTES:
-            return np.sum([row.cells for row in sums.collect()], axis=0).reshape(shape)
-        cells = sums.select(F.posexplode("cells")).groupBy("pos").agg(F.sum("col").alias("total"))
-        return cells.toArrow().sort_by("pos").column("total").to_numpy().reshape(shape)
-
-
-@contextmanager
-def _cached_blocks(points: DataFrame) -> Iterator[_Blocks]:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows = np.column_stack(labels_and_features(batch))
-            yield pa.record_batch({"n": [len(rows)], "values": [rows.tobytes()]})
-
-    packed = points.select("label", "features").mapInArrow(pack, "n bigint, values binary")
-    packed = packed.withColumn("task", F.spark_partition_id()).persist()
-    try:
-        yield _Blocks(packed)
-    finally:
-        packed.unpersist()
+        """Add up ``block_sum(labels, features)``, an array of the given shape, over all blocks."""
+        n_columns = self._width + 1
+
+        def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (values.reshape(-1, n_columns) for values in _arrays(batches))
+            return _total(block_sum(block[:, 0], block[:, 1:]) for block in blocks)
+
+        sums = self._packed.mapInArrow(sum_blocks, "values binary")
+        n_collected = max(1, MAX_COLLECTED_BYTES // (8 * math.prod(shape)))
+        if self._max_tasks > n_collected:
+            gathered = sums.repartition(n_collected)
+            sums = gathered.mapInArrow(lambda batches: _total(_arrays(batches)), "values binary")
+        return sum(np.frombuffer(row["values"]) for row in sums.collect()).reshape(shape)
+
+
+def _as_batch(values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"values": [values.tobytes()]})
+
+
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(values.as_buffer()) for batch in batches for values in batch.column(0))
+
+
+def _total(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    if (first := next(arrays, None)) is not None:
+        yield _as_batch(sum(arrays, first))

@@ -17,6 +17,7 @@ from tallyfit.learning.splits import SPLITS, TEST, TRAIN, VALIDATION, StoredSpli
 from tallyfit.learning.study import Study
 from tallyfit.learning.tuning import cross_validate
 from tallyfit.sources.journal import Journal
+from tallyfit.sources.tables import small_table
 from tallyfit.sources.text_files import read_numbered_lines
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,9 @@ class RegressionReport:
     test_labels: list[float]
     scores: list[Score]
 
+    def score_table(self, spark: SparkSession) -> DataFrame:
+        return small_table(spark, self.scores, "model string, split string, rmse double")
+
 
 def first_values(rows: DataFrame, column: str, k: int) -> list:
     """A column's values in the first ``k`` rows by ``line_id``, for showing to a person."""

@@ -4,14 +4,16 @@ A gram is a run of k code points within one text; overlaps count. A shorter text
 whole, and null and empty texts have none. Nothing is normalised.
 
 A row per gram would mean a row per character. Tasks therefore count whole stretches of text in
-Arrow, and Spark shuffles and adds up only those counts.
+NumPy, and Spark shuffles and adds up only those counts.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,45 +79,60 @@ def _summed_counts(texts: DataFrame, column: str, k: int, error: float) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for stretch in _stretches(batch.column(0)):
-                grams, n = _count_grams(stretch, k)
-                total = int(n.sum())
-                common = n > error * total
-                grams = pa.concat_arrays([grams.filter(common), pa.nulls(1, grams.type)])
-                yield pa.record_batch({"gram": grams, "n": np.append(n[common], total)})
+                total = sum(max(len(text) - k + 1, 1) for text in stretch)
+                counts = {None: total} | _count_grams(stretch, k, more_than=error * total)
+                grams = pa.array(counts.keys(), batch.column(0).type)
+                yield pa.record_batch({"gram": grams, "n": list(counts.values())})
 
     filled = texts.select(column).where(F.col(column) != "")
     partial = filled.mapInArrow(count, "gram string, n bigint")
     return partial.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _stretches(texts: pa.Array) -> Iterator[pa.Array]:
+def _stretches(texts: pa.Array) -> Iterator[list[str]]:
     stretch_of_text = np.cumsum(pc.binary_length(texts).to_numpy()) // STRETCH_BYTES
     _, firsts, sizes = np.unique(stretch_of_text, return_index=True, return_counts=True)
     for first, size in zip(firsts, sizes):
-        yield texts.slice(first, size)
+        yield texts.slice(first, size).to_pylist()
 
 
-def _count_grams(texts: pa.Array, k: int) -> tuple[pa.Array, np.ndarray]:
-    """The distinct grams of non-empty texts, and their counts."""
-    lengths = pc.utf8_length(texts).to_numpy()
-    is_long = lengths >= k
-    joined = b"".join(texts.filter(is_long).cast(pa.large_binary()).to_pylist())
-    starts_code_point = (np.frombuffer(joined, np.uint8) & 0xC0) != 0x80
-    boundaries = np.append(np.flatnonzero(starts_code_point), len(joined))
+def _count_grams(texts: list[str], k: int, more_than: float) -> dict[str, int]:
+    """The grams that occur ``more_than`` so often in non-empty texts, with their counts."""
+    short = Counter(text for text in texts if len(text) < k)
+    counts = {gram: n for gram, n in short.items() if n > more_than}
+    long = [text for text in texts if len(text) >= k]
+    if not long:
+        return counts
 
-    within_one_text = np.ones(len(boundaries) - 1, bool)
-    text_ends = np.cumsum(lengths[is_long])
+    points = np.frombuffer("".join(long).encode("utf-32-le"), "<u4")
+    starts_gram = np.ones(len(points), bool)
+    text_ends = np.cumsum([len(text) for text in long])
     for back in range(1, k):
-        within_one_text[text_ends - back] = False
-
-    # Every k-th gram begins where the one before ends, so they form a string array without a copy.
-    pieces = [texts.filter(~is_long).cast(pa.large_string())]
-    for phase in range(min(k, len(boundaries) - k)):
-        offsets = boundaries[phase::k].copy()
-        size = len(offsets) - 1
-        valid = np.packbits(within_one_text[phase::k], bitorder="little")
-        buffers = [pa.py_buffer(part) for part in (valid, offsets, joined)]
-        pieces.append(pa.Array.from_buffers(pa.large_string(), size, buffers))
-    counts = pa.chunked_array(pieces).value_counts()
-    counts = counts.filter(counts.field("values").is_valid())
-    return counts.field("values").cast(texts.type), counts.field("counts").to_numpy()
+        starts_gram[text_ends - back] = False
+
+    runs, n = _count_runs(points, k, starts_gram[: len(points) - k + 1], more_than)
+    joined = runs.astype("<u4").tobytes().decode("utf-32-le")
+    return counts | dict(zip((joined[i : i + k] for i in range(0, len(joined), k)), n.tolist()))
+
+
+def _count_runs(
+    points: np.ndarray, k: int, wanted: np.ndarray, more_than: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count the ``wanted`` runs of k code points; return the common ones as rows, and counts."""
+    is_used = np.bincount(points) > 0
+    alphabet = np.flatnonzero(is_used)
+    base = len(alphabet)
+    if base**k >= 2**64:
+        runs, n = np.unique(sliding_window_view(points, k)[wanted], axis=0, return_counts=True)
+        return runs[n > more_than], n[n > more_than]
+
+    # A run is a number in the base of the alphabet at hand, and numbers sort far faster than rows.
+    number_type = np.uint32 if base**k < 2**32 else np.uint64
+    digits = (np.cumsum(is_used) - 1).astype(number_type)[points]
+    numbers = np.zeros(len(wanted), number_type)
+    for place in range(k):
+        numbers *= base
+        numbers += digits[place : place + len(wanted)]
+    numbers, n = np.unique(numbers[wanted], return_counts=True)
+    place_values = base ** np.arange(k, dtype=number_type)[::-1]
+    return alphabet[numbers[n > more_than, None] // place_values % base], n[n > more_than]

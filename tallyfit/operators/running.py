@@ -24,60 +24,71 @@ def with_running_total(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including each row."""
-    blocks = _with_carry(_in_blocks(rows, keys, order), keys, F.sum, value)
-    total = F.zeroifnull(F.sum(value).over(_so_far(keys, order))) + F.zeroifnull("_carry")
-    return blocks.select(*rows.columns, total.alias(name))
+    total = F.zeroifnull("_within") + F.zeroifnull("_carry")
+    return _in_two_parts(rows, keys, order, F.sum, value).select(*rows.columns, total.alias(name))
 
 
 def with_running_max(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the largest non-null ``value`` among the key's rows up to and including each row."""
-    blocks = _with_carry(_in_blocks(rows, keys, order), keys, F.max, value)
-    largest = F.greatest(F.max(value).over(_so_far(keys, order)), F.col("_carry"))
-    return blocks.select(*rows.columns, largest.alias(name))
+    largest = F.greatest("_within", "_carry")
+    return _in_two_parts(rows, keys, order, F.max, value).select(*rows.columns, largest.alias(name))
 
 
 def with_row_number(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add each row's place among its key's rows, as a bigint from 1."""
-    one = F.lit(1)
     if keys:
-        return with_running_total(rows, name, one, keys, order)
-    blocks = _with_carry(_in_blocks(rows, keys, order), keys, F.sum, one)
-    return blocks.select(*rows.columns, (F.zeroifnull("_carry") + F.col("_row") + 1).alias(name))
+        return with_running_total(rows, name, F.lit(1), keys, order)
+    # Without keys a sorted block numbers itself, which saves the window and its shuffle.
+    place = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    blocks = _with_carry(_as_blocks(ranges.withColumn("_within", place)), keys, F.sum, F.lit(1))
+    return blocks.select(*rows.columns, (F.col("_within") + F.zeroifnull("_carry")).alias(name))
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``_block`` and its place ``_row`` there.
-
-    The result is stored because Spark draws new range boundaries on every run of a plan.
-    """
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    place = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
-    return materialize(
-        ranges.withColumns({"_block": F.spark_partition_id(), "_row": place}), "blocks"
-    )
+def _as_blocks(ranges: DataFrame) -> DataFrame:
+    """Store each row with its ``_block``, since Spark draws new boundaries on every run."""
+    return materialize(ranges.withColumn("_block", F.spark_partition_id()), "blocks")
 
 
-def _so_far(keys: Sequence[str], order: Sequence[str]) -> Window:
+def _in_two_parts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: Aggregate, value: Column
+) -> DataFrame:
+    """Add the running aggregate ``_within`` the row's block, and the ``_carry`` into it."""
+    blocks = _as_blocks(rows.repartitionByRange(*keys, *order))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = Window.partitionBy("_block", *keys).orderBy(*order)
-    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    one_block_per_task = blocks.repartitionById(n_tasks, "_block")
+    within = one_block_per_task.withColumn("_within", aggregate(value).over(so_far))
+    return _with_carry(blocks, keys, aggregate, value, onto=within)
 
 
 def _with_carry(
-    blocks: DataFrame, keys: Sequence[str], aggregate: Aggregate, value: Column
+    blocks: DataFrame,
+    keys: Sequence[str],
+    aggregate: Aggregate,
+    value: Column,
+    onto: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``_carry``, the aggregate over the key's rows in earlier blocks; null without any."""
-    keyed = blocks.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
-    totals = keyed.groupBy("_block", "_key").agg(aggregate(value).alias("total"))
+    """Add ``_carry``, the aggregate over the key's rows in earlier blocks; null without any.
+
+    It is added to ``blocks``, or ``onto`` the same rows with further columns.
+    """
+    key = F.struct(*keys) if keys else F.lit(0)
+    totals = blocks.groupBy("_block", key.alias("_key")).agg(aggregate(value).alias("total"))
 
     # Only a block's first and last key can reach into another block. That leaves at most two
     # rows per shuffle partition, which bounds both the window and the broadcast.
     entry = F.struct("_key", "total")
     ends = totals.groupBy("_block").agg(F.array(F.min(entry), F.max(entry)).alias("ends"))
     ends = ends.select("_block", F.inline(F.array_distinct("ends")))
-    earlier = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carries = ends.select("_block", "_key", aggregate(F.col("total")).over(earlier).alias("_carry"))
+    by_block = Window.partitionBy("_key").orderBy("_block")
+    carry = aggregate(F.col("total")).over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    carries = ends.select("_block", "_key", carry.alias("_carry"))
+
+    keyed = (blocks if onto is None else onto).withColumn("_key", key)
     return keyed.join(F.broadcast(carries), ["_block", "_key"], "left")

@@ -1,9 +1,6 @@
-"""All-or-nothing loading: one bad line keeps its whole file out of the table.
+"""All-or-nothing loading: one bad line keeps its whole file out of the table."""
 
-The input is one row per line, with ``line_id``, ``line`` and whatever was parsed from it.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -25,16 +22,22 @@ def require_no_bad_line(parsed: DataFrame, is_bad: Column) -> None:
 
 
 def load_clean_files(
-    parsed: DataFrame, file: str, faults: Mapping[str, Column], columns: Sequence[str], path: str
+    lines: DataFrame,
+    file: str,
+    parse: Callable[[DataFrame], DataFrame],
+    faults: Mapping[str, Column],
+    columns: Sequence[str],
+    path: str,
 ) -> DataFrame:
     """Write ``columns`` of the files without a bad line to ``<path>/records``, and report on all.
 
-    ``faults`` names a count for each condition that makes a line bad. The report has one row per
-    file: ``n_lines``, those counts, ``first_bad_line_id``, ``accepted``, and ``n_loaded`` as
-    counted in the written table. The verdicts are also kept in ``<path>/verdicts``.
+    ``parse`` adds the parsed columns to lines, and ``faults`` names a count for each condition on
+    those that makes a line bad. The report has one row per file: ``n_lines``, the counts,
+    ``first_bad_line_id``, ``accepted``, and ``n_loaded`` as counted in the written table. The
+    verdicts are also kept in ``<path>/verdicts``.
     """
     is_bad = reduce(or_, faults.values())
-    verdicts = parsed.groupBy(file).agg(
+    verdicts = parse(lines).groupBy(file).agg(
         F.count("*").alias("n_lines"),
         *(F.count_if(fault).alias(name) for name, fault in faults.items()),
         F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_line_id"),
@@ -45,7 +48,7 @@ def load_clean_files(
     accepted = verdicts.where("accepted").select(file)
     if accepted.count() <= MAX_BROADCAST_FILES:
         accepted = F.broadcast(accepted)
-    records = parsed.join(accepted, file, "left_semi").select(file, *columns)
+    records = parse(lines.join(accepted, file, "left_semi")).select(file, *columns)
     records = write_table(records, f"{path}/records")
 
     loaded = records.groupBy(file).agg(F.count("*").alias("n_loaded"))

@@ -61,7 +61,7 @@ def publish_request_table(
     lines = _lines(spark, data_dir)
     for files in loading.file_batches(read_table(spark, data_dir, "access_lines"), n_batches=2):
         table.load(lines, files)
-    return table.requests.read()
+    return table.requests()
 
 
 def merge_host_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

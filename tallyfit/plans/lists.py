@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions import lists
 from tallyfit.operators import kgrams, sequences
+from tallyfit.operators.columns import with_column_once
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.tables import read_for_parsing, read_table
 
@@ -36,12 +37,12 @@ def list_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For lists held in one row: second-to-last amount, distinct words and commonest 2-gram."""
     grams = F.flatten(F.transform("words", lambda word: lists.kgrams(word, 2)))
     rows = read_for_parsing(spark, data_dir, "short_lists")
-    return rows.withColumn("top", lists.most_frequent(grams)).select(
+    return with_column_once(rows, "top", lists.most_frequent(grams)).select(
         "list_id",
         lists.second_to_last(F.col("amounts")).alias("second_to_last"),
         F.array_distinct("words").alias("unique_words"),
         F.col("top.value").alias("top_gram"),
-        F.zeroifnull(F.col("top.n")).cast("bigint").alias("top_gram_n"),
+        F.col("top.n").cast("bigint").alias("top_gram_n"),
     )
 
 

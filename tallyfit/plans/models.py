@@ -45,8 +45,7 @@ def song_year_regression(
     folder = f"{scratch_folder(spark, 'songs')}/csv"
     write_lines(read_table(spark, data_dir, "song_lines"), folder, order_by="line_id")
     work_dir = work_dir or scratch_folder(spark, "regression")
-    report = workflow.compare_models(spark, folder, work_dir, line_separator="\n")
-    return small_table(spark, report.scores, "model string, split string, rmse double")
+    return workflow.compare_models(spark, folder, work_dir, line_separator="\n").score_table(spark)
 
 
 def select_best_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,10 @@ from tallyfit.learning.points import find_width
 from tallyfit.learning.splits import PointSet, split_points
 from tallyfit.sources.tables import read_for_parsing, read_table
 
+# The number of features that a song or a track reading normally has. Batch loads take the width
+# from their first line instead; a stream has no first line to wait for.
+SONG_WIDTH = 12
+
 
 def song_lines(
     spark: SparkSession, data_dir: str, table: str = "song_lines"

@@ -114,9 +114,9 @@ def preview_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quadratic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song with its features replaced by all their ordered pairwise products."""
-    shifted = splits.shift_labels(song_points(spark, data_dir).points)
-    products = ordered_products(F.col("features")).alias("features")
-    return shifted.select("line_id", "split", "label", products)
+    songs = song_points(spark, data_dir)
+    products = ordered_products("features", songs.width).alias("features")
+    return splits.shift_labels(songs.points).select("line_id", "split", "label", products)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

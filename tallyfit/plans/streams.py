@@ -6,8 +6,9 @@ Run again on the same ``work_dir``, a job restarts from its checkpoint.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.learning.scoring import ModelTable
+from tallyfit.plans.song_inputs import SONG_WIDTH
 from tallyfit.sources.scratch import scratch_folder
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import SCHEMAS, read_table, table_path
 from tallyfit.streaming.entries import ListFigures
 from tallyfit.streaming.feeds import replay
 from tallyfit.streaming.job import StreamJob
@@ -16,13 +17,10 @@ from tallyfit.streaming.points import LiveRegression, OnlineDescent, PointIngest
 from tallyfit.streaming.readings import LiveScoring
 from tallyfit.streaming.requests import ErrorWindows, LiveSessions
 
-# A stream has no first line to wait for, so the number of a song's features is declared.
-SONG_WIDTH = 12
-
 
 def _feed(job: StreamJob, data_dir: str, table: str, n_batches: int = 3) -> DataFrame:
-    rows = read_table(job.spark, data_dir, table)
-    return job.catch_up(replay(rows, f"{job.path}/inbox", n_batches))
+    path, inbox = table_path(data_dir, table), f"{job.path}/inbox"
+    return job.catch_up(replay(job.spark, path, SCHEMAS[table], inbox, n_batches))
 
 
 def _folder(spark: SparkSession, work_dir: str | None) -> str:

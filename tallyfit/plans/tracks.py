@@ -8,7 +8,7 @@ from tallyfit.learning import scoring
 from tallyfit.learning.model import RIDGE, LinearModel
 from tallyfit.learning.scoring import READING_KEY, ModelTable
 from tallyfit.learning.study import Study
-from tallyfit.plans.song_inputs import song_points
+from tallyfit.plans.song_inputs import SONG_WIDTH, song_points
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.stored_table import StoredTable
 from tallyfit.sources.tables import read_table
@@ -44,10 +44,9 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable reading with all terms of degree one and two beside its features."""
-    features = F.col("features")
-    usable = _readings(spark, data_dir).where(is_finite_vector(features))
-    distinct = usable.select(*READING_KEY, features).dropDuplicates(READING_KEY)
-    return distinct.withColumn("poly_features", polynomial_terms(features))
+    usable = _readings(spark, data_dir).where(is_finite_vector("features"))
+    distinct = usable.select(*READING_KEY, "features").dropDuplicates(READING_KEY)
+    return distinct.withColumn("poly_features", polynomial_terms("features", SONG_WIDTH))
 
 
 def date_undated_tracks(

@@ -1,9 +1,15 @@
 """Listings and small files on whichever Hadoop file system a path names."""
 
+import math
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default Spark cuts no file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class Location:
     """A file or folder on HDFS, an object store or the local disk."""
@@ -24,47 +30,54 @@ class Location:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def has_row_groups(self, wanted: int) -> bool:
-        """Whether the Parquet data here has ``wanted`` row groups; reads that many footers at most."""
+    def can_feed(self, n_tasks: int) -> bool:
+        """Whether a scan of the Parquet data here gives work to ``n_tasks`` tasks.
+
+        A task reads whole row groups. No more than ``n_tasks`` footers are looked at.
+        """
         parquet = self._spark._jvm.org.apache.parquet.hadoop
         files = self._fs.listFiles(self._path, True)
-        found = 0
-        while found < wanted and files.hasNext():
+        fed = 0
+        while fed < n_tasks and files.hasNext():
             file = files.next()
             if file.getPath().getName().endswith(".parquet"):
                 source = parquet.util.HadoopInputFile.fromStatus(file, self._hadoop_conf)
-                reader = parquet.ParquetFileReader.open(source)
-                try:
-                    found += max(1, reader.getRowGroups().size())
-                finally:
-                    reader.close()
-        return found >= wanted
+                with closing(parquet.ParquetFileReader.open(source)) as reader:
+                    n_splits = math.ceil(file.getLen() / SMALLEST_SPLIT_BYTES)
+                    fed += min(n_splits, max(1, reader.getRowGroups().size()))
+        return fed >= n_tasks
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._spark._jvm.org.apache.hadoop.fs.Path(
-            self._path.getParent(), f".draft-{uuid.uuid4().hex}"
-        )
-        stream = self._fs.create(draft, False)
-        try:
+        draft = self._new_path(self._path.getParent(), ".draft")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
-    def create_temporary_folder(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that lasts until the application ends."""
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(
-            self._path, f"{prefix}-{uuid.uuid4().hex}"
-        )
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+    def create_temporary_folder(self, prefix: str) -> "TemporaryFolder":
+        """Create a uniquely named subfolder that is removed, at the latest, when Spark exits."""
+        return TemporaryFolder(self._fs, self._new_path(self._path, prefix))
+
+    def _new_path(self, folder: JavaObject, prefix: str) -> JavaObject:
+        return self._spark._jvm.org.apache.hadoop.fs.Path(folder, f"{prefix}-{uuid.uuid4().hex}")
+
+
+class TemporaryFolder:
+    """A folder that this run has created, and the only kind of thing that the library removes."""
+
+    def __init__(self, fs: JavaObject, path: JavaObject):
+        self._fs = fs
+        self._path = path
+        self.path = path.toString()
+        fs.mkdirs(path)
+        fs.deleteOnExit(path)
+
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,10 +1,12 @@
 """Scratch space in the cluster's shared folder, where results outlive any one executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.sources.files import Location
+from tallyfit.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,9 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return Location(spark, shared_folder(spark)).create_temporary_folder(f"tallyfit-{purpose}")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It is removed when the application ends."""
-    return Location(spark, shared_folder(spark)).create_temporary_folder(f"tallyfit-{purpose}")
+    return _new_folder(spark, purpose).path
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -38,3 +44,11 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into scratch space, which cuts the lineage of every later use."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", *partition_by)
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read through ``spark`` and kept only within the block."""
+    with closing(_new_folder(spark, "staged")) as folder:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")

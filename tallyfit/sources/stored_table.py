@@ -4,11 +4,10 @@ Each change is an ordinary Spark write to a new folder, followed by one journal
 the table's folders and the batches that they hold. A stop between the two leaves a folder that no
 reader looks at, and the batch is simply run again. Nothing is overwritten or removed.
 
-    <path>/data/write=<version>-<id>/[<partition column>=<value>/]part-*.parquet
+    <path>/data/write=<number>/[<partition column>=<value>/]part-*.parquet
     <path>/journal/<version>.json
 """
 
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,7 +30,7 @@ class _JournaledTable:
         self._journal = Journal(spark, f"{path}/journal")
 
     @property
-    def _writes(self) -> list[str]:
+    def _writes(self) -> list[int]:
         return self._journal.state.get("writes", [])
 
     def exists(self) -> bool:
@@ -52,28 +51,32 @@ class _JournaledTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the site's retention job to clear."""
+        return [self._folder(write) for write in self._all_writes() if write not in self._writes]
+
+    def _folder(self, write: int) -> str:
+        return f"{self.path}/data/write={write}"
+
+    def _all_writes(self) -> list[int]:
         names = Location(self._spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in sorted(set(names) - set(self._writes))]
+        return sorted(int(name.removeprefix("write=")) for name in names)
 
     def _scan(self) -> DataFrame:
         """All current folders, with the ``write`` that each row came from."""
         if not self.exists():
             raise StoredStateError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(self._journal.state["schema"]).add("write", "string")
+        schema = StructType.fromJson(self._journal.state["schema"]).add("write", "long")
         reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in self._writes)).select(
-            schema.names
-        )
+        return reader.parquet(*map(self._folder, self._writes)).select(schema.names)
 
-    def _commit(self, rows: DataFrame, batch: Batch | None, kept_writes: list[str]) -> None:
-        name = f"write={self._journal.version + 1:010d}-{uuid.uuid4().hex}"
+    def _commit(self, rows: DataFrame, batch: Batch | None, kept_writes: list[int]) -> None:
+        write = max(self._all_writes(), default=0) + 1
         if self._partition_by:
             # Gathers each value into few files, but splits a value too large for one task.
             rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(f"{self.path}/data/{name}", partitionBy=self._partition_by)
+        rows.write.parquet(self._folder(write), partitionBy=self._partition_by)
 
         state = self._journal.state | {
-            "writes": [*kept_writes, name],
+            "writes": [*kept_writes, write],
             "schema": rows.schema.jsonValue(),
         }
         if isinstance(batch, int):
@@ -116,10 +119,9 @@ class KeyedTable(_JournaledTable):
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         if len(self._writes) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("write"))
-            versions = versions.withColumn("_age", F.row_number().over(newest_first))
-            versions = versions.where(F.col("_age") == 1)
-        return versions.where(~F.col(self.DELETED)).drop("_age", "write", self.DELETED)
+            successor = F.lead("write").over(Window.partitionBy(*self.keys).orderBy("write"))
+            versions = versions.withColumn("_is_newest", successor.isNull()).where("_is_newest")
+        return versions.where(~F.col(self.DELETED)).drop("_is_newest", "write", self.DELETED)
 
     def read(self) -> DataFrame:
         return self._newest(self._scan())
@@ -127,7 +129,7 @@ class KeyedTable(_JournaledTable):
     def last_upserted(self) -> DataFrame:
         """The rows that the latest change inserted or replaced."""
         versions = self._scan()
-        is_last = F.col("write") == self._writes[-1].removeprefix("write=")
+        is_last = F.col("write") == self._writes[-1]
         return versions.where(is_last & ~F.col(self.DELETED)).drop("write", self.DELETED)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:

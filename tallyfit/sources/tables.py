@@ -40,12 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows cost much more to process than to move.
 
-    A row group is read by one task, so a table with fewer row groups than there are cores is
-    spread by its unique first column. Any larger table is scanned as it lies, without a shuffle.
+    A table too small to give every core a share of the scan is spread by its unique first column.
+    Any larger table is scanned as it lies, without a shuffle.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, name)).has_row_groups(cores):
+    if Location(spark, table_path(data_dir, name)).can_feed(cores):
         return table
     return table.repartition(cores, table.columns[0])
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyfit.sources.scratch import materialize
 
-# One row per input split, about 60 bytes each; a million splits cover more than 100 TB.
-MAX_BROADCAST_SPLITS = 2_000_000
+# A million input splits cover more than 100 TB, and their offsets take about 200 MB. More are
+# joined by a shuffle.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+FOLDER_OF_EMPTY_NAME = "file=__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
@@ -79,7 +82,11 @@ def _file_name(uri: Column) -> Column:
     steps = F.split(uri, "/")
     folder, name = unescaped(F.element_at(steps, -2)), unescaped(F.element_at(steps, -1))
     name_of_parts = F.url_decode(unescaped(F.substring_index(folder, "=", -1)))
-    return F.when(folder.startswith("file="), name_of_parts).otherwise(name)
+    return (
+        F.when(folder == FOLDER_OF_EMPTY_NAME, "")
+        .when(folder.startswith("file="), name_of_parts)
+        .otherwise(name)
+    )
 
 
 def write_lines(lines: DataFrame, path: str, order_by: str | None = None) -> None:

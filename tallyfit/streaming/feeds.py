@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from tallyfit.sources.files import Location
 
+ROWS_WORTH_A_TASK = 20_000
+
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
@@ -16,15 +18,25 @@ def arriving_files(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, inbox: str, n_batches: int = 3) -> DataFrame:
-    """Deliver a table to the folder ``inbox`` and stream it from there in about ``n_batches``.
+def replay(
+    spark: SparkSession, path: str, schema: StructType | str, inbox: str, n_batches: int = 3
+) -> DataFrame:
+    """The Parquet table at ``path`` as a stream of about ``n_batches``, to give a job its history.
 
-    This is how a new streaming job is given its history. A later call finds the delivery already
-    made, so a job that is restarted on the same inbox sees no row twice.
+    A table of enough files is streamed where it lies. Any other is first copied to ``inbox`` in
+    smaller files; only once, so that a restarted job sees no row twice.
     """
-    spark = table.sparkSession
-    if not Location(spark, f"{inbox}/_SUCCESS").exists():
-        rows_per_file = max(1, math.ceil(table.count() / n_batches))
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    n_files = len(Location(spark, inbox).names())
-    return arriving_files(spark, inbox, table.schema, max(1, round(n_files / n_batches)))
+    if len(Location(spark, path).names()) < n_batches:
+        if not Location(spark, f"{inbox}/_SUCCESS").exists():
+            _deliver(spark.read.schema(schema).parquet(path), inbox, n_batches)
+        path = inbox
+    n_files = len(Location(spark, path).names())
+    return arriving_files(spark, path, schema, math.ceil(n_files / n_batches))
+
+
+def _deliver(table: DataFrame, inbox: str, n_batches: int) -> None:
+    rows_per_batch = max(1, math.ceil(table.count() / n_batches))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = min(cores, math.ceil(rows_per_batch / ROWS_WORTH_A_TASK))
+    rows_per_file = math.ceil(rows_per_batch / files_per_batch)
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)

@@ -4,6 +4,7 @@ No job uses a watermark, because a row must count however late it comes. State t
 stream is therefore kept on disk: in RocksDB, or in the job's own Parquet tables.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -13,13 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfit.sources.scratch import staged
+
 # The settings that a stream starts with, unless the session has its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -64,26 +69,28 @@ class BatchwiseJob(StreamJob):
 
     output_mode = "append"
 
+    # Every use of a batch runs the stream's operators again, state included, and caching doesn't
+    # prevent that in a self-join. So a batch is written out first, unless the job reads it once.
+    reads_batch_once = False
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output comes to :meth:`apply`."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored results up to date with a batch, which is cached."""
+        """Bring the stored results up to date with a batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.foreachBatch(self._run_batch)
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            # Spark commits its own state only if the batch is read in full, even a repeated one.
-            batch.write.format("noop").mode("append").save()
+        if self.reads_batch_once:
             self.apply(batch, number)
-        finally:
-            batch.unpersist()
+        else:
+            with staged(self.spark, batch) as rows:
+                self.apply(rows, number)
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,11 +112,12 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -63,6 +63,8 @@ class _Learner(BatchwiseJob):
 class LiveRegression(_Learner):
     """Keeps the model that a fit on all points so far would give, by adding up their moments."""
 
+    reads_batch_once = True
+
     def __init__(self, spark: SparkSession, path: str, width: int, regression: Regression = RIDGE):
         super().__init__(spark, path, width)
         self._regression = regression

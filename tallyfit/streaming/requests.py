@@ -15,6 +15,7 @@ class ErrorWindows(BatchwiseJob):
     """Keeps requests, failures and bytes per sliding window; late requests correct old windows."""
 
     output_mode = "update"
+    reads_batch_once = True
 
     def __init__(
         self, spark: SparkSession, path: str, length: str = "10 minutes", slide: str = "5 minutes"
@@ -35,6 +36,9 @@ class ErrorWindows(BatchwiseJob):
         return windows.select(F.col("window.start").alias("window_start"), "*").drop("window")
 
     def apply(self, batch: DataFrame, number: int) -> None:
+        if self.windows.holds(number):
+            # Spark commits its own state only if the batch is read in full, even a repeated one.
+            batch.count()
         self.windows.upsert(batch, number)
 
     def result(self) -> DataFrame:

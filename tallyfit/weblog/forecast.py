@@ -47,7 +47,8 @@ def forecast_demand(archive: DataFrame, history_days: int = 7) -> DataFrame:
         return no_forecast
     history = timedelta(days=history_days)
     examples = lagged_examples(daily, history_days)
-    train = summarize(examples.where(F.col("day").between(first_day + history, last_day)), history_days)
+    has_history = F.col("day").between(first_day + history, last_day)
+    train = summarize(examples.where(has_history), history_days)
     if not train.n:
         return no_forecast
 
@@ -56,5 +57,5 @@ def forecast_demand(archive: DataFrame, history_days: int = 7) -> DataFrame:
     return recent.where(F.col("day") == next_day).select(
         "request_uri",
         F.col("day").alias("forecast_day"),
-        train.fit(RIDGE).prediction(F.col("features")).alias("forecast"),
+        train.fit(RIDGE).prediction().alias("forecast"),
     )

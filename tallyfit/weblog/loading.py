@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions import log_fields
-from tallyfit.operators.columns import sums, with_column_once
+from tallyfit.operators.columns import sums
 from tallyfit.operators.strict_loads import load_clean_files, require_no_bad_line
 from tallyfit.sources.stored_table import KeyedTable, StoredTable
 from tallyfit.weblog.records import (
@@ -38,9 +38,8 @@ def parse_log_strictly(lines: DataFrame) -> DataFrame:
 
 def load_clean_logs(lines: DataFrame, path: str) -> DataFrame:
     """Store the records of the files in which no line lacks a field, and report on every file."""
-    found = find_fields(lines).withColumn("is_bad", n_missing_fields() > 0)
-    faults = {"n_bad": F.col("is_bad")}
-    return load_clean_files(found, "log_file", faults, ["line_id", *FIELDS], path)
+    faults = {"n_bad": n_missing_fields() > 0}
+    return load_clean_files(lines, "log_file", find_fields, faults, ["line_id", *FIELDS], path)
 
 
 def export_failures(records: DataFrame, path: str) -> DataFrame:
@@ -64,30 +63,28 @@ def _lines_of(lines: DataFrame, files: list[str]) -> DataFrame:
 class RequestTable:
     """Parsed requests, partitioned by the UTC day of the request rather than that of its file.
 
-    Lines without a real date go to ``quarantine`` with their text.
+    Lines without a real date are quarantined, with their text, in a partition of their own. So
+    one pass and one commit settle every line of a batch.
     """
 
     COLUMNS = ["line_id", "request_day", "requested_at", "host", "request_uri", "status", "bytes"]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.requests = StoredTable(spark, f"{path}/requests", partition_by="request_day")
-        self.quarantine = StoredTable(spark, f"{path}/quarantine")
+        self.table = StoredTable(spark, path, partition_by="request_day")
 
     def load(self, lines: DataFrame, files: Collection[str]) -> None:
         """Load those of the named files that are new. Days already written keep their rows."""
-        is_dated = F.col("requested_at").isNotNull()
+        records = fill_defaults(find_fields(_lines_of(lines, self.table.missing(files))))
+        timed = records.withColumn("requested_at", log_fields.utc_time(F.col("date")))
+        undated = F.when(F.col("requested_at").isNull(), F.struct("log_file", "line"))
+        rows = timed.select("*", request_day()).select(*self.COLUMNS, undated.alias("undated"))
+        self.table.append(rows, files)
 
-        undated = self._timed(lines, self.quarantine.missing(files)).where(~is_dated)
-        self.quarantine.append(undated.drop("requested_at"), files)
+    def requests(self) -> DataFrame:
+        return self.table.read().where(F.col("request_day").isNotNull()).select(self.COLUMNS)
 
-        dated = parse_log(self._timed(lines, self.requests.missing(files)).where(is_dated))
-        self.requests.append(dated.select("*", request_day()).select(self.COLUMNS), files)
-
-    @staticmethod
-    def _timed(lines: DataFrame, files: list[str]) -> DataFrame:
-        dated = _lines_of(lines, files).withColumn("date", log_fields.date(F.col("line")))
-        timed = with_column_once(dated, "requested_at", log_fields.utc_time(F.col("date")))
-        return timed.drop("date")
+    def quarantine(self) -> DataFrame:
+        return self.table.read().where(F.col("request_day").isNull()).select("line_id", "undated.*")
 
 
 class HostTotals:

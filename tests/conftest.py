@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tallyfit.session import get_session
+from tests.hostile_tables import write_tables
 
 
 def pytest_addoption(parser):
@@ -43,3 +44,13 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), empty=True)

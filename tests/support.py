@@ -1,12 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyfit.sources.journal import Journal
 from tallyfit.sources.tables import SCHEMAS, small_table, table_path
 
 
@@ -15,6 +18,11 @@ def table(spark, name, rows) -> DataFrame:
     return small_table(spark, rows, SCHEMAS[name])
 
 
+def lines_table(spark, lines, name="song_lines", file="only") -> DataFrame:
+    """Lines of text as one file of a table of raw lines, with ids from 1."""
+    return table(spark, name, [(number, file, line) for number, line in enumerate(lines, start=1)])
+
+
 def run_sql(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -61,8 +69,27 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
     """The result has the columns, types and rows that DuckDB gives for ``sql``."""
 
     def columns(arrow):
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in arrow.schema]
+        types = [getattr(type_, "value_type", type_) for type_ in arrow.schema.types]
+        return list(zip(arrow.column_names, types))
 
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_rows(actual, rows_of(expected))
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+def stop_at_commit(number: int, after: bool = False):
+    """A context that stops a job just before its n-th journal entry, or just ``after`` it."""
+    record, commits = Journal.record, count(1)
+
+    def record_or_stop(journal, state):
+        is_fatal = next(commits) == number
+        if after or not is_fatal:
+            record(journal, state)
+        if is_fatal:
+            raise Stopped
+
+    return mock.patch.object(Journal, "record", record_or_stop)
