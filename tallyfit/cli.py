@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.errors import TallyfitError
 from tallyfit.learning.workflow import compare_models
+from tallyfit.operators.ranking import count_by
 from tallyfit.plans.catalog import JOBS
 from tallyfit.session import get_session
 from tallyfit.sources.scratch import scratch_folder
+from tallyfit.sources.tables import LINE_TABLES, import_lines
+from tallyfit.streaming.feeds import arriving_lines
+from tallyfit.streaming.log_lines import LiveOverview
 from tallyfit.weblog.overview import log_overview
 
 
@@ -20,6 +24,16 @@ def _log_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return log_overview(spark, args.path).orderBy("report", "rank")
 
 
+def _update_log_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines = arriving_lines(spark, args.folder, args.files_per_batch)
+    return LiveOverview(spark, args.work_dir).catch_up(lines).orderBy("report", "rank")
+
+
+def _import_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lines = import_lines(spark, args.path, args.data_dir, args.table)
+    return count_by(lines, LINE_TABLES[args.table])
+
+
 def _compare_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     work_dir = args.work_dir or scratch_folder(spark, "regression")
     return compare_models(spark, args.path, work_dir).score_table(spark)
@@ -46,12 +60,28 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("path", help="a log file, or a folder of them")
     command.set_defaults(action=_log_report)
 
+    command = commands.add_parser(
+        "update-log-report", parents=[running], help="add new log files to a running report"
+    )
+    command.add_argument("folder", help="the folder in which finished log files appear")
+    command.add_argument("work_dir", help="where the counts are kept between runs")
+    command.add_argument("--files-per-batch", type=int, default=1000)
+    command.set_defaults(action=_update_log_report)
+
     command = commands.add_parser(
         "compare-models", parents=[running, storing], help="fit and compare linear models"
     )
     command.add_argument("path", help="a CSV file of label and features, or a folder of them")
     command.set_defaults(action=_compare_models)
 
+    command = commands.add_parser(
+        "import", parents=[running], help="turn text files into an input table of the jobs"
+    )
+    command.add_argument("table", choices=LINE_TABLES)
+    command.add_argument("path", help="a text file, or a folder of them")
+    command.add_argument("data_dir", help="the folder of the input tables")
+    command.set_defaults(action=_import_lines)
+
     command = commands.add_parser("run", parents=[running, storing], help="run a ready-made job")
     command.add_argument("job", help="one of the names that the command 'jobs' lists")
     command.add_argument("data_dir", help="the folder of the input tables")

@@ -1,13 +1,16 @@
 """Arithmetic on zoneless timestamps that never consults the session's time zone."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+def zoneless(time: datetime) -> Column:
+    """A constant zoneless timestamp. ``lit`` would place it in the local time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
 def whole_seconds(interval: Column) -> Column:
@@ -19,9 +22,9 @@ def whole_seconds(interval: Column) -> Column:
 
 def slot_number(time: Column, length: timedelta) -> Column:
     """Which of the consecutive slots of ``length`` (whole seconds) since 1970 holds ``time``."""
-    return F.floor(whole_seconds(time - _epoch()) / length.total_seconds())
+    return F.floor(whole_seconds(time - zoneless(EPOCH)) / length.total_seconds())
 
 
 def slot_start(number: Column, length: timedelta) -> Column:
     """The time at which a slot begins; the inverse of :func:`slot_number`."""
-    return _epoch() + number * F.lit(length)
+    return zoneless(EPOCH) + number * F.lit(length)

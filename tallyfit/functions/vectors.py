@@ -22,9 +22,9 @@ def finite_or_null(value: str) -> Column:
 
 def is_finite_vector(vector: Column | str) -> Column:
     """True if the array is non-empty and holds only finite numbers; never null."""
-    # The overlap is null when nothing matches but an element is null.
-    holds_odd_value = F.arrays_overlap(vector, F.lit([math.nan, math.inf, -math.inf]))
-    return holds_odd_value.eqNullSafe(False) & (F.size(vector) > 0)
+    # NaN sorts above infinity, and a search that fails is null if the array holds a null.
+    is_finite = (F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf)
+    return is_finite.eqNullSafe(True)
 
 
 def _elements(vector: str, width: int) -> list[str]:

@@ -19,8 +19,8 @@ from tallyfit.sources.scratch import write_table
 MALFORMED = "malformed"
 WRONG_WIDTH = "wrong_width"
 
-# The first numeric line is looked for among this many before all lines are parsed for it.
-OPENING_LINES = 100
+# The first numeric line is looked for among this many of the lowest ids before all are parsed.
+OPENING_IDS = 1000
 
 
 def is_valid() -> Column:
@@ -31,16 +31,23 @@ def _is_numeric(values: Column) -> Column:
     return is_finite_vector(values) & (F.size(values) > 1)
 
 
+def first_numbers(lines: DataFrame) -> list[float]:
+    """The label and features of the first numeric line; empty if no line is numeric."""
+    first = lines.select("line_id").orderBy("line_id").first()
+    if not first:
+        return []
+    # So far only ids were read, and a filter on them lets the scan skip nearly all the text.
+    opening = lines.where(F.col("line_id") < min(first.line_id + OPENING_IDS, 2**63 - 1))
+    for candidates in (opening, lines):
+        parsed = with_column_once(candidates, "values", numbers(F.col("line")))
+        if numeric := parsed.where(_is_numeric(F.col("values"))).orderBy("line_id").first():
+            return numeric["values"]
+    return []
+
+
 def find_width(lines: DataFrame) -> int:
     """The number of features in the first numeric line, or 0 if no line is numeric."""
-    lines = lines.select("line_id", "line")
-    for candidates in (lines.orderBy("line_id").limit(OPENING_LINES), lines):
-        values = with_column_once(candidates, "values", numbers(F.col("line")))
-        numeric = values.where(_is_numeric(F.col("values")))
-        n_values = numeric.agg(F.min_by(F.size("values"), "line_id")).first()[0]
-        if n_values:
-            return n_values - 1
-    return 0
+    return len(first_numbers(lines)[1:])
 
 
 def parse_points(lines: DataFrame, width: int) -> DataFrame:

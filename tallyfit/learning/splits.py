@@ -73,14 +73,14 @@ def shift_labels(points: DataFrame, shift: float | None = None) -> DataFrame:
     return points.withColumn("raw_label", label).withColumn("label", label - amount)
 
 
-def audit(judged: DataFrame) -> DataFrame:
+def audit(judged: DataFrame, width: int) -> DataFrame:
     """One row on the result of :func:`split_lines`: size, width, label range and split sizes."""
     label = F.col("label")
     sizes = {split: F.count_if(is_valid() & (F.col("split") == split)) for split in SPLITS}
     return judged.agg(
         F.count("*").alias("n_lines"),
         F.count(label).alias("n_points"),
-        F.max(F.array_size("features")).alias("n_features"),
+        F.when(F.count(label) > 0, width).alias("n_features"),
         F.min(label).alias("min_year"),
         F.max(label).alias("max_year"),
         (F.min(label) - F.min(label)).alias("min_label"),
@@ -127,7 +127,7 @@ class StoredSplits:
             }
         ).write.parquet(f"{path}/lines", partitionBy="split")
 
-        summary = audit(cls._read(spark, path)).first().asDict()
+        summary = audit(cls._read(spark, path), width).first().asDict()
         if not summary["counts_add_up"]:
             raise StoredStateError(f"the split sizes don't add up to the point count: {summary}")
         Journal(spark, f"{path}/summary").record(summary)

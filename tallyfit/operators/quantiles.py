@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import broadcast_if_few
 from tallyfit.operators.running import with_running_total
 
 
@@ -17,7 +18,7 @@ def exact_percentiles(
     each output column to its p. No key's values are ever gathered in one task.
     """
     cumulative = with_running_total(histogram, "_reached", F.col("n"), [key], [value])
-    sizes = histogram.groupBy(key).agg(F.sum("n").alias("_size"))
+    sizes = broadcast_if_few(histogram.groupBy(key).agg(F.sum("n").alias("_size")))
     percentiles = [
         F.min(F.when(F.col("_reached") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

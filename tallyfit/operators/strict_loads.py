@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.errors import BadLineError
+from tallyfit.operators.joins import broadcast_if_few
 from tallyfit.sources.scratch import write_table
 
-# A million file names take about 100 MB. More are joined by a shuffle.
-MAX_BROADCAST_FILES = 1_000_000
-
 
 def require_no_bad_line(parsed: DataFrame, is_bad: Column) -> None:
     """Raise a :class:`BadLineError` that names the first bad line, if there is one."""
@@ -45,9 +43,7 @@ def load_clean_files(
     verdicts = verdicts.withColumn("accepted", F.col("first_bad_line_id").isNull())
     verdicts = write_table(verdicts, f"{path}/verdicts")
 
-    accepted = verdicts.where("accepted").select(file)
-    if accepted.count() <= MAX_BROADCAST_FILES:
-        accepted = F.broadcast(accepted)
+    accepted = broadcast_if_few(verdicts.where("accepted").select(file))
     records = parse(lines.join(accepted, file, "left_semi")).select(file, *columns)
     records = write_table(records, f"{path}/records")
 

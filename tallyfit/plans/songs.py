@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.vectors import ordered_products
 from tallyfit.learning import diagnostics, points, splits
-from tallyfit.operators.ranking import first_rows
+from tallyfit.operators.ranking import count_by, first_rows
 from tallyfit.plans.song_inputs import song_lines, song_points
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.tables import read_table
@@ -43,6 +43,13 @@ def prepare_song_splits(
     return stored.shifted_points().select("line_id", "label", "features", "split", "fold")
 
 
+def persist_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Keep the parsed splits for reuse, and count the songs that a later job finds in each."""
+    path = f"{work_dir or scratch_folder(spark, 'splits')}/splits"
+    splits.StoredSplits.write(*song_lines(spark, data_dir), path)
+    return count_by(splits.StoredSplits(spark, path).point_set().points, "split")
+
+
 def shift_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs with the earliest year subtracted from every label."""
     return splits.shift_labels(ingest_labeled_points(spark, data_dir)).drop("raw_label")
@@ -55,7 +62,8 @@ def split_train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, width, label range, split sizes and mean training label of the songs."""
-    return splits.audit(splits.split_lines(*song_lines(spark, data_dir)))
+    lines, width = song_lines(spark, data_dir)
+    return splits.audit(splits.split_lines(lines, width), width)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ SPLIT_POINTS = f"WITH {SONGS} SELECT line_id, label, features, split, fold FROM
 
 SPLIT_MEMBERSHIP = f"WITH {SONGS} SELECT line_id, split, fold FROM points"
 
+POINTS_PER_SPLIT = f"WITH {SONGS} SELECT split, count(*) AS n FROM points GROUP BY split"
+
 DATA_SUMMARY = f"""
 WITH {SONGS}
 SELECT (SELECT count(*) FROM lines) AS n_lines, count(*) AS n_points,

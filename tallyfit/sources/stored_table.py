@@ -10,7 +10,7 @@ reader looks at, and the batch is simply run again. Nothing is overwritten or re
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,8 @@ from tallyfit.errors import StoredStateError
 from tallyfit.sources.files import Location
 from tallyfit.sources.journal import Journal
 
+WRITE_SALTS = 8
+
 Batch = int | Collection[str]
 """What a change holds: a stream's batch number, or the names of its inputs, such as log files."""
 
@@ -71,8 +73,10 @@ class _JournaledTable:
     def _commit(self, rows: DataFrame, batch: Batch | None, kept_writes: list[int]) -> None:
         write = max(self._all_writes(), default=0) + 1
         if self._partition_by:
-            # Gathers each value into few files, but splits a value too large for one task.
-            rows = rows.hint("rebalance", self._partition_by)
+            # Gathers each value into few files. A hot value is spread by the salt, and Spark
+            # splits further whatever is still too large for one task.
+            salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(WRITE_SALTS)))
+            rows = salted.hint("rebalance", self._partition_by, "_salt").drop("_salt")
         rows.write.parquet(self._folder(write), partitionBy=self._partition_by)
 
         state = self._journal.state | {
@@ -132,11 +136,16 @@ class KeyedTable(_JournaledTable):
         is_last = F.col("write") == self._writes[-1]
         return versions.where(is_last & ~F.col(self.DELETED)).drop("write", self.DELETED)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted``, whose columns are some or all of the keys."""
+    def lookup(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The rows that match ``wanted``, whose columns are some or all of the keys.
+
+        A ``condition`` lets the scan skip files. It is applied to old versions too, so once it
+        holds for a key it must hold for all of that key's later rows.
+        """
+        versions = self._scan() if condition is None else self._scan().where(condition)
         renamed = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
         matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
-        return self._newest(self._scan().join(renamed, matches, "left_semi"))
+        return self._newest(versions.join(renamed, matches, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace rows, given one per key, unless the table already holds ``batch``.

@@ -4,10 +4,13 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.sources.files import Location
+from tallyfit.sources.scratch import write_table
+from tallyfit.sources.text_files import read_numbered_lines
 
 SCHEMAS = {
     "access_lines": "line_id bigint, log_file string, line string",
@@ -26,6 +29,13 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
+# The tables of raw lines, each with the name of its column for the file.
+LINE_TABLES = {
+    "access_lines": "log_file",
+    "song_lines": "song_file",
+    "wide_song_lines": "song_file",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: a Parquet file, or a folder of them."""
@@ -50,6 +60,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table.repartition(cores, table.columns[0])
 
 
+def import_lines(spark: SparkSession, path: str, data_dir: str, name: str) -> DataFrame:
+    """Create one of the ``LINE_TABLES`` from the text files at ``path``, taken in name order."""
+    file = F.col("file").alias(LINE_TABLES[name])
+    lines = read_numbered_lines(spark, path).select("line_id", file, "line")
+    return write_table(lines, table_path(data_dir, name))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Present figures such as weights or scores as a DataFrame, without running a job."""
     struct = StructType.fromDDL(schema)

@@ -10,12 +10,9 @@ their names. The second form lets many tasks write a text that is too large for
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import broadcast_if_few
 from tallyfit.sources.scratch import materialize
 
-# A million input splits cover more than 100 TB, and their offsets take about 200 MB. More are
-# joined by a shuffle.
-MAX_BROADCAST_SPLITS = 1_000_000
-
 FOLDER_OF_EMPTY_NAME = "file=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,9 +43,7 @@ def read_numbered_lines(
         ),
         "lines",
     )
-    splits = materialize(_split_offsets(scanned), "splits")
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    splits = broadcast_if_few(materialize(_split_offsets(scanned), "splits"))
     return scanned.join(splits, ["path", "start"]).select(
         "file",
         (F.col("row") + F.col("to_line_no")).alias("line_no"),
@@ -58,7 +53,10 @@ def read_numbered_lines(
 
 
 def _split_offsets(scanned: DataFrame) -> DataFrame:
-    """Per split, what to add to a row's number in the scan to get its line number and id."""
+    """Per split, what to add to a row's number in the scan to get its line number and id.
+
+    The windows see one row per split, and a million splits cover more than 100 TB.
+    """
     splits = scanned.groupBy("path", "start").agg(
         F.count("*").alias("n"), F.min("row").alias("first_row")
     )

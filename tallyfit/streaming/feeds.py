@@ -1,4 +1,4 @@
-"""Streams of arriving Parquet files, and stored tables replayed as such streams."""
+"""Streams of arriving files, and stored tables replayed as such streams."""
 
 import math
 
@@ -18,6 +18,12 @@ def arriving_files(
     return reader.parquet(folder)
 
 
+def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Each ``line`` of the text files that appear in ``folder``. A file must appear complete."""
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder)
+    return lines.withColumnRenamed("value", "line")
+
+
 def replay(
     spark: SparkSession, path: str, schema: StructType | str, inbox: str, n_batches: int = 3
 ) -> DataFrame:
@@ -27,16 +33,23 @@ def replay(
     smaller files; only once, so that a restarted job sees no row twice.
     """
     if len(Location(spark, path).names()) < n_batches:
-        if not Location(spark, f"{inbox}/_SUCCESS").exists():
-            _deliver(spark.read.schema(schema).parquet(path), inbox, n_batches)
-        path = inbox
+        path = _deliver_once(spark.read.schema(schema).parquet(path), inbox, n_batches)
     n_files = len(Location(spark, path).names())
     return arriving_files(spark, path, schema, math.ceil(n_files / n_batches))
 
 
-def _deliver(table: DataFrame, inbox: str, n_batches: int) -> None:
+def _deliver_once(table: DataFrame, inbox: str, n_batches: int) -> str:
+    """The folder of the one complete copy of the table, which is made if there is none."""
+    spark = table.sparkSession
+    attempts = Location(spark, inbox).names()
+    for attempt in attempts:
+        if Location(spark, f"{inbox}/{attempt}/_SUCCESS").exists():
+            return f"{inbox}/{attempt}"
+
     rows_per_batch = max(1, math.ceil(table.count() / n_batches))
-    cores = table.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     files_per_batch = min(cores, math.ceil(rows_per_batch / ROWS_WORTH_A_TASK))
     rows_per_file = math.ceil(rows_per_batch / files_per_batch)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+    folder = f"{inbox}/delivery-{len(attempts) + 1}"
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return folder

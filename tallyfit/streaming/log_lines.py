@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyfit.operators.ranking import count_by, first_rows_per_key
 from tallyfit.sources.stored_table import KeyedTable, StoredTable
 from tallyfit.streaming.job import BatchwiseJob, StreamJob
-from tallyfit.weblog.overview import overview_of, tally
+from tallyfit.weblog import overview
 from tallyfit.weblog.records import parse_log
 
 RECORD_SCHEMA = (
@@ -27,19 +27,35 @@ class LogIngest(StreamJob):
 
 
 class LiveOverview(BatchwiseJob):
-    """Publishes the standard traffic and error reports, exact since the start, after each batch."""
+    """Publishes the standard traffic and error reports, exact since the start, after each batch.
 
-    output_mode = "complete"
+    Spark's state holds every count, and a batch brings only those that changed. Counts never
+    fall, so each new ranking lies within the old one and the best of the changes. The work per
+    batch therefore doesn't grow with the number of hosts and URIs seen.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.reports = StoredTable(spark, f"{path}/reports")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return tally(parse_log(stream))
+        # In a stream the current time is that of the batch, and stays so if the batch is repeated.
+        records = parse_log(stream).withColumn("batch_time", F.current_timestamp())
+        return overview.tally(records, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.reports.replace(overview_of(batch), number)
+        rankings = overview.rank(overview.candidates(batch))
+        n_hosts = F.count(F.when(F.col("is_new"), F.col("host")))
+        if self.reports.exists():
+            if batch.isEmpty():
+                return
+            published = self.reports.read()
+            n_hosts += published.where(F.col("report") == "unique_hosts").first().n
+            both = published.dropna(subset="item").drop("mean").unionByName(rankings)
+            rankings = overview.rank(both.groupBy("report", "item").agg(F.max("n").alias("n")))
+        self.reports.replace(overview.assemble(rankings, batch, n_hosts), number)
 
     def result(self) -> DataFrame:
         return self.reports.read()

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.clock import zoneless
 from tallyfit.sources.stored_table import KeyedTable
 from tallyfit.streaming.job import BatchwiseJob, first_copies
 from tallyfit.weblog.records import n_non_ok, n_not_found, n_requests, total_bytes
@@ -49,7 +50,7 @@ class LiveSessions(BatchwiseJob):
     """Keeps every host's visits, open ones included. A late request may join two into one.
 
     Spark's own session windows report a visit only after a watermark has closed it, and then drop
-    its late requests. Here each batch is joined with the stored visits of the hosts in it.
+    its late requests. Here each batch is joined with those stored visits that it could touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = MAX_GAP):
@@ -65,7 +66,7 @@ class LiveSessions(BatchwiseJob):
         not_stored = F.lit(None).cast("timestamp_ntz")
         spans = to_spans(batch, self._max_gap).withColumn("stored_as", not_stored)
         if self.sessions.exists():
-            stored = self.sessions.lookup(batch.select("host").distinct())
+            stored = self._visits_within_reach(batch)
             spans = stored.withColumn("stored_as", F.col("started_at")).unionByName(spans)
         changed = join_spans(
             spans,
@@ -86,5 +87,15 @@ class LiveSessions(BatchwiseJob):
         )
         self.sessions.upsert(rows, number)
 
+    def _visits_within_reach(self, batch: DataFrame) -> DataFrame:
+        earliest, latest = batch.agg(F.min("requested_at"), F.max("requested_at")).first()
+        if earliest is None:
+            return self.sessions.read().limit(0)
+        # A visit keeps its start and only ever ends later, as the lookup requires.
+        is_near = (F.col("ended_at") >= zoneless(earliest - self._max_gap)) & (
+            F.col("started_at") <= zoneless(latest + self._max_gap)
+        )
+        return self.sessions.lookup(batch.select("host").distinct(), is_near)
+
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -24,7 +24,9 @@ def lagged_examples(daily: DataFrame, history_days: int) -> DataFrame:
     def count_at(lag: int) -> Column:
         return F.sum(F.when(F.col("lag") == lag, F.col("n")).otherwise(0)).cast("double")
 
-    lagged = daily.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(history_days))))
+    # A URI has one row per day at most. Moving those first saves shuffling them once per lag.
+    by_uri = daily.repartition("request_uri")
+    lagged = by_uri.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(history_days))))
     examples = lagged.groupBy("request_uri", F.date_add("request_day", "lag").alias("day")).agg(
         count_at(0).alias("label"),
         F.array(*map(count_at, range(1, history_days + 1))).alias("features"),

@@ -33,7 +33,8 @@ def broken_link_sources(archive: DataFrame, max_gap: timedelta = MAX_GAP) -> Dat
     """
     uri = F.col("request_uri")
     is_page_view = ~is_failure() & (uri.endswith("/") | uri.endswith(".html"))
-    relevant = archive.where(has_host_and_time() & uri.isNotNull() & (is_page_view | is_not_found()))
+    is_miss = is_not_found() & uri.isNotNull()
+    relevant = archive.where(has_host_and_time() & (is_page_view | is_miss))
     requests = distinct_requests(relevant, "host", "requested_at", "request_uri", "status")
 
     page_view = F.when(~is_failure(), F.struct(*ORDER, "request_uri"))

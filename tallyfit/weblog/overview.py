@@ -29,58 +29,65 @@ RANKING_SIZES = {
 
 def log_overview(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
     """All reports for the log file, or folder of log files, at ``path``."""
-    records = parse_log(read_lines(spark, path, line_separator))
-    return overview_of(materialize(tally(records), "tallies"))
+    tallies = materialize(tally(parse_log(read_lines(spark, path, line_separator))), "tallies")
+    return assemble(rank(candidates(tallies)), tallies, n_hosts=F.count("host"))
 
 
-def tally(records: DataFrame) -> DataFrame:
-    """Counts per ``status``, per ``host`` and per ``failed_uri``. Also works on a stream.
+def tally(records: DataFrame, *extra: Column) -> DataFrame:
+    """Counts per ``status``, per ``host``, per ``failed_uri`` and in all. Also works on a stream.
 
-    At most one of these three columns is set in a row.
+    At most one of these three columns is set in a row. ``extra`` are further aggregates.
     """
     keys = ["status", "host", "failed_uri"]
     records = records.withColumn("failed_uri", F.when(is_failure(), F.col("request_uri")))
-    return records.groupingSets([[key] for key in keys], *keys).agg(
+    return records.groupingSets([[], *([key] for key in keys)], *keys).agg(
+        (F.grouping_id() == 2 ** len(keys) - 1).alias("is_total"),
         F.count("*").alias("n"),
         n_not_found(),
         F.min("bytes").alias("min_bytes"),
         F.max("bytes").alias("max_bytes"),
         # A double, because a few absurd sizes would overflow a bigint.
         F.sum(F.col("bytes").cast("double")).alias("sum_bytes"),
+        *extra,
     )
 
 
-def overview_of(tallies: DataFrame) -> DataFrame:
-    """All reports, from the result of :func:`tally`, which is read twice."""
-    return _rankings(tallies).unionByName(_figures(tallies), allowMissingColumns=True)
-
-
-def _rankings(tallies: DataFrame) -> DataFrame:
-    def candidate(report: str, item: Column, n: str, by_count: bool = True) -> Column:
-        return F.struct(
-            F.lit(report).alias("report"),
-            F.lit(RANKING_SIZES[report]).alias("size"),
-            item.alias("item"),
-            F.col(n).alias("n"),
-            (F.col(n) if by_count else F.lit(0)).alias("score"),
-        )
-
+def candidates(tallies: DataFrame) -> DataFrame:
+    """One row per ranking and item that could appear in it: ``report``, ``item`` and ``n``."""
     missing_uri = F.when(F.col("n_not_found") > 0, F.col("failed_uri"))
-    entries = F.array(
-        candidate("statuses", F.col("status").cast("string"), "n"),
-        candidate("top_hosts", F.col("host"), "n"),
-        candidate("error_paths", F.col("failed_uri"), "n"),
-        candidate("not_found_paths", missing_uri, "n_not_found", by_count=False),
-        candidate("top_not_found", missing_uri, "n_not_found"),
-    )
-    candidates = tallies.select("status", F.inline(entries)).dropna(subset="item")
-    ranked = first_rows_per_key(
-        candidates, max(RANKING_SIZES.values()), ["report"], [F.desc("score"), "status", "item"]
-    )
-    return ranked.where(F.col("rank") <= F.col("size")).select("report", "rank", "item", "n")
-
+    sources = {
+        "statuses": (F.col("status").cast("string"), "n"),
+        "top_hosts": (F.col("host"), "n"),
+        "error_paths": (F.col("failed_uri"), "n"),
+        "not_found_paths": (missing_uri, "n_not_found"),
+        "top_not_found": (missing_uri, "n_not_found"),
+    }
+    entries = [
+        F.struct(F.lit(report).alias("report"), item.alias("item"), F.col(n).alias("n"))
+        for report, (item, n) in sources.items()
+    ]
+    return tallies.select(F.inline(F.array(*entries))).dropna(subset="item")
+
+
+def rank(entries: DataFrame) -> DataFrame:
+    """Those of the :func:`candidates` that make their ranking, with their ``rank``."""
+    report = F.col("report")
+    order = [
+        F.when(report != "not_found_paths", F.col("n")).desc(),
+        F.when(report == "statuses", F.col("item").try_cast("int")),
+        "item",
+    ]
+    size = F.create_map(*(F.lit(part) for entry in RANKING_SIZES.items() for part in entry))[report]
+    ranked = first_rows_per_key(entries, max(RANKING_SIZES.values()), ["report"], order)
+    return ranked.where(F.col("rank") <= size).select("report", "rank", "item", "n")
+
+
+def assemble(rankings: DataFrame, tallies: DataFrame, n_hosts: Column) -> DataFrame:
+    """The rankings and the single figures. ``n_hosts`` is an aggregate over the tallies."""
+
+    def total(name: str) -> Column:
+        return F.max(F.when(F.col("is_total"), F.col(name)))
 
-def _figures(tallies: DataFrame) -> DataFrame:
     def figure(report: str, n: Column | None = None, mean: Column | None = None) -> Column:
         return F.struct(
             F.lit(report).alias("report"),
@@ -89,12 +96,12 @@ def _figures(tallies: DataFrame) -> DataFrame:
             F.lit(mean).cast("double").alias("mean"),
         )
 
-    # Every record is counted under exactly one host.
     figures = F.array(
-        figure("min_bytes", n=F.min("min_bytes")),
-        figure("max_bytes", n=F.max("max_bytes")),
-        figure("mean_bytes", mean=F.sum("sum_bytes") / F.sum("n")),
-        figure("unique_hosts", n=F.count("*")),
-        figure("not_found_count", n=F.zeroifnull(F.sum("n_not_found"))),
+        figure("min_bytes", n=total("min_bytes")),
+        figure("max_bytes", n=total("max_bytes")),
+        figure("mean_bytes", mean=total("sum_bytes") / total("n")),
+        figure("unique_hosts", n=n_hosts),
+        figure("not_found_count", n=F.zeroifnull(total("n_not_found"))),
     )
-    return tallies.dropna(subset="host").agg(figures.alias("figures")).select(F.inline("figures"))
+    rows = tallies.agg(figures.alias("figures")).select(F.inline("figures"))
+    return rankings.unionByName(rows, allowMissingColumns=True)

@@ -71,6 +71,7 @@ EXPECTED = {
     songs.ingest_song_points_strict: songs_sql.SONG_FILE_VERDICTS,
     songs.ingest_labeled_points: songs_sql.LABELLED_POINTS,
     songs.prepare_song_splits: songs_sql.SPLIT_POINTS,
+    songs.persist_dataset: songs_sql.POINTS_PER_SPLIT,
     songs.shift_labels: songs_sql.SHIFTED_POINTS,
     songs.split_train_val_test: songs_sql.SPLIT_MEMBERSHIP,
     songs.song_data_summary: songs_sql.DATA_SUMMARY,

@@ -24,6 +24,7 @@ DATES = [
     "01/Mar/2024:24:00:00 -0400",
     "01/Mar/2024:23:59:60 -0400",
 ]
+BAD_NUMBERS = ["", "NaN", "1e999", "1f", "0x1p3", "1,2", "1.2.3"]
 LOG_FILES = ["a.log", "_b 100%+.log", "ü/c=1.log", "007", ""]
 
 
@@ -88,11 +89,8 @@ def _track_readings(rng):
     def year():
         return rng.choice([float(rng.randint(1950, 2010)), None, None, math.nan, -math.inf])
 
-    start = datetime(2024, 3, 9)
-    rows = [
-        (rng.choice([0, rng.randrange(120)]), start + timedelta(minutes=17 * i), year(), _vector(rng))
-        for i in range(300)
-    ]
+    times = [datetime(2024, 3, 9) + timedelta(minutes=17 * i) for i in range(300)]
+    rows = [(rng.choice([0, rng.randrange(120)]), time, year(), _vector(rng)) for time in times]
     return _with_copies(rows, rng)
 
 
@@ -102,7 +100,7 @@ def _song_lines(rng):
         year = int(1950 + 2 * x[0] - x[1] / 3 + x[1] * x[2] / 5 + rng.gauss(0, 3))
         fields = [str(year), *(rng.choice(["{:.3f}", " {:+.4e}\t"]).format(value) for value in x)]
         if rng.random() < 0.15:
-            fields[rng.randrange(4)] = rng.choice(["", "NaN", "1e999", "1f", "0x1p3", "1,2", "1.2.3"])
+            fields[rng.randrange(4)] = rng.choice(BAD_NUMBERS)
         return ",".join(fields) + rng.choice(["", "", ",,"])
 
     lines = ["year,a,b,c", "", "1999", "1999,20,.5,1.,", *(line() for _ in range(500))]

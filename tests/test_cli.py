@@ -6,7 +6,7 @@ from tallyfit.cli import main
 from tallyfit.learning.splits import StoredSplits
 from tallyfit.plans.catalog import JOBS
 from tallyfit.sources.journal import Journal
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -48,3 +48,23 @@ def test_comparing_models_leaves_a_report_and_the_bad_lines(spark, tmp_path, cap
     assert list(map(len, shown)) == [50, 10, 50]
     quarantine = StoredSplits(spark, str(tmp_path / "splits")).quarantine()
     assert_rows(quarantine, [(1, "year,a,b", "malformed")])
+
+
+def test_an_updated_report_equals_a_fresh_one_and_that_of_the_imported_log(spark, tmp_path):
+    def run(name, *arguments):
+        assert main([*map(str, arguments), "--output", str(tmp_path / name)]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    # Made-up traffic in which the last of twelve hosts is outside the top ten until the last day.
+    for day, hosts in enumerate([[*range(11), *range(12)], [], [11, 11, 12]]):
+        lines = (f'h{host:02} - - "GET /{host} HTTP/1.1" 404 {host}\n' for host in hosts)
+        (logs / f"{day}.log").write_text("".join(lines))
+        updated = run(f"updated-{day}", "update-log-report", logs, tmp_path / "state")
+
+    assert updated.where("report = 'top_hosts' AND rank = 1").first().item == "h11"
+    assert_rows(run("fresh", "log-report", logs), rows_of(updated))
+    imported = run("files", "import", "access_lines", logs, tmp_path)
+    assert_rows(imported, [("0.log", 23), ("2.log", 3)])
+    assert_rows(run("from-table", "run", "access_log_report", tmp_path), rows_of(updated))

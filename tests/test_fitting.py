@@ -115,7 +115,8 @@ def test_a_worked_example():
 def test_constant_columns_get_no_weight():
     y, x = make_points()
     with_constant = sample_of(y, np.insert(x, 1, 0.1, axis=1)).fit(RIDGE)
-    assert with_constant.weights == pytest.approx(np.insert(sample_of(y, x).fit(RIDGE).weights, 1, 0))
+    without = sample_of(y, x).fit(RIDGE)
+    assert with_constant.weights == pytest.approx(np.insert(without.weights, 1, 0))
     assert with_constant.weights[1] == 0
     flat = sample_of(np.full(len(x), 0.7), x, Expansion.POLYNOMIAL).fit(POLYNOMIAL)
     assert not any(flat.weights) and flat.intercept == pytest.approx(0.7)
@@ -156,7 +157,8 @@ def test_sparks_estimator_fits_the_same_model(summarized, scanned, regression):
 
 
 def test_descent_and_tuning_are_the_same_by_passes_and_by_moments(summarized, scanned):
-    by_passes, by_moments = (descent.descend(study.train, 0.01, 3)[3] for study in (scanned, summarized))
+    by_passes = descent.descend(scanned.train, alpha=0.01, n_steps=3)[-1]
+    by_moments = descent.descend(summarized.train, alpha=0.01, n_steps=3)[-1]
     assert by_passes.model.weights == pytest.approx(by_moments.model.weights)
     assert by_passes.train_rmse == pytest.approx(by_moments.train_rmse)
     searches = [tuning.cross_validate(study, penalties=[1.0]) for study in (scanned, summarized)]
@@ -240,7 +242,8 @@ def test_the_elastic_net_path_on_the_wide_songs(spark, data_dir):
 
 
 def test_the_product_model_on_the_wide_songs(spark, data_dir, tmp_path):
-    report = {row.split: row for row in models.wide_interaction_fit(spark, data_dir, tmp_path).collect()}
+    rows = models.wide_interaction_fit(spark, data_dir, str(tmp_path)).collect()
+    report = {row.split: row for row in rows}
     model = LinearModel.load(spark, str(tmp_path / "model"))
     for split, row in report.items():
         y, x = wide_songs(data_dir, split)

@@ -41,7 +41,9 @@ def test_on_the_given_tables(spark, data_dir, family):
     assert_all_match(spark, jobs_of(family), data_dir)
 
 
-@pytest.mark.parametrize("family", [access_log, archive, lists, songs, models, tracks], ids=family_name)
+@pytest.mark.parametrize(
+    "family", [access_log, archive, lists, songs, models, tracks], ids=family_name
+)
 def test_on_hostile_tables(spark, hostile_dir, many_partitions, family):
     assert_all_match(spark, jobs_of(family), hostile_dir)
 

@@ -60,7 +60,8 @@ def plainly_parsed(line):
     status = last(r'"\s+(\S+)')
     final = last(r"\s(\S+)\Z")
     size = final if status and final and final.start(1) > status.start(1) else None
-    return (*(match and match[1] for match in (host, date, uri)), number(status, 31), number(size, 63))
+    texts = [match and match[1] for match in (host, date, uri)]
+    return (*texts, number(status, 31), number(size, 63))
 
 
 def test_each_missing_field_takes_its_own_default(spark):

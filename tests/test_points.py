@@ -38,7 +38,7 @@ def test_lines_are_judged_by_their_numbers_and_width(spark):
 
 
 def test_the_width_is_found_after_any_number_of_bad_lines(spark):
-    junk = ["year,a"] * (2 * points.OPENING_LINES)
+    junk = ["year,a"] * (2 * points.OPENING_IDS)
     assert points.find_width(lines_table(spark, [*junk, "1,2,3,4", "1,2", "1,2"])) == 3
     assert points.find_width(lines_table(spark, junk)) == 0
 

@@ -57,8 +57,8 @@ def test_running_maxima(rows, keys):
 
 def test_a_hot_key_is_shared_between_tasks(rows):
     numbered = with_row_number(rows, "place", ["key"], ["position"])
-    tasks = Counter(row.task for row in numbered.withColumn("task", F.spark_partition_id()).collect())
-    assert max(tasks.values()) < len(ROWS) / 4
+    placed = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < len(ROWS) / 4
 
 
 def test_exact_percentiles_at_their_boundaries(spark, many_partitions):

@@ -18,7 +18,7 @@ def test_only_a_newer_matching_reading_replaces_a_prediction(spark, tmp_path):
     models = ModelTable(table(spark, "weight_sets", [(1, 1900, [2.0])]))
 
     def load(*readings):
-        rows = [(track, datetime(2024, 3, day), None, features) for track, day, features in readings]
+        rows = [(track, datetime(2024, 3, day), None, x) for track, day, x in readings]
         current = CurrentPredictions(spark, str(tmp_path), models)
         current.load(table(spark, "track_readings", rows))
         return current.table.read().select("track_id", "predicted_year")

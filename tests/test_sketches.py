@@ -61,7 +61,7 @@ def test_heavy_hitters_among_far_more_items_than_counters(spark):
     rows = spark.range(300_000, numPartitions=4).select(
         F.lit("all").alias("key"), item.otherwise(F.col("id").cast("string")).alias("item")
     )
-    exact = rows.groupBy("key", "item").count().where("count > 1").withColumn("total", F.lit(300_000))
+    exact = rows.groupBy("key", "item").count().withColumn("total", F.lit(300_000))
     assert_frequent_items(heavy_hitters(rows, "key", "item"), exact, 0.01, 0.009, 0.001)
 
 
@@ -90,7 +90,8 @@ def test_distinct_hosts(spark, tables):
 
 def test_sketches_of_overlapping_loads_can_be_combined(spark, hostile_dir):
     requests = read_table(spark, hostile_dir, "request_archive")
-    sketches = daily_host_sketches(requests).union(daily_host_sketches(requests.where("status = 404")))
+    loaded_again = requests.where("status = 404")
+    sketches = daily_host_sketches(requests).union(daily_host_sketches(loaded_again))
     n_hosts = requests.dropna(subset="requested_at").fillna("0").select("host").distinct().count()
     assert hosts_between(sketches, date(2024, 1, 1), date(2024, 12, 31)) == n_hosts
     assert hosts_between(sketches, date(2020, 1, 1), date(2020, 1, 2)) == 0

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.errors import StoredStateError
 from tallyfit.operators.columns import sums
@@ -92,8 +93,7 @@ def test_a_merge_writes_only_the_keys_that_it_touches(spark, tmp_path):
 def test_rewriting_a_keyed_table_keeps_its_rows_and_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_writes=2)
     table.upsert(counts(spark, ("a", 1), ("gone", 1)), 0)
-    removal = small_table(spark, [("gone", 0, True)], f"key string, n long, {table.DELETED} boolean")
-    table.upsert(removal, 1)
+    table.upsert(counts(spark, ("gone", 0)).withColumn(table.DELETED, F.lit(True)), 1)
     for batch in (2, 3, 3, 0):
         table.merge(counts(spark, ("a", 10)), add_up, batch)
     assert_rows(table.read(), [("a", 21)])

@@ -29,7 +29,8 @@ def stop_and_restart(spark, job, data_dir, work_dir, commit):
 def deliver(spark, inbox, name, rows):
     """Add one file to the inbox, and return the inbox as a stream."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(table(spark, name, rows).toArrow(), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    pq.write_table(table(spark, name, rows).toArrow(), file)
     return arriving_files(spark, str(inbox), SCHEMAS[name], files_per_batch=1)
 
 

@@ -2,7 +2,7 @@ import gzip
 
 import pytest
 
-from tallyfit.sources import text_files
+from tallyfit.operators import joins
 from tallyfit.sources.text_files import read_numbered_lines, write_lines
 from tests.support import assert_rows, lines_table
 
@@ -20,14 +20,15 @@ def test_only_line_feeds_and_carriage_returns_end_a_line(spark, tmp_path):
     (tmp_path / "nothing.log").touch()
     lines = ["one", "", ' "two" ', "three\x0b\u2028\x85", "last"]
     expected = [("a b+c%20.log", i, i, line) for i, line in enumerate(lines, start=1)]
-    assert_rows(read_numbered_lines(spark, str(tmp_path)), [*expected, ("z.log.gz", 1, 6, "packed")])
+    expected.append(("z.log.gz", 1, 6, "packed"))
+    assert_rows(read_numbered_lines(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_numbers_do_not_depend_on_how_files_are_split(
     spark, tmp_path, tiny_splits, monkeypatch, broadcast_limit
 ):
-    monkeypatch.setattr(text_files, "MAX_BROADCAST_SPLITS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     lines = [f"{i} " + "é" * (3000 if i == 100 else i % 7) for i in range(1000)]
     for name in ("a.log", "b.log"):
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
