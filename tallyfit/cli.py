@@ -9,14 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.errors import TallyfitError
+from tallyfit.learning.points import find_width, parse_points_strictly
 from tallyfit.learning.workflow import compare_models
 from tallyfit.operators.ranking import count_by
 from tallyfit.plans.catalog import JOBS
 from tallyfit.session import get_session
-from tallyfit.sources.scratch import scratch_folder
-from tallyfit.sources.tables import LINE_TABLES, import_lines
+from tallyfit.sources.scratch import scratch_folder, write_table
+from tallyfit.sources.tables import LINE_TABLES, lines_from_files, table_path
 from tallyfit.streaming.feeds import arriving_lines
 from tallyfit.streaming.log_lines import LiveOverview
+from tallyfit.weblog.loading import parse_log_strictly
 from tallyfit.weblog.overview import log_overview
 
 
@@ -30,8 +32,13 @@ def _update_log_report(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 
 def _import_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines = import_lines(spark, args.path, args.data_dir, args.table)
-    return count_by(lines, LINE_TABLES[args.table])
+    lines = lines_from_files(spark, args.path, args.table)
+    if args.strict and args.table == "access_lines":
+        parse_log_strictly(lines)
+    elif args.strict:
+        parse_points_strictly(lines, find_width(lines))
+    stored = write_table(lines, table_path(args.data_dir, args.table))
+    return count_by(stored, LINE_TABLES[args.table])
 
 
 def _compare_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=LINE_TABLES)
     command.add_argument("path", help="a text file, or a folder of them")
     command.add_argument("data_dir", help="the folder of the input tables")
+    command.add_argument("--strict", action="store_true", help="import nothing if a line is bad")
     command.set_defaults(action=_import_lines)
 
     command = commands.add_parser("run", parents=[running, storing], help="run a ready-made job")

@@ -70,6 +70,12 @@ class Moments:
         scatter = self.scatter[np.ix_(columns, columns)]
         return Moments(self.n, self.mean[columns], scatter, self.low[columns], self.high[columns])
 
+    def zeroed(self, columns: Sequence[int]) -> "Moments":
+        """The moments after the given columns are set to 0 in every row."""
+        kept = ~np.isin(np.arange(len(self.mean)), columns)
+        mean, low, high = (np.where(kept, values, 0) for values in (self.mean, self.low, self.high))
+        return Moments(self.n, mean, np.where(np.outer(kept, kept), self.scatter, 0), low, high)
+
     def shift_label(self, amount: float) -> "Moments":
         """The moments after ``amount`` is subtracted from every label."""
         shift = np.zeros_like(self.mean)

@@ -67,6 +67,10 @@ class Sample(ABC):
         paid = solvers.penalty_paid(self._sd(model.expansion), model.weights, regression, copies)
         return self._rmse(model) ** 2 / 2 + paid
 
+    @abstractmethod
+    def without(self, feature: int) -> "Sample":
+        """The same points with a feature, counted from 1, set to 0 so that no model can use it."""
+
     @abstractmethod
     def _fit(self, regression: Regression) -> LinearModel: ...
 
@@ -90,6 +94,11 @@ class SummarizedSample(Sample):
         super().__init__(moments, width, label_shift)
         self._columns = {term: column for column, term in enumerate(terms, start=1)}
 
+    def without(self, feature: int) -> Sample:
+        erased = [column for term, column in self._columns.items() if feature in term]
+        terms = list(self._columns)
+        return SummarizedSample(self.moments.zeroed(erased), terms, self.width, self.label_shift)
+
     def _moments_of(self, expansion: Expansion) -> Moments:
         terms = expansion.terms(self.width)
         if not self._columns.keys() >= set(terms):
@@ -128,6 +137,11 @@ class ScannedSample(Sample):
         super().__init__(moments, width, label_shift)
         self._points = points.select("label", "features")
 
+    def without(self, feature: int) -> Sample:
+        features = F.transform("features", lambda x, j: F.when(j == feature - 1, 0.0).otherwise(x))
+        points = self._points.withColumn("features", features)
+        return ScannedSample(self.moments, points, self.width, self.label_shift)
+
     def fit_products(self, regression: Regression) -> tuple[LinearModel, ProductFit]:
         """Ridge regression on the pairwise products, with an account of its iterations."""
         self.require_points("the fit")

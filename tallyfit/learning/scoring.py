@@ -5,12 +5,15 @@ count once. Given models have ``model_id``, ``base_year`` and ``weights``, and n
 reading and a model *match* if features and weights are equally long, non-empty and all finite.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.vectors import MAX_SPELLED_WIDTH, dot, finite_or_null, is_finite_vector
 from tallyfit.learning.model import LinearModel, rmse
+from tallyfit.learning.moments import Moments
 from tallyfit.operators.quantiles import approximate_percentiles
+from tallyfit.session import shuffle_partitions
 from tallyfit.sources.stored_table import Batch, KeyedTable
 
 READING_KEY = ["track_id", "measured_at"]
@@ -52,7 +55,7 @@ class ModelTable:
         if self._is_small:
             return readings.join(F.broadcast(self._usable), "width")
         # Nearly all readings have the same width, so a salt spreads them over the tasks.
-        n_salts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_salts = shuffle_partitions(readings.sparkSession)
         salted = readings.withColumn("salt", F.pmod(F.hash(*READING_KEY), F.lit(n_salts)))
         every_salt = F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1)))
         return salted.join(self._usable.withColumn("salt", every_salt), ["width", "salt"])
@@ -62,6 +65,10 @@ def predicted_year() -> Column:
     return (F.col("base_year") + F.col("prediction")).alias("predicted_year")
 
 
+def measured_day() -> Column:
+    return F.col("measured_at").cast("date").alias("measured_day")
+
+
 def _has_year() -> Column:
     return finite_or_null("release_year").isNotNull()
 
@@ -98,6 +105,28 @@ def error_estimates(readings: DataFrame, models: ModelTable) -> DataFrame:
     return approximate_percentiles(errors, "model_id", "abs_error")
 
 
+def feature_drift(readings: DataFrame, trained_on: Moments) -> DataFrame:
+    """Per day and ``term`` from 1: the usable readings' mean, and its ``shift`` from training.
+
+    ``trained_on`` holds the moments of a model's label and features. The shift is in standard
+    deviations of those, and null for a feature that was constant.
+    """
+
+    def of_feature(values: np.ndarray) -> Column:
+        return F.lit(values[1:].tolist()).cast("array<double>")[F.col("pos")]
+
+    fits = is_finite_vector("features") & (F.size("features") == len(trained_on.mean) - 1)
+    usable = readings.where(fits).dropDuplicates(READING_KEY)
+    days = (
+        usable.select(measured_day(), F.posexplode("features"))
+        .groupBy("measured_day", "pos")
+        .agg(F.count("*").alias("n"), F.avg("col").alias("mean_value"))
+    )
+    gap = F.col("mean_value") - of_feature(trained_on.mean)
+    shift = F.try_divide(gap, of_feature(trained_on.sd())).alias("shift")
+    return days.select("measured_day", (F.col("pos") + 1).alias("term"), "n", "mean_value", shift)
+
+
 def estimate_missing_years(readings: DataFrame, model: LinearModel) -> DataFrame:
     """For each track without a known year, the year predicted from its latest usable reading.
 

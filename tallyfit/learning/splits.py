@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfit.errors import StoredStateError
 from tallyfit.functions.hashing import DRAW_RANGE, seeded_draw
 from tallyfit.learning.points import is_valid, parse_points
 from tallyfit.sources.journal import Journal
+from tallyfit.sources.scratch import write_table
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
@@ -98,40 +100,34 @@ class StoredSplits:
     """
 
     QUARANTINE = "quarantine"
-    SCHEMA = (
-        "line_id bigint, label double, features array<double>, draw bigint, fold int,"
-        " line string, problem string, split string"
-    )
 
     def __init__(self, spark: SparkSession, path: str):
         """Open the splits that :meth:`write` stored at ``path``."""
-        self.summary = Journal(spark, f"{path}/summary").state
-        if not self.summary:
+        saved = Journal(spark, f"{path}/journal").state
+        if not saved:
             raise StoredStateError(f"no complete splits at {path}")
-        self._lines = self._read(spark, path)
-
-    @classmethod
-    def _read(cls, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(cls.SCHEMA).parquet(f"{path}/lines")
+        self.summary = saved["summary"]
+        schema = StructType.fromJson(saved["schema"])
+        self._lines = spark.read.schema(schema).parquet(f"{path}/lines")
 
     @classmethod
     def write(
         cls, lines: DataFrame, width: int, path: str, rule: SplitRule = SplitRule()
     ) -> "StoredSplits":
         """Parse, split and store lines in one pass, and check that the splits add up."""
-        spark = lines.sparkSession
-        split_lines(lines.select("line_id", "line"), width, rule).withColumns(
+        sorted_out = split_lines(lines, width, rule).withColumns(
             {
                 "line": F.when(~is_valid(), F.col("line")),
                 "split": F.when(is_valid(), F.col("split")).otherwise(cls.QUARANTINE),
             }
-        ).write.parquet(f"{path}/lines", partitionBy="split")
-
-        summary = audit(cls._read(spark, path), width).first().asDict()
+        )
+        stored = write_table(sorted_out, f"{path}/lines", "split")
+        summary = audit(stored, width).first().asDict()
         if not summary["counts_add_up"]:
             raise StoredStateError(f"the split sizes don't add up to the point count: {summary}")
-        Journal(spark, f"{path}/summary").record(summary)
-        return cls(spark, path)
+        saved = {"summary": summary, "schema": stored.schema.jsonValue()}
+        Journal(lines.sparkSession, f"{path}/journal").record(saved)
+        return cls(lines.sparkSession, path)
 
     def point_set(self) -> PointSet:
         points = self._lines.where(F.col("split") != self.QUARANTINE).drop("line", "problem")
@@ -143,4 +139,4 @@ class StoredSplits:
 
     def quarantine(self) -> DataFrame:
         set_aside = self._lines.where(F.col("split") == self.QUARANTINE)
-        return set_aside.select("line_id", "line", "problem")
+        return set_aside.drop("draw", "split", "fold", "label", "features")

@@ -54,6 +54,12 @@ class PathPoint(NamedTuple):
     n_nonzero: int
 
 
+class Importance(NamedTuple):
+    feature: int
+    rmse_without: float | None
+    rmse_increase: float | None
+
+
 def cross_validate(
     study: Study,
     regression: Regression = RIDGE,
@@ -102,6 +108,16 @@ def learning_curve(
     return curve
 
 
+def feature_importance(study: Study, regression: Regression = RIDGE) -> list[Importance]:
+    """Refit without each feature in turn, and see by how much the validation error rises."""
+    with_all = study.validation.rmse(study.train.fit(regression))
+    importances = []
+    for feature in range(1, study.width + 1):
+        error = study.validation.rmse(study.train.without(feature).fit(regression))
+        importances.append(Importance(feature, error, None if error is None else error - with_all))
+    return importances
+
+
 def elastic_net_path(
     study: Study, penalties: Sequence[float] = PATH_PENALTIES, l1_ratio: float = 0.2
 ) -> list[PathPoint]:

@@ -1,4 +1,4 @@
-"""Running totals, maxima and row numbers over groups of any size.
+"""Running totals, maxima, previous values and row numbers over groups of any size.
 
 A plain window sorts a whole group in one task. Here the rows are cut into evenly sized ranges of
 key and order, called blocks, so a hot key is shared by as many tasks as it needs. A window runs
@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize
 
 Aggregate = Callable[[Column], Column]
@@ -24,16 +25,26 @@ def with_running_total(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's rows up to and including each row."""
+    parts = _in_two_parts(rows, keys, order, F.sum, value, Window.currentRow)
     total = F.zeroifnull("_within") + F.zeroifnull("_carry")
-    return _in_two_parts(rows, keys, order, F.sum, value).select(*rows.columns, total.alias(name))
+    return parts.select(*rows.columns, total.alias(name))
 
 
 def with_running_max(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add the largest non-null ``value`` among the key's rows up to and including each row."""
-    largest = F.greatest("_within", "_carry")
-    return _in_two_parts(rows, keys, order, F.max, value).select(*rows.columns, largest.alias(name))
+    parts = _in_two_parts(rows, keys, order, F.max, value, Window.currentRow)
+    return parts.select(*rows.columns, F.greatest("_within", "_carry").alias(name))
+
+
+def with_previous(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the last non-null ``value`` among the key's rows before each row."""
+    placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
+    parts = _in_two_parts(rows, keys, order, F.max, placed, Window.currentRow - 1)
+    return parts.select(*rows.columns, F.coalesce("_within", "_carry")["_value"].alias(name))
 
 
 def with_row_number(
@@ -45,50 +56,52 @@ def with_row_number(
     # Without keys a sorted block numbers itself, which saves the window and its shuffle.
     place = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = _with_carry(_as_blocks(ranges.withColumn("_within", place)), keys, F.sum, F.lit(1))
-    return blocks.select(*rows.columns, (F.col("_within") + F.zeroifnull("_carry")).alias(name))
+    blocks = _keyed(_as_blocks(ranges.withColumn("_within", place)), keys)
+    parts = _with_carry(blocks, _carries(blocks, F.sum, F.lit(1)))
+    return parts.select(*rows.columns, (F.col("_within") + F.zeroifnull("_carry")).alias(name))
 
 
 def _as_blocks(ranges: DataFrame) -> DataFrame:
-    """Store each row with its ``_block``, since Spark draws new boundaries on every run."""
+    """Store each row with its ``_block``, since Spark draws new ranges on every run."""
     return materialize(ranges.withColumn("_block", F.spark_partition_id()), "blocks")
 
 
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the keys as one value ``_key``, in which nulls are equal."""
+    return rows.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
+
+
 def _in_two_parts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: Aggregate, value: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregate: Aggregate,
+    value: Column,
+    last_row: int,
 ) -> DataFrame:
-    """Add the running aggregate ``_within`` the row's block, and the ``_carry`` into it."""
+    """Add the aggregate up to ``last_row`` ``_within`` the block, and the ``_carry`` into it."""
     blocks = _as_blocks(rows.repartitionByRange(*keys, *order))
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_order = Window.partitionBy("_block", *keys).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    one_block_per_task = blocks.repartitionById(n_tasks, "_block")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, last_row)
+    one_block_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
     within = one_block_per_task.withColumn("_within", aggregate(value).over(so_far))
-    return _with_carry(blocks, keys, aggregate, value, onto=within)
+    return _with_carry(_keyed(within, keys), _carries(_keyed(blocks, keys), aggregate, value))
 
 
-def _with_carry(
-    blocks: DataFrame,
-    keys: Sequence[str],
-    aggregate: Aggregate,
-    value: Column,
-    onto: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``_carry``, the aggregate over the key's rows in earlier blocks; null without any.
+def _carries(blocks: DataFrame, aggregate: Aggregate, value: Column) -> DataFrame:
+    """For each block's first and last key, the aggregate over its rows in earlier blocks.
 
-    It is added to ``blocks``, or ``onto`` the same rows with further columns.
+    No other key can reach into another block. So there are at most two rows per shuffle
+    partition, which bounds both the window here and the broadcast of the result.
     """
-    key = F.struct(*keys) if keys else F.lit(0)
-    totals = blocks.groupBy("_block", key.alias("_key")).agg(aggregate(value).alias("total"))
-
-    # Only a block's first and last key can reach into another block. That leaves at most two
-    # rows per shuffle partition, which bounds both the window and the broadcast.
+    totals = blocks.groupBy("_block", "_key").agg(aggregate(value).alias("total"))
     entry = F.struct("_key", "total")
     ends = totals.groupBy("_block").agg(F.array(F.min(entry), F.max(entry)).alias("ends"))
     ends = ends.select("_block", F.inline(F.array_distinct("ends")))
     by_block = Window.partitionBy("_key").orderBy("_block")
     carry = aggregate(F.col("total")).over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-    carries = ends.select("_block", "_key", carry.alias("_carry"))
+    return ends.select("_block", "_key", carry.alias("_carry"))
+
 
-    keyed = (blocks if onto is None else onto).withColumn("_key", key)
-    return keyed.join(F.broadcast(carries), ["_block", "_key"], "left")
+def _with_carry(blocks: DataFrame, carries: DataFrame) -> DataFrame:
+    return blocks.join(F.broadcast(carries), ["_block", "_key"], "left")

@@ -42,6 +42,11 @@ def host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.host_profiles(_archive(spark, data_dir))
 
 
+def host_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host's busiest minute, to tell crawlers and floods from people."""
+    return traffic.host_peak_rates(_archive(spark, data_dir))
+
+
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and distinct hosts rolled up the site's directory tree."""
     return traffic.directory_rollup(_archive(spark, data_dir))
@@ -76,6 +81,11 @@ def broken_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.broken_link_sources(_archive(spark, data_dir))
 
 
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which page hosts view after which, and how long they stay before moving on."""
+    return navigation.page_transitions(_archive(spark, data_dir))
+
+
 def path_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two URIs hosts ask for last, and how often the final one is missing."""
     return navigation.exit_paths(_archive(spark, data_dir))

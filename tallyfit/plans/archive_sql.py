@@ -57,6 +57,15 @@ SELECT host, count(*) AS n_requests, count(*) FILTER (status = 404) AS n_not_fou
     min(requested_at) AS first_at, max(requested_at) AS last_at
 FROM counted GROUP BY host"""
 
+HOST_PEAK_RATES = f"""
+WITH {REQUESTS}, minutes AS (
+    SELECT host, date_trunc('minute', requested_at) AS minute_start, count(*) AS n
+    FROM filled WHERE requested_at IS NOT NULL GROUP BY host, minute_start
+)
+SELECT host, sum(n)::BIGINT AS n_requests, count(*) AS active_minutes, max(n) AS peak_requests,
+    first(minute_start ORDER BY n DESC, minute_start) AS peak_minute
+FROM minutes GROUP BY host"""
+
 DIRECTORY_ROLLUP = f"""
 WITH {REQUESTS}, stepped AS (
     SELECT *, string_split(split_part(request_uri, '?', 1), '/') AS steps
@@ -123,6 +132,16 @@ WITH {REQUESTS}, traced AS (
 SELECT source_uri, missing_uri, count(*) AS n, count(DISTINCT host) AS n_hosts
 FROM traced GROUP BY source_uri, missing_uri"""
 
+PAGE_TRANSITIONS = f"""
+WITH {REQUESTS}, moves AS (
+    SELECT lag(request_uri) OVER in_order AS from_uri, request_uri AS to_uri,
+        epoch_us(requested_at) - epoch_us(lag(requested_at) OVER in_order) AS microseconds
+    FROM placed WHERE status = 200 AND (request_uri LIKE '%/' OR request_uri LIKE '%.html')
+    WINDOW in_order AS (PARTITION BY host ORDER BY requested_at, request_id)
+)
+SELECT from_uri, to_uri, count(*) AS n, avg(microseconds // 1000000) AS mean_stay_s
+FROM moves WHERE microseconds <= 1800000000 GROUP BY from_uri, to_uri"""
+
 EXIT_PATHS = f"""
 WITH {REQUESTS}, routes AS (
     SELECT list(coalesce(request_uri, '0') ORDER BY requested_at, request_id) AS uris,

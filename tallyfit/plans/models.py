@@ -165,6 +165,12 @@ def ridge_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, curve, f"percent int, n_train bigint, {ERRORS}")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the ridge model's validation error rises when it must do without each feature."""
+    importances = tuning.feature_importance(_study(spark, data_dir))
+    return small_table(spark, importances, "term int, rmse_without double, rmse_increase double")
+
+
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of three ridge penalties on each of three folds."""
     search = tuning.cross_validate(_study(spark, data_dir, part=F.col("fold")))

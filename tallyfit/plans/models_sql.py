@@ -115,6 +115,17 @@ SELECT fit AS "percent", count(*) FILTER (u < below) AS n_train,
     sqrt(avg(square) FILTER (split = 'validation')) AS validation_rmse
 FROM shares LEFT JOIN scored USING (fit) GROUP BY fit"""
 
+# Fit j leaves out feature j, so fit 0 has them all.
+FEATURE_IMPORTANCE = f"""
+WITH RECURSIVE {SONGS}, reduced AS (
+    SELECT *, 0.1::DOUBLE AS penalty, list_filter(features, lambda x, j: j <> fit) AS terms
+    FROM (SELECT *, unnest(range(len(features) + 1))::INT AS fit FROM points)
+), examples AS (SELECT * FROM reduced WHERE split = 'train'), {RIDGE_SOLUTIONS}
+SELECT fit AS term,
+    sqrt(avg((intercept + list_dot_product(weights, terms) - label) ^ 2)) AS rmse_without,
+    rmse_without - first(rmse_without) OVER (ORDER BY fit) AS rmse_increase
+FROM reduced JOIN models USING (fit) WHERE split = 'validation' GROUP BY fit QUALIFY fit > 0"""
+
 # Fit 10 * g + k has penalty g and leaves out fold k. No fold has the number 3, so that is a refit.
 CROSS_VALIDATION = f"""
 RECURSIVE {SONGS}, grid AS (

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.learning.points import find_width
-from tallyfit.learning.splits import PointSet, split_points
-from tallyfit.sources.tables import read_for_parsing, read_table
+from tallyfit.learning.splits import PointSet, StoredSplits, split_points
+from tallyfit.sources.files import Location
+from tallyfit.sources.tables import read_for_parsing, read_table, table_path
 
 # The number of features that a song or a track reading normally has. Batch loads take the width
 # from their first line instead; a stream has no first line to wait for.
@@ -18,6 +19,17 @@ def song_lines(
     return read_for_parsing(spark, data_dir, table), find_width(read_table(spark, data_dir, table))
 
 
+def splits_path(folder: str) -> str:
+    return f"{folder}/splits"
+
+
 def song_points(spark: SparkSession, data_dir: str, table: str = "song_lines") -> PointSet:
-    """A table's valid lines as split points."""
+    """A table's valid lines as split points.
+
+    ``data_dir`` may also be the ``work_dir`` in which an earlier job stored the splits of
+    ``song_lines``. Then nothing is parsed again.
+    """
+    has_lines = Location(spark, table_path(data_dir, table)).exists()
+    if table == "song_lines" and not has_lines and Location(spark, splits_path(data_dir)).exists():
+        return StoredSplits(spark, splits_path(data_dir)).point_set()
     return split_points(*song_lines(spark, data_dir, table))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfit.functions.vectors import ordered_products
 from tallyfit.learning import diagnostics, points, splits
 from tallyfit.operators.ranking import count_by, first_rows
-from tallyfit.plans.song_inputs import song_lines, song_points
+from tallyfit.plans.song_inputs import song_lines, song_points, splits_path
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.tables import read_table
 
@@ -39,15 +39,15 @@ def prepare_song_splits(
 ) -> DataFrame:
     """Store the songs by split for later jobs, and list them with years that start at 0."""
     work_dir = work_dir or scratch_folder(spark, "splits")
-    stored = splits.StoredSplits.write(*song_lines(spark, data_dir), f"{work_dir}/splits")
+    stored = splits.StoredSplits.write(*song_lines(spark, data_dir), splits_path(work_dir))
     return stored.shifted_points().select("line_id", "label", "features", "split", "fold")
 
 
 def persist_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the parsed splits for reuse, and count the songs that a later job finds in each."""
-    path = f"{work_dir or scratch_folder(spark, 'splits')}/splits"
-    splits.StoredSplits.write(*song_lines(spark, data_dir), path)
-    return count_by(splits.StoredSplits(spark, path).point_set().points, "split")
+    work_dir = work_dir or scratch_folder(spark, "splits")
+    prepare_song_splits(spark, data_dir, work_dir)
+    return count_by(song_points(spark, work_dir).points, "split")
 
 
 def shift_labels(spark: SparkSession, data_dir: str) -> DataFrame:

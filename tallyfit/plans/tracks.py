@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyfit.functions.vectors import is_finite_vector, polynomial_terms
 from tallyfit.learning import scoring
 from tallyfit.learning.model import RIDGE, LinearModel
+from tallyfit.learning.samples import summarize
 from tallyfit.learning.scoring import READING_KEY, ModelTable
+from tallyfit.learning.splits import TRAIN
 from tallyfit.learning.study import Study
 from tallyfit.plans.song_inputs import SONG_WIDTH, song_points
 from tallyfit.sources.scratch import scratch_folder
@@ -49,6 +51,14 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.withColumn("poly_features", polynomial_terms("features", SONG_WIDTH))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each day's readings has moved from the training songs."""
+    songs = song_points(spark, data_dir)
+    train = summarize(songs.points.where(F.col("split") == TRAIN), songs.width)
+    train.require_points("the comparison")
+    return scoring.feature_drift(_readings(spark, data_dir), train.moments)
+
+
 def date_undated_tracks(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the jobs that score track readings return, stated in DuckDB's SQL."""
 
 from tallyfit.plans.models_sql import RIDGE
+from tallyfit.plans.songs_sql import SONGS, TERMS
 
 USABLE_READINGS = """
 usable AS MATERIALIZED (
@@ -40,6 +41,19 @@ SELECT track_id, measured_at, features,
     )) AS poly_features
 FROM usable"""
 
+FEATURE_DRIFT = f"""
+WITH {SONGS}, {TERMS}, {USABLE_READINGS}, trained AS (
+    SELECT term, avg(x) AS mean_x, stddev_pop(x) AS sd, max(term) OVER () AS width
+    FROM terms WHERE split = 'train' GROUP BY term
+), measured AS (
+    SELECT measured_at::DATE AS measured_day, len(features) AS width,
+        generate_subscripts(features, 1)::INT AS term, unnest(features) AS x
+    FROM usable
+)
+SELECT measured_day, term, count(*) AS n, avg(x) AS mean_value,
+    avg((x - mean_x) / nullif(sd, 0)) AS shift
+FROM measured JOIN trained USING (term, width) GROUP BY measured_day, term"""
+
 ESTIMATED_YEARS = f"""
 WITH {RIDGE}, {USABLE_READINGS}, undated AS (
     SELECT track_id FROM track_readings GROUP BY track_id

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Sessions. The library works with any; the command line starts its own."""
 
 from collections.abc import Mapping
 
@@ -13,3 +13,13 @@ def get_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in this one process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

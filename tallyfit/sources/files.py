@@ -30,6 +30,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def n_entries(self) -> int:
+        """How many visible entries a folder has, without fetching their names; 0 for a file."""
+        pattern = self._spark._jvm.org.apache.hadoop.fs.Path(self._path, "[!._]*")
+        return len(self._fs.globStatus(pattern) or [])
+
     def can_feed(self, n_tasks: int) -> bool:
         """Whether a scan of the Parquet data here gives work to ``n_tasks`` tasks.
 

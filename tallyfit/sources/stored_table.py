@@ -53,15 +53,13 @@ class _JournaledTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the site's retention job to clear."""
-        return [self._folder(write) for write in self._all_writes() if write not in self._writes]
+        names = Location(self._spark, f"{self.path}/data").names()
+        writes = {int(name.removeprefix("write=")) for name in names}
+        return [self._folder(write) for write in sorted(writes.difference(self._writes))]
 
     def _folder(self, write: int) -> str:
         return f"{self.path}/data/write={write}"
 
-    def _all_writes(self) -> list[int]:
-        names = Location(self._spark, f"{self.path}/data").names()
-        return sorted(int(name.removeprefix("write=")) for name in names)
-
     def _scan(self) -> DataFrame:
         """All current folders, with the ``write`` that each row came from."""
         if not self.exists():
@@ -71,7 +69,9 @@ class _JournaledTable:
         return reader.parquet(*map(self._folder, self._writes)).select(schema.names)
 
     def _commit(self, rows: DataFrame, batch: Batch | None, kept_writes: list[int]) -> None:
-        write = max(self._all_writes(), default=0) + 1
+        write = max(self._writes, default=0) + 1
+        while Location(self._spark, self._folder(write)).exists():
+            write += 1
         if self._partition_by:
             # Gathers each value into few files. A hot value is spread by the salt, and Spark
             # splits further whatever is still too large for one task.
@@ -102,7 +102,10 @@ class StoredTable(_JournaledTable):
             self._commit(rows, batch, self._writes)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole table in one step, unless it already holds ``batch``."""
+        """Make ``rows`` the whole table in one step, unless it already holds ``batch``.
+
+        ``replace(read())`` gathers the files of many small appends, and forgets no batch.
+        """
         if not self.holds(batch):
             self._commit(rows, batch, [])
 

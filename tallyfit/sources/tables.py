@@ -9,7 +9,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfit.sources.files import Location
-from tallyfit.sources.scratch import write_table
 from tallyfit.sources.text_files import read_numbered_lines
 
 SCHEMAS = {
@@ -60,11 +59,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table.repartition(cores, table.columns[0])
 
 
-def import_lines(spark: SparkSession, path: str, data_dir: str, name: str) -> DataFrame:
-    """Create one of the ``LINE_TABLES`` from the text files at ``path``, taken in name order."""
+def lines_from_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The text files at ``path``, taken in name order, as rows of one of the ``LINE_TABLES``."""
     file = F.col("file").alias(LINE_TABLES[name])
-    lines = read_numbered_lines(spark, path).select("line_id", file, "line")
-    return write_table(lines, table_path(data_dir, name))
+    return read_numbered_lines(spark, path).select("line_id", file, "line")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

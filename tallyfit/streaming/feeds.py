@@ -32,10 +32,13 @@ def replay(
     A table of enough files is streamed where it lies. Any other is first copied to ``inbox`` in
     smaller files; only once, so that a restarted job sees no row twice.
     """
-    if len(Location(spark, path).names()) < n_batches:
+    if Location(spark, path).n_entries() < n_batches:
         path = _deliver_once(spark.read.schema(schema).parquet(path), inbox, n_batches)
-    n_files = len(Location(spark, path).names())
-    return arriving_files(spark, path, schema, math.ceil(n_files / n_batches))
+    n_files = Location(spark, path).n_entries()
+    files_per_batch = math.ceil(n_files / n_batches)
+    if files_per_batch * (n_batches - 1) >= n_files:
+        files_per_batch = max(1, files_per_batch - 1)
+    return arriving_files(spark, path, schema, files_per_batch)
 
 
 def _deliver_once(table: DataFrame, inbox: str, n_batches: int) -> str:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyfit.session import is_local
 from tallyfit.sources.scratch import staged
 
 # The settings that a stream starts with, unless the session has its own.
@@ -49,9 +50,12 @@ class StreamJob(ABC):
         """Run a batch at an interval such as ``"1 minute"``; by default, until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
-        # A stream keeps its first number of partitions for good, and never merges small ones.
-        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _default_settings(self.spark, STATE_SETTINGS | cores):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # A stream never merges small partitions, and Spark's default of 200 suits no laptop.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _default_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.learning.scoring import READING_KEY, ModelTable, predicted_year
+from tallyfit.learning.scoring import READING_KEY, ModelTable, measured_day, predicted_year
 from tallyfit.operators.columns import sums
 from tallyfit.sources.stored_table import KeyedTable, StoredTable
 from tallyfit.streaming.job import BatchwiseJob, first_copies
@@ -29,8 +29,7 @@ class LiveScoring(BatchwiseJob):
             return days.groupBy(self.days.keys).agg(*totals)
 
         self.predictions.append(batch, number)
-        day = F.col("measured_at").cast("date").alias("measured_day")
-        changes = batch.groupBy("model_id", day).agg(
+        changes = batch.groupBy("model_id", measured_day()).agg(
             F.count("*").alias("n_scored"),
             F.sum("predicted_year").alias("sum_years"),
             F.count("error").alias("n_labelled"),

@@ -1,17 +1,19 @@
 """How hosts move through the site.
 
 Every function takes an archive of requests and leaves out those without a host or a time. A
-host's requests are ordered by time, then by ``request_id``.
+host's requests are ordered by time, then by ``request_id``. A *page view* is a request with status
+200 for a URI that ends in ``/`` or ``.html``.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.functions.clock import whole_seconds
 from tallyfit.operators.columns import sums
 from tallyfit.operators.ranking import count_by
-from tallyfit.operators.running import with_row_number, with_running_max
+from tallyfit.operators.running import with_previous, with_row_number
 from tallyfit.operators.sequences import list_ends
 from tallyfit.weblog.records import (
     NOT_FOUND,
@@ -26,31 +28,42 @@ from tallyfit.weblog.sessions import MAX_GAP, has_host_and_time
 ORDER = ["requested_at", "request_id"]
 
 
-def broken_link_sources(archive: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
-    """Pair each 404 with the page that its host last viewed, at most ``max_gap`` before.
-
-    A page view is a request with status 200 for a URI that ends in ``/`` or ``.html``.
-    """
+def _is_page_view() -> Column:
     uri = F.col("request_uri")
-    is_page_view = ~is_failure() & (uri.endswith("/") | uri.endswith(".html"))
-    is_miss = is_not_found() & uri.isNotNull()
-    relevant = archive.where(has_host_and_time() & (is_page_view | is_miss))
-    requests = distinct_requests(relevant, "host", "requested_at", "request_uri", "status")
-
-    page_view = F.when(~is_failure(), F.struct(*ORDER, "request_uri"))
-    traced = with_running_max(requests, "source", page_view, ["host"], ORDER).where(
-        is_not_found() & (F.col("requested_at") <= F.col("source.requested_at") + F.lit(max_gap))
-    )
-    links = traced.select(
-        F.col("source.request_uri").alias("source_uri"), uri.alias("missing_uri"), "host"
+    return ~is_failure() & (uri.endswith("/") | uri.endswith(".html"))
+
+
+def _after_page_views(archive: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The requests made at most ``max_gap`` after their host's previous ``page`` view."""
+    requests = distinct_requests(
+        archive.where(has_host_and_time()), "host", "requested_at", "request_uri", "status"
     )
+    page = F.when(_is_page_view(), F.struct("requested_at", "request_uri"))
+    traced = with_previous(requests, "page", page, ["host"], ORDER)
+    return traced.where(F.col("requested_at") <= F.col("page.requested_at") + F.lit(max_gap))
+
+
+def broken_link_sources(archive: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """Count 404s by their URI and the page that the host last viewed, and the hosts they hit."""
+    is_miss = is_not_found() & F.col("request_uri").isNotNull()
+    misses = _after_page_views(archive.where(_is_page_view() | is_miss), max_gap).where(is_miss)
+    source, missing = F.col("page.request_uri"), F.col("request_uri")
     return (
-        count_by(links, "source_uri", "missing_uri", "host")
+        count_by(misses, source.alias("source_uri"), missing.alias("missing_uri"), "host")
         .groupBy("source_uri", "missing_uri")
         .agg(*sums("n"), F.count("*").alias("n_hosts"))
     )
 
 
+def page_transitions(archive: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """How often hosts go from one page to the next, and their mean seconds on the first."""
+    moves = _after_page_views(archive.where(_is_page_view()), max_gap)
+    stay = whole_seconds(F.col("requested_at") - F.col("page.requested_at"))
+    return moves.groupBy(
+        F.col("page.request_uri").alias("from_uri"), F.col("request_uri").alias("to_uri")
+    ).agg(F.count("*").alias("n"), F.avg(stay).alias("mean_stay_s"))
+
+
 def exit_paths(archive: DataFrame) -> DataFrame:
     """Count hosts by their last two URIs, and those among them whose last request was a 404."""
     requests = archive.where(has_host_and_time()).select("host", *ORDER, "request_uri", "status")

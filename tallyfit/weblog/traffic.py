@@ -29,6 +29,7 @@ from tallyfit.weblog.records import (
     total_bytes,
 )
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
 # The delays, in seconds, above which the audit of late requests counts them.
@@ -144,6 +145,19 @@ def host_profiles(archive: DataFrame) -> DataFrame:
     )
 
 
+def host_peak_rates(archive: DataFrame) -> DataFrame:
+    """Per host: its requests, the clock minutes in which it made any, and its first busiest one."""
+    minute = slot_number(F.col("requested_at"), MINUTE).alias("minute")
+    minutes = count_by(fill_defaults(_dated(archive, "host")), "host", minute)
+    busiest = F.min(F.struct(-F.col("n"), "minute"))["minute"]
+    return minutes.groupBy("host").agg(
+        F.sum("n").alias("n_requests"),
+        F.count("*").alias("active_minutes"),
+        F.max("n").alias("peak_requests"),
+        slot_start(busiest, MINUTE).alias("peak_minute"),
+    )
+
+
 def directory_rollup(archive: DataFrame) -> DataFrame:
     """Requests, 404s, bytes and distinct hosts under every directory, subdirectories included."""
     measures = ("n_requests", "n_not_found", "total_bytes")

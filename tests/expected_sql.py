@@ -54,11 +54,13 @@ EXPECTED = {
     archive.daily_top_not_found_paths: archive_sql.DAILY_MISSING_PATHS,
     archive.content_size_by_status: archive_sql.SIZES_BY_STATUS,
     archive.host_profiles: archive_sql.HOST_PROFILES,
+    archive.host_peak_rates: archive_sql.HOST_PEAK_RATES,
     archive.directory_rollup: archive_sql.DIRECTORY_ROLLUP,
     archive.new_and_returning_hosts: archive_sql.NEW_AND_RETURNING_HOSTS,
     archive.late_request_audit: archive_sql.LATE_REQUESTS,
     archive.host_sessions: archive_sql.HOST_SESSIONS,
     archive.broken_link_sources: archive_sql.BROKEN_LINK_SOURCES,
+    archive.page_transitions: archive_sql.PAGE_TRANSITIONS,
     archive.path_before_exit: archive_sql.EXIT_PATHS,
     archive.host_first_visits: archive_sql.FIRST_VISITS,
     archive.path_demand_forecast: archive_sql.DEMAND_FORECAST,
@@ -104,6 +106,7 @@ EXPECTED = {
     models.rmse_by_file: models_sql.RIDGE_ERRORS_BY_FILE,
     models.error_by_decade: models_sql.RIDGE_ERRORS_BY_DECADE,
     models.ridge_learning_curve: models_sql.LEARNING_CURVE,
+    models.feature_importance: models_sql.FEATURE_IMPORTANCE,
     models.cv_grid_search: models_sql.FOLD_ERRORS,
     models.cv_best_model: models_sql.BEST_PENALTY_WEIGHTS,
     models.interaction_fit: models_sql.INTERACTION_WEIGHTS,
@@ -118,6 +121,7 @@ EXPECTED = {
     tracks.weight_set_rmse: tracks_sql.MODEL_ERRORS,
     tracks.squared_loss_gradient: tracks_sql.GRADIENTS,
     tracks.polynomial_features: tracks_sql.POLYNOMIAL_TERMS,
+    tracks.feature_drift: tracks_sql.FEATURE_DRIFT,
     tracks.date_undated_tracks: tracks_sql.ESTIMATED_YEARS,
     tracks.upsert_track_predictions: tracks_sql.CURRENT_PREDICTIONS,
     streams.stream_ingest_access_log: access_log_sql.PARSED_LOG,

@@ -47,7 +47,7 @@ def test_comparing_models_leaves_a_report_and_the_bad_lines(spark, tmp_path, cap
     shown = [report[name] for name in ("descent_errors", "validation_predictions", "test_labels")]
     assert list(map(len, shown)) == [50, 10, 50]
     quarantine = StoredSplits(spark, str(tmp_path / "splits")).quarantine()
-    assert_rows(quarantine, [(1, "year,a,b", "malformed")])
+    assert_rows(quarantine, [("songs.csv", 1, 1, "year,a,b", "malformed")])
 
 
 def test_an_updated_report_equals_a_fresh_one_and_that_of_the_imported_log(spark, tmp_path):
@@ -68,3 +68,11 @@ def test_an_updated_report_equals_a_fresh_one_and_that_of_the_imported_log(spark
     imported = run("files", "import", "access_lines", logs, tmp_path)
     assert_rows(imported, [("0.log", 23), ("2.log", 3)])
     assert_rows(run("from-table", "run", "access_log_report", tmp_path), rows_of(updated))
+
+
+def test_a_strict_import_of_a_bad_file_names_the_line_and_writes_nothing(spark, tmp_path, capsys):
+    (tmp_path / "songs.csv").write_text("2001,1\n2002,n/a\n")
+    arguments = ["import", "song_lines", str(tmp_path / "songs.csv"), str(tmp_path / "tables")]
+    assert main([*arguments, "--strict"]) == 1
+    assert "line 2 cannot be read: '2002,n/a'" in capsys.readouterr().err
+    assert not (tmp_path / "tables").exists()

@@ -165,6 +165,12 @@ def test_descent_and_tuning_are_the_same_by_passes_and_by_moments(summarized, sc
     assert searches[0].best.fold_rmses == pytest.approx(searches[1].best.fold_rmses)
 
 
+def test_leaving_out_a_feature_is_the_same_by_passes_and_by_moments(summarized, scanned):
+    ours, sparks = (study.train.without(2).fit(RIDGE) for study in (summarized, scanned))
+    assert ours.weights[1] == 0
+    assert (sparks.intercept, *sparks.weights) == pytest.approx((ours.intercept, *ours.weights))
+
+
 @pytest.mark.parametrize("collected_bytes", [1, 2**20])
 def test_the_matrix_free_fit_reaches_the_minimum(summarized, scanned, monkeypatch, collected_bytes):
     monkeypatch.setattr(wide_products, "POINTS_WORTH_A_TASK", 10)
@@ -230,27 +236,27 @@ def test_a_saved_model_scores_raw_features(spark, tmp_path, regression, width):
     assert_rows(scored, enumerate([None, first, None, None, None, second]))
 
 
-def test_the_elastic_net_path_on_the_wide_songs(spark, data_dir):
-    (y, x), (held_y, held_x) = wide_songs(data_dir, "train"), wide_songs(data_dir, "validation")
+def test_the_elastic_net_path_on_the_wide_songs(spark, tables):
+    (y, x), (held_y, held_x) = wide_songs(tables, "train"), wide_songs(tables, "validation")
     expected = []
     for index, penalty in enumerate([0.1, 0.3, 1.0, 3.0, 10.0], start=1):
         weights, objective = plain_elastic_net(y, x, penalty, 0.2)
         intercept = np.mean(y - x @ weights)
         errors = rms(x @ weights + intercept - y), rms(held_x @ weights + intercept - held_y)
         expected.append((index, penalty, objective, *errors, int(np.count_nonzero(weights))))
-    assert_rows(models.wide_elastic_net_path(spark, data_dir), expected)
+    assert_rows(models.wide_elastic_net_path(spark, tables), expected)
 
 
-def test_the_product_model_on_the_wide_songs(spark, data_dir, tmp_path):
-    rows = models.wide_interaction_fit(spark, data_dir, str(tmp_path)).collect()
+def test_the_product_model_on_the_wide_songs(spark, tables, tmp_path):
+    rows = models.wide_interaction_fit(spark, tables, str(tmp_path)).collect()
     report = {row.split: row for row in rows}
     model = LinearModel.load(spark, str(tmp_path / "model"))
     for split, row in report.items():
-        y, x = wide_songs(data_dir, split)
+        y, x = wide_songs(tables, split)
         assert (row.n, row.n_terms) == (len(y), x.shape[1] ** 2)
         assert row.rmse == pytest.approx(rms(predict(model, x) - y), abs=1e-8)
 
-    y, x = wide_songs(data_dir, "train")
+    y, x = wide_songs(tables, "train")
     terms = expand(x, Expansion.PRODUCTS)
     z = (terms - terms.mean(axis=0)) / terms.std(axis=0)
     least = rms(z @ np.linalg.lstsq(z, y - y.mean())[0] - y + y.mean())

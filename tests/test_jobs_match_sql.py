@@ -59,3 +59,9 @@ def test_on_empty_tables(spark, empty_dir, family):
 def test_fitting_without_songs_is_an_error(spark, empty_dir, job):
     with pytest.raises(NoDataError):
         job(spark, empty_dir)
+
+
+def test_jobs_give_the_same_results_from_stored_splits(spark, hostile_dir, tmp_path):
+    songs.prepare_song_splits(spark, hostile_dir, str(tmp_path))
+    for job in (models.cv_grid_search, models.minibatch_gd_fit, models.rmse_by_file):
+        assert_matches_sql(job(spark, str(tmp_path)), EXPECTED[job], hostile_dir)

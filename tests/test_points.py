@@ -80,7 +80,7 @@ def test_stored_splits_can_be_opened_by_a_later_job(spark, tmp_path):
     stored = StoredSplits(spark, str(tmp_path))
     assert stored.point_set().width == 1
     assert_rows(stored.shifted_points().select("line_id", "label"), [(1, 0.0), (3, 6.0)])
-    assert_rows(stored.quarantine(), [(2, "oops", "malformed")])
+    assert_rows(stored.quarantine(), [(2, "only", "oops", "malformed")])
 
 
 @pytest.mark.parametrize("usual_width", [0, 2, 3, 99])

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.operators.quantiles import exact_percentiles
-from tallyfit.operators.running import with_row_number, with_running_max, with_running_total
+from tallyfit.operators.running import (
+    with_previous,
+    with_row_number,
+    with_running_max,
+    with_running_total,
+)
 from tallyfit.sources.tables import small_table
 from tests.support import assert_rows
 
@@ -55,6 +60,15 @@ def test_running_maxima(rows, keys):
     assert_rows(with_running_max(rows, "top", F.col("value"), keys, ["position"]), expected)
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_previous_values(rows, keys):
+    def step(seen, value):
+        return seen[1], seen[1] if value is None else value
+
+    expected = [(*row, seen[0]) for *row, seen in running(keys, step, (None, None))]
+    assert_rows(with_previous(rows, "previous", F.col("value"), keys, ["position"]), expected)
+
+
 def test_a_hot_key_is_shared_between_tasks(rows):
     numbered = with_row_number(rows, "place", ["key"], ["position"])
     placed = numbered.withColumn("task", F.spark_partition_id()).collect()

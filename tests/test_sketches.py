@@ -21,11 +21,6 @@ from tallyfit.weblog.audience import daily_host_sketches, hosts_between
 from tests.support import rows_of, run_sql
 
 
-@pytest.fixture(params=["given", "hostile"])
-def tables(request, data_dir, hostile_dir):
-    return data_dir if request.param == "given" else hostile_dir
-
-
 def assert_frequent_items(result, exact, must_report, may_report, error):
     """Both tables end in a count and a total; the columns before those name the item."""
     reported = {tuple(item): (n, total) for *item, n, total in rows_of(result)}

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyfit.plans import streams, tracks_sql
+from tallyfit.plans import songs_sql, streams, tracks_sql
 from tallyfit.sources.stored_table import StoredTable
 from tallyfit.sources.tables import SCHEMAS
 from tallyfit.streaming.feeds import arriving_files
@@ -114,3 +114,12 @@ def test_online_descent_keeps_its_weights_and_step_across_restarts(spark, tmp_pa
         job = OnlineDescent(spark, str(tmp_path / "job"), 2, alpha=0.05)
         assert_rows(job.catch_up(stream), steps)
     assert_rows(job.predictions.read(), predictions)
+
+
+def test_online_descent_predicts_every_song_once_and_improves(spark, data_dir, tmp_path):
+    steps = streams.stream_online_gd(spark, data_dir, str(tmp_path)).orderBy("step").collect()
+    assert [row.step for row in steps] == [1, 2, 3, 4, 5]
+    assert steps[-1].rmse_before < steps[0].rmse_before / 2
+    predicted = StoredTable(spark, str(tmp_path / "predictions")).read().select("line_id")
+    songs = run_sql(songs_sql.LABELLED_POINTS, data_dir).select(["line_id"])
+    assert_rows(predicted, rows_of(songs))
