@@ -16,6 +16,6 @@ def numbers(line: Column) -> Column:
     If any field isn't a number, the array is null or holds a null. A number too large for a
     double becomes infinite.
     """
-    trimmed = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    trimmed = F.when(line.endswith(","), F.regexp_replace(line, r"(?<!,),++\z", "")).otherwise(line)
     can_be_cast = line.rlike(PLAIN_LINE) | line.rlike(rf"^{NUMBER}(?:,{NUMBER})*+,*+\z")
     return F.when(can_be_cast, F.split(trimmed, ",").try_cast("array<double>"))

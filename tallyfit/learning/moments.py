@@ -90,6 +90,20 @@ class Moments:
     def sd(self) -> np.ndarray:
         return np.sqrt(np.diag(self.covariance()))
 
+    def gradient_and_rmse(
+        self, weights: Sequence[float], intercept: float = 0.0
+    ) -> tuple[np.ndarray, float]:
+        """For a linear model of the label: the mean of error times term, and the root mean square.
+
+        The error is one more linear combination of the columns, so its moments follow from theirs.
+        """
+        error = np.array([-1.0, *weights])
+        with np.errstate(over="ignore", invalid="ignore"):
+            bias = self.mean @ error + intercept
+            covariances = self.covariance() @ error
+            mean_square = np.abs(error @ covariances) + bias * bias
+            return (covariances + bias * self.mean)[1:], float(np.sqrt(mean_square))
+
     def to_dict(self) -> dict:
         arrays = {name: getattr(self, name) for name in ("mean", "scatter", "low", "high")}
         return {"n": self.n} | {name: array.ravel().tolist() for name, array in arrays.items()}

@@ -1,33 +1,36 @@
-"""Sets of labelled points that models can be fitted to and measured on.
+"""Sets of labelled points that models are fitted to and measured on."""
 
-Descent, tuning and model selection are written against :class:`Sample`. With few terms a sample
-answers from its moments, without touching the points again. With many, where moments would cost
-more than repeated passes, it runs a Spark job for every question.
-"""
-
-from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.errors import NoDataError
-from tallyfit.learning import solvers, spark_ml
+from tallyfit.learning import passes, solvers, wide_products
 from tallyfit.learning.expansion import Expansion, Term, fold_twins
-from tallyfit.learning.model import LinearModel, Regression, rmse
+from tallyfit.learning.model import LinearModel, Regression
 from tallyfit.learning.moments import Moments, total_moments
-from tallyfit.learning.wide_products import ProductFit, fit_products
 
 
-class Sample(ABC):
-    """``n`` points of one ``width``, whose labels have had ``label_shift`` subtracted."""
+@dataclass(frozen=True, eq=False)
+class Sample:
+    """Points of one ``width``, whose labels have had ``label_shift`` subtracted.
+
+    ``moments`` cover the label and ``terms``. They answer any question about a model whose terms
+    are among those, without a Spark job. Other questions take passes over ``points``.
+    """
+
+    moments: Moments
+    terms: Sequence[Term]
+    width: int
+    label_shift: float = 0.0
+    points: DataFrame | None = None
 
-    def __init__(self, moments: Moments, width: int, label_shift: float):
-        self.moments = moments
-        self.n = moments.n
-        self.width = width
-        self.label_shift = label_shift
+    @property
+    def n(self) -> int:
+        return self.moments.n
 
     def require_points(self, purpose: str) -> None:
         if not self.n:
@@ -51,135 +54,67 @@ class Sample(ABC):
     def fit(self, regression: Regression) -> LinearModel:
         """The model that minimises the regression's objective on this sample."""
         self.require_points("the fit")
-        return self._fit(regression)
+        expansion = regression.expansion
+        if moments := self._moments_of(expansion):
+            weights = solvers.best_weights(moments, regression, expansion.copies(self.width))
+            return self.model(weights, moments.mean[0] - moments.mean[1:] @ weights, expansion)
+        if expansion is Expansion.PRODUCTS and not regression.l1_ratio:
+            return self.fit_products(regression)[0]
+        return self.model(*passes.fit(self.points, self.width, regression), expansion)
+
+    def fit_products(self, regression: Regression) -> tuple[LinearModel, wide_products.ProductFit]:
+        """Ridge regression on the pairwise products by passes, with an account of those."""
+        self.require_points("the fit")
+        search = wide_products.fit_products(
+            self.points, self.width, self.moments, regression.penalty, regression.max_iterations
+        )
+        return self.model(fold_twins(search.matrix), search.intercept, Expansion.PRODUCTS), search
 
     def rmse(self, model: LinearModel) -> float | None:
         """The model's root mean squared error here, or None without points."""
-        return self._rmse(model) if self.n else None
+        if not self.n:
+            return None
+        if moments := self._moments_of(model.expansion):
+            return moments.gradient_and_rmse(model.weights, model.intercept)[1]
+        return passes.error(self.points, model)
 
     def gradient_and_rmse(self, weights: np.ndarray) -> tuple[np.ndarray, float | None]:
         """The mean of ``(w.x - label) * x`` and the error of ``w.x``; 0 and None without points."""
-        return self._gradient_and_rmse(weights) if self.n else (np.zeros(self.width), None)
+        if not self.n:
+            return np.zeros(self.width), None
+        if moments := self._moments_of(Expansion.LINEAR):
+            return moments.gradient_and_rmse(weights)
+        return passes.gradient_and_error(self.points, self.model(weights))
 
     def objective(self, model: LinearModel, regression: Regression) -> float:
         """The value that :meth:`fit` minimises."""
+        moments = self._moments_of(model.expansion)
+        sd = moments.sd() if moments else passes.deviations(self.points, model.expansion)
         copies = model.expansion.copies(self.width)
-        paid = solvers.penalty_paid(self._sd(model.expansion), model.weights, regression, copies)
-        return self._rmse(model) ** 2 / 2 + paid
+        paid = solvers.penalty_paid(sd, model.weights, regression, copies)
+        return self.rmse(model) ** 2 / 2 + paid
 
-    @abstractmethod
     def without(self, feature: int) -> "Sample":
         """The same points with a feature, counted from 1, set to 0 so that no model can use it."""
-
-    @abstractmethod
-    def _fit(self, regression: Regression) -> LinearModel: ...
-
-    @abstractmethod
-    def _rmse(self, model: LinearModel) -> float: ...
-
-    @abstractmethod
-    def _gradient_and_rmse(self, weights: np.ndarray) -> tuple[np.ndarray, float]: ...
-
-    @abstractmethod
-    def _sd(self, expansion: Expansion) -> np.ndarray:
-        """The standard deviations of the label and of the expansion's terms."""
-
-
-class SummarizedSample(Sample):
-    """Answers from the moments of ``terms``, for any model whose terms are among those."""
-
-    def __init__(
-        self, moments: Moments, terms: Sequence[Term], width: int, label_shift: float = 0.0
-    ):
-        super().__init__(moments, width, label_shift)
-        self._columns = {term: column for column, term in enumerate(terms, start=1)}
-
-    def without(self, feature: int) -> Sample:
-        erased = [column for term, column in self._columns.items() if feature in term]
-        terms = list(self._columns)
-        return SummarizedSample(self.moments.zeroed(erased), terms, self.width, self.label_shift)
-
-    def _moments_of(self, expansion: Expansion) -> Moments:
-        terms = expansion.terms(self.width)
-        if not self._columns.keys() >= set(terms):
-            raise ValueError(f"the sample wasn't summarised for the {expansion} expansion")
-        return self.moments.select([0, *(self._columns[term] for term in terms)])
-
-    def _fit(self, regression: Regression) -> LinearModel:
-        expansion = regression.expansion
-        moments = self._moments_of(expansion)
-        weights = solvers.best_weights(moments, regression, expansion.copies(self.width))
-        return self.model(weights, moments.mean[0] - moments.mean[1:] @ weights, expansion)
-
-    @np.errstate(over="ignore", invalid="ignore")
-    def _measure(self, model: LinearModel) -> tuple[np.ndarray, float]:
-        moments = self._moments_of(model.expansion)
-        error = np.array([-1.0, *model.weights])
-        bias = moments.mean @ error + model.intercept
-        covariances = moments.covariance() @ error
-        mean_square = np.abs(error @ covariances) + bias * bias
-        return (covariances + bias * moments.mean)[1:], float(np.sqrt(mean_square))
-
-    def _rmse(self, model: LinearModel) -> float:
-        return self._measure(model)[1]
-
-    def _gradient_and_rmse(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
-        return self._measure(self.model(weights))
-
-    def _sd(self, expansion: Expansion) -> np.ndarray:
-        return self._moments_of(expansion).sd()
-
-
-class ScannedSample(Sample):
-    """Answers by passes over ``points``. Its ``moments`` need only cover the label."""
-
-    def __init__(self, moments: Moments, points: DataFrame, width: int, label_shift: float = 0.0):
-        super().__init__(moments, width, label_shift)
-        self._points = points.select("label", "features")
-
-    def without(self, feature: int) -> Sample:
+        columns = [column for column, term in enumerate(self.terms, start=1) if feature in term]
+        erased = replace(self, moments=self.moments.zeroed(columns))
+        if self.points is None:
+            return erased
         features = F.transform("features", lambda x, j: F.when(j == feature - 1, 0.0).otherwise(x))
-        points = self._points.withColumn("features", features)
-        return ScannedSample(self.moments, points, self.width, self.label_shift)
-
-    def fit_products(self, regression: Regression) -> tuple[LinearModel, ProductFit]:
-        """Ridge regression on the pairwise products, with an account of its iterations."""
-        self.require_points("the fit")
-        search = fit_products(
-            self._points, self.width, self.moments, regression.penalty, regression.max_iterations
-        )
-        return self.model(fold_twins(search.matrix), search.intercept, Expansion.PRODUCTS), search
-
-    def _fit(self, regression: Regression) -> LinearModel:
-        expansion = regression.expansion
-        if expansion is Expansion.PRODUCTS and not regression.l1_ratio:
-            return self.fit_products(regression)[0]
-        chain = spark_ml.estimator(regression, self.width)
-        fitted = chain.fit(spark_ml.to_ml_frame(self._points)).stages[-1]
-        weights = fitted.coefficients.toArray()
-        if expansion is Expansion.PRODUCTS:
-            weights = fold_twins(weights.reshape(self.width, self.width))
-        return self.model(weights, fitted.intercept, expansion)
-
-    def _rmse(self, model: LinearModel) -> float:
-        return model.transform(self._points).agg(rmse()).first()[0]
-
-    def _gradient_and_rmse(self, weights: np.ndarray) -> tuple[np.ndarray, float]:
-        scored = self.model(weights).transform(self._points)
-        error = F.col("prediction") - F.col("label")
-        by_feature = scored.select("prediction", "label", F.posexplode("features")).groupBy("pos")
-        rows = sorted(by_feature.agg(F.avg(error * F.col("col")).alias("slope"), rmse()).collect())
-        return np.array([row.slope for row in rows]), rows[0].rmse
-
-    def _sd(self, expansion: Expansion) -> np.ndarray:
-        terms = self._points.select(F.posexplode(expansion.column("features")))
-        rows = sorted(terms.groupBy("pos").agg(F.stddev_pop("col").alias("sd")).collect())
-        return np.array([self.moments.sd()[0], *(row.sd for row in rows)])
-
-
-def summarize(
-    points: DataFrame, width: int, expansion: Expansion = Expansion.LINEAR
-) -> SummarizedSample:
-    """All of ``points`` (``label``, ``features``) as one sample, in one pass."""
-    terms = expansion.terms(width)
-    return SummarizedSample(total_moments(points, terms), terms, width)
+        return replace(erased, points=self.points.withColumn("features", features))
+
+    def _moments_of(self, expansion: Expansion) -> Moments | None:
+        """The moments of the label and the expansion's terms, if they have been taken."""
+        column_of = {term: column for column, term in enumerate(self.terms, start=1)}
+        columns = [column_of.get(term) for term in expansion.terms(self.width)]
+        if None not in columns:
+            return self.moments.select([0, *columns])
+        if self.points is None:
+            raise ValueError(f"the sample has neither points nor moments for {expansion} terms")
+        return None
+
+
+def summarize(points: DataFrame, width: int) -> Sample:
+    """All of ``points`` (``label``, ``features``) as one sample, with their features' moments."""
+    terms = Expansion.LINEAR.terms(width)
+    return Sample(total_moments(points, terms), terms, width, points=points)

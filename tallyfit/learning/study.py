@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import LinearModel
 from tallyfit.learning.moments import Moments, grouped_moments
-from tallyfit.learning.samples import Sample, ScannedSample, SummarizedSample
+from tallyfit.learning.samples import Sample
 from tallyfit.learning.splits import TEST, TRAIN, VALIDATION, PointSet, shift_labels
 from tallyfit.sources.scratch import materialize
 
@@ -19,11 +19,12 @@ MAX_SUMMARIZED_TERMS = 512
 class Study:
     """Split points whose labels start at 0, for fitting and comparing models.
 
-    ``expansion`` must cover the terms of every model to be tried; ``POLYNOMIAL`` covers all.
+    ``expansion`` should cover the terms of every model to be tried; ``POLYNOMIAL`` covers all.
     ``part`` is an integer column with a few values that divides the splits further, such as the
-    fold. One pass finds the smallest label and the moments of every split and part together. With
-    too many terms for that, or if ``scan`` is set, the points are stored by split and part instead
-    and read again as needed.
+    fold. One pass finds the smallest label and the moments of every split and part together.
+
+    With more than ``max_terms`` terms, the moments cover just the features, or if need be just the
+    label. The points are then stored by split and part, for the passes that the other models take.
     """
 
     def __init__(
@@ -31,14 +32,13 @@ class Study:
         data: PointSet,
         expansion: Expansion = Expansion.LINEAR,
         part: Column | None = None,
-        scan: bool = False,
+        max_terms: int = MAX_SUMMARIZED_TERMS,
     ):
         self.width = data.width
         points = data.points.withColumn("part", F.lit(part).cast("int"))
         self._terms = expansion.terms(data.width)
-        self._is_scanned = scan or len(self._terms) > MAX_SUMMARIZED_TERMS
-        if self._is_scanned:
-            self._terms = []
+        if len(self._terms) > max_terms:
+            self._terms = Expansion.LINEAR.terms(data.width) if data.width <= max_terms else []
             points = materialize(points, "points", "split", "part")
 
         cells = grouped_moments(points, self._terms, ["split", "part"])
@@ -64,9 +64,7 @@ class Study:
         for (cell_split, part), cell in self._cells.items():
             if cell_split == split and (parts is None or part in parts):
                 moments += cell
-        if not self._is_scanned:
-            return SummarizedSample(moments, self._terms, self.width, self.label_shift)
         points = self.points(split)
         if parts is not None:
             points = points.where(F.col("part").isin(list(parts)))
-        return ScannedSample(moments, points, self.width, self.label_shift)
+        return Sample(moments, self._terms, self.width, self.label_shift, points)

@@ -238,7 +238,7 @@ def wide_interaction_fit(
     With thousands of terms and almost no penalty, it needs many more songs than terms to beat the
     baseline on songs that it hasn't seen.
     """
-    study = Study(song_points(spark, data_dir, "wide_song_lines"), scan=True)
+    study = Study(song_points(spark, data_dir, "wide_song_lines"), Expansion.PRODUCTS)
     model, search = study.train.fit_products(INTERACTION)
     model.save(spark, f"{work_dir or scratch_folder(spark, 'wide-products')}/model")
     errors = diagnostics.errors_by(study.points(), F.col("split"), model, study.train.baseline())

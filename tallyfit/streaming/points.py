@@ -9,7 +9,7 @@ from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import RIDGE, LinearModel, Regression
 from tallyfit.learning.moments import Moments, total_moments
 from tallyfit.learning.points import is_valid, parse_points
-from tallyfit.learning.samples import SummarizedSample
+from tallyfit.learning.samples import Sample
 from tallyfit.learning.splits import shift_labels
 from tallyfit.sources.journal import Journal
 from tallyfit.sources.stored_table import StoredTable
@@ -77,7 +77,7 @@ class LiveRegression(_Learner):
         if self._journal.state:
             moments += Moments.from_dict(self._journal.state["moments"])
         if moments.n:
-            model = SummarizedSample(moments, terms, self._width).fit(self._regression)
+            model = Sample(moments, terms, self._width).fit(self._regression)
             learnt = {"batch": number, "moments": moments.to_dict(), "model": model.to_dict()}
             self._journal.record(learnt)
 
@@ -114,7 +114,7 @@ class OnlineDescent(_Learner):
         shift = state["model"]["label_shift"] if state else float(moments.low[0])
         weights = np.array(state["model"]["weights"]) if state else np.zeros(self._width)
 
-        sample = SummarizedSample(moments.shift_label(shift), terms, self._width, shift)
+        sample = Sample(moments.shift_label(shift), terms, self._width, shift)
         gradient, error_before = sample.gradient_and_rmse(weights)
         model = sample.model(take_step(weights, gradient, step, self._alpha))
         error_after = sample.rmse(model)

@@ -11,7 +11,7 @@ from tallyfit.learning import descent, tuning, wide_products
 from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import INTERACTION, POLYNOMIAL, RIDGE, LinearModel, Regression
 from tallyfit.learning.moments import Moments, grouped_moments
-from tallyfit.learning.samples import SummarizedSample
+from tallyfit.learning.samples import Sample
 from tallyfit.learning.splits import split_points
 from tallyfit.learning.study import Study
 from tallyfit.plans import models
@@ -38,7 +38,7 @@ def all_products(x):
 
 def sample_of(y, x, expansion=Expansion.LINEAR):
     moments = Moments.of(np.column_stack([y, expand(x, expansion)]))
-    return SummarizedSample(moments, expansion.terms(x.shape[1]), x.shape[1])
+    return Sample(moments, expansion.terms(x.shape[1]), x.shape[1])
 
 
 def predict(model, x):
@@ -87,7 +87,7 @@ def summarized(point_set):
 
 @pytest.fixture(scope="module")
 def scanned(point_set):
-    return Study(point_set, Expansion.POLYNOMIAL, F.col("fold"), scan=True)
+    return Study(point_set, Expansion.POLYNOMIAL, F.col("fold"), max_terms=0)
 
 
 def test_moments_stay_accurate_far_from_zero(spark, many_partitions):
@@ -198,7 +198,7 @@ def test_an_overflowing_descent_is_an_error_but_a_failed_trial_is_not():
 
 def test_an_empty_batch_counts_as_a_step():
     sample = sample_of(*make_points())
-    empty = SummarizedSample(Moments.empty(3), Expansion.LINEAR.terms(3), 3)
+    empty = Sample(Moments.empty(3), Expansion.LINEAR.terms(3), 3)
     first_step = descent.descend(sample, n_steps=1)[1].model.weights
     second_step = descent.descend_in_batches([empty, sample], n_steps=2).weights
     assert second_step == pytest.approx(np.array(first_step) / 2**0.5)
