@@ -9,7 +9,7 @@ from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import LinearModel
 from tallyfit.learning.moments import Moments, grouped_moments
 from tallyfit.learning.samples import Sample
-from tallyfit.learning.splits import TEST, TRAIN, VALIDATION, PointSet, shift_labels
+from tallyfit.learning.splits import SPLITS, PointSet, shift_labels
 from tallyfit.sources.scratch import materialize
 
 # Moments cost terms^2 per point. Beyond this many terms, repeated passes are cheaper.
@@ -46,9 +46,8 @@ class Study:
         self._cells = {key: cell.shift_label(self.label_shift) for key, cell in cells.items()}
         self._points = shift_labels(points, self.label_shift)
 
-        self.train = self.sample(TRAIN)
-        self.validation = self.sample(VALIDATION)
-        self.test = self.sample(TEST)
+        self._whole_splits = {split: self._sample(split) for split in SPLITS}
+        self.train, self.validation, self.test = self._whole_splits.values()
 
     def points(self, split: str | None = None) -> DataFrame:
         """The points of one split or of all, with the shifted ``label`` and the ``raw_label``."""
@@ -60,6 +59,9 @@ class Study:
 
     def sample(self, split: str, parts: Collection[int] | None = None) -> Sample:
         """A whole split, or the given parts of it."""
+        return self._whole_splits[split] if parts is None else self._sample(split, parts)
+
+    def _sample(self, split: str, parts: Collection[int] | None = None) -> Sample:
         moments = Moments.empty(len(self._terms))
         for (cell_split, part), cell in self._cells.items():
             if cell_split == split and (parts is None or part in parts):

@@ -17,12 +17,12 @@ def heavy_hitters(
 ) -> DataFrame:
     """Per key, the items that make up ``min_share`` of its rows: ``approx_n`` and ``total``.
 
-    ``approx_n`` is never below the item's count and at most ``error * total`` above it. So every
-    item that reaches the share is reported, and none under ``min_share - error``.
+    ``approx_n`` is within half of ``error * total`` of the item's count. Every item that reaches
+    the share is reported, and none under ``min_share - error``.
     """
     if not 0 < error < min_share:
         raise ValueError("error must lie between 0 and min_share")
-    counters = F.lit(math.ceil(SKETCH_ERROR_FACTOR / error))
+    counters = F.lit(math.ceil(SKETCH_ERROR_FACTOR / (error / 2)))
     most_that_qualify = F.lit(math.ceil(1 / (min_share - error)))
     sketch = F.col("sketch")
 
@@ -40,4 +40,4 @@ def heavy_hitters(
     )
     estimates = F.call_function("approx_top_k_estimate", sketch, most_that_qualify)
     candidates = merged.select(key, F.inline(estimates).alias(item, "approx_n"), "total")
-    return candidates.where(F.col("approx_n") / F.col("total") >= min_share)
+    return candidates.where(F.col("approx_n") / F.col("total") >= min_share - error / 2)

@@ -41,16 +41,15 @@ def second_to_last_strict(
 ) -> DataFrame:
     """Each list's entry before the last. Raises :class:`ShortListError` if a list has none.
 
-    With a ``quarantine_path``, the one entry of each such list is first set aside there.
+    With a ``quarantine_path``, the one entry of each such list is set aside there instead.
     """
     is_short = F.col("before_last").isNull()
     ends = materialize(list_ends(entries, key, order), "list-ends")
     if quarantine_path:
         ends.where(is_short).select(key, "last.*").write.parquet(quarantine_path)
-        ends = ends.where(~is_short)
-    if short := ends.where(is_short).orderBy(key).first():
+    elif short := ends.where(is_short).orderBy(key).first():
         raise ShortListError(f"the list with {key} = {short[key]!r} has fewer than two entries")
-    return ends.select(key, "before_last.*")
+    return ends.where(~is_short).select(key, "before_last.*")
 
 
 def keep_first(entries: DataFrame, key: str, position: str, value: str) -> DataFrame:

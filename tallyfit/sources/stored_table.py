@@ -18,6 +18,7 @@ from tallyfit.errors import StoredStateError
 from tallyfit.sources.files import Location
 from tallyfit.sources.journal import Journal
 
+# Over how many tasks a partition's rows are spread to begin with.
 WRITE_SALTS = 8
 
 Batch = int | Collection[str]
@@ -52,7 +53,10 @@ class _JournaledTable:
         return self.exists() and not self.missing(batch)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for the site's retention job to clear."""
+        """Folders of replaced or unfinished writes, for the site's retention job to clear.
+
+        Ask while no change is running, since that one's folder is unfinished too.
+        """
         names = Location(self._spark, f"{self.path}/data").names()
         writes = {int(name.removeprefix("write=")) for name in names}
         return [self._folder(write) for write in sorted(writes.difference(self._writes))]

@@ -7,7 +7,7 @@ A text may be one plain file, or a folder ``file=<name>`` of parts that are read
 their names. The second form lets many tasks write a text that is too large for one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import broadcast_if_few
@@ -61,18 +61,24 @@ def _split_offsets(scanned: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.min("row").alias("first_row")
     )
 
-    def offset(window: Window) -> Column:
+    def offset(window: WindowSpec) -> Column:
         return F.sum("n").over(window) - F.col("n") - F.col("first_row") + 1
 
+    within_file = [_sortable(F.col("path")), "start"]
     return splits.withColumn("file", _file_name(F.col("path"))).select(
         "path",
         "start",
         "file",
-        offset(Window.orderBy("file", "path", "start")).alias("to_line_id"),
-        offset(Window.partitionBy("file").orderBy("path", "start")).alias("to_line_no"),
+        offset(Window.orderBy(_sortable(F.col("file")), *within_file)).alias("to_line_id"),
+        offset(Window.partitionBy("file").orderBy(*within_file)).alias("to_line_no"),
     )
 
 
+def _sortable(name: Column) -> Column:
+    """Spark pads part numbers to five digits only, which would put part 100000 before 20000."""
+    return F.regexp_replace(name, r"(^|/)part-(?=\d{5}-)", "$1part-0")
+
+
 def _file_name(uri: Column) -> Column:
     def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -50,7 +50,10 @@ def export_failures(records: DataFrame, path: str) -> DataFrame:
 
 
 def file_batches(lines: DataFrame, n_batches: int) -> list[list[str]]:
-    """The names of the log files in order, divided into ``n_batches`` runs of similar length."""
+    """The names of the log files in order, divided into ``n_batches`` runs of similar length.
+
+    This is a listing of files, as Spark keeps one for any scan; no line is collected.
+    """
     names = sorted(row.log_file for row in lines.select("log_file").distinct().collect())
     cuts = [len(names) * batch // n_batches for batch in range(n_batches + 1)]
     return [names[start:end] for start, end in zip(cuts, cuts[1:])]

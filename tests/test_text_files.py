@@ -46,3 +46,13 @@ def test_lines_written_in_order_are_read_back_in_order(spark, tmp_path, many_par
     assert len(list((tmp_path / "text").glob("part-*"))) > 1
     numbered = read_numbered_lines(spark, str(tmp_path / "text"))
     assert_rows(numbered.select("line_id", "line"), enumerate(lines, start=1))
+
+
+@pytest.mark.parametrize("folder", ["parts", "file=big.log"])
+def test_parts_stay_in_order_beyond_five_digits(spark, tmp_path, folder):
+    numbers = ["00001", "20000", "100000"]
+    (tmp_path / folder).mkdir()
+    for number in numbers:
+        (tmp_path / folder / f"part-{number}-x.txt").write_text(number)
+    numbered = read_numbered_lines(spark, str(tmp_path))
+    assert_rows(numbered.select("line_id", "line"), enumerate(numbers, start=1))
