@@ -12,7 +12,7 @@ from tallyfit.errors import StoredStateError
 from tallyfit.learning.descent import descend
 from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import INTERACTION, POLYNOMIAL, RIDGE, LinearModel, rmse
-from tallyfit.learning.points import first_numbers
+from tallyfit.learning.points import OPENING_IDS, first_numbers
 from tallyfit.learning.splits import SPLITS, TEST, TRAIN, VALIDATION, StoredSplits
 from tallyfit.learning.study import Study
 from tallyfit.learning.tuning import cross_validate
@@ -71,7 +71,9 @@ def compare_models(
     ``<output_dir>/report``. All models come from a single pass over the stored points.
     """
     lines = read_numbered_lines(spark, path, line_separator)
-    first = first_numbers(lines)
+    # One scan fetches the opening lines, which serve both the preview and, normally, the width.
+    opening = spark.createDataFrame(lines.where(F.col("line_id") <= OPENING_IDS).toArrow())
+    first = first_numbers(opening) or first_numbers(lines)
     splits = StoredSplits.write(lines, len(first[1:]), f"{output_dir}/splits")
     study = Study(splits.point_set(), Expansion.POLYNOMIAL, part=F.col("fold"))
 
@@ -85,7 +87,7 @@ def compare_models(
     report = RegressionReport(
         summary=splits.summary,
         n_bad_lines=splits.summary["n_lines"] - splits.summary["n_points"],
-        first_lines=first_values(lines, "line", 5),
+        first_lines=first_values(opening, "line", 5),
         first_point={"label": first[0], "features": first[1:]},
         descent_weights=descent[-1].model.weights,
         descent_errors=[step.train_rmse for step in descent],
