@@ -24,6 +24,7 @@ OPENING_IDS = 1000
 
 
 def is_valid() -> Column:
+    """Whether :func:`parse_points` found no problem with the line."""
     return F.col("problem").isNull()
 
 

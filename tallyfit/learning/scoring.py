@@ -62,10 +62,12 @@ class ModelTable:
 
 
 def predicted_year() -> Column:
+    """A match's prediction as a calendar year."""
     return (F.col("base_year") + F.col("prediction")).alias("predicted_year")
 
 
 def measured_day() -> Column:
+    """The UTC day of ``measured_at``."""
     return F.col("measured_at").cast("date").alias("measured_day")
 
 
@@ -178,3 +180,16 @@ class CurrentPredictions:
         )
         changes = self._models.score(latest).select("model_id", *READING_KEY, predicted_year())
         self.table.merge(changes, keep_latest, batch)
+
+    def load_in_batches(self, readings: DataFrame, n_batches: int) -> None:
+        """Load all readings in ``n_batches`` steps. After a stop, finished steps are skipped.
+
+        A batch is named by a checksum of its readings, so one that has since grown is loaded anew.
+        """
+        key_hash = F.xxhash64(*READING_KEY)
+        number = F.pmod(key_hash, F.lit(n_batches))
+        batches = readings.groupBy(number).agg(F.count("*"), F.bit_xor(key_hash))
+        checksums = {row[0]: row[1:] for row in batches.collect()}
+        for batch in range(n_batches):
+            name = f"{batch + 1} of {n_batches}: {checksums.get(batch)}"
+            self.load(readings.where(number == batch), [name])

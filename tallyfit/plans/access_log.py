@@ -20,14 +20,22 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All standard traffic and error reports in one run over the log as text files."""
+    """All standard traffic and error reports in one run over the log as text files.
+
+    It is the first look at a log: sizes, statuses, busy hosts, and failing and missing URIs. The
+    table is written out as text so that the run is the same as one on a server's own files.
+    """
     folder = f"{scratch_folder(spark, 'log')}/text"
     text_files.write_lines(read_table(spark, data_dir, "access_lines"), folder)
     return overview.log_overview(spark, folder, line_separator="\n")
 
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log written out as its text files, and read back with a number on every line."""
+    """The log written out as its text files, and read back with a number on every line.
+
+    File and line number are what a person needs to find a line again. They don't depend on how
+    Spark divides the files.
+    """
     folder = f"{scratch_folder(spark, 'log')}/text"
     stored = read_table(spark, data_dir, "access_lines")
     text_files.write_named_files(stored, folder, file_name="log_file", order_by="line_id")
@@ -36,27 +44,40 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line as a typed record, with a default for each field that can't be read."""
+    """Every line as a typed record, with a default for each field that can't be read.
+
+    No line is dropped, so counts of records always equal counts of lines.
+    """
     return _records(spark, data_dir)
 
 
 def ingest_access_log_strict(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load each log file all or nothing, and report which files were accepted."""
+    """Load each log file all or nothing, and report which files were accepted.
+
+    For users who would rather miss a file than count defaults. A size of "-" makes a line bad.
+    """
     work_dir = work_dir or scratch_folder(spark, "clean-logs")
     return loading.load_clean_logs(_lines(spark, data_dir), work_dir)
 
 
 def drop_unparsed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the lines that hold a recognisable request."""
+    """The records of the lines that hold a recognisable request.
+
+    It clears out server messages and cut lines, which would otherwise count under the URI "0".
+    """
     return records.parse_requests_only(_lines(spark, data_dir).drop("log_file"))
 
 
 def publish_request_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load the log files in batches into a stored table of requests, partitioned by day."""
+    """Load the log files in batches into a stored table of requests, partitioned by day.
+
+    Later reports can then read just the days that they need, and parse nothing. Lines without a
+    real date are quarantined.
+    """
     table = loading.RequestTable(spark, work_dir or scratch_folder(spark, "requests"))
     lines = _lines(spark, data_dir)
     for files in loading.file_batches(read_table(spark, data_dir, "access_lines"), n_batches=2):
@@ -65,7 +86,10 @@ def publish_request_table(
 
 
 def merge_host_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stored totals per host: started from the archive, then updated by batches of log files."""
+    """Stored totals per host: started from the archive, then updated by batches of log files.
+
+    Each file is counted once, so the job can be run again whenever new files have come.
+    """
     totals = loading.HostTotals(spark, work_dir or scratch_folder(spark, "host-totals"))
     totals.load_archive(read_table(spark, data_dir, "request_archive"))
     lines = _lines(spark, data_dir)
@@ -77,18 +101,28 @@ def merge_host_totals(spark: SparkSession, data_dir: str, work_dir: str | None =
 def export_failed_requests(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write the requests that didn't return 200 to one folder per status."""
+    """Write the requests that didn't return 200 to one folder per status.
+
+    One kind of failure can then be studied without reading the rest. A later run on the same
+    ``work_dir`` replaces the export.
+    """
     work_dir = work_dir or scratch_folder(spark, "failures")
     return loading.export_failures(_records(spark, data_dir), work_dir)
 
 
 def log_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each field takes its default in each log file."""
+    """How often each field takes its default in each log file.
+
+    Defaults count like real values in the reports, so this shows how much they distort them.
+    """
     return reports.parse_quality(_lines(spark, data_dir))
 
 
 def dedupe_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole log without repeated lines, renumbered in the order of first occurrence."""
+    """The whole log without repeated lines, renumbered in the order of first occurrence.
+
+    It undoes double deliveries; ``n_copies`` shows how many there were.
+    """
     return first_occurrences(read_table(spark, data_dir, "access_lines"), "line_id", "line")
 
 
@@ -123,7 +157,10 @@ def top_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statuses_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every status with its number of requests, rarest first."""
+    """Every status with its number of requests, rarest first.
+
+    The top of the list is where unusual responses and parsing accidents show.
+    """
     return reports.rarest_statuses(_records(spark, data_dir))
 
 
@@ -148,7 +185,10 @@ def frequent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every URI that ever failed, with its failures, 404s and failure rate."""
+    """Every URI that ever failed, with its failures, 404s and failure rate.
+
+    The rate tells URIs that are broken from popular ones that fail now and then.
+    """
     return reports.failing_paths(_records(spark, data_dir))
 
 
@@ -181,16 +221,26 @@ def top_not_found_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def not_found_kgrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty fragments of eight characters that occur most in missing URIs."""
+    """The twenty fragments of eight characters that occur most in missing URIs.
+
+    A fragment shared by many missing URIs points to a moved folder or a common misspelling.
+    """
     return reports.missing_path_fragments(_records(spark, data_dir))
 
 
 def newly_broken_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """URIs that the archive shows as served, but that now end in a 404."""
+    """URIs that the archive shows as served, but that now end in a 404.
+
+    Unlike mistyped addresses, these once worked, so they are the ones worth a redirect.
+    """
     archive = read_table(spark, data_dir, "request_archive")
     return reports.newly_broken_paths(_records(spark, data_dir), archive)
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts, failing URIs and missing URIs with at least 1% of their kind, from sketches."""
+    """Hosts, failing URIs and missing URIs with at least 1% of their kind, from sketches.
+
+    Memory stays fixed however many distinct hosts and URIs there are. Counts are off by at most
+    0.05% of the kind's total.
+    """
     return reports.dominant_items(_records(spark, data_dir))

@@ -18,22 +18,34 @@ def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's failure rate beside that of the 24 hours before it."""
+    """Each hour's failure rate beside that of the 24 hours before it.
+
+    An hour far above its own recent past marks an incident.
+    """
     return traffic.hourly_error_rates(_archive(spark, data_dir))
 
 
 def daily_top_not_found_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's twenty URIs with the most 404s."""
+    """Each day's twenty URIs with the most 404s.
+
+    The number of hosts tells a broken link from one client that keeps trying.
+    """
     return traffic.daily_missing_paths(_archive(spark, data_dir))
 
 
 def content_size_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, mean, exact median and 99th percentile of the response sizes of each status."""
+    """Range, mean, exact median and 99th percentile of the response sizes of each status.
+
+    Unknown sizes are shown both read as 0 and left out, since that choice moves the mean.
+    """
     return traffic.sizes_by_status(_archive(spark, data_dir))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's estimated median and tail response sizes."""
+    """Each day's estimated median and tail response sizes.
+
+    A sketch replaces the sort that exact percentiles need; ranks are off by at most 0.1%.
+    """
     return traffic.daily_size_estimates(_archive(spark, data_dir))
 
 
@@ -48,7 +60,10 @@ def host_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def directory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and distinct hosts rolled up the site's directory tree."""
+    """Traffic and distinct hosts rolled up the site's directory tree.
+
+    It shows which sections of the site draw the traffic, and where the 404s gather.
+    """
     return traffic.directory_rollup(_archive(spark, data_dir))
 
 
@@ -60,14 +75,20 @@ def new_and_returning_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_hosts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Distinct hosts per day, per trailing week and to date, from stored daily sketches."""
+    """Distinct hosts per day, per trailing week and to date, from stored daily sketches.
+
+    Distinct counts can't be added up over days, but sketches can, within about 1%.
+    """
     sketches = StoredTable(spark, work_dir or scratch_folder(spark, "host-sketches"))
     sketches.replace(audience.daily_host_sketches(_archive(spark, data_dir)))
     return audience.host_estimates(sketches.read())
 
 
 def late_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far out of time order each day's requests arrived."""
+    """How far out of time order each day's requests arrived.
+
+    It tells how long to wait before a day's figures can be called final.
+    """
     return traffic.late_requests(_archive(spark, data_dir))
 
 
@@ -87,7 +108,10 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_before_exit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which two URIs hosts ask for last, and how often the final one is missing."""
+    """Which two URIs hosts ask for last, and how often the final one is missing.
+
+    Where the final one is a 404, a broken link may be what sends hosts away.
+    """
     return navigation.exit_paths(_archive(spark, data_dir))
 
 
@@ -97,5 +121,8 @@ def host_first_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each URI's expected requests on the next day, learnt from windows of seven days."""
+    """Each URI's expected requests on the next day, learnt from windows of seven days.
+
+    It helps to decide what to cache. Forecasts aren't clipped, so one can be negative.
+    """
     return forecast.forecast_demand(_archive(spark, data_dir))

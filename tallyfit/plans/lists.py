@@ -22,7 +22,10 @@ def second_to_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def second_to_last_strict(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """The second-to-last entry of every list, after quarantining the lists that have none."""
+    """The second-to-last entry of every list, after quarantining the lists that have none.
+
+    Unlike in :func:`second_to_last`, a null amount here is always the entry's own.
+    """
     quarantine = f"{work_dir or scratch_folder(spark, 'short-lists')}/quarantine"
     entries = _entries(spark, data_dir).drop("word")
     return sequences.second_to_last_strict(entries, "seq_id", ["pos"], quarantine)
@@ -52,5 +55,8 @@ def most_frequent_kgram(spark: SparkSession, data_dir: str, k: int = 2) -> DataF
 
 
 def approx_frequent_kgrams(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """The substrings of length ``k`` that make up 0.05% of all, without counting the rare ones."""
+    """The substrings of length ``k`` that make up 0.05% of all, without counting the rare ones.
+
+    Long substrings are mostly unique, so exact counts would shuffle about as much as the text.
+    """
     return kgrams.frequent_kgrams(read_for_parsing(spark, data_dir, "documents"), "text", k)

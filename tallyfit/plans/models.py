@@ -41,7 +41,11 @@ def _errors_by_split(spark: SparkSession, study: Study, model: LinearModel, *on:
 def song_year_regression(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """From CSV files to the errors of a baseline and five linear models, in one run."""
+    """From CSV files to the errors of a baseline and five linear models, in one run.
+
+    Counts, previews and weights are logged, and kept with the splits and the bad lines in
+    ``work_dir``. The table is written out as text so that the run is the same as one on files.
+    """
     folder = f"{scratch_folder(spark, 'songs')}/csv"
     write_lines(read_table(spark, data_dir, "song_lines"), folder, order_by="line_id")
     work_dir = work_dir or scratch_folder(spark, "regression")
@@ -49,7 +53,10 @@ def song_year_regression(
 
 
 def select_best_model(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fit every kind of model, and save the one with the lowest validation error."""
+    """Fit every kind of model, and save the one with the lowest validation error.
+
+    The model lands in ``<work_dir>/model``. Test songs play no part in the choice.
+    """
     study = _study(spark, data_dir, Expansion.POLYNOMIAL)
     work_dir = work_dir or scratch_folder(spark, "selection")
     candidates = workflow.select_model(study, f"{work_dir}/model")
@@ -65,7 +72,10 @@ def baseline_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error on each split of always predicting the mean training year."""
+    """The error on each split of always predicting the mean training year.
+
+    A model that doesn't beat this has learnt nothing from the features.
+    """
     study = _study(spark, data_dir)
     baseline = study.train.baseline()
     errors = _errors_by_split(spark, study, baseline, *SPLITS)
@@ -73,13 +83,19 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights after fifty steps of full-batch gradient descent."""
+    """The weights after fifty steps of full-batch gradient descent.
+
+    There is no intercept and no scaling. If the loss overflows, the job fails and says so.
+    """
     model = descent.descend(_study(spark, data_dir).train)[-1].model
     return small_table(spark, enumerate(model.weights, start=1), WEIGHTS)
 
 
 def gd_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and validation error after each step of gradient descent."""
+    """Training and validation error after each step of gradient descent.
+
+    The curve shows whether fifty steps are enough, and whether the step size is too large.
+    """
     study = _study(spark, data_dir)
     curve = descent.error_curve(study.train, study.validation)
     return small_table(spark, curve, f"iteration int, {ERRORS}")
@@ -119,7 +135,10 @@ def minibatch_gd_fit(spark: SparkSession, data_dir: str, n_batches: int = 10) ->
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intercept (term 0) and weights of the ridge model."""
+    """The intercept (term 0) and weights of the ridge model.
+
+    The weights apply to the features as they are, and predict years since the earliest one.
+    """
     return small_table(spark, _study(spark, data_dir).train.fit(RIDGE).numbered_weights(), WEIGHTS)
 
 
@@ -154,13 +173,19 @@ def rmse_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge model's bias and error on the test songs of each decade, beside the baseline's."""
+    """The ridge model's bias and error on the test songs of each decade, beside the baseline's.
+
+    Most songs are recent, so a good overall error can hide large ones for old songs.
+    """
     study = _study(spark, data_dir)
     return diagnostics.error_by_decade(study, study.train.fit(RIDGE))
 
 
 def ridge_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ridge model's errors when it is fitted on growing shares of the training songs."""
+    """The ridge model's errors when it is fitted on growing shares of the training songs.
+
+    If the validation error has stopped falling, more songs won't help this model.
+    """
     curve = tuning.learning_curve(song_points(spark, data_dir))
     return small_table(spark, curve, f"percent int, n_train bigint, {ERRORS}")
 
@@ -172,7 +197,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of three ridge penalties on each of three folds."""
+    """The error of three ridge penalties on each of three folds.
+
+    The folds lie within the training songs, which keeps validation free for comparing models.
+    """
     search = tuning.cross_validate(_study(spark, data_dir, part=F.col("fold")))
     rows = [
         (index, fold, score.penalty, search.fold_sizes[fold], error, score.cv_rmse)
@@ -223,7 +251,10 @@ def polynomial_elastic_net_rmse(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def wide_elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors and remaining features of ever stronger elastic nets on the wide songs."""
+    """Errors and remaining features of ever stronger elastic nets on the wide songs.
+
+    It shows how many of the features could go before the error suffers.
+    """
     path = tuning.elastic_net_path(Study(song_points(spark, data_dir, "wide_song_lines")))
     rows = [(index, *point) for index, point in enumerate(path, start=1)]
     schema = f"grid_index int, penalty double, objective double, {ERRORS}, n_nonzero int"

@@ -20,6 +20,7 @@ def song_lines(
 
 
 def splits_path(folder: str) -> str:
+    """Where in its ``work_dir`` a job stores the splits."""
     return f"{folder}/splits"
 
 

@@ -14,7 +14,10 @@ from tallyfit.sources.tables import read_table
 def ingest_song_points(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the valid songs as labelled points, quarantine the other lines, and list both."""
+    """Store the valid songs as labelled points, quarantine the other lines, and list both.
+
+    A bad line costs only itself, and keeps its text so that its source can be fixed.
+    """
     work_dir = work_dir or scratch_folder(spark, "songs")
     valid, quarantine = points.load_points(*song_lines(spark, data_dir), f"{work_dir}/songs")
     both = valid.unionByName(quarantine, allowMissingColumns=True)
@@ -24,7 +27,10 @@ def ingest_song_points(
 def ingest_song_points_strict(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Load each song file all or nothing, and report which files were accepted."""
+    """Load each song file all or nothing, and report which files were accepted.
+
+    For deliveries where one bad line casts doubt on the whole file.
+    """
     work_dir = work_dir or scratch_folder(spark, "clean-songs")
     return points.load_clean_point_files(*song_lines(spark, data_dir), "song_file", work_dir)
 
@@ -37,7 +43,10 @@ def ingest_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_song_splits(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the songs by split for later jobs, and list them with years that start at 0."""
+    """Store the songs by split for later jobs, and list them with years that start at 0.
+
+    Give the ``work_dir`` to a model job as its ``data_dir``, and it parses nothing again.
+    """
     work_dir = work_dir or scratch_folder(spark, "splits")
     stored = splits.StoredSplits.write(*song_lines(spark, data_dir), splits_path(work_dir))
     return stored.shifted_points().select("line_id", "label", "features", "split", "fold")
@@ -61,7 +70,10 @@ def split_train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def song_data_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, width, label range, split sizes and mean training label of the songs."""
+    """Size, width, label range, split sizes and mean training label of the songs.
+
+    It is the check to make before training on a new delivery.
+    """
     lines, width = song_lines(spark, data_dir)
     return splits.audit(splits.split_lines(lines, width), width)
 
@@ -121,18 +133,27 @@ def preview_test_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quadratic_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every song with its features replaced by all their ordered pairwise products."""
+    """Every song with its features replaced by all their ordered pairwise products.
+
+    They are the input of a model that learns how features act together.
+    """
     songs = song_points(spark, data_dir)
     products = ordered_products("features", songs.width).alias("features")
     return splits.shift_labels(songs.points).select("line_id", "split", "label", products)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range, mean, spread and correlation with the year of every feature in every split."""
+    """Range, mean, spread and correlation with the year of every feature in every split.
+
+    Uneven scales explain a descent that diverges, and splits that differ explain odd scores.
+    """
     return diagnostics.feature_profile(song_points(spark, data_dir).points)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Covariance and correlation of all pairs among the wide songs' features and year."""
+    """Covariance and correlation of all pairs among the wide songs' features and year.
+
+    Strongly correlated features make single weights unreliable, and one of them can go.
+    """
     songs = song_points(spark, data_dir, "wide_song_lines")
     return diagnostics.correlations(songs.points, songs.width)

@@ -53,7 +53,10 @@ def stream_frequent_hosts(
 def stream_error_windows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Traffic and failures in ten-minute windows that start every five minutes."""
+    """Traffic and failures in ten-minute windows that start every five minutes.
+
+    Copies count once, and a late request corrects the windows that it belongs to.
+    """
     return _feed(ErrorWindows(spark, _folder(spark, work_dir)), data_dir, "request_archive")
 
 
@@ -87,7 +90,10 @@ def stream_ridge_refit(
 
 
 def stream_online_gd(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Predict each arriving batch of songs, then take one gradient step on it."""
+    """Predict each arriving batch of songs, then take one gradient step on it.
+
+    Every error before a step is measured on songs that the model hasn't yet seen.
+    """
     job = OnlineDescent(spark, _folder(spark, work_dir), SONG_WIDTH)
     return _feed(job, data_dir, "song_lines", n_batches=5)
 
@@ -95,6 +101,9 @@ def stream_online_gd(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_score_tracks(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Score readings as they arrive, and keep each given model's error per day."""
+    """Score readings as they arrive, and keep each given model's error per day.
+
+    A daily error or mean year that wanders shows that the readings have drifted.
+    """
     models = ModelTable(read_table(spark, data_dir, "weight_sets"))
     return _feed(LiveScoring(spark, _folder(spark, work_dir), models), data_dir, "track_readings")

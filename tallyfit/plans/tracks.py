@@ -25,7 +25,10 @@ def _models(spark: SparkSession, data_dir: str) -> ModelTable:
 
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading scored by every given model that fits it."""
+    """Every reading scored by every given model that fits it.
+
+    A reading and a model fit if they are equally long and all finite; other pairs give no row.
+    """
     return scoring.predictions(_readings(spark, data_dir), _models(spark, data_dir))
 
 
@@ -35,7 +38,10 @@ def weight_set_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def squared_loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gradient of the squared loss over all readings, at each given model's weights."""
+    """The gradient of the squared loss over all readings, at each given model's weights.
+
+    It shows which weights are furthest off, and in which direction.
+    """
     return scoring.gradients(_readings(spark, data_dir), _models(spark, data_dir))
 
 
@@ -52,7 +58,10 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature of each day's readings has moved from the training songs."""
+    """How far each feature of each day's readings has moved from the training songs.
+
+    A model's errors can be measured only where years are known; this warns without them.
+    """
     songs = song_points(spark, data_dir)
     train = summarize(songs.points.where(F.col("split") == TRAIN), songs.width)
     train.require_points("the comparison")
@@ -75,12 +84,11 @@ def date_undated_tracks(
 def upsert_track_predictions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, n_batches: int = 2
 ) -> DataFrame:
-    """Merge all readings, batch by batch, into a stored table of current predictions."""
+    """Merge all readings, batch by batch, into a stored table of current predictions.
+
+    Each model and track keeps the prediction for its latest reading, in whatever order they come.
+    """
     work_dir = work_dir or scratch_folder(spark, "predictions")
     current = scoring.CurrentPredictions(spark, work_dir, _models(spark, data_dir))
-    readings = _readings(spark, data_dir)
-    batch_of_reading = F.pmod(F.xxhash64(*READING_KEY), F.lit(n_batches))
-    for batch in range(n_batches):
-        name = f"{data_dir}: {batch + 1} of {n_batches}"
-        current.load(readings.where(batch_of_reading == batch), [name])
+    current.load_in_batches(_readings(spark, data_dir), n_batches)
     return current.table.read()

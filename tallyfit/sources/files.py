@@ -7,6 +7,8 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+HIDDEN_PREFIXES = (".", "_")
+
 # By default Spark cuts no file into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -28,7 +30,7 @@ class Location:
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
     def n_entries(self) -> int:
         """How many visible entries a folder has, without fetching their names; 0 for a file."""
@@ -45,7 +47,7 @@ class Location:
         fed = 0
         while fed < n_tasks and files.hasNext():
             file = files.next()
-            if file.getPath().getName().endswith(".parquet"):
+            if file.getLen() and not file.getPath().getName().startswith(HIDDEN_PREFIXES):
                 source = parquet.util.HadoopInputFile.fromStatus(file, self._hadoop_conf)
                 with closing(parquet.ParquetFileReader.open(source)) as reader:
                     n_splits = math.ceil(file.getLen() / SMALLEST_SPLIT_BYTES)

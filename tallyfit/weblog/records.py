@@ -66,24 +66,30 @@ def is_failure() -> Column:
 
 
 def is_not_found() -> Column:
+    """Status 404; null if the status is."""
     return F.col("status") == NOT_FOUND
 
 
 def request_day() -> Column:
+    """The UTC day of ``requested_at``."""
     return F.col("requested_at").cast("date").alias("request_day")
 
 
 def n_requests() -> Column:
+    """Aggregate: the number of requests."""
     return F.count("*").alias("n_requests")
 
 
 def n_non_ok() -> Column:
+    """Aggregate: the number of failures."""
     return F.count_if(is_failure()).alias("n_non_ok")
 
 
 def n_not_found() -> Column:
+    """Aggregate: the number of 404s."""
     return F.count_if(is_not_found()).alias("n_not_found")
 
 
 def total_bytes() -> Column:
+    """Aggregate: the bytes sent, with unknown sizes read as 0."""
     return F.sum(F.zeroifnull("bytes")).alias("total_bytes")

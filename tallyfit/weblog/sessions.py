@@ -18,6 +18,7 @@ MAX_GAP = timedelta(minutes=30)
 
 
 def has_host_and_time() -> Column:
+    """Whether a request can be placed in a visit."""
     return F.col("host").isNotNull() & F.col("requested_at").isNotNull()
 
 

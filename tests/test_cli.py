@@ -1,4 +1,6 @@
 import random
+import re
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(JOBS)
 
 
+def test_every_job_is_documented():
+    documentation = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`", documentation, re.MULTILINE) == list(JOBS)
+
+
 def test_a_job_writes_its_result(spark, hostile_dir, tmp_path):
     assert main(["run", "top_hosts", hostile_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).where("rank = 1").first().host == "proxy"

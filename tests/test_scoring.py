@@ -4,6 +4,7 @@ import pytest
 
 from tallyfit.learning.scoring import CurrentPredictions, ModelTable, predictions
 from tallyfit.plans import tracks_sql
+from tallyfit.sources.journal import Journal
 from tallyfit.sources.tables import read_table
 from tests.support import Stopped, assert_matches_sql, assert_rows, stop_at_commit, table
 
@@ -29,3 +30,19 @@ def test_only_a_newer_matching_reading_replaces_a_prediction(spark, tmp_path):
         load(*later)
     for _ in range(2):
         assert_rows(load(*later), [(1, 1902.0), (2, 1940.0), (3, 1906.0), (4, 1980.0)])
+
+
+def test_a_batched_load_resumes_after_a_stop_and_notices_new_readings(spark, tmp_path):
+    models = ModelTable(table(spark, "weight_sets", [(1, 1900, [1.0])]))
+
+    def load(n_tracks):
+        rows = [(track, datetime(2024, 3, 1), None, [float(track)]) for track in range(n_tracks)]
+        current = CurrentPredictions(spark, str(tmp_path), models)
+        current.load_in_batches(table(spark, "track_readings", rows), n_batches=2)
+        return current.table.read().select("track_id", "predicted_year")
+
+    with pytest.raises(Stopped), stop_at_commit(2):
+        load(20)
+    for n_tracks, n_commits in [(20, 2), (21, 3)]:
+        assert_rows(load(n_tracks), [(track, 1900.0 + track) for track in range(n_tracks)])
+        assert Journal(spark, str(tmp_path / "journal")).version == n_commits
