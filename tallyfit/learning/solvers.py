@@ -10,6 +10,9 @@ from tallyfit.learning.moments import Moments
 
 MAX_SIGN_SEARCHES = 1000
 
+# A trace of the ridge penalty gives even a pure L1 fit of collinear terms a single minimum.
+MIN_L2_RATIO = 1e-10
+
 
 def best_weights(moments: Moments, regression: Regression, copies: Sequence[int]) -> np.ndarray:
     """One weight per term, on the term's own scale; 0 for a constant term or a constant label."""
@@ -26,7 +29,7 @@ def best_weights(moments: Moments, regression: Regression, copies: Sequence[int]
     curvature = covariance[np.ix_(free + 1, free + 1)] / np.outer(scale, scale)
     pull = covariance[0, free + 1] / scale
     l1 = regression.penalty * regression.l1_ratio * root_copies
-    l2 = regression.penalty * (1 - regression.l1_ratio) / sd[0]
+    l2 = regression.penalty * max(1 - regression.l1_ratio, MIN_L2_RATIO) / sd[0]
 
     solution = _solve(curvature, pull, l2, np.zeros(len(free)))
     if l1.any():
@@ -50,13 +53,18 @@ def penalty_paid(
 def _solve(curvature: np.ndarray, pull: np.ndarray, l2: float, drag: np.ndarray) -> np.ndarray:
     """Solve ``(curvature + l2 * I) b = pull - drag``.
 
-    Where terms are collinear, ``pull`` is pure rounding noise, which a tiny penalty would blow up.
-    It is set to 0 in those directions.
+    Where terms are collinear, ``pull`` can be pure rounding noise, which a tiny penalty would blow
+    up. It is set to 0 in such directions.
     """
     spread, directions = np.linalg.eigh(curvature)
-    informative = spread > spread[-1] * len(spread) * np.finfo(float).eps
-    force = (directions.T @ pull) * informative - directions.T @ drag
-    stiffness = spread * informative + l2
+    noise = spread[-1] * len(spread) * np.finfo(float).eps
+    is_flat = spread <= noise
+    along = directions.T @ pull
+    size = np.linalg.norm(along[~is_flat] / (spread[~is_flat] + l2))
+    is_noise = is_flat & (np.abs(along) <= noise * size)
+
+    force = np.where(is_noise, 0, along) - directions.T @ drag
+    stiffness = np.where(is_noise, 0, np.abs(spread)) + l2
     return directions @ np.divide(force, stiffness, out=np.zeros_like(force), where=stiffness > 0)
 
 
@@ -66,15 +74,13 @@ def _add_l1(
     """Feature-sign search (Lee, Battle, Raina and Ng, 2006).
 
     With the weights' signs fixed the problem is a linear system. A sweep of coordinate descent
-    proposes signs, and the search ends when a sweep from the exact solution keeps them all.
+    proposes signs. Every step lowers the objective, so when signs come back they are the best.
     """
-    solution, signs = start.copy(), None
+    solution, tried = start.copy(), set()
     for _ in range(MAX_SIGN_SEARCHES):
         for j, row in enumerate(curvature):
             force = pull[j] - row @ solution + row[j] * solution[j]
             solution[j] = np.sign(force) * max(abs(force) - l1[j], 0) / (row[j] + l2)
-        if np.array_equal(np.sign(solution), signs):
-            break
         while (active := np.flatnonzero(solution)).size:
             current = solution[active]
             block = curvature[np.ix_(active, active)]
@@ -87,5 +93,8 @@ def _add_l1(
             distances = current[crossing] / (current[crossing] - target[crossing])
             solution[active] = current + distances.min() * (target - current)
             solution[active[crossing[distances.argmin()]]] = 0
-        signs = np.sign(solution)
+        signs = tuple(np.sign(solution))
+        if signs in tried:
+            break
+        tried.add(signs)
     return solution

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tallyfit.errors import StoredStateError
 from tallyfit.sources.files import Location
 from tallyfit.sources.journal import Journal
+from tallyfit.sources.scratch import staged
 
 # Over how many tasks a partition's rows are spread to begin with.
 WRITE_SALTS = 8
@@ -100,6 +101,10 @@ class StoredTable(_JournaledTable):
     def read(self) -> DataFrame:
         return self._scan().drop("write")
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the latest change."""
+        return self._scan().where(F.col("write") == self._writes[-1]).drop("write")
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless the table already holds ``batch``."""
         if not self.holds(batch):
@@ -183,9 +188,7 @@ class KeyedTable(_JournaledTable):
         if not self.exists():
             self.upsert(changes, batch)
             return
-        changes.persist()
-        try:
-            stored = self.lookup(changes.select(self.keys))
-            self.upsert(combine(stored.unionByName(changes)), batch)
-        finally:
-            changes.unpersist()
+        # Written out, the changes are computed once, and their real size decides the kind of join.
+        with staged(self._spark, changes) as arrived:
+            stored = self.lookup(arrived.select(self.keys))
+            self.upsert(combine(stored.unionByName(arrived)), batch)

@@ -7,7 +7,8 @@ stream is therefore kept on disk: in RocksDB, or in the job's own Parquet tables
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from enum import Enum, auto
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,17 @@ class StreamJob(ABC):
         return self.result()
 
 
+class BatchUse(Enum):
+    """How a job gets a batch. Unless it is kept, each use runs the stream's operators again."""
+
+    # For a job that reads it once.
+    DIRECT = auto()
+    # For a job without state, where computing it again is harmless.
+    CACHED = auto()
+    # Written to scratch space. Unlike a cache, this also holds in a self-join.
+    STAGED = auto()
+
+
 class BatchwiseJob(StreamJob):
     """A job that applies each micro-batch to stored tables.
 
@@ -72,10 +84,7 @@ class BatchwiseJob(StreamJob):
     """
 
     output_mode = "append"
-
-    # Every use of a batch runs the stream's operators again, state included, and caching doesn't
-    # prevent that in a self-join. So a batch is written out first, unless the job reads it once.
-    reads_batch_once = False
+    batch_use = BatchUse.STAGED
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -90,11 +99,17 @@ class BatchwiseJob(StreamJob):
         return writer.foreachBatch(self._run_batch)
 
     def _run_batch(self, batch: DataFrame, number: int) -> None:
-        if self.reads_batch_once:
+        with ExitStack() as cleanup:
+            if self.batch_use is BatchUse.STAGED:
+                batch = cleanup.enter_context(staged(self.spark, batch))
+            elif self.batch_use is BatchUse.CACHED:
+                cleanup.callback(batch.persist().unpersist)
             self.apply(batch, number)
-        else:
-            with staged(self.spark, batch) as rows:
-                self.apply(rows, number)
+
+
+def drain(batch: DataFrame) -> None:
+    """Read a repeated batch that isn't needed. Spark commits its own state only when it is read."""
+    batch.count()
 
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

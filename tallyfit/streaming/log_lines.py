@@ -30,8 +30,8 @@ class LiveOverview(BatchwiseJob):
     """Publishes the standard traffic and error reports, exact since the start, after each batch.
 
     Spark's state holds every count, and a batch brings only those that changed. Counts never
-    fall, so each new ranking lies within the old one and the best of the changes. The work per
-    batch therefore doesn't grow with the number of hosts and URIs seen.
+    fall, so each new ranking lies within the old one and the changes. The work per batch
+    therefore doesn't grow with the number of hosts and URIs seen.
     """
 
     output_mode = "update"
@@ -46,16 +46,16 @@ class LiveOverview(BatchwiseJob):
         return overview.tally(records, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        rankings = overview.rank(overview.candidates(batch))
+        candidates = overview.candidates(batch)
         n_hosts = F.count(F.when(F.col("is_new"), F.col("host")))
         if self.reports.exists():
             if batch.isEmpty():
                 return
             published = self.reports.read()
             n_hosts += published.where(F.col("report") == "unique_hosts").first().n
-            both = published.dropna(subset="item").drop("mean").unionByName(rankings)
-            rankings = overview.rank(both.groupBy("report", "item").agg(F.max("n").alias("n")))
-        self.reports.replace(overview.assemble(rankings, batch, n_hosts), number)
+            both = published.dropna(subset="item").select(candidates.columns).union(candidates)
+            candidates = both.groupBy("report", "item").agg(F.max("n").alias("n"))
+        self.reports.replace(overview.assemble(overview.rank(candidates), batch, n_hosts), number)
 
     def result(self) -> DataFrame:
         return self.reports.read()

@@ -14,12 +14,14 @@ from tallyfit.learning.splits import shift_labels
 from tallyfit.sources.journal import Journal
 from tallyfit.sources.stored_table import StoredTable
 from tallyfit.sources.tables import small_table
-from tallyfit.streaming.job import BatchwiseJob
+from tallyfit.streaming.job import BatchUse, BatchwiseJob
 
 
 class PointIngest(BatchwiseJob):
     """Appends valid points to ``points``, and other lines with their problem to ``quarantine``."""
 
+    batch_use = BatchUse.CACHED
+
     def __init__(self, spark: SparkSession, path: str, width: int):
         super().__init__(spark, path)
         self.points = StoredTable(spark, f"{path}/points")
@@ -63,7 +65,7 @@ class _Learner(BatchwiseJob):
 class LiveRegression(_Learner):
     """Keeps the model that a fit on all points so far would give, by adding up their moments."""
 
-    reads_batch_once = True
+    batch_use = BatchUse.DIRECT
 
     def __init__(self, spark: SparkSession, path: str, width: int, regression: Regression = RIDGE):
         super().__init__(spark, path, width)
@@ -97,6 +99,8 @@ class OnlineDescent(_Learner):
     smallest one of the first batch, since that of the whole stream can't be known.
     """
 
+    batch_use = BatchUse.CACHED
+
     def __init__(self, spark: SparkSession, path: str, width: int, alpha: float = ALPHA):
         super().__init__(spark, path, width)
         self.predictions = StoredTable(spark, f"{path}/predictions")

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tallyfit.learning.scoring import READING_KEY, ModelTable, measured_day, predicted_year
 from tallyfit.operators.columns import sums
 from tallyfit.sources.stored_table import KeyedTable, StoredTable
-from tallyfit.streaming.job import BatchwiseJob, first_copies
+from tallyfit.streaming.job import BatchUse, BatchwiseJob, drain, first_copies
 
 
 class LiveScoring(BatchwiseJob):
     """Appends each match's prediction once, and keeps every model's daily error to show drift."""
 
+    batch_use = BatchUse.DIRECT
+
     def __init__(self, spark: SparkSession, path: str, models: ModelTable):
         super().__init__(spark, path)
         self.predictions = StoredTable(spark, f"{path}/predictions")
@@ -28,8 +30,11 @@ class LiveScoring(BatchwiseJob):
             totals = sums("n_scored", "sum_years", "n_labelled", "sum_squared_errors")
             return days.groupBy(self.days.keys).agg(*totals)
 
+        if self.predictions.holds(number):
+            drain(batch)
         self.predictions.append(batch, number)
-        changes = batch.groupBy("model_id", measured_day()).agg(
+        stored = self.predictions.last_appended()
+        changes = stored.groupBy("model_id", measured_day()).agg(
             F.count("*").alias("n_scored"),
             F.sum("predicted_year").alias("sum_years"),
             F.count("error").alias("n_labelled"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.clock import zoneless
 from tallyfit.sources.stored_table import KeyedTable
-from tallyfit.streaming.job import BatchwiseJob, first_copies
+from tallyfit.streaming.job import BatchUse, BatchwiseJob, drain, first_copies
 from tallyfit.weblog.records import n_non_ok, n_not_found, n_requests, total_bytes
 from tallyfit.weblog.sessions import MAX_GAP, has_host_and_time, join_spans, to_spans
 
@@ -16,7 +16,7 @@ class ErrorWindows(BatchwiseJob):
     """Keeps requests, failures and bytes per sliding window; late requests correct old windows."""
 
     output_mode = "update"
-    reads_batch_once = True
+    batch_use = BatchUse.DIRECT
 
     def __init__(
         self, spark: SparkSession, path: str, length: str = "10 minutes", slide: str = "5 minutes"
@@ -38,8 +38,7 @@ class ErrorWindows(BatchwiseJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if self.windows.holds(number):
-            # Spark commits its own state only if the batch is read in full, even a repeated one.
-            batch.count()
+            drain(batch)
         self.windows.upsert(batch, number)
 
     def result(self) -> DataFrame:

@@ -140,6 +140,24 @@ def test_elastic_nets_reach_the_minimum(n, penalty, l1_ratio):
     assert sample.objective(model, regression) == pytest.approx(objective)
 
 
+@pytest.mark.parametrize("l1_ratio", [0.0, 0.2, 1.0])
+@pytest.mark.parametrize("penalty", [1e-5, 0.1])
+@pytest.mark.parametrize("n", [3, 40, 400])
+def test_no_weight_can_be_improved_with_repeated_features_or_few_points(n, penalty, l1_ratio):
+    y, x = make_points(n, width=12)
+    x[:, 2] = x[:, 0]
+    regression = Regression(penalty, l1_ratio, Expansion.POLYNOMIAL)
+    model = sample_of(y, x, regression.expansion).fit(regression)
+
+    terms = expand(x, regression.expansion)
+    b = model.weights * terms.std(axis=0)
+    slope = (predict(model, x) - y) @ (terms - terms.mean(axis=0)) / terms.std(axis=0) / n
+    slope += penalty * (1 - l1_ratio) / y.std() * b
+    l1 = penalty * l1_ratio
+    excess = np.where(b == 0, np.abs(slope) - l1, np.abs(slope + l1 * np.sign(b)))
+    assert excess.max() < penalty * 1e-4
+
+
 @pytest.mark.parametrize(
     "regression",
     [
