@@ -34,6 +34,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == folders[1]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     stored = materialize(counts(spark, ("a", 1)), "test")
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())

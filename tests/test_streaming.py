@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallyfit.plans import songs_sql, streams, tracks_sql
 from tallyfit.sources.stored_table import StoredTable
 from tallyfit.sources.tables import SCHEMAS
-from tallyfit.streaming.feeds import arriving_files
+from tallyfit.streaming.feeds import arriving_files, replay
 from tallyfit.streaming.log_lines import LogIngest
 from tallyfit.streaming.points import OnlineDescent
 from tallyfit.streaming.requests import LiveSessions
@@ -75,6 +75,22 @@ def test_each_prediction_is_appended_once(spark, hostile_dir, tmp_path):
     assert_rows(stored, rows_of(run_sql(tracks_sql.PREDICTIONS, hostile_dir).select(key)))
 
 
+def test_a_replay_ignores_an_unfinished_delivery_and_makes_only_one(spark, tmp_path):
+    rows = table(spark, "access_lines", [(line_id, "a.log", "") for line_id in range(9)]).toArrow()
+    (tmp_path / "inbox" / "delivery-1").mkdir(parents=True)
+    pq.write_table(rows[:2], tmp_path / "inbox" / "delivery-1" / "part.parquet")
+    pq.write_table(rows, tmp_path / "lines.parquet")
+
+    source, inbox = str(tmp_path / "lines.parquet"), str(tmp_path / "inbox")
+    for expected_sizes in ([3, 3, 3], []):
+        job = LogIngest(spark, str(tmp_path / "job"))
+        query = job.start(replay(spark, source, SCHEMAS["access_lines"], inbox))
+        query.awaitTermination()
+        sizes = [batch.numInputRows for batch in query.recentProgress if batch.numInputRows]
+        assert sizes == expected_sizes
+        assert_rows(job.result().select("line_id"), [(line_id,) for line_id in range(9)])
+
+
 def test_ingestion_carries_on_with_the_files_that_came_meanwhile(spark, tmp_path):
     for line_id in (1, 2):
         # A made-up log line, delivered twice under different ids.
