@@ -22,9 +22,19 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(self._hadoop_conf)
 
+    @property
+    def uri(self) -> str:
+        """The full address, with scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def create_folder(self) -> None:
+        """Create a new folder. An existing one is never reused."""
+        if self.exists() or not self._fs.mkdirs(self._path):
+            raise FileExistsError(self._path.toString())
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries, without those that Spark treats as hidden."""
         if not self.exists():

@@ -19,11 +19,15 @@ class Journal:
         self.path = path
         names = Location(spark, path).names()
         self.version = int(names[-1].removesuffix(".json")) if names else 0
-        self.state: dict = json.loads(self._entry(self.version).read_text()) if names else {}
+        self.state: dict = self.state_at(self.version) if names else {}
 
     def _entry(self, version: int) -> Location:
         return Location(self._spark, f"{self.path}/{version:010d}.json")
 
+    def state_at(self, version: int) -> dict:
+        """The state that an entry holds. Entries are counted from 1."""
+        return json.loads(self._entry(version).read_text())
+
     def record(self, state: dict) -> None:
         """Make ``state`` the current state."""
         try:

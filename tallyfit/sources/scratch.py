@@ -6,10 +6,11 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.session import is_local
+from tallyfit.session import is_local, setting
 from tallyfit.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +44,13 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once into scratch space, which cuts the lineage of every later use."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", *partition_by)
+    """Compute ``rows`` once into scratch space, which cuts the lineage of every later use.
+
+    Nothing needs the shuffles behind them afterwards, so Spark may free that disk space at once.
+    """
+    spark = rows.sparkSession
+    with setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+        return write_table(rows, f"{scratch_folder(spark, purpose)}/rows", *partition_by)
 
 
 @contextmanager
