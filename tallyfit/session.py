@@ -27,14 +27,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another value within the block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has no value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if before is None:
+        for name in unset:
             spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)

@@ -6,11 +6,11 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfit.session import is_local, setting
+from tallyfit.session import default_settings, is_local
 from tallyfit.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +49,7 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     Nothing needs the shuffles behind them afterwards, so Spark may free that disk space at once.
     """
     spark = rows.sparkSession
-    with setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+    with default_settings(spark, RELEASE_SHUFFLES):
         return write_table(rows, f"{scratch_folder(spark, purpose)}/rows", *partition_by)
 
 

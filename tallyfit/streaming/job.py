@@ -7,7 +7,7 @@ stream is therefore kept on disk: in RocksDB, or in the job's own Parquet tables
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from enum import Enum, auto
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyfit.session import is_local
+from tallyfit.session import default_settings, is_local
 from tallyfit.sources.scratch import staged
 
 # The settings that a stream starts with, unless the session has its own.
@@ -56,7 +56,7 @@ class StreamJob(ABC):
             # A stream never merges small partitions, and Spark's default of 200 suits no laptop.
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
-        with _default_settings(self.spark, settings):
+        with _SETTINGS_LOCK, default_settings(self.spark, settings):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -127,16 +127,3 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts.column("row_min").combine_chunks())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
