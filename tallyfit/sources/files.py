@@ -30,6 +30,17 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def n_bytes(self) -> int:
+        """The size of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def modified_at(self) -> int:
+        """The time of the last change, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def create_folder(self) -> None:
         """Create a new folder. An existing one is never reused."""
         if self.exists() or not self._fs.mkdirs(self._path):

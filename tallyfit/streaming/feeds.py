@@ -1,12 +1,15 @@
 """Streams of arriving files, and stored tables replayed as such streams."""
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyfit.errors import StoredStateError
 from tallyfit.sources.files import Location
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
 ROWS_WORTH_A_TASK = 20_000
 
 
@@ -25,20 +28,47 @@ def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Da
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType | str, inbox: str, n_batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    inbox: str,
+    n_batches: int = 3,
+    max_batch_bytes: int | None = None,
 ) -> DataFrame:
-    """The Parquet table at ``path`` as a stream of about ``n_batches``, to give a job its history.
+    """The Parquet table at ``path`` as a stream, to give a job its history.
 
-    A table of enough files is streamed where it lies. Any other is first copied to ``inbox`` in
-    smaller files; only once, so that a restarted job sees no row twice.
+    It comes in about ``n_batches``, or in more if those would exceed ``max_batch_bytes``, which
+    by default grows with the cluster.
+
+    A folder, partitioned or not, is streamed where it lies, whole files at a time, and a later run
+    gets the files added since. Spark can't stream a lone file, so that is cut into ``inbox``, once.
+    Since a job's checkpoint is tied to its source, any other table, or a lone file that has
+    changed, is refused on the same ``inbox``.
     """
-    if Location(spark, path).n_entries() < n_batches:
-        path = _deliver_once(spark.read.schema(schema).parquet(path), inbox, n_batches)
-    n_files = Location(spark, path).n_entries()
+    table = Location(spark, path)
+    _require_same_source(spark, table, inbox)
+    n_bytes = table.n_bytes()
+    limit = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    n_batches = max(n_batches, math.ceil(n_bytes / limit))
+    if table.is_folder():
+        reader = spark.readStream.schema(schema)
+        return reader.option("maxBytesPerTrigger", max(1, n_bytes // n_batches)).parquet(path)
+
+    parts = _deliver_once(spark.read.schema(schema).parquet(path), inbox, n_batches)
+    n_files = Location(spark, parts).n_entries()
     files_per_batch = math.ceil(n_files / n_batches)
     if files_per_batch * (n_batches - 1) >= n_files:
         files_per_batch = max(1, files_per_batch - 1)
-    return arriving_files(spark, path, schema, files_per_batch)
+    return arriving_files(spark, parts, schema, files_per_batch)
+
+
+def _require_same_source(spark: SparkSession, table: Location, inbox: str) -> None:
+    version = [] if table.is_folder() else [table.n_bytes(), table.modified_at()]
+    source, note = json.dumps([table.uri, *version]), Location(spark, f"{inbox}/_source.json")
+    if not note.exists():
+        note.create_text(source)
+    elif (first := note.read_text()) != source:
+        raise StoredStateError(f"this stream began on {first}, and can't carry on with {source}")
 
 
 def _deliver_once(table: DataFrame, inbox: str, n_batches: int) -> str:
