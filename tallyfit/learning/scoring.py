@@ -14,7 +14,7 @@ from tallyfit.learning.model import LinearModel, rmse
 from tallyfit.learning.moments import Moments
 from tallyfit.operators.quantiles import approximate_percentiles
 from tallyfit.session import shuffle_partitions
-from tallyfit.sources.stored_table import Batch, KeyedTable
+from tallyfit.sources.stored_table import Batch, FoldedTable
 
 READING_KEY = ["track_id", "measured_at"]
 
@@ -154,11 +154,15 @@ def _latest_prediction() -> list[Column]:
     ]
 
 
+def _keep_latest(predicted: DataFrame) -> DataFrame:
+    return predicted.groupBy("model_id", "track_id").agg(*_latest_prediction())
+
+
 class CurrentPredictions:
     """A stored table of each model's predicted year for each track's latest matching reading."""
 
     def __init__(self, spark: SparkSession, path: str, models: ModelTable):
-        self.table = KeyedTable(spark, path, ["model_id", "track_id"])
+        self.table = FoldedTable(spark, path, _keep_latest)
         self._models = models
 
     def load(self, readings: DataFrame, batch: Batch | None = None) -> None:
@@ -166,10 +170,6 @@ class CurrentPredictions:
 
         Loading readings twice changes nothing. Naming the ``batch`` also saves the work.
         """
-
-        def keep_latest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(self.table.keys).agg(*_latest_prediction())
-
         # Only a track's latest reading of each width can be current, so only that is scored.
         reading = F.struct("measured_at", "release_year", "features")
         latest = (
@@ -179,7 +179,7 @@ class CurrentPredictions:
             .select("track_id", "reading.*")
         )
         changes = self._models.score(latest).select("model_id", *READING_KEY, predicted_year())
-        self.table.merge(changes, keep_latest, batch)
+        self.table.merge(changes, batch)
 
     def load_in_batches(self, readings: DataFrame, n_batches: int) -> None:
         """Load all readings in ``n_batches`` steps. After a stop, finished steps are skipped.

@@ -5,25 +5,25 @@ the table's folders and the batches that they hold. A stop between the two leave
 reader looks at, and the batch is simply run again. Nothing is overwritten or removed.
 
     <path>/data/write=<number>/[<partition column>=<value>/]part-*.parquet
+    <path>/receipts/<number>/part-*.parquet
     <path>/journal/<version>.json
 """
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.errors import StoredStateError
 from tallyfit.sources.files import Location
 from tallyfit.sources.journal import Journal
-from tallyfit.sources.scratch import staged
 
 # Over how many tasks a partition's rows are spread to begin with.
 WRITE_SALTS = 8
 
 Batch = int | Collection[str]
-"""What a change holds: a stream's batch number, or the names of its inputs, such as log files."""
+"""What a change holds: a stream's batch number, or the names of a few inputs."""
 
 
 class _JournaledTable:
@@ -41,9 +41,10 @@ class _JournaledTable:
         """Whether any change has been completed."""
         return bool(self._writes)
 
-    def missing(self, inputs: Iterable[str]) -> list[str]:
-        """Those of the named inputs that the table doesn't hold yet."""
-        return sorted(set(inputs).difference(self._journal.state.get("inputs", [])))
+    def receipts(self, schema: str) -> DataFrame:
+        """The receipts of all completed changes: rows on inputs too many to name in the journal."""
+        writes = self._journal.state.get("receipts", [])
+        return self._spark.read.schema(schema).parquet(*map(self._receipt_folder, writes))
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether the batch has been applied. A change without a batch always counts as new."""
@@ -51,7 +52,7 @@ class _JournaledTable:
             return False
         if isinstance(batch, int):
             return batch <= self._journal.state.get("stream_batch", -1)
-        return self.exists() and not self.missing(batch)
+        return self.exists() and set(batch) <= set(self._journal.state.get("inputs", []))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the site's retention job to clear.
@@ -65,15 +66,23 @@ class _JournaledTable:
     def _folder(self, write: int) -> str:
         return f"{self.path}/data/write={write}"
 
-    def _scan(self) -> DataFrame:
-        """All current folders, with the ``write`` that each row came from."""
+    def _receipt_folder(self, write: int) -> str:
+        return f"{self.path}/receipts/{write}"
+
+    def _scan(self, writes: list[int]) -> DataFrame:
         if not self.exists():
             raise StoredStateError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(self._journal.state["schema"]).add("write", "long")
+        schema = StructType.fromJson(self._journal.state["schema"])
         reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*map(self._folder, self._writes)).select(schema.names)
+        return reader.parquet(*map(self._folder, writes)).select(schema.names)
 
-    def _commit(self, rows: DataFrame, batch: Batch | None, kept_writes: list[int]) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        kept_writes: list[int],
+        receipts: DataFrame | None = None,
+    ) -> None:
         write = max(self._writes, default=0) + 1
         while Location(self._spark, self._folder(write)).exists():
             write += 1
@@ -88,6 +97,9 @@ class _JournaledTable:
             "writes": [*kept_writes, write],
             "schema": rows.schema.jsonValue(),
         }
+        if receipts is not None:
+            receipts.write.parquet(self._receipt_folder(write))
+            state["receipts"] = [*state.get("receipts", []), write]
         if isinstance(batch, int):
             state["stream_batch"] = batch
         elif batch:
@@ -99,16 +111,22 @@ class StoredTable(_JournaledTable):
     """A table that is appended to or replaced, optionally with a folder per value of a column."""
 
     def read(self) -> DataFrame:
-        return self._scan().drop("write")
+        return self._scan(self._writes)
+
+    def current_folders(self) -> list[str]:
+        """The folders that hold the table, for other Parquet readers. A replacement leaves one."""
+        return [self._folder(write) for write in self._writes]
 
     def last_appended(self) -> DataFrame:
         """The rows of the latest change."""
-        return self._scan().where(F.col("write") == self._writes[-1]).drop("write")
+        return self._scan(self._writes[-1:])
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless the table already holds ``batch``."""
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, receipts: DataFrame | None = None
+    ) -> None:
+        """Add rows, and their ``receipts``, unless the table already holds ``batch``."""
         if not self.holds(batch):
-            self._commit(rows, batch, self._writes)
+            self._commit(rows, batch, self._writes, receipts)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table in one step, unless it already holds ``batch``.
@@ -119,76 +137,42 @@ class StoredTable(_JournaledTable):
             self._commit(rows, batch, [])
 
 
-class KeyedTable(_JournaledTable):
-    """A table with one row per key, where null is a key like any other.
+class FoldedTable(_JournaledTable):
+    """A table of figures, such as totals per key, that each batch updates.
 
-    A change writes only the rows that it touches, and readers take each key's newest row. After
-    ``max_writes`` changes the table is written afresh, so no key has more versions than that.
+    ``fold`` combines rows of several batches into one per key, and must accept its own results.
+    A merge only appends the batch's figures, so it costs as much as the batch however long the
+    history is. Readers fold. The latest writes are folded into one as soon as ``fan_in`` of them
+    are of comparable size, so a row is rewritten only when the data around it has grown by half.
     """
 
-    DELETED = "_deleted"
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_writes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fold: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
+    ):
         super().__init__(spark, path)
-        self.keys = list(keys)
-        self._max_writes = max_writes
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self._writes) > 1:
-            successor = F.lead("write").over(Window.partitionBy(*self.keys).orderBy("write"))
-            versions = versions.withColumn("_is_newest", successor.isNull()).where("_is_newest")
-        return versions.where(~F.col(self.DELETED)).drop("_is_newest", "write", self.DELETED)
+        self._fold = fold
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
-        return self._newest(self._scan())
-
-    def last_upserted(self) -> DataFrame:
-        """The rows that the latest change inserted or replaced."""
-        versions = self._scan()
-        is_last = F.col("write") == self._writes[-1]
-        return versions.where(is_last & ~F.col(self.DELETED)).drop("write", self.DELETED)
-
-    def lookup(self, wanted: DataFrame, condition: Column | None = None) -> DataFrame:
-        """The rows that match ``wanted``, whose columns are some or all of the keys.
-
-        A ``condition`` lets the scan skip files. It is applied to old versions too, so once it
-        holds for a key it must hold for all of that key's later rows.
-        """
-        versions = self._scan() if condition is None else self._scan().where(condition)
-        renamed = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
-        matches = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
-        return self._newest(versions.join(renamed, matches, "left_semi"))
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Insert or replace rows, given one per key, unless the table already holds ``batch``.
-
-        A row whose optional ``DELETED`` column is true takes its key out of the table.
-        """
-        if self.holds(batch):
-            return
-        if len(self._writes) >= self._max_writes:
-            self._commit(self.read().withColumn(self.DELETED, F.lit(False)), None, [])
-        if self.DELETED not in rows.columns:
-            rows = rows.withColumn(self.DELETED, F.lit(False))
-        self._commit(rows, batch, self._writes)
+        rows = self._scan(self._writes)
+        return self._fold(rows) if len(self._writes) > 1 else rows
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
+        self, changes: DataFrame, batch: Batch | None = None, receipts: DataFrame | None = None
     ) -> None:
-        """Fold ``changes``, one row per key, into the table, unless it already holds ``batch``.
-
-        ``combine`` gets the changes together with the stored rows of the same keys, and returns
-        one row per key.
-        """
+        """Take in ``changes``, given one per key, unless the table already holds ``batch``."""
         if self.holds(batch):
             return
-        if not self.exists():
-            self.upsert(changes, batch)
-            return
-        # Written out, the changes are computed once, and their real size decides the kind of join.
-        with staged(self._spark, changes) as arrived:
-            stored = self.lookup(arrived.select(self.keys))
-            self.upsert(combine(stored.unionByName(arrived)), batch)
+        self._commit(changes, batch, self._writes, receipts)
+        if len(self._writes) >= self._fan_in and (n := self._n_comparable()) >= self._fan_in:
+            self._commit(self._fold(self._scan(self._writes[-n:])), None, self._writes[:-n])
+
+    def _n_comparable(self) -> int:
+        """The longest run of latest writes in which none has over two thirds of the bytes."""
+        sizes = [Location(self._spark, self._folder(write)).n_bytes() for write in self._writes]
+        runs = (sizes[start:] for start in range(len(sizes)))
+        return next((len(run) for run in runs if 3 * max(run) <= 2 * sum(run)), 0)

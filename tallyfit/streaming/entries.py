@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.operators.columns import sums
 from tallyfit.operators.ranking import first_rows_per_key
-from tallyfit.sources.stored_table import KeyedTable
+from tallyfit.sources.stored_table import FoldedTable
 from tallyfit.streaming.job import BatchwiseJob, first_copies
 
 
@@ -12,19 +13,19 @@ class ListFigures(BatchwiseJob):
     """Keeps each list's length, second-to-last amount and first occurrences of its words.
 
     Entries may come in any order. No row holds a whole list: ``words`` has a row per list and
-    distinct word, and ``lists`` keeps only a list's last two entries.
+    distinct word, and ``lists`` keeps only a list's last two entries. A batch reads neither.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.words = KeyedTable(spark, f"{path}/words", ["seq_id", "word"])
-        self.lists = KeyedTable(spark, f"{path}/lists", ["seq_id"])
+        self.words = FoldedTable(spark, f"{path}/words", _first_positions)
+        self.lists = FoldedTable(spark, f"{path}/lists", _combine_lists)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_copies(stream, ["seq_id", "pos"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.words.merge(_first_positions(batch), _first_positions, number)
+        self.words.merge(_first_positions(batch), number)
 
         lengths = batch.groupBy("seq_id").agg(F.count("*").alias("n_entries"))
         tails = (
@@ -32,18 +33,16 @@ class ListFigures(BatchwiseJob):
             .groupBy("seq_id")
             .agg(F.sort_array(F.collect_list(F.struct("pos", "amount")), asc=False).alias("tail"))
         )
-        # A late entry can move a word's first occurrence forward, so these are taken afresh.
+        self.lists.merge(lengths.join(tails, "seq_id"), number)
+
+    def result(self) -> DataFrame:
         vocabularies = (
-            self.words.lookup(lengths.select("seq_id"))
+            self.words.read()
             .groupBy("seq_id")
             .agg(F.count("*").alias("n_unique_words"), F.max("pos").alias("last_new_pos"))
         )
-        changes = vocabularies.join(lengths, "seq_id").join(tails, "seq_id")
-        changes = changes.withColumn("batch", F.lit(number).cast("bigint"))
-        self.lists.merge(changes, _combine_lists, number)
-
-    def result(self) -> DataFrame:
-        return self.lists.read().select(
+        lists = self.lists.read().join(vocabularies, "seq_id")
+        return lists.select(
             "seq_id",
             "n_entries",
             F.get("tail", 1)["amount"].alias("second_to_last"),
@@ -58,9 +57,4 @@ def _first_positions(entries: DataFrame) -> DataFrame:
 
 def _combine_lists(versions: DataFrame) -> DataFrame:
     tail = F.sort_array(F.flatten(F.collect_list("tail")), asc=False)
-    return versions.groupBy("seq_id").agg(
-        *(F.max_by(name, "batch").alias(name) for name in ("n_unique_words", "last_new_pos")),
-        F.sum("n_entries").alias("n_entries"),
-        F.slice(tail, 1, 2).alias("tail"),
-        F.max("batch").alias("batch"),
-    )
+    return versions.groupBy("seq_id").agg(*sums("n_entries"), F.slice(tail, 1, 2).alias("tail"))

@@ -1,11 +1,12 @@
 """Jobs on a stream of raw log lines: ``line_id`` and ``line``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfit.operators.columns import sums
 from tallyfit.operators.ranking import count_by, first_rows_per_key
-from tallyfit.sources.stored_table import KeyedTable, StoredTable
+from tallyfit.sources.stored_table import FoldedTable, StoredTable
 from tallyfit.streaming.job import BatchwiseJob, StreamJob
 from tallyfit.weblog import overview
 from tallyfit.weblog.records import parse_log
@@ -64,43 +65,43 @@ class LiveOverview(BatchwiseJob):
 class FrequentHosts(BatchwiseJob):
     """Counts requests per host, and adds a host to ``alerts`` when it passes ``limit``.
 
-    Each host keeps its ``limit + 1`` smallest line ids, so the line that took it past the limit
-    is known whatever the order of arrival.
+    Spark's state holds the running counts that trigger the alerts. In ``hosts`` each host keeps its
+    ``limit + 1`` smallest line ids, so the line that took it past the limit is known whatever the
+    order of arrival.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str, limit: int = 10):
         super().__init__(spark, path)
-        self.hosts = KeyedTable(spark, f"{path}/hosts", ["host"])
+        self.hosts = FoldedTable(spark, f"{path}/hosts", self._add_up)
         self.alerts = StoredTable(spark, f"{path}/alerts")
         self._limit = limit
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_log(stream).select("host", "line_id")
+        """A row with the ``line_id`` of each request, and one with the ``total`` of each host."""
+        requests = parse_log(stream).select("host", "line_id")
+        totals = count_by(requests, "host").withColumnRenamed("n", "total")
+        return totals.unionByName(requests, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        n_kept = self._limit + 1
-
-        def passed_now(n: Column) -> Column:
-            return F.when(n > self._limit, F.lit(number).cast("bigint"))
-
-        def add_up(hosts: DataFrame) -> DataFrame:
-            line_ids = F.sort_array(F.flatten(F.collect_list("line_ids")))
-            return hosts.groupBy("host").agg(
-                F.sum("n").alias("n"),
-                F.slice(line_ids, 1, n_kept).alias("line_ids"),
-                F.coalesce(F.min("alert_batch"), passed_now(F.sum("n"))).alias("alert_batch"),
-            )
-
+        total = F.max("total").alias("total")
+        counts = batch.groupBy("host").agg(F.count("line_id").alias("n"), total)
+        requests = batch.dropna(subset="line_id")
         earliest = (
-            first_rows_per_key(batch, n_kept, ["host"], ["line_id"])
+            first_rows_per_key(requests, self._limit + 1, ["host"], ["line_id"])
             .groupBy("host")
             .agg(F.sort_array(F.collect_list("line_id")).alias("line_ids"))
         )
-        changes = count_by(batch, "host").join(earliest, "host")
-        self.hosts.merge(changes.withColumn("alert_batch", passed_now(F.col("n"))), add_up, number)
+        self.hosts.merge(counts.drop("total").join(earliest, "host"), number)
+
+        passed = counts.where((F.col("total") - self._limit).between(1, F.col("n")))
+        alert_batch = F.lit(number).cast("bigint").alias("alert_batch")
+        self.alerts.append(passed.select("host", F.col("total").alias("n"), alert_batch), number)
 
-        passed = self.hosts.last_upserted().where(F.col("alert_batch") == number)
-        self.alerts.append(passed.select("host", "n", "alert_batch"), number)
+    def _add_up(self, hosts: DataFrame) -> DataFrame:
+        line_ids = F.slice(F.sort_array(F.flatten(F.collect_list("line_ids"))), 1, self._limit + 1)
+        return hosts.groupBy("host").agg(*sums("n"), line_ids.alias("line_ids"))
 
     def result(self) -> DataFrame:
         """The hosts past the limit: their count ``n`` and the ``passing_line_id``."""

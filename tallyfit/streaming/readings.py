@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.learning.scoring import READING_KEY, ModelTable, measured_day, predicted_year
 from tallyfit.operators.columns import sums
-from tallyfit.sources.stored_table import KeyedTable, StoredTable
+from tallyfit.sources.stored_table import FoldedTable, StoredTable
 from tallyfit.streaming.job import BatchUse, BatchwiseJob, drain, first_copies
 
 
@@ -17,7 +17,7 @@ class LiveScoring(BatchwiseJob):
     def __init__(self, spark: SparkSession, path: str, models: ModelTable):
         super().__init__(spark, path)
         self.predictions = StoredTable(spark, f"{path}/predictions")
-        self.days = KeyedTable(spark, f"{path}/days", ["model_id", "measured_day"])
+        self.days = FoldedTable(spark, f"{path}/days", _add_up_days)
         self._models = models
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -26,10 +26,6 @@ class LiveScoring(BatchwiseJob):
         return scored.select("model_id", *READING_KEY, predicted_year(), error)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        def add_up(days: DataFrame) -> DataFrame:
-            totals = sums("n_scored", "sum_years", "n_labelled", "sum_squared_errors")
-            return days.groupBy(self.days.keys).agg(*totals)
-
         if self.predictions.holds(number):
             drain(batch)
         self.predictions.append(batch, number)
@@ -40,13 +36,19 @@ class LiveScoring(BatchwiseJob):
             F.count("error").alias("n_labelled"),
             F.sum(F.col("error") * F.col("error")).alias("sum_squared_errors"),
         )
-        self.days.merge(changes, add_up, number)
+        self.days.merge(changes, number)
 
     def result(self) -> DataFrame:
         return self.days.read().select(
-            *self.days.keys,
+            "model_id",
+            "measured_day",
             "n_scored",
             (F.col("sum_years") / F.col("n_scored")).alias("mean_year"),
             "n_labelled",
             F.sqrt(F.try_divide("sum_squared_errors", "n_labelled")).alias("rmse"),
         )
+
+
+def _add_up_days(days: DataFrame) -> DataFrame:
+    totals = sums("n_scored", "sum_years", "n_labelled", "sum_squared_errors")
+    return days.groupBy("model_id", "measured_day").agg(*totals)

@@ -1,12 +1,12 @@
 """Jobs on a stream of typed requests, in which copies and late rows are to be expected."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.clock import zoneless
-from tallyfit.sources.stored_table import KeyedTable
+from tallyfit.sources.stored_table import FoldedTable
 from tallyfit.streaming.job import BatchUse, BatchwiseJob, drain, first_copies
 from tallyfit.weblog.records import n_non_ok, n_not_found, n_requests, total_bytes
 from tallyfit.weblog.sessions import MAX_GAP, has_host_and_time, join_spans, to_spans
@@ -22,7 +22,7 @@ class ErrorWindows(BatchwiseJob):
         self, spark: SparkSession, path: str, length: str = "10 minutes", slide: str = "5 minutes"
     ):
         super().__init__(spark, path)
-        self.windows = KeyedTable(spark, f"{path}/windows", ["window_start"])
+        self.windows = FoldedTable(spark, f"{path}/windows", _latest_windows)
         self._length = length
         self._slide = slide
 
@@ -39,22 +39,31 @@ class ErrorWindows(BatchwiseJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         if self.windows.holds(number):
             drain(batch)
-        self.windows.upsert(batch, number)
+        self.windows.merge(batch, number)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
+def _latest_windows(windows: DataFrame) -> DataFrame:
+    """Every update of a window counts more requests than the one before."""
+    figures = F.struct(*(name for name in windows.columns if name != "window_start"))
+    latest = windows.groupBy("window_start").agg(F.max_by(figures, "n_requests").alias("latest"))
+    return latest.select("window_start", "latest.*")
+
+
 class LiveSessions(BatchwiseJob):
     """Keeps every host's visits, open ones included. A late request may join two into one.
 
     Spark's own session windows report a visit only after a watermark has closed it, and then drop
-    its late requests. Here each batch is joined with those stored visits that it could touch.
+    its late requests. Here each batch stores its own visits, and the table joins those that touch.
     """
 
+    batch_use = BatchUse.DIRECT
+
     def __init__(self, spark: SparkSession, path: str, max_gap: timedelta = MAX_GAP):
         super().__init__(spark, path)
-        self.sessions = KeyedTable(spark, f"{path}/sessions", ["host", "started_at"])
+        self.sessions = FoldedTable(spark, f"{path}/sessions", partial(join_spans, max_gap=max_gap))
         self._max_gap = max_gap
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,39 +71,9 @@ class LiveSessions(BatchwiseJob):
         return first_copies(requests.where(has_host_and_time()), ["request_id"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        not_stored = F.lit(None).cast("timestamp_ntz")
-        spans = to_spans(batch, self._max_gap).withColumn("stored_as", not_stored)
-        if self.sessions.exists():
-            stored = self._visits_within_reach(batch)
-            spans = stored.withColumn("stored_as", F.col("started_at")).unionByName(spans)
-        changed = join_spans(
-            spans,
-            self._max_gap,
-            F.collect_list("stored_as").alias("replaces"),
-            F.bool_or(F.col("stored_as").isNull()).alias("has_changed"),
-        ).where("has_changed")
-
-        # A visit is stored under its start. Those that it has absorbed are taken out.
-        keys = F.explode(F.array_union(F.array("started_at"), "replaces"))
-        rows = changed.withColumn("key", keys).select(
-            "host",
-            F.col("key").alias("started_at"),
-            "ended_at",
-            "n_requests",
-            "total_bytes",
-            (F.col("key") != F.col("started_at")).alias(KeyedTable.DELETED),
-        )
-        self.sessions.upsert(rows, number)
-
-    def _visits_within_reach(self, batch: DataFrame) -> DataFrame:
-        earliest, latest = batch.agg(F.min("requested_at"), F.max("requested_at")).first()
-        if earliest is None:
-            return self.sessions.read().limit(0)
-        # A visit keeps its start and only ever ends later, as the lookup requires.
-        is_near = (F.col("ended_at") >= zoneless(earliest - self._max_gap)) & (
-            F.col("started_at") <= zoneless(latest + self._max_gap)
-        )
-        return self.sessions.lookup(batch.select("host").distinct(), is_near)
+        if self.sessions.holds(number):
+            drain(batch)
+        self.sessions.merge(join_spans(to_spans(batch, self._max_gap), self._max_gap), number)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

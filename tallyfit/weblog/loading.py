@@ -1,7 +1,8 @@
 """From log lines (``line_id``, ``log_file``, ``line``) to stored tables.
 
-The incremental tables remember which log files they hold. A file is loaded whole and once, so
-batches may come in any order, overlap, or be run again after a stop.
+The incremental tables keep a receipt of how far each log file has been loaded. So batches may come
+in any order, overlap, or be run again after a stop, and a file that has grown adds just its new
+lines. One that has gained lines anywhere but at its end is refused.
 """
 
 from collections.abc import Collection
@@ -9,10 +10,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.errors import StoredStateError
 from tallyfit.functions import log_fields
 from tallyfit.operators.columns import sums
+from tallyfit.operators.joins import broadcast_if_few
 from tallyfit.operators.strict_loads import load_clean_files, require_no_bad_line
-from tallyfit.sources.stored_table import KeyedTable, StoredTable
+from tallyfit.sources.scratch import materialize
+from tallyfit.sources.stored_table import FoldedTable, StoredTable
 from tallyfit.weblog.records import (
     FIELDS,
     distinct_requests,
@@ -28,6 +32,8 @@ from tallyfit.weblog.records import (
     total_bytes,
 )
 
+RECEIPTS = "log_file string, n_lines bigint, first_line_id bigint, last_line_id bigint"
+
 
 def parse_log_strictly(lines: DataFrame) -> DataFrame:
     """The records of one load. Raises ``BadLineError`` if any line lacks any field."""
@@ -49,18 +55,46 @@ def export_failures(records: DataFrame, path: str) -> DataFrame:
     return export.read()
 
 
-def file_batches(lines: DataFrame, n_batches: int) -> list[list[str]]:
-    """The names of the log files in order, divided into ``n_batches`` runs of similar length.
-
-    This is a listing of files, as Spark keeps one for any scan; no line is collected.
-    """
-    names = sorted(row.log_file for row in lines.select("log_file").distinct().collect())
-    cuts = [len(names) * batch // n_batches for batch in range(n_batches + 1)]
-    return [names[start:end] for start, end in zip(cuts, cuts[1:])]
-
-
-def _lines_of(lines: DataFrame, files: list[str]) -> DataFrame:
-    return lines.where(F.col("log_file").isin(files))
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the latest export to ``path``: plain Parquet, in a subfolder per status."""
+    folders = StoredTable(spark, path).current_folders()
+    if not folders:
+        raise StoredStateError(f"nothing has been exported to {path}")
+    return folders[-1]
+
+
+def file_batches(lines: DataFrame, n_batches: int) -> list[DataFrame]:
+    """The lines in ``n_batches`` of whole log files."""
+    batch = F.pmod(F.xxhash64("log_file"), F.lit(n_batches))
+    return [lines.where(batch == number) for number in range(n_batches)]
+
+
+def _new_lines(
+    lines: DataFrame, files: Collection[str] | None, receipts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that come after those on the ``receipts``, and a receipt per file for them."""
+    if files is not None:
+        lines = lines.where(F.col("log_file").isin(list(files)))
+    loaded = receipts.groupBy("log_file").agg(
+        F.sum("n_lines").alias("n_loaded"),
+        F.min("first_line_id").alias("loaded_from"),
+        F.max("last_line_id").alias("loaded_to"),
+    )
+    lines = lines.join(broadcast_if_few(loaded), "log_file", "left")
+    line_id = F.col("line_id")
+    is_new = F.col("loaded_to").isNull() | (line_id > F.col("loaded_to"))
+    is_changed = (F.count_if(~is_new) > F.max("n_loaded")) | (F.min(line_id) < F.max("loaded_from"))
+    arrived = lines.groupBy("log_file").agg(
+        F.count_if(is_new).alias("n_lines"),
+        F.min(F.when(is_new, line_id)).alias("first_line_id"),
+        F.max(line_id).alias("last_line_id"),
+        is_changed.alias("is_changed"),
+    )
+    arrived = materialize(arrived, "receipts")
+    if changed := arrived.where("is_changed").first():
+        raise StoredStateError(f"{changed.log_file} has new lines among those already loaded")
+    fresh = lines.where(is_new).select("line_id", "log_file", "line")
+    return fresh, arrived.where("n_lines > 0").drop("is_changed")
 
 
 class RequestTable:
@@ -75,13 +109,16 @@ class RequestTable:
     def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, path, partition_by="request_day")
 
-    def load(self, lines: DataFrame, files: Collection[str]) -> None:
-        """Load those of the named files that are new. Days already written keep their rows."""
-        records = fill_defaults(find_fields(_lines_of(lines, self.table.missing(files))))
+    def load(self, lines: DataFrame, files: Collection[str] | None = None) -> None:
+        """Load what is new in the named files, or in all. Days already written keep their rows."""
+        fresh, receipts = _new_lines(lines, files, self.table.receipts(RECEIPTS))
+        if self.table.exists() and receipts.isEmpty():
+            return
+        records = fill_defaults(find_fields(fresh))
         timed = records.withColumn("requested_at", log_fields.utc_time(F.col("date")))
         undated = F.when(F.col("requested_at").isNull(), F.struct("log_file", "line"))
         rows = timed.select("*", request_day()).select(*self.COLUMNS, undated.alias("undated"))
-        self.table.append(rows, files)
+        self.table.append(rows, receipts=receipts)
 
     def requests(self) -> DataFrame:
         return self.table.read().where(F.col("request_day").isNotNull()).select(self.COLUMNS)
@@ -93,27 +130,26 @@ class RequestTable:
 class HostTotals:
     """Requests, 404s and bytes per host; ``is_new`` marks the hosts that the archive lacks."""
 
-    # How the archive is listed among the loaded files, none of which can have this name.
-    ARCHIVE = "/archive/"
-
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["host"])
+        self.table = FoldedTable(spark, path, _add_up_hosts)
 
     def load_archive(self, archive: DataFrame) -> None:
         """Count the archived requests, unless that has been done."""
         requests = fill_defaults(distinct_requests(archive, "host", "status", "bytes"))
-        self._merge(requests, [self.ARCHIVE], is_new=False)
+        self.table.merge(_host_totals(requests, is_new=False), ["archive"])
+
+    def load(self, lines: DataFrame, files: Collection[str] | None = None) -> None:
+        """Add what is new in the named files, or in all: update known hosts, insert the others."""
+        fresh, receipts = _new_lines(lines, files, self.table.receipts(RECEIPTS))
+        if not self.table.exists() or not receipts.isEmpty():
+            self.table.merge(_host_totals(parse_log(fresh), is_new=True), receipts=receipts)
+
 
-    def load(self, lines: DataFrame, files: Collection[str]) -> None:
-        """Add those of the named files that are new: update known hosts and insert the others."""
-        self._merge(parse_log(_lines_of(lines, self.table.missing(files))), files, is_new=True)
+def _host_totals(records: DataFrame, is_new: bool) -> DataFrame:
+    totals = records.groupBy("host").agg(n_requests(), n_not_found(), total_bytes())
+    return totals.withColumn("is_new", F.lit(is_new))
 
-    def _merge(self, records: DataFrame, inputs: Collection[str], is_new: bool) -> None:
-        def add_up(totals: DataFrame) -> DataFrame:
-            return totals.groupBy("host").agg(
-                *sums("n_requests", "n_not_found", "total_bytes"),
-                F.bool_and("is_new").alias("is_new"),
-            )
 
-        changes = records.groupBy("host").agg(n_requests(), n_not_found(), total_bytes())
-        self.table.merge(changes.withColumn("is_new", F.lit(is_new)), add_up, inputs)
+def _add_up_hosts(totals: DataFrame) -> DataFrame:
+    figures = sums("n_requests", "n_not_found", "total_bytes")
+    return totals.groupBy("host").agg(*figures, F.bool_and("is_new").alias("is_new"))

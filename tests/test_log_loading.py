@@ -4,16 +4,17 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyfit.errors import BadLineError
+from tallyfit.errors import BadLineError, StoredStateError
 from tallyfit.weblog.loading import (
     HostTotals,
     RequestTable,
+    current_export,
     export_failures,
     load_clean_logs,
     parse_log_strictly,
 )
 from tallyfit.weblog.records import parse_log
-from tests.support import Stopped, assert_rows, stop_at_commit, table
+from tests.support import Stopped, assert_rows, rows_of, stop_at_commit, table
 
 
 def line(host, day, status=200, size="10"):
@@ -73,9 +74,27 @@ def test_host_totals_count_every_file_once(spark, lines, tmp_path):
     assert_rows(totals.table.read(), expected)
 
 
-def test_a_second_export_replaces_the_first(lines, tmp_path):
+def test_a_second_export_replaces_the_first(spark, lines, tmp_path):
     records = parse_log(lines)
     assert export_failures(records, str(tmp_path)).count() == 3
     second = export_failures(records.where("line_id <= 2"), str(tmp_path))
     assert_rows(second.select("line_id", "status", "not_found"), [(2, 404, True)])
     assert all("/status=404/" in file for file in second.inputFiles())
+    plain = spark.read.parquet(current_export(spark, str(tmp_path)))
+    assert_rows(plain.select(second.columns), rows_of(second))
+
+
+def test_a_grown_file_adds_its_new_lines_and_a_rewritten_one_is_refused(spark, tmp_path):
+    def log(line_ids):
+        return table(spark, "access_lines", [(n, "today.log", line("a", 1)) for n in line_ids])
+
+    requests = RequestTable(spark, str(tmp_path / "requests"))
+    totals = HostTotals(spark, str(tmp_path / "totals"))
+    for stored in (requests, totals):
+        for n_lines in (100, 200, 100):
+            stored.load(log(range(0, 2 * n_lines, 2)))
+        with pytest.raises(StoredStateError, match="today.log"):
+            stored.load(log(range(400)))
+    assert_rows(requests.requests().select("line_id"), [(n,) for n in range(0, 400, 2)])
+    assert_rows(totals.table.read(), [("a", 200, 0, 2000, True)])
+    assert not any("today.log" in entry.read_text() for entry in tmp_path.glob("*/journal/*.json"))

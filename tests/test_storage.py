@@ -10,7 +10,7 @@ from tallyfit.operators.columns import sums
 from tallyfit.sources.files import Location
 from tallyfit.sources.journal import Journal
 from tallyfit.sources.scratch import materialize, shared_folder, staged
-from tallyfit.sources.stored_table import KeyedTable, StoredTable
+from tallyfit.sources.stored_table import FoldedTable, StoredTable
 from tallyfit.sources.tables import small_table
 from tests.support import Stopped, assert_rows, stop_at_commit
 
@@ -91,19 +91,39 @@ def test_replacing_leaves_earlier_readers_undisturbed(spark, tmp_path):
     assert_rows(earlier, [("old", 1)])
 
 
-def test_a_merge_writes_only_the_keys_that_it_touches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
-    table.merge(counts(spark, ("kept", 1), ("a", 1), (None, 1)), add_up, 0)
-    table.merge(counts(spark, ("a", 2), (None, 4), ("", 8)), add_up, 1)
-    assert_rows(table.last_upserted(), [("a", 3), (None, 5), ("", 8)])
+def test_a_merge_updates_known_keys_and_inserts_the_others(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), add_up)
+    table.merge(counts(spark, ("kept", 1), ("a", 1), (None, 1)), 0)
+    table.merge(counts(spark, ("a", 2), (None, 4), ("", 8)), 1)
+    assert spark.read.parquet(str(tmp_path / "data" / "write=2")).count() == 3
     assert_rows(table.read(), [("kept", 1), ("a", 3), (None, 5), ("", 8)])
 
 
-def test_rewriting_a_keyed_table_keeps_its_rows_and_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_writes=2)
-    table.upsert(counts(spark, ("a", 1), ("gone", 1)), 0)
-    table.upsert(counts(spark, ("gone", 0)).withColumn(table.DELETED, F.lit(True)), 1)
-    for batch in (2, 3, 3, 0):
-        table.merge(counts(spark, ("a", 10)), add_up, batch)
-    assert_rows(table.read(), [("a", 21)])
+def test_folding_writes_together_keeps_their_rows_and_batches(spark, tmp_path):
+    def table():
+        return FoldedTable(spark, str(tmp_path), add_up, fan_in=2)
+
+    table().merge(counts(spark, ("a", 1), ("b", 1)), 0)
+    with pytest.raises(Stopped), stop_at_commit(2):
+        table().merge(counts(spark, ("a", 10), ("c", 1)), 1)
+    for batch in (1, 2, 2, 0):
+        table().merge(counts(spark, ("a", 10)), batch)
+    assert_rows(table().read(), [("a", 21), ("b", 1), ("c", 1)])
+    assert len({file.rpartition("/")[0] for file in table().read().inputFiles()}) == 1
+
+
+def test_small_batches_never_read_a_large_table(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), add_up, fan_in=3)
+    keys = spark.range(100_000).select(F.col("id").cast("string").alias("key"))
+    table.merge(keys.withColumn("n", F.lit(1).cast("bigint")), 0)
+    history = {file: file.read_bytes() for file in tmp_path.glob("data/write=1/*.parquet")}
+    for file, content in history.items():
+        # Made-up damage, on which any read of the history would fail.
+        file.write_bytes(bytes(len(content)))
+    for batch in range(1, 6):
+        table.merge(counts(spark, ("7", 1), ("new", 1)), batch)
     assert table.unused_folders()
+
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert_rows(table.read().where("n > 1"), [("7", 6), ("new", 5)])

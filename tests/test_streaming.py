@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyfit.errors import StoredStateError
 from tallyfit.plans import songs_sql, streams, tracks_sql
 from tallyfit.sources.stored_table import StoredTable
 from tallyfit.sources.tables import SCHEMAS
@@ -91,6 +92,48 @@ def test_a_replay_ignores_an_unfinished_delivery_and_makes_only_one(spark, tmp_p
         assert_rows(job.result().select("line_id"), [(line_id,) for line_id in range(9)])
 
 
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_a_table_that_grows_file_by_file_loses_no_row(spark, tmp_path, is_partitioned):
+    for n_files in (1, 2, 3):
+        # Made-up lines of one host.
+        rows = [(100 * n_files + n, "a.log", 'a "GET /x" 200 5') for n in range(100)]
+        part = table(spark, "access_lines", rows).toArrow()
+        folder = tmp_path / "access_lines.parquet"
+        if is_partitioned:
+            part, folder = part.drop_columns("log_file"), folder / f"log_file={n_files}.log"
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(part, folder / f"{n_files}.parquet")
+
+        records = streams.stream_ingest_access_log(spark, str(tmp_path), str(tmp_path / "records"))
+        hosts = streams.stream_frequent_hosts(spark, str(tmp_path), str(tmp_path / "hosts"))
+        assert records.count() == 100 * n_files
+        assert_rows(hosts, [("a", 100 * n_files, 110)])
+    assert_rows(StoredTable(spark, str(tmp_path / "hosts" / "alerts")).read(), [("a", 100, 0)])
+    assert not list(tmp_path.glob("*/inbox/**/*.parquet"))
+
+
+def test_batches_keep_to_a_limit_in_bytes(spark, tmp_path):
+    for line_id in range(6):
+        deliver(spark, tmp_path / "lines", "access_lines", [(line_id, "a.log", "")])
+    limit = (tmp_path / "lines" / "0.parquet").stat().st_size
+    source, inbox = str(tmp_path / "lines"), str(tmp_path / "inbox")
+    stream = replay(spark, source, SCHEMAS["access_lines"], inbox, max_batch_bytes=limit)
+    query = LogIngest(spark, str(tmp_path / "job")).start(stream)
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1] * 6
+
+
+def test_a_lone_file_that_has_changed_is_refused(spark, tmp_path):
+    def run(n_rows):
+        rows = table(spark, "access_lines", [(n, "a.log", "") for n in range(n_rows)])
+        pq.write_table(rows.toArrow(), tmp_path / "access_lines.parquet")
+        return streams.stream_ingest_access_log(spark, str(tmp_path), str(tmp_path / "job")).count()
+
+    assert run(3) == 3
+    with pytest.raises(StoredStateError, match="can't carry on"):
+        run(4)
+
+
 def test_ingestion_carries_on_with_the_files_that_came_meanwhile(spark, tmp_path):
     for line_id in (1, 2):
         # A made-up log line, delivered twice under different ids.
