@@ -1,5 +1,7 @@
 """Jobs on the raw log lines in ``access_lines``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from tallyfit.operators.sequences import first_occurrences
 from tallyfit.sources import text_files
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.tables import read_for_parsing, read_table
-from tallyfit.weblog import loading, overview, records, reports
+from tallyfit.weblog import loading, overview, records, redirects, reports
+
+log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,22 +83,20 @@ def publish_request_table(
     real date are quarantined.
     """
     table = loading.RequestTable(spark, work_dir or scratch_folder(spark, "requests"))
-    lines = _lines(spark, data_dir)
-    for files in loading.file_batches(read_table(spark, data_dir, "access_lines"), n_batches=2):
-        table.load(lines, files)
+    for batch in loading.file_batches(_lines(spark, data_dir), n_batches=2):
+        table.load(batch)
     return table.requests()
 
 
 def merge_host_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stored totals per host: started from the archive, then updated by batches of log files.
 
-    Each file is counted once, so the job can be run again whenever new files have come.
+    Each line is counted once, so the job can be run again whenever files have come or grown.
     """
     totals = loading.HostTotals(spark, work_dir or scratch_folder(spark, "host-totals"))
     totals.load_archive(read_table(spark, data_dir, "request_archive"))
-    lines = _lines(spark, data_dir)
-    for files in loading.file_batches(read_table(spark, data_dir, "access_lines"), n_batches=2):
-        totals.load(lines, files)
+    for batch in loading.file_batches(_lines(spark, data_dir), n_batches=2):
+        totals.load(batch)
     return totals.table.read()
 
 
@@ -104,10 +106,12 @@ def export_failed_requests(
     """Write the requests that didn't return 200 to one folder per status.
 
     One kind of failure can then be studied without reading the rest. A later run on the same
-    ``work_dir`` replaces the export.
+    ``work_dir`` replaces the export. Its folder is logged, and ``loading.current_export`` names it.
     """
     work_dir = work_dir or scratch_folder(spark, "failures")
-    return loading.export_failures(_records(spark, data_dir), work_dir)
+    exported = loading.export_failures(_records(spark, data_dir), work_dir)
+    log.info("exported to %s", loading.current_export(spark, work_dir))
+    return exported
 
 
 def log_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +137,12 @@ def response_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_non_ok(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose status isn't 200."""
-    return _records(spark, data_dir).where(records.is_failure())
+    return records.where_status(_records(spark, data_dir), records.is_failure())
 
 
 def filter_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with status 404."""
-    return _records(spark, data_dir).where(records.is_not_found())
+    return records.where_status(_records(spark, data_dir), records.is_not_found())
 
 
 def content_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +241,14 @@ def newly_broken_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.newly_broken_paths(_records(spark, data_dir), archive)
 
 
+def suggest_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every missing URI, the served URI within two edits that was probably meant.
+
+    It turns the list of 404s into a list of redirects to set up.
+    """
+    return redirects.suggestions(_records(spark, data_dir))
+
+
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts, failing URIs and missing URIs with at least 1% of their kind, from sketches.
 

@@ -97,6 +97,14 @@ def host_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.host_sessions(_archive(spark, data_dir))
 
 
+def concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits are under way in each hour, and the most at any one instant.
+
+    The peak, not the hourly total, is what a server must be sized for.
+    """
+    return sessions.concurrent_visits(_archive(spark, data_dir))
+
+
 def broken_link_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that probably link to missing URIs, from what was viewed before each 404."""
     return navigation.broken_link_sources(_archive(spark, data_dir))

@@ -117,6 +117,22 @@ SELECT host, min(requested_at) AS started_at, max(requested_at) AS ended_at, cou
     list(request_uri ORDER BY requested_at, request_id)[-1] AS exit_uri
 FROM numbered GROUP BY host, visit"""
 
+CONCURRENT_VISITS = f"""
+WITH visit_hours AS MATERIALIZED (
+    SELECT started_at, ended_at,
+        unnest(generate_series(date_trunc('hour', started_at), ended_at, INTERVAL 1 HOUR))
+            AS hour_start
+    FROM ({HOST_SESSIONS})
+), instants AS (
+    SELECT DISTINCT hour_start, greatest(started_at, hour_start) AS instant FROM visit_hours
+), counted AS (
+    SELECT hour_start, count(*) AS n_visits,
+        count(*) FILTER (instant BETWEEN started_at AND ended_at) AS peak_visits, instant AS peak_at
+    FROM instants JOIN visit_hours USING (hour_start) GROUP BY hour_start, instant
+)
+SELECT * FROM counted
+QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY peak_visits DESC, peak_at) = 1"""
+
 BROKEN_LINK_SOURCES = f"""
 WITH {REQUESTS}, traced AS (
     SELECT miss.host, page.request_uri AS source_uri, miss.request_uri AS missing_uri

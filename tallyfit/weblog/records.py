@@ -47,6 +47,11 @@ def parse_requests_only(lines: DataFrame) -> DataFrame:
     return fill_defaults(found.dropna(subset="request_uri")).drop("line")
 
 
+def where_status(records: DataFrame, condition: Column) -> DataFrame:
+    """Filter freshly parsed records by their status, without searching for it a second time."""
+    return with_column_once(records, "status", F.col("status")).where(condition)
+
+
 def distinct_requests(archive: DataFrame, *columns: str) -> DataFrame:
     """``request_id`` and ``columns`` of each request once, however often it was loaded.
 

@@ -10,11 +10,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.clock import slot_number
+from tallyfit.functions.clock import slot_number, slot_start
 from tallyfit.operators.columns import sums
+from tallyfit.operators.running import with_running_total
 from tallyfit.weblog.records import distinct_requests, n_requests, total_bytes
 
 MAX_GAP = timedelta(minutes=30)
+HOUR = timedelta(hours=1)
 
 
 def has_host_and_time() -> Column:
@@ -67,3 +69,41 @@ def host_sessions(archive: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame
         F.min("first")["request_uri"].alias("entry_uri"),
         F.max("last")["request_uri"].alias("exit_uri"),
     )
+
+
+def concurrent_visits(archive: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """Per hour in which a visit is open: how many are, the most at once, and when that first is.
+
+    A visit is open from its first request to its last, both included. Only the instants at which
+    visits start or end are put in order, however long the visits last.
+    """
+    # Copies of a request move no visit's start or end, so they needn't be dropped.
+    visits = join_spans(to_spans(archive.where(has_host_and_time()), max_gap), max_gap)
+    instants = (
+        visits.select(F.posexplode(F.array("started_at", "ended_at")).alias("end", "at"))
+        .groupBy("at")
+        .agg(F.sum(1 - F.col("end")).alias("starts"), F.sum("end").alias("ends"))
+    )
+    counted = with_running_total(instants, "left_open", F.col("starts") - F.col("ends"), [], ["at"])
+    n_open = F.col("left_open") + F.col("ends")
+    busy = counted.groupBy(slot_number(F.col("at"), HOUR).alias("hour")).agg(
+        F.min_by(n_open - F.col("starts"), "at").alias("carried_in"),
+        F.max_by("left_open", "at").alias("carried_out"),
+        F.sum("starts").alias("starts"),
+        F.max(n_open).alias("peak"),
+        F.min(F.struct(-n_open, "at"))["at"].alias("reached_at"),
+    )
+
+    # Open visits carry on through hours in which none starts or ends. The window sees only hours.
+    hour, carried_out = F.col("hour"), F.col("carried_out")
+    until = F.when(carried_out > 0, F.lead(hour).over(Window.orderBy(hour)) - 1).otherwise(hour)
+    hours = busy.withColumn("until", until).withColumn("each", F.explode(F.sequence(hour, "until")))
+    hour_start, is_quiet = slot_start(F.col("each"), HOUR), F.col("each") > hour
+    peaks_at_start = is_quiet | (F.col("peak") == F.col("carried_in"))
+    n_visits = F.col("carried_in") + F.col("starts")
+    return hours.select(
+        hour_start.alias("hour_start"),
+        F.when(is_quiet, carried_out).otherwise(n_visits).alias("n_visits"),
+        F.when(is_quiet, carried_out).otherwise(F.col("peak")).alias("peak_visits"),
+        F.when(peaks_at_start, hour_start).otherwise(F.col("reached_at")).alias("peak_at"),
+    )

@@ -59,6 +59,7 @@ EXPECTED = {
     archive.new_and_returning_hosts: archive_sql.NEW_AND_RETURNING_HOSTS,
     archive.late_request_audit: archive_sql.LATE_REQUESTS,
     archive.host_sessions: archive_sql.HOST_SESSIONS,
+    archive.concurrent_visits: archive_sql.CONCURRENT_VISITS,
     archive.broken_link_sources: archive_sql.BROKEN_LINK_SOURCES,
     archive.page_transitions: archive_sql.PAGE_TRANSITIONS,
     archive.path_before_exit: archive_sql.EXIT_PATHS,
