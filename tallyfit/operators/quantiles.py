@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyfit.operators.joins import broadcast_if_few
 from tallyfit.operators.running import with_running_total
 
+MAX_SKETCH_SIZE = 2**16 - 1
+
 
 def exact_percentiles(
     histogram: DataFrame, key: str, value: str, percents: Mapping[str, int]
@@ -36,15 +38,18 @@ def approximate_percentiles(
     """One row per key and ``percent``: the exact count ``n`` of non-null values, and a value.
 
     The value is one of the key's own, at a rank within ``rank_error * n`` of the exact one.
+    Bigints get a randomised sketch of their own, since doubles would round the largest of them.
     """
     shares = [percent / 100 for percent in percents]
+    if dict(rows.dtypes)[value] == "bigint":
+        sketch = F.kll_sketch_agg_bigint(value, min(int(8 / rank_error), MAX_SKETCH_SIZE))
+        estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(shares))
+    else:
+        estimates = F.percentile_approx(value, shares, int(1 / rank_error))
     summary = (
         rows.where(F.col(value).isNotNull())
         .groupBy(key)
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx(value, shares, int(1 / rank_error)).alias(value),
-        )
+        .agg(F.count("*").alias("n"), estimates.alias(value))
         .withColumn("percent", F.lit(list(percents)))
     )
     paired = summary.select(key, "n", F.inline(F.arrays_zip("percent", value)))

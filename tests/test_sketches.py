@@ -1,6 +1,6 @@
 """The approximate jobs keep within their stated errors of the exact figures."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from tallyfit.plans import (
     tracks,
     tracks_sql,
 )
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_table, table_path
 from tallyfit.weblog.audience import daily_host_sketches, hosts_between
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, table
 
 
 def assert_frequent_items(result, exact, must_report, may_report, error):
@@ -70,6 +70,13 @@ def test_size_percentiles(spark, tables):
     assert_percentiles(archive.approx_size_quantiles(spark, tables), exact)
 
 
+def test_size_percentiles_are_true_sizes_however_many_and_large(spark, tmp_path):
+    rows = [(n, "a", datetime(2024, 1, 1), "/", 200, 2**53 + 1 + 2 * n) for n in range(100_000)]
+    table(spark, "request_archive", rows).write.parquet(table_path(tmp_path, "request_archive"))
+    exact = run_sql(archive_sql.DAILY_SIZES, tmp_path)
+    assert_percentiles(archive.approx_size_quantiles(spark, str(tmp_path)), exact, slack=0)
+
+
 def test_error_percentiles(spark, tables):
     exact = run_sql(tracks_sql.ABSOLUTE_ERRORS, tables)
     assert_percentiles(tracks.approx_error_quantiles(spark, tables), exact, slack=1e-9)
