@@ -15,6 +15,7 @@ from tallyfit.functions.hashing import DRAW_RANGE, seeded_draw
 from tallyfit.learning.points import is_valid, parse_points
 from tallyfit.sources.journal import Journal
 from tallyfit.sources.scratch import write_table
+from tallyfit.sources.text_files import numbered, split_offsets
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
@@ -109,12 +110,17 @@ class StoredSplits:
         self.summary = saved["summary"]
         schema = StructType.fromJson(saved["schema"])
         self._lines = spark.read.schema(schema).parquet(f"{path}/lines")
+        if "line_id" not in schema.names:
+            self._lines = numbered(self._lines, spark.read.parquet(f"{path}/offsets"))
 
     @classmethod
     def write(
         cls, lines: DataFrame, width: int, path: str, rule: SplitRule = SplitRule()
     ) -> "StoredSplits":
-        """Parse, split and store lines in one pass, and check that the splits add up."""
+        """Parse, split and store lines in one pass, and check that the splits add up.
+
+        Lines without a ``line_id`` must come from ``scan_lines``. They are numbered on reading.
+        """
         sorted_out = split_lines(lines, width, rule).withColumns(
             {
                 "line": F.when(~is_valid(), F.col("line")),
@@ -122,6 +128,8 @@ class StoredSplits:
             }
         )
         stored = write_table(sorted_out, f"{path}/lines", "split")
+        if "line_id" not in stored.columns:
+            split_offsets(stored).write.parquet(f"{path}/offsets")
         summary = audit(stored, width).first().asDict()
         if not summary["counts_add_up"]:
             raise StoredStateError(f"the split sizes don't add up to the point count: {summary}")

@@ -1,18 +1,24 @@
 """Text files as tables of lines, and back.
 
 A line feed, a carriage return or the pair CR LF ends a line. Nothing is skipped or trimmed,
-except that a byte-order mark at the start of a file is not part of its first line.
+except that a byte-order mark at the start of a file is not part of its first line. So a part whose
+first line itself begins with that character is written behind a mark of its own.
 
 A text may be one plain file, or a folder ``file=<name>`` of parts that are read in the order of
 their names. The second form lets many tasks write a text that is too large for one.
 """
 
+from urllib.parse import urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfit.operators.joins import broadcast_if_few
+from tallyfit.operators.running import ROW_IN_PARTITION
 from tallyfit.sources.scratch import materialize
 
+BYTE_ORDER_MARK = "\ufeff"
 FOLDER_OF_EMPTY_NAME = "file=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,26 +39,49 @@ def read_numbered_lines(
     Each split numbers its own lines, and only the splits' sizes are shuffled. The scan is stored
     first because a second one could divide the files differently.
     """
-    file_path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    scanned = materialize(
-        read_lines(spark, path, line_separator).select(
-            "line",
-            file_path.alias("path"),
-            start.alias("start"),
-            F.monotonically_increasing_id().alias("row"),
-        ),
-        "lines",
+    scanned = materialize(scan_lines(spark, path, line_separator), "lines")
+    return numbered(scanned, materialize(split_offsets(scanned), "splits"))
+
+
+def opening_lines(
+    spark: SparkSession, path: str, n: int, line_separator: str | None = None
+) -> list[str]:
+    """Up to ``n`` lines with the smallest ids: as many as the first split of the first file has."""
+    lines = read_lines(spark, path, line_separator)
+    listing = spark.createDataFrame(pa.table({"path": pa.array(lines.inputFiles(), pa.string())}))
+    uri = F.col("path")
+    first = listing.orderBy(_sortable(_file_name(uri)), _sortable(uri)).first()
+    if not first:
+        return []
+    is_first_file = F.col("_metadata.file_path").endswith(urlsplit(first.path).path)
+    opening = lines.where(is_first_file & (F.col("_metadata.file_block_start") == 0))
+    return [row.line for row in opening.take(n)]
+
+
+def scan_lines(spark: SparkSession, path: str, line_separator: str | None = None) -> DataFrame:
+    """Each ``line`` with the ``path`` and ``start`` of its split, and its ``row`` in the scan.
+
+    Once these rows, or all rows derived from them, have been stored, they can be :func:`numbered`.
+    """
+    return read_lines(spark, path, line_separator).select(
+        "line",
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    splits = broadcast_if_few(materialize(_split_offsets(scanned), "splits"))
-    return scanned.join(splits, ["path", "start"]).select(
+
+
+def numbered(scanned: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Replace each row's place in a scan by its ``file``, ``line_no`` and ``line_id``."""
+    return scanned.join(broadcast_if_few(offsets), ["path", "start"]).select(
         "file",
         (F.col("row") + F.col("to_line_no")).alias("line_no"),
         (F.col("row") + F.col("to_line_id")).alias("line_id"),
-        "line",
+        *(name for name in scanned.columns if name not in ("path", "start", "row")),
     )
 
 
-def _split_offsets(scanned: DataFrame) -> DataFrame:
+def split_offsets(scanned: DataFrame) -> DataFrame:
     """Per split, what to add to a row's number in the scan to get its line number and id.
 
     The windows see one row per split, and a million splits cover more than 100 TB.
@@ -97,11 +126,23 @@ def write_lines(lines: DataFrame, path: str, order_by: str | None = None) -> Non
     """Write the ``line`` column as text files; in order of their names if ``order_by`` is given."""
     if order_by:
         lines = lines.repartitionByRange(order_by).sortWithinPartitions(order_by)
-    lines.select("line").write.text(path)
+    lines.select(_protected_line(F.lit(False))).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def write_named_files(lines: DataFrame, path: str, file_name: str, order_by: str) -> None:
     """Write the ``line`` column as one ordered text per value of the column ``file_name``."""
-    named = lines.select(F.url_encode(file_name).alias("file"), order_by, "line")
+    openings = lines.groupBy(file_name).agg(F.min(order_by).alias("opening"))
+    named = lines.join(broadcast_if_few(openings), file_name).select(
+        F.url_encode(file_name).alias("file"), order_by, "opening", "line"
+    )
     ordered = named.repartitionByRange("file", order_by).sortWithinPartitions("file", order_by)
-    ordered.drop(order_by).write.partitionBy("file").text(path)
+    parts = ordered.select("file", _protected_line(F.col(order_by) == F.col("opening")))
+    parts.write.option("maxRecordsPerFile", 0).partitionBy("file").text(path)
+
+
+def _protected_line(opens_text: Column) -> Column:
+    """The ``line``, behind a mark for readers to drop if they would otherwise drop part of it."""
+    line = F.col("line")
+    opens_task = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) == 0
+    at_risk = (opens_task | opens_text) & line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")

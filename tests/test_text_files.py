@@ -3,8 +3,11 @@ import gzip
 import pytest
 
 from tallyfit.operators import joins
-from tallyfit.sources.text_files import read_numbered_lines, write_lines
-from tests.support import assert_rows, lines_table
+from tallyfit.plans import access_log, models
+from tallyfit.sources.tables import table_path
+from tallyfit.sources.text_files import opening_lines, read_numbered_lines, write_lines
+from tests.expected_sql import EXPECTED
+from tests.support import assert_matches_sql, assert_rows, lines_table, table
 
 
 @pytest.fixture
@@ -56,3 +59,31 @@ def test_parts_stay_in_order_beyond_five_digits(spark, tmp_path, folder):
         (tmp_path / folder / f"part-{number}-x.txt").write_text(number)
     numbered = read_numbered_lines(spark, str(tmp_path))
     assert_rows(numbered.select("line_id", "line"), enumerate(numbers, start=1))
+
+
+def test_opening_lines_come_from_the_first_split_of_the_first_file(spark, tmp_path, tiny_splits):
+    lines = [f"{i:09}" for i in range(1000)]
+    (tmp_path / "a b%.log").write_text("\n".join(lines))
+    (tmp_path / "b.log").write_text("later\n" * 5000)
+    assert opening_lines(spark, str(tmp_path), 7) == lines[:7]
+    assert opening_lines(spark, str(tmp_path), 500) == lines[:100]
+
+
+@pytest.fixture(params=[1, 7])
+def n_parts(request, spark, many_partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_lines_that_begin_like_a_byte_order_mark_survive(spark, tmp_path, n_parts):
+    # Made-up lines, most of which begin with U+FEFF.
+    log = [(n, f"{n % 3}.log", '\ufeffhost "GET /x HTTP/1.1" 404 1') for n in range(40)]
+    songs = [f"{1950 + n * n % 61},{n % 7},{n % 11}" for n in range(2000)]
+    songs = [(n, "a.csv", line if n % 10 == 9 else f"\ufeff{line}") for n, line in enumerate(songs)]
+    for name, rows in {"access_lines": log, "song_lines": songs}.items():
+        table(spark, name, rows).repartition(n_parts).write.parquet(table_path(tmp_path, name))
+    jobs = access_log.scan_text_lines, access_log.access_log_report, models.song_year_regression
+    for job in jobs:
+        assert_matches_sql(job(spark, str(tmp_path)), EXPECTED[job], tmp_path)
