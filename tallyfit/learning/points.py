@@ -6,7 +6,7 @@ at least two finite numbers and nothing else. The first numeric line sets the *w
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numeric_csv import numbers
@@ -32,18 +32,24 @@ def _is_numeric(values: Column) -> Column:
     return is_finite_vector(values) & (F.size(values) > 1)
 
 
-def first_numbers(lines: DataFrame) -> list[float]:
-    """The label and features of the first numeric line; empty if no line is numeric."""
+def first_numeric_line(lines: DataFrame) -> Row | None:
+    """The first numeric line, if any, with its label and features as ``values``."""
     first = lines.select("line_id").orderBy("line_id").first()
     if not first:
-        return []
+        return None
     # So far only ids were read, and a filter on them lets the scan skip nearly all the text.
     opening = lines.where(F.col("line_id") < min(first.line_id + OPENING_IDS, 2**63 - 1))
     for candidates in (opening, lines):
         parsed = with_column_once(candidates, "values", numbers(F.col("line")))
         if numeric := parsed.where(_is_numeric(F.col("values"))).orderBy("line_id").first():
-            return numeric["values"]
-    return []
+            return numeric
+    return None
+
+
+def first_numbers(lines: DataFrame) -> list[float]:
+    """The label and features of the first numeric line; empty if no line is numeric."""
+    first = first_numeric_line(lines)
+    return first["values"] if first else []
 
 
 def find_width(lines: DataFrame) -> int:

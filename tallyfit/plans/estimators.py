@@ -9,15 +9,16 @@ from tallyfit.learning import spark_ml
 from tallyfit.learning.model import RIDGE, rmse
 from tallyfit.learning.splits import TEST, TRAIN, SplitRule, StoredSplits
 from tallyfit.learning.tuning import RIDGE_PENALTIES
-from tallyfit.plans.song_inputs import song_lines
+from tallyfit.plans.song_inputs import prepared_splits, song_lines
 from tallyfit.sources.scratch import scratch_folder
 from tallyfit.sources.tables import small_table
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    lines, width = song_lines(spark, data_dir)
-    stored = StoredSplits.write(lines, width, scratch_folder(spark, "splits"))
-    return spark_ml.to_ml_frame(stored.shifted_points()), width
+    stored = prepared_splits(spark, data_dir)
+    if not stored:
+        stored = StoredSplits.write(*song_lines(spark, data_dir), scratch_folder(spark, "splits"))
+    return spark_ml.to_ml_frame(stored.shifted_points()), stored.point_set().width
 
 
 def _train(songs: DataFrame) -> DataFrame:

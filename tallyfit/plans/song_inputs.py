@@ -24,13 +24,20 @@ def splits_path(folder: str) -> str:
     return f"{folder}/splits"
 
 
+def prepared_splits(spark: SparkSession, data_dir: str) -> StoredSplits | None:
+    """The splits that an earlier job stored in ``data_dir``, unless that has ``song_lines``."""
+    has_lines = Location(spark, table_path(data_dir, "song_lines")).exists()
+    if has_lines or not Location(spark, splits_path(data_dir)).exists():
+        return None
+    return StoredSplits(spark, splits_path(data_dir))
+
+
 def song_points(spark: SparkSession, data_dir: str, table: str = "song_lines") -> PointSet:
     """A table's valid lines as split points.
 
     ``data_dir`` may also be the ``work_dir`` in which an earlier job stored the splits of
     ``song_lines``. Then nothing is parsed again.
     """
-    has_lines = Location(spark, table_path(data_dir, table)).exists()
-    if table == "song_lines" and not has_lines and Location(spark, splits_path(data_dir)).exists():
-        return StoredSplits(spark, splits_path(data_dir)).point_set()
+    if table == "song_lines" and (stored := prepared_splits(spark, data_dir)):
+        return stored.point_set()
     return split_points(*song_lines(spark, data_dir, table))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyfit.functions.vectors import ordered_products
 from tallyfit.learning import diagnostics, points, splits
 from tallyfit.operators.ranking import count_by, first_rows
-from tallyfit.plans.song_inputs import song_lines, song_points, splits_path
+from tallyfit.plans.song_inputs import prepared_splits, song_lines, song_points, splits_path
 from tallyfit.sources.scratch import scratch_folder
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import read_table, small_table
 
 
 def ingest_song_points(
@@ -114,7 +114,13 @@ def preview_song_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid song, with its number of features."""
-    first = ingest_labeled_points(spark, data_dir).orderBy("line_id").limit(1)
+    if stored := prepared_splits(spark, data_dir):
+        songs = stored.point_set().points.select("line_id", "label", "features")
+        first = songs.orderBy("line_id").limit(1)
+    else:
+        line = points.first_numeric_line(read_table(spark, data_dir, "song_lines"))
+        rows = [(line.line_id, line["values"][0], line["values"][1:])] if line else []
+        first = small_table(spark, rows, "line_id bigint, label double, features array<double>")
     return first.withColumn("n_features", F.size("features"))
 
 

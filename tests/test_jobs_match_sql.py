@@ -63,5 +63,6 @@ def test_fitting_without_songs_is_an_error(spark, empty_dir, job):
 
 def test_jobs_give_the_same_results_from_stored_splits(spark, hostile_dir, tmp_path):
     songs.prepare_song_splits(spark, hostile_dir, str(tmp_path))
-    for job in (models.cv_grid_search, models.minibatch_gd_fit, models.rmse_by_file):
+    jobs = models.cv_grid_search, models.minibatch_gd_fit, models.rmse_by_file, songs.first_point
+    for job in (*jobs, *jobs_of(estimators)):
         assert_matches_sql(job(spark, str(tmp_path)), EXPECTED[job], hostile_dir)
