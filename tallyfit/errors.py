@@ -21,5 +21,13 @@ class DivergenceError(TallyfitError):
     """The loss of a fit stopped being finite."""
 
 
+class ConvergenceError(TallyfitError):
+    """An iterative fit used up its iterations without reaching the minimum."""
+
+
+class DegenerateFitError(TallyfitError):
+    """The points don't determine a fit's weights, or leave no error to judge them by."""
+
+
 class StoredStateError(TallyfitError):
     """Stored state is missing, belongs to another job, or was changed by another writer."""

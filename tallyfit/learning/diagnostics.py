@@ -1,16 +1,46 @@
 """Descriptions of a set of points, and of where a model errs on them."""
 
-from itertools import combinations
+import math
+from functools import reduce
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.errors import NoDataError
 from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import LinearModel, rmse
-from tallyfit.learning.moments import total_moments
-from tallyfit.learning.splits import TEST
+from tallyfit.learning.moments import add_up, banded
+from tallyfit.learning.splits import SPLITS, TEST, TRAIN
 from tallyfit.learning.study import Study
-from tallyfit.sources.tables import small_table
+from tallyfit.operators.joins import broadcast_if_few
+from tallyfit.sources.scratch import materialize
+
+
+class Baseline(NamedTuple):
+    """The mean training label, less the smallest of all, and its size and error on each split."""
+
+    label_shift: float
+    prediction: float
+    errors: list[tuple[str, int, float | None]]
+
+
+def mean_baseline(points: DataFrame) -> Baseline:
+    """The constant model, from one aggregate that looks at no feature."""
+    label = F.col("label")
+    figures = [F.count("*"), F.min(label), F.avg(label), F.var_pop(label)]
+    rows = points.groupBy("split").agg(*figures).toDF("split", "n", "low", "mean", "variance")
+    splits = {row.split: row for row in rows.collect()}
+    if TRAIN not in splits:
+        raise NoDataError("there are no points for the baseline")
+    shift, mean = min(row.low for row in splits.values()), splits[TRAIN].mean
+    errors = {
+        split: (row.n, math.hypot(math.sqrt(row.variance), row.mean - mean))
+        for split, row in splits.items()
+    }
+    return Baseline(shift, mean - shift, [(s, *errors.get(s, (0, None))) for s in SPLITS])
 
 
 def feature_profile(points: DataFrame) -> DataFrame:
@@ -44,17 +74,28 @@ def feature_profile(points: DataFrame) -> DataFrame:
 def correlations(points: DataFrame, width: int) -> DataFrame:
     """Population covariance and Pearson correlation of each pair of terms, the label being 0.
 
-    The correlation is null if either term is constant.
+    The correlation is null if either term is constant. The matrix is built band by band on the
+    executors, so it may be of any width.
     """
-    moments = total_moments(points, Expansion.LINEAR.terms(width))
-    covariance, sd = moments.covariance(), moments.sd()
-    pairs = combinations(range(width + 1), 2) if moments.n else []
-    rows = (
-        (a, b, covariance[a, b], covariance[a, b] / sd[a] / sd[b] if sd[a] and sd[b] else None)
-        for a, b in pairs
+
+    def upper_triangle(parts: pa.Table) -> pa.Table:
+        (band,) = add_up(parts.to_batches()).values()
+        row, b = np.triu_indices(len(band.scatter), band.first_row, len(band.mean))
+        a, varies = row + band.first_row, band.high > band.low
+        covariance = np.where(varies[a] & varies[b], band.scatter[row, b] / band.n, 0.0)
+        return pa.table({"term_a": np.int32(a), "term_b": np.int32(b), "covariance": covariance})
+
+    parts = reduce(DataFrame.union, banded(points, Expansion.LINEAR.terms(width)))
+    schema = "term_a int, term_b int, covariance double"
+    cells = materialize(parts.groupBy("first_row").applyInArrow(upper_triangle, schema), "cells")
+    sds = broadcast_if_few(cells.where("term_a = term_b").select("term_a", F.sqrt("covariance")))
+    correlation = F.try_divide(F.try_divide("covariance", "sd_a"), "sd_b")
+    return (
+        cells.where("term_a < term_b")
+        .join(sds.toDF("term_a", "sd_a"), "term_a")
+        .join(sds.toDF("term_b", "sd_b"), "term_b")
+        .select("term_a", "term_b", "covariance", correlation.alias("correlation"))
     )
-    schema = "term_a int, term_b int, covariance double, correlation double"
-    return small_table(points.sparkSession, rows, schema)
 
 
 def errors_by(

@@ -2,7 +2,8 @@
 
 The squared error of every linear model is a function of these moments. Once Spark has taken them,
 any number of fits, folds, penalties and descent steps cost no further pass. Their size depends on
-the number of terms alone, never on the number of points.
+the number of terms alone, never on the number of points. With thousands of terms, the matrix is
+taken in *bands* of rows, a pass for each, so that no task holds more than a band per group.
 """
 
 import json
@@ -15,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.learning.expansion import Term
+from tallyfit.sources.scratch import materialize
 
 MOMENTS_SCHEMA = (
-    "n bigint, mean array<double>, scatter array<double>, low array<double>, high array<double>"
+    "key string, first_row bigint, n bigint,"
+    " mean array<double>, scatter array<double>, low array<double>, high array<double>"
 )
 
 # The tasks' moments are merged on the cluster into at most this many per group, and no more than
@@ -25,6 +28,11 @@ MOMENTS_SCHEMA = (
 MAX_COLLECTED_PER_GROUP = 64
 MAX_COLLECTED_BYTES_PER_GROUP = 64 * 2**20
 
+# The most bytes of one band, and of the expanded points that a task works on at a time.
+BAND_BYTES = 32 * 2**20
+
+_ARRAYS = ("mean", "scatter", "low", "high")
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -32,6 +40,7 @@ class Moments:
 
     ``scatter`` holds the sums of products of deviations from the mean. Unlike raw sums of
     products, they stay accurate when a mean is large next to the spread, as with years.
+    In a band, it has just the rows from ``first_row``, and can only be added to the same band.
     """
 
     n: int
@@ -39,6 +48,7 @@ class Moments:
     scatter: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    first_row: int = 0
 
     @classmethod
     def empty(cls, n_terms: int) -> "Moments":
@@ -47,10 +57,11 @@ class Moments:
         return cls(0, np.zeros(size), np.zeros((size, size)), bound, -bound)
 
     @classmethod
-    def of(cls, rows: np.ndarray) -> "Moments":
+    def of(cls, rows: np.ndarray, band: slice = slice(0, None)) -> "Moments":
         mean = rows.mean(axis=0)
         deviations = rows - mean
-        return cls(len(rows), mean, deviations.T @ deviations, rows.min(axis=0), rows.max(axis=0))
+        scatter = deviations[:, band].T @ deviations
+        return cls(len(rows), mean, scatter, rows.min(axis=0), rows.max(axis=0), band.start)
 
     def __add__(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
@@ -58,12 +69,14 @@ class Moments:
             return self if self.n else other
         n = self.n + other.n
         gap = other.mean - self.mean
+        in_band = gap[self.first_row :][: len(self.scatter)]
         return Moments(
             n,
             self.mean + gap * (other.n / n),
-            self.scatter + other.scatter + np.outer(gap, gap) * (self.n * other.n / n),
+            self.scatter + other.scatter + np.outer(in_band, gap) * (self.n * other.n / n),
             np.minimum(self.low, other.low),
             np.maximum(self.high, other.high),
+            self.first_row,
         )
 
     def select(self, columns: Sequence[int]) -> "Moments":
@@ -105,13 +118,12 @@ class Moments:
             return (covariances + bias * self.mean)[1:], float(np.sqrt(mean_square))
 
     def to_dict(self) -> dict:
-        arrays = {name: getattr(self, name) for name in ("mean", "scatter", "low", "high")}
-        return {"n": self.n} | {name: array.ravel().tolist() for name, array in arrays.items()}
+        return {"n": self.n} | {name: getattr(self, name).ravel().tolist() for name in _ARRAYS}
 
     @classmethod
     def from_dict(cls, saved: dict) -> "Moments":
         mean, low, high = (np.array(saved[name]) for name in ("mean", "low", "high"))
-        return cls(saved["n"], mean, np.reshape(saved["scatter"], (len(mean), -1)), low, high)
+        return cls(saved["n"], mean, np.reshape(saved["scatter"], (-1, len(mean))), low, high)
 
 
 def labels_and_features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -128,36 +140,54 @@ def grouped_moments(
     The keys must have few values, as splits and folds do. A group may be of any size, since every
     task summarises its own share of all groups.
     """
-    bytes_each = 8 * (len(terms) + 1) ** 2
-    n_shards = min(MAX_COLLECTED_PER_GROUP, MAX_COLLECTED_BYTES_PER_GROUP // bytes_each)
-    if not n_shards:
-        raise ValueError(f"the moments of {len(terms)} terms are too large to collect")
+    bands = [add_up(parts.toArrow().to_batches()) for parts in banded(points, terms, keys)]
+    return {
+        tuple(json.loads(key)): replace(top, scatter=np.vstack([b[key].scatter for b in bands]))
+        for key, top in bands[0].items()
+    }
+
+
+def banded(points: DataFrame, terms: Sequence[Term], keys: Sequence[str] = ()) -> list[DataFrame]:
+    """For each band in turn, a few partial moments per group, which :func:`add_up` completes."""
+    size = len(terms) + 1
+    height = min(size, max(1, BAND_BYTES // (8 * size)))
+    points = points.select(*keys, "label", "features")
+    if height < size:
+        points = materialize(points, "points")
+    tops = range(0, size, height)
+    return [_summarize(points, terms, list(keys), slice(top, top + height)) for top in tops]
+
+
+def add_up(batches: Iterable[pa.RecordBatch]) -> dict[str, Moments]:
+    """The sum of the partial moments of one band, for each group."""
+    return _add_up(_from_arrow(batches))
+
+
+def _summarize(points: DataFrame, terms: Sequence[Term], keys: list[str], band: slice) -> DataFrame:
+    row_bytes = 8 * (len(terms) + 1)
+    fitting = MAX_COLLECTED_BYTES_PER_GROUP // (row_bytes * (band.stop - band.start))
+    n_shards = max(1, min(MAX_COLLECTED_PER_GROUP, fitting))
+    at_a_time = max(1, BAND_BYTES // row_bytes)
     left, right = np.array(terms, dtype=int).reshape(-1, 2).T
-    keys = list(keys)
 
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, Moments]]:
         labels, features = labels_and_features(batch)
         padded = np.column_stack([np.ones(len(labels)), features])
-        rows = np.column_stack([labels, padded[:, left] * padded[:, right]])
         for key, members in _members_by_key(batch, keys):
-            yield key, Moments.of(rows[members])
+            for some in np.split(members, range(at_a_time, len(members), at_a_time)):
+                values = padded[some]
+                rows = np.column_stack([labels[some], values[:, left] * values[:, right]])
+                yield key, Moments.of(rows, band)
 
     def summarize_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _to_arrow(_add_up(part for batch in filter(len, batches) for part in measure(batch)))
 
-    def merge_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _to_arrow(_add_up(_from_arrow(batches)))
-
-    schema = f"key string, {MOMENTS_SCHEMA}"
-    merged = (
-        points.select(*keys, "label", "features")
-        .mapInArrow(summarize_points, schema)
+    return (
+        points.mapInArrow(summarize_points, MOMENTS_SCHEMA)
         .withColumn("shard", F.spark_partition_id() % n_shards)
         .repartition("key", "shard")
-        .mapInArrow(merge_summaries, schema)
+        .mapInArrow(lambda batches: _to_arrow(add_up(batches)), MOMENTS_SCHEMA)
     )
-    groups = _add_up(_from_arrow(merged.toArrow().to_batches()))
-    return {tuple(json.loads(key)): moments for key, moments in groups.items()}
 
 
 def total_moments(points: DataFrame, terms: Sequence[Term]) -> Moments:
@@ -185,11 +215,13 @@ def _add_up(parts: Iterable[tuple[str, Moments]]) -> dict[str, Moments]:
 
 def _to_arrow(groups: dict[str, Moments]) -> Iterator[pa.RecordBatch]:
     for key, moments in groups.items():
-        yield pa.RecordBatch.from_pylist([{"key": key} | moments.to_dict()])
+        about = {"key": [key], "first_row": [moments.first_row], "n": [moments.n]}
+        yield pa.record_batch(about | {name: [getattr(moments, name).ravel()] for name in _ARRAYS})
 
 
 def _from_arrow(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Moments]]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            (saved,) = batch.slice(row, 1).to_pylist()
-            yield saved["key"], Moments.from_dict(saved)
+        for row in batch.to_struct_array():
+            arrays = {name: row[name].values.to_numpy() for name in _ARRAYS}
+            moments = Moments.from_dict({"n": row["n"].as_py()} | arrays)
+            yield row["key"].as_py(), replace(moments, first_row=row["first_row"].as_py())

@@ -32,6 +32,15 @@ def gradient_and_error(points: DataFrame, model: LinearModel) -> tuple[np.ndarra
     return np.array([row.slope for row in by_feature]), by_feature[0].rmse
 
 
+def error_covariances(points: DataFrame, model: LinearModel) -> np.ndarray:
+    """The covariance of the model's error with each of its terms."""
+    terms = F.posexplode(model.expansion.column("features"))
+    error = (F.col("prediction") - F.col("label")).alias("error")
+    entries = model.transform(points).select(error, terms)
+    by_term = entries.groupBy("pos").agg(F.covar_pop("error", "col"))
+    return np.array([covariance for _, covariance in sorted(by_term.collect())])
+
+
 def deviations(points: DataFrame, expansion: Expansion) -> np.ndarray:
     """The standard deviations of the label and of each of the expansion's terms."""
     values = F.array_prepend(expansion.column("features"), F.col("label"))

@@ -2,18 +2,34 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.errors import NoDataError
+from tallyfit.errors import ConvergenceError, DivergenceError, NoDataError
 from tallyfit.learning import passes, solvers, wide_products
 from tallyfit.learning.expansion import Expansion, Term, fold_twins
 from tallyfit.learning.model import LinearModel, Regression
 from tallyfit.learning.moments import Moments, total_moments
 
 
+class Axes(NamedTuple):
+    """The principal axes of the standardised ``features`` that vary, counted from 0.
+
+    Scores on them are ``(x - means) @ loadings`` for the raw features x, whose deviations are
+    ``sd``. They have the given ``variances``, largest first, and ``label_covariances``.
+    """
+
+    features: np.ndarray
+    means: np.ndarray
+    sd: np.ndarray
+    loadings: np.ndarray
+    variances: np.ndarray
+    label_covariances: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class Sample:
     """Points of one ``width``, whose labels have had ``label_shift`` subtracted.
@@ -52,22 +68,35 @@ class Sample:
         return self.model(np.zeros(self.width), self.moments.mean[0])
 
     def fit(self, regression: Regression) -> LinearModel:
-        """The model that minimises the regression's objective on this sample."""
+        """The model that minimises the regression's objective on this sample.
+
+        Without moments of its terms, it is sought by passes. If those end anywhere but at the
+        minimum, :class:`ConvergenceError` is raised.
+        """
         self.require_points("the fit")
         expansion = regression.expansion
         if moments := self._moments_of(expansion):
             weights = solvers.best_weights(moments, regression, expansion.copies(self.width))
             return self.model(weights, moments.mean[0] - moments.mean[1:] @ weights, expansion)
         if expansion is Expansion.PRODUCTS and not regression.l1_ratio:
-            return self.fit_products(regression)[0]
-        return self.model(*passes.fit(self.points, self.width, regression), expansion)
+            model, search = self.fit_products(regression)
+            slope = search.slope
+        else:
+            model = self.model(*passes.fit(self.points, self.width, regression), expansion)
+            gradient = passes.error_covariances(self.points, model)
+            sd, copies = passes.deviations(self.points, expansion), expansion.copies(self.width)
+            slope = solvers.steepest_slope(gradient, sd, model.weights, regression, copies)
+        if not slope <= solvers.FLAT_SLOPE:
+            raise ConvergenceError(
+                f"the objective still has a slope of {slope:.1e}; allow more iterations than"
+                f" {regression.max_iterations}, or enough max_terms for an exact fit"
+            )
+        return model
 
     def fit_products(self, regression: Regression) -> tuple[LinearModel, wide_products.ProductFit]:
         """Ridge regression on the pairwise products by passes, with an account of those."""
         self.require_points("the fit")
-        search = wide_products.fit_products(
-            self.points, self.width, self.moments, regression.penalty, regression.max_iterations
-        )
+        search = wide_products.fit_products(self.points, self.width, self.moments, regression)
         return self.model(fold_twins(search.matrix), search.intercept, Expansion.PRODUCTS), search
 
     def rmse(self, model: LinearModel) -> float | None:
@@ -94,6 +123,21 @@ class Sample:
         paid = solvers.penalty_paid(sd, model.weights, regression, copies)
         return self.rmse(model) ** 2 / 2 + paid
 
+    def principal_axes(self) -> Axes:
+        """The eigenvectors of the correlation matrix of the features that aren't constant."""
+        self.require_points("the fit")
+        moments = self._moments_of(Expansion.LINEAR) or summarize(self.points, self.width).moments
+        covariance, sd = moments.covariance(), moments.sd()[1:]
+        if not np.isfinite(covariance).all():
+            raise DivergenceError("the values are too large for their squares to be finite")
+        free = np.flatnonzero(sd)
+        correlation = covariance[np.ix_(free + 1, free + 1)] / np.outer(sd[free], sd[free])
+        variances, directions = np.linalg.eigh(correlation)
+        loadings = np.zeros((self.width, len(free)))
+        loadings[free] = directions[:, ::-1] / sd[free, None]
+        with_label = covariance[0, 1:] @ loadings
+        return Axes(free, moments.mean[1:], sd, loadings, variances[::-1], with_label)
+
     def without(self, feature: int) -> "Sample":
         """The same points with a feature, counted from 1, set to 0 so that no model can use it."""
         columns = [column for column, term in enumerate(self.terms, start=1) if feature in term]

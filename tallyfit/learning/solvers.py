@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tallyfit.errors import DivergenceError
+from tallyfit.errors import ConvergenceError, DivergenceError
 from tallyfit.learning.model import Regression
 from tallyfit.learning.moments import Moments
 
 MAX_SIGN_SEARCHES = 1000
 
+# An iterative fit is at its minimum when :func:`steepest_slope` is no more than this.
+FLAT_SLOPE = 1e-6
+
 # A trace of the ridge penalty gives even a pure L1 fit of collinear terms a single minimum.
 MIN_L2_RATIO = 1e-10
 
@@ -50,6 +53,27 @@ def penalty_paid(
     return float(regression.penalty * mixed)
 
 
+def steepest_slope(
+    gradient: np.ndarray,
+    sd: np.ndarray,
+    weights: Sequence[float],
+    regression: Regression,
+    copies: Sequence[int],
+) -> float:
+    """How fast the objective could still fall along one term; 0 at the minimum, and only there.
+
+    ``gradient`` is the covariance of the error with each term. Label and terms are standardised.
+    """
+    free = sd[1:] > 0
+    if sd[0] == 0:
+        return 0.0
+    scaled = (np.array(weights) * sd[1:] / copies)[free]
+    l1 = regression.penalty * regression.l1_ratio
+    smooth = gradient[free] / sd[1:][free] + (regression.penalty - l1) / sd[0] * scaled
+    slopes = np.where(scaled == 0, np.abs(smooth) - l1, np.abs(smooth + l1 * np.sign(scaled)))
+    return float(slopes.max(initial=0) / sd[0])
+
+
 def _solve(curvature: np.ndarray, pull: np.ndarray, l2: float, drag: np.ndarray) -> np.ndarray:
     """Solve ``(curvature + l2 * I) b = pull - drag``.
 
@@ -95,6 +119,6 @@ def _add_l1(
             solution[active[crossing[distances.argmin()]]] = 0
         signs = tuple(np.sign(solution))
         if signs in tried:
-            break
+            return solution
         tried.add(signs)
-    return solution
+    raise ConvergenceError(f"the weights' signs still change after {MAX_SIGN_SEARCHES} searches")

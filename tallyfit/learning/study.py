@@ -1,5 +1,6 @@
 """A set of points made ready for modelling in one pass: shifted labels and a sample per split."""
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,9 @@ from tallyfit.learning.samples import Sample
 from tallyfit.learning.splits import SPLITS, PointSet, shift_labels
 from tallyfit.sources.scratch import materialize
 
-# Moments cost terms^2 per point. Beyond this many terms, repeated passes are cheaper.
-MAX_SUMMARIZED_TERMS = 512
+# Fits are exact wherever a matrix of moments fits in this much of the application's memory.
+MAX_MOMENTS_BYTES = 256 * 2**20
+MAX_SUMMARIZED_TERMS = math.isqrt(MAX_MOMENTS_BYTES // 8) - 1
 
 
 class Study:
@@ -25,6 +27,7 @@ class Study:
 
     With more than ``max_terms`` terms, the moments cover just the features, or if need be just the
     label. The points are then stored by split and part, for the passes that the other models take.
+    Those either reach the same minimum or fail.
     """
 
     def __init__(

@@ -18,38 +18,44 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyfit.errors import DivergenceError
+from tallyfit.learning.model import Regression
 from tallyfit.learning.moments import Moments, labels_and_features
-
-# The fit has converged when a pass lowers the squared error by less than this share of the
-# label's variance.
-TOLERANCE = 1e-6
+from tallyfit.learning.solvers import FLAT_SLOPE
 
 # The tasks' sums are collected as they are up to this size, and added up on the cluster beyond it.
 MAX_COLLECTED_BYTES = 32 * 2**20
 
-POINTS_WORTH_A_TASK = 10_000
+# A point has d*d products. Tasks with fewer than this many in all are merged.
+PRODUCTS_WORTH_A_TASK = 5_000_000
 
 BlockSum = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class ProductFit:
-    """The model ``intercept + x' matrix x``, and how the search for it ended."""
+    """The model ``intercept + x' matrix x``, and how the search for it ended.
+
+    ``slope`` is the largest derivative of the objective there, with label and terms standardised.
+    """
 
     matrix: np.ndarray
     intercept: float
     n_iterations: int
-    converged: bool
+    slope: float
+
+    @property
+    def converged(self) -> bool:
+        return self.slope <= FLAT_SLOPE
 
 
 def fit_products(
-    points: DataFrame, width: int, label: Moments, penalty: float, max_iterations: int
+    points: DataFrame, width: int, label: Moments, regression: Regression
 ) -> ProductFit:
     """Fit the points, of which ``label`` holds the count and the label's moments."""
     label_mean, label_sd = label.mean[0], label.sd()[0]
     weights = np.zeros((width, width))
     if label_sd == 0:
-        return ProductFit(weights, label_mean, 0, True)
+        return ProductFit(weights, label_mean, 0, 0.0)
 
     def opening_sums(y: np.ndarray, x: np.ndarray) -> np.ndarray:
         return np.stack([x.T @ x, (x * x).T @ (x * x), (x.T * (y - label_mean)) @ x])
@@ -68,17 +74,20 @@ def fit_products(
             def block_sum(_: np.ndarray, x: np.ndarray) -> np.ndarray:
                 return (x.T * (np.einsum("ij,ij->i", x @ direction, x) - average)) @ x
 
-            ridge = penalty / label_sd * variances * direction
+            ridge = regression.penalty / label_sd * variances * direction
             return varies * (blocks.sum(block_sum, direction.shape) / label.n + ridge)
 
+        def slope_at(gradient: np.ndarray) -> float:
+            standardised = np.abs(gradient[varies]) / np.sqrt(variances[varies]) / label_sd
+            return float(standardised.max(initial=0))
+
         residual = varies * pull
         direction, previous_size = np.zeros_like(weights), np.inf
-        n_iterations, converged = 0, False
-        while n_iterations < max_iterations and not converged:
+        n_iterations = 0
+        while n_iterations < regression.max_iterations and slope_at(residual) > FLAT_SLOPE:
             steepest = varies * (whitener @ residual @ whitener)
             size = np.vdot(residual, steepest)
-            if size <= (TOLERANCE * label_sd) ** 2:
-                converged = True
+            if size <= 0:
                 break
             direction = steepest + size / previous_size * direction
             response = curvature_along(direction)
@@ -86,9 +95,9 @@ def fit_products(
             weights = weights + distance * direction
             residual = residual - distance * response
             n_iterations, previous_size = n_iterations + 1, size
-            converged = bool(distance * size < TOLERANCE * label_sd**2)
 
-    return ProductFit(weights, label_mean - np.vdot(weights, means), n_iterations, converged)
+    intercept = label_mean - np.vdot(weights, means)
+    return ProductFit(weights, intercept, n_iterations, slope_at(residual))
 
 
 def _scaled_inverse(second_moments: np.ndarray) -> np.ndarray:
@@ -108,7 +117,7 @@ class _Blocks:
                 yield _as_batch(np.column_stack(labels_and_features(batch)))
 
         self._width = width
-        self._max_tasks = math.ceil(n_points / POINTS_WORTH_A_TASK)
+        self._max_tasks = math.ceil(n_points * width**2 / PRODUCTS_WORTH_A_TASK)
         points = points.select("label", "features").coalesce(self._max_tasks)
         self._packed = points.mapInArrow(pack, "values binary").persist()
 
