@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,9 @@ from tallyfit.streaming.log_lines import LiveOverview
 from tallyfit.weblog.loading import parse_log_strictly
 from tallyfit.weblog.overview import log_overview
 
+# The parameters that only some jobs have, each with its flag.
+JOB_OPTIONS = {"work_dir": "--work-dir", "alpha": "--alpha", "n_steps": "--steps"}
+
 
 def _log_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return log_overview(spark, args.path).orderBy("report", "rank")
@@ -43,12 +46,25 @@ def _import_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compare_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     work_dir = args.work_dir or scratch_folder(spark, "regression")
-    return compare_models(spark, args.path, work_dir).score_table(spark)
+    report = compare_models(spark, args.path, work_dir, **_given(args, "alpha", "n_steps"))
+    return report.score_table(spark)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {"work_dir": args.work_dir} if args.work_dir else {}
-    return JOBS[args.job](spark, args.data_dir, **options)
+    return JOBS[args.job](spark, args.data_dir, **_given(args, *JOB_OPTIONS))
+
+
+def _given(args: argparse.Namespace, *names: str) -> dict:
+    return {name: value for name in names if (value := getattr(args, name)) is not None}
+
+
+def _positive(kind: type) -> Callable[[str], float]:
+    def positive_number(text: str) -> float:
+        if not kind(text) > 0:
+            raise ValueError(text)
+        return kind(text)
+
+    return positive_number
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -58,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--show", type=int, default=200, help="rows to print without --output")
     storing = argparse.ArgumentParser(add_help=False)
     storing.add_argument("--work-dir", help="keep tables, models and checkpoints in this folder")
+    descending = argparse.ArgumentParser(add_help=False)
+    descending.add_argument("--alpha", type=_positive(float), help="step size of gradient descent")
+    descending.add_argument("--steps", type=_positive(int), dest="n_steps", help="number of steps")
+    tunable = [running, storing, descending]
 
     parser = argparse.ArgumentParser(prog="tallyfit", description=sys.modules["tallyfit"].__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -76,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(action=_update_log_report)
 
     command = commands.add_parser(
-        "compare-models", parents=[running, storing], help="fit and compare linear models"
+        "compare-models", parents=tunable, help="fit and compare linear models"
     )
     command.add_argument("path", help="a CSV file of label and features, or a folder of them")
     command.set_defaults(action=_compare_models)
@@ -90,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--strict", action="store_true", help="import nothing if a line is bad")
     command.set_defaults(action=_import_lines)
 
-    command = commands.add_parser("run", parents=[running, storing], help="run a ready-made job")
+    command = commands.add_parser("run", parents=tunable, help="run a ready-made job")
     command.add_argument("job", help="one of the names that the command 'jobs' lists")
     command.add_argument("data_dir", help="the folder of the input tables")
     command.set_defaults(action=_run_job)
@@ -108,8 +128,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "run":
         if args.job not in JOBS:
             parser.error(f"there is no job named {args.job}")
-        if args.work_dir and "work_dir" not in inspect.signature(JOBS[args.job]).parameters:
-            parser.error(f"{args.job} stores nothing, so it takes no --work-dir")
+        for name in _given(args, *JOB_OPTIONS):
+            if name not in inspect.signature(JOBS[args.job]).parameters:
+                parser.error(f"{args.job} takes no {JOB_OPTIONS[name]}")
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyfit").setLevel(logging.INFO)

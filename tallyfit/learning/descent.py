@@ -3,22 +3,28 @@
 From w = 0, step i subtracts ``alpha / sqrt(i)`` times the mean of ``(w.x - label) * x``.
 """
 
+import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
 
 from tallyfit.errors import DivergenceError, StoredStateError
+from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import LinearModel
+from tallyfit.learning.moments import Moments
 from tallyfit.learning.samples import Sample
 from tallyfit.sources.journal import Journal
 
+log = logging.getLogger(__name__)
+
 # The standard step size and number of steps, and the step sizes that a sweep tries.
 ALPHA = 0.001
 N_STEPS = 50
 SWEEP_ALPHAS = (0.0001, 0.0003, 0.001, 0.003, 0.01)
+MAX_ATTEMPTS = 20
 
 
 class Step(NamedTuple):
@@ -39,6 +45,14 @@ class Trial(NamedTuple):
     is_best: bool = False
 
 
+class Attempt(NamedTuple):
+    """A descent that didn't overshoot: its ``number`` from 1, step size and ``last`` step."""
+
+    number: int
+    alpha: float
+    last: Step
+
+
 @np.errstate(over="ignore", invalid="ignore")
 def take_step(weights: np.ndarray, gradient: np.ndarray, number: int, alpha: float) -> np.ndarray:
     """The weights after step ``number``, counted from 1, along a mean gradient."""
@@ -75,6 +89,25 @@ def descend(train: Sample, alpha: float = ALPHA, n_steps: int = N_STEPS) -> list
     return path
 
 
+def descend_cautiously(train: Sample, alpha: float = ALPHA, n_steps: int = N_STEPS) -> Attempt:
+    """Descend, and start again with a tenth of the step size whenever a step overshoots.
+
+    It does so if the error after it isn't finite, or is above that of w = 0.
+    """
+    train.require_points("gradient descent")
+    for number in range(1, MAX_ATTEMPTS + 1):
+        errors, overshot = [], False
+        for step in islice(steps(train, alpha), n_steps + 1):
+            errors.append(step.train_rmse)
+            if overshot := not math.isfinite(errors[-1]) or errors[-1] > errors[0]:
+                break
+        log.info("attempt %d at step size %g, error per step: %s", number, alpha, errors[1:])
+        if not overshot:
+            return Attempt(number, alpha, step)
+        alpha /= 10
+    raise DivergenceError(f"{MAX_ATTEMPTS} ever smaller step sizes overshot; scale the features")
+
+
 def error_curve(
     train: Sample, validation: Sample, alpha: float = ALPHA, n_steps: int = N_STEPS
 ) -> list[tuple[int, float | None, float | None]]:
@@ -117,6 +150,21 @@ def descend_in_batches(
     return batches[0].model(weights)
 
 
+def remembered(journal: Journal, summarize: Callable[[], Sample]) -> Sample:
+    """The sample that ``summarize`` takes from the points, which a resumed run needn't read again.
+
+    Its moments are kept in ``journal``, provided that they cover the features.
+    """
+    if saved := journal.state:
+        terms = Expansion.LINEAR.terms(saved["width"])
+        return Sample(Moments.from_dict(saved["moments"]), terms, saved["width"], saved["shift"])
+    sample = summarize()
+    if sample.n and sample.terms == Expansion.LINEAR.terms(sample.width):
+        moments = sample.moments.to_dict()
+        journal.record({"moments": moments, "width": sample.width, "shift": sample.label_shift})
+    return sample
+
+
 def descend_until_settled(
     train: Sample,
     journal: Journal,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.errors import StoredStateError
-from tallyfit.learning.descent import descend
+from tallyfit.learning.descent import ALPHA, N_STEPS, descend
 from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import INTERACTION, POLYNOMIAL, RIDGE, LinearModel, rmse
 from tallyfit.learning.points import OPENING_IDS, first_numbers
@@ -18,10 +18,12 @@ from tallyfit.learning.study import Study
 from tallyfit.learning.tuning import cross_validate
 from tallyfit.sources.journal import Journal
 from tallyfit.sources.tables import small_table
-from tallyfit.sources.text_files import read_numbered_lines
+from tallyfit.sources.text_files import opening_lines, read_numbered_lines, scan_lines
 
 log = logging.getLogger(__name__)
 
+N_LINES_SHOWN = 5
+
 
 class Score(NamedTuple):
     model: str
@@ -63,21 +65,30 @@ def first_values(rows: DataFrame, column: str, k: int) -> list:
 
 
 def compare_models(
-    spark: SparkSession, path: str, output_dir: str, line_separator: str | None = None
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    line_separator: str | None = None,
+    alpha: float = ALPHA,
+    n_steps: int = N_STEPS,
 ) -> RegressionReport:
     """Read the CSV files at ``path``, fit a baseline and five linear models, and compare them.
 
     The split points and the bad lines are left in ``<output_dir>/splits``, and the report in
     ``<output_dir>/report``. All models come from a single pass over the stored points.
+    ``alpha`` and ``n_steps`` are the step size and the number of steps of the gradient descent.
     """
-    lines = read_numbered_lines(spark, path, line_separator)
-    # One scan fetches the opening lines, which serve both the preview and, normally, the width.
-    opening = spark.createDataFrame(lines.where(F.col("line_id") <= OPENING_IDS).toArrow())
-    first = first_numbers(opening) or first_numbers(lines)
+    head = opening_lines(spark, path, OPENING_IDS, line_separator)
+    opening = small_table(spark, enumerate(head, start=1), "line_id bigint, line string")
+    first = first_numbers(opening)
+    if not first or len(head) < N_LINES_SHOWN:
+        opening = read_numbered_lines(spark, path, line_separator)
+        first = first_numbers(opening)
+    lines = scan_lines(spark, path, line_separator)
     splits = StoredSplits.write(lines, len(first[1:]), f"{output_dir}/splits")
     study = Study(splits.point_set(), Expansion.POLYNOMIAL, part=F.col("fold"))
 
-    _, *descent = descend(study.train)
+    descent = descend(study.train, alpha, n_steps)
     ridge = study.train.fit(RIDGE)
     tuned = cross_validate(study).best
 
@@ -87,10 +98,10 @@ def compare_models(
     report = RegressionReport(
         summary=splits.summary,
         n_bad_lines=splits.summary["n_lines"] - splits.summary["n_points"],
-        first_lines=first_values(opening, "line", 5),
+        first_lines=first_values(opening, "line", N_LINES_SHOWN),
         first_point={"label": first[0], "features": first[1:]},
         descent_weights=descent[-1].model.weights,
-        descent_errors=[step.train_rmse for step in descent],
+        descent_errors=[step.train_rmse for step in descent[1:]],
         ridge_weights=ridge.weights,
         ridge_intercept=ridge.intercept,
         best_penalty=tuned.penalty,

@@ -5,10 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.learning import descent, diagnostics, tuning, workflow
+from tallyfit.learning import components, descent, diagnostics, tuning, workflow
+from tallyfit.learning.descent import ALPHA, N_STEPS
 from tallyfit.learning.expansion import Expansion
+from tallyfit.learning.inference import LeastSquares
 from tallyfit.learning.model import INTERACTION, POLYNOMIAL, RIDGE, LinearModel, rmse
-from tallyfit.learning.splits import SPLITS, TEST, TRAIN, VALIDATION
+from tallyfit.learning.splits import SPLITS, TEST, TRAIN, VALIDATION, shift_labels
 from tallyfit.learning.study import Study
 from tallyfit.operators.ranking import first_rows
 from tallyfit.plans.song_inputs import song_points
@@ -66,9 +68,10 @@ def select_best_model(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def baseline_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song with the mean training year as its prediction."""
-    study = _study(spark, data_dir)
-    scored = study.train.baseline().transform(study.points())
-    return scored.select("line_id", "split", "label", "prediction")
+    songs = song_points(spark, data_dir).points
+    baseline = diagnostics.mean_baseline(songs)
+    prediction = F.lit(baseline.prediction).alias("prediction")
+    return shift_labels(songs, baseline.label_shift).select("line_id", "split", "label", prediction)
 
 
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,61 +79,102 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A model that doesn't beat this has learnt nothing from the features.
     """
-    study = _study(spark, data_dir)
-    baseline = study.train.baseline()
-    errors = _errors_by_split(spark, study, baseline, *SPLITS)
-    return errors.select("split", "n", F.lit(baseline.intercept).alias("prediction"), "rmse")
+    baseline = diagnostics.mean_baseline(song_points(spark, data_dir).points)
+    rows = [(split, n, baseline.prediction, error) for split, n, error in baseline.errors]
+    return small_table(spark, rows, "split string, n bigint, prediction double, rmse double")
 
 
-def gd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def gd_fit(
+    spark: SparkSession, data_dir: str, alpha: float = ALPHA, n_steps: int = N_STEPS
+) -> DataFrame:
     """The weights after fifty steps of full-batch gradient descent.
 
     There is no intercept and no scaling. If the loss overflows, the job fails and says so.
     """
-    model = descent.descend(_study(spark, data_dir).train)[-1].model
+    model = descent.descend(_study(spark, data_dir).train, alpha, n_steps)[-1].model
     return small_table(spark, enumerate(model.weights, start=1), WEIGHTS)
 
 
-def gd_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def gd_error_curve(
+    spark: SparkSession, data_dir: str, alpha: float = ALPHA, n_steps: int = N_STEPS
+) -> DataFrame:
     """Training and validation error after each step of gradient descent.
 
     The curve shows whether fifty steps are enough, and whether the step size is too large.
     """
     study = _study(spark, data_dir)
-    curve = descent.error_curve(study.train, study.validation)
+    curve = descent.error_curve(study.train, study.validation, alpha, n_steps)
     return small_table(spark, curve, f"iteration int, {ERRORS}")
 
 
-def gd_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def gd_validation_rmse(
+    spark: SparkSession, data_dir: str, alpha: float = ALPHA, n_steps: int = N_STEPS
+) -> DataFrame:
     """The validation error of the weights that gradient descent ends with."""
     study = _study(spark, data_dir)
-    return _errors_by_split(spark, study, descent.descend(study.train)[-1].model, VALIDATION)
+    model = descent.descend(study.train, alpha, n_steps)[-1].model
+    return _errors_by_split(spark, study, model, VALIDATION)
 
 
-def gd_step_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def gd_train(
+    spark: SparkSession, data_dir: str, alpha: float = ALPHA, n_steps: int = N_STEPS
+) -> DataFrame:
+    """Gradient descent that starts again with a tenth of the step size whenever it overshoots.
+
+    Each attempt's step size and errors are logged, so a bold first guess costs nothing.
+    """
+    study = _study(spark, data_dir)
+    number, alpha, last = descent.descend_cautiously(study.train, alpha, n_steps)
+    outcome = (number, alpha, n_steps, last.train_rmse, study.validation.rmse(last.model))
+    rows = [(term, weight, *outcome) for term, weight in enumerate(last.model.weights, start=1)]
+    return small_table(spark, rows, f"{WEIGHTS}, attempt int, alpha double, n_steps int, {ERRORS}")
+
+
+def gd_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A long run of ``gd_train``: 500 steps, beginning with a step size of 0.01."""
+    return gd_train(spark, data_dir, alpha=0.01, n_steps=500)
+
+
+def gd_step_size_sweep(spark: SparkSession, data_dir: str, n_steps: int = N_STEPS) -> DataFrame:
     """Which step sizes make gradient descent overshoot, and which learns best."""
     study = _study(spark, data_dir)
-    trials = descent.sweep(study.train, study.validation)
+    trials = descent.sweep(study.train, study.validation, n_steps=n_steps)
     rows = [(number, *trial) for number, trial in enumerate(trials, start=1)]
     schema = f"trial int, alpha double, diverged boolean, {ERRORS}, is_best boolean"
     return small_table(spark, rows, schema)
 
 
 def gd_fit_to_convergence(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    alpha: float = ALPHA,
+    n_steps: int = 500,
 ) -> DataFrame:
-    """Gradient descent until the error settles; run again on its ``work_dir``, it resumes."""
-    journal = Journal(spark, f"{work_dir or scratch_folder(spark, 'descent')}/progress")
-    last, converged = descent.descend_until_settled(_study(spark, data_dir).train, journal)
+    """Gradient descent until the error settles; run again on its ``work_dir``, it resumes.
+
+    A resumed run carries on with the songs that it began on, and doesn't read them again.
+    """
+    work_dir = work_dir or scratch_folder(spark, "descent")
+    songs, progress = Journal(spark, f"{work_dir}/songs"), Journal(spark, f"{work_dir}/progress")
+    train = descent.remembered(songs, lambda: _study(spark, data_dir).train)
+    last, converged = descent.descend_until_settled(train, progress, alpha, max_steps=n_steps)
     outcome = (last.number, last.train_rmse, converged)
     rows = [(term, weight, *outcome) for term, weight in enumerate(last.model.weights, start=1)]
     return small_table(spark, rows, f"{WEIGHTS}, n_steps int, train_rmse double, converged boolean")
 
 
-def minibatch_gd_fit(spark: SparkSession, data_dir: str, n_batches: int = 10) -> DataFrame:
+def minibatch_gd_fit(
+    spark: SparkSession,
+    data_dir: str,
+    n_batches: int = 10,
+    alpha: float = ALPHA,
+    n_steps: int = N_STEPS,
+) -> DataFrame:
     """The weights after fifty steps of descent, each on the next tenth of the training songs."""
     study = _study(spark, data_dir, part=F.col("draw") % n_batches)
-    model = descent.descend_in_batches([study.sample(TRAIN, [part]) for part in range(n_batches)])
+    batches = [study.sample(TRAIN, [part]) for part in range(n_batches)]
+    model = descent.descend_in_batches(batches, alpha, n_steps)
     return small_table(spark, enumerate(model.weights, start=1), WEIGHTS)
 
 
@@ -196,6 +240,26 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, importances, "term int, rmse_without double, rmse_increase double")
 
 
+def weight_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weights of the unpenalised linear model can be trusted; term 0 is the intercept.
+
+    A large variance inflation says that other features could stand in for this one.
+    """
+    weights = LeastSquares(_study(spark, data_dir).train).significance()
+    tests = "std_error double, t_value double, p_value double, variance_inflation double"
+    return small_table(spark, weights, f"{WEIGHTS}, {tests}")
+
+
+def influential_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each training song pulls the unpenalised linear model.
+
+    A large Cook's distance marks a wrong year or odd features that distort the fit.
+    """
+    study = _study(spark, data_dir)
+    songs = study.points(TRAIN).select("line_id", "label", "features")
+    return LeastSquares(study.train).influence(songs).drop("features")
+
+
 def cv_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of three ridge penalties on each of three folds.
 
@@ -261,6 +325,20 @@ def wide_elastic_net_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def wide_component_regression(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The ridge model's errors on ever more principal components of the wide songs' features.
+
+    It shows how few of them would do. The reduction is saved in ``<work_dir>/components``.
+    """
+    study = Study(song_points(spark, data_dir, "wide_song_lines"))
+    work_dir = work_dir or scratch_folder(spark, "components")
+    components.Reduction.of(study.train).save(spark, f"{work_dir}/components")
+    schema = f"k int, eigenvalue double, explained_share double, {ERRORS}"
+    return small_table(spark, components.regression_curve(study), schema)
+
+
 def wide_interaction_fit(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -269,7 +347,7 @@ def wide_interaction_fit(
     With thousands of terms and almost no penalty, it needs many more songs than terms to beat the
     baseline on songs that it hasn't seen.
     """
-    study = Study(song_points(spark, data_dir, "wide_song_lines"), Expansion.PRODUCTS)
+    study = Study(song_points(spark, data_dir, "wide_song_lines"))
     model, search = study.train.fit_products(INTERACTION)
     model.save(spark, f"{work_dir or scratch_folder(spark, 'wide-products')}/model")
     errors = diagnostics.errors_by(study.points(), F.col("split"), model, study.train.baseline())

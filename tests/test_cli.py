@@ -1,13 +1,16 @@
 import random
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tallyfit.cli import main
+from tallyfit.learning import workflow
 from tallyfit.learning.splits import StoredSplits
 from tallyfit.plans.catalog import JOBS
 from tallyfit.sources.journal import Journal
+from tallyfit.sources.text_files import read_numbered_lines
 from tests.support import assert_rows, rows_of
 
 
@@ -27,7 +30,15 @@ def test_a_job_writes_its_result(spark, hostile_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).where("rank = 1").first().host == "proxy"
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job", "x"], ["top_hosts", "x", "--work-dir", "y"]])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["no_such_job", "x"],
+        ["top_hosts", "x", "--work-dir", "y"],
+        ["ridge_fit", "x", "--alpha", "0.1"],
+        ["gd_fit", "x", "--steps", "0"],
+    ],
+)
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
         main(["run", *arguments])
@@ -57,6 +68,27 @@ def test_comparing_models_leaves_a_report_and_the_bad_lines(spark, tmp_path, cap
     assert_rows(quarantine, [("songs.csv", 1, 1, "year,a,b", "malformed")])
 
 
+def test_a_descent_that_overflows_can_be_given_smaller_steps(spark, tmp_path, capsys):
+    (tmp_path / "songs.csv").write_text("\n".join(f"{1950 + n % 60},{n}e5" for n in range(300)))
+    assert main(["compare-models", str(tmp_path / "songs.csv")]) == 1
+    assert "smaller step size" in capsys.readouterr().err
+    options = ["--alpha", "1e-15", "--steps", "7", "--work-dir", str(tmp_path)]
+    assert main(["compare-models", str(tmp_path / "songs.csv"), *options]) == 0
+    assert len(Journal(spark, str(tmp_path / "report")).state["descent_errors"]) == 7
+
+
+@pytest.mark.parametrize("first_file", [["2001,1"] * 5, ["2001,1"], ["header"] * 5])
+def test_the_text_is_copied_only_if_its_opening_says_too_little(spark, tmp_path, first_file):
+    later = [f"{1950 + n % 60},{n % 17}" for n in range(300)]
+    (tmp_path / "csv").mkdir()
+    for name, lines in {"a.csv": first_file, "b.csv": later}.items():
+        (tmp_path / "csv" / name).write_text("\n".join(lines))
+    with mock.patch.object(workflow, "read_numbered_lines", wraps=read_numbered_lines) as copy:
+        report = workflow.compare_models(spark, str(tmp_path / "csv"), str(tmp_path))
+    assert report.first_lines == (first_file + later)[:5]
+    assert copy.called == (first_file != ["2001,1"] * 5)
+
+
 def test_an_updated_report_equals_a_fresh_one_and_that_of_the_imported_log(spark, tmp_path):
     def run(name, *arguments):
         assert main([*map(str, arguments), "--output", str(tmp_path / name)]) == 0

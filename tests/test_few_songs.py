@@ -74,3 +74,10 @@ def test_no_step_size_is_best_without_validation_songs(spark, folder):
 def test_an_empty_fold_is_an_error(spark, folder):
     with pytest.raises(NoDataError, match="fold"):
         models.cv_grid_search(spark, folder)
+
+
+def test_a_huge_feature_does_not_touch_the_baseline(spark, tmp_path):
+    huge = next(filter(is_training_line, (f"2004,{digit}e200" for digit in count(1))))
+    lines = lines_table(spark, [training_line(2000), huge])
+    lines.write.parquet(table_path(tmp_path, "song_lines"))
+    assert_rows(models.baseline_rmse(spark, str(tmp_path)), EXPECTED[models.baseline_rmse])

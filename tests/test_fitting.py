@@ -1,13 +1,16 @@
 """Fits against plain NumPy on the points themselves, and against Spark's own estimator."""
 
+from contextlib import closing
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tallyfit.errors import DivergenceError, StoredStateError
-from tallyfit.learning import descent, tuning, wide_products
+from tallyfit.errors import ConvergenceError, DivergenceError, StoredStateError
+from tallyfit.learning import descent, diagnostics, moments, solvers, tuning, wide_products
 from tallyfit.learning.expansion import Expansion
 from tallyfit.learning.model import INTERACTION, POLYNOMIAL, RIDGE, LinearModel, Regression
 from tallyfit.learning.moments import Moments, grouped_moments
@@ -17,8 +20,8 @@ from tallyfit.learning.study import Study
 from tallyfit.plans import models
 from tallyfit.plans.songs_sql import WIDE_SONGS
 from tallyfit.sources.journal import Journal
-from tallyfit.sources.tables import small_table
-from tests.support import Stopped, assert_rows, lines_table, run_sql, stop_at_commit
+from tallyfit.sources.tables import small_table, table_path
+from tests.support import Stopped, assert_rows, lines_table, rows_of, run_sql, stop_at_commit
 
 
 def make_points(n=300, width=3, seed=0):
@@ -37,8 +40,8 @@ def all_products(x):
 
 
 def sample_of(y, x, expansion=Expansion.LINEAR):
-    moments = Moments.of(np.column_stack([y, expand(x, expansion)]))
-    return Sample(moments, expansion.terms(x.shape[1]), x.shape[1])
+    summary = Moments.of(np.column_stack([y, expand(x, expansion)]))
+    return Sample(summary, expansion.terms(x.shape[1]), x.shape[1])
 
 
 def predict(model, x):
@@ -191,7 +194,7 @@ def test_leaving_out_a_feature_is_the_same_by_passes_and_by_moments(summarized,
 
 @pytest.mark.parametrize("collected_bytes", [1, 2**20])
 def test_the_matrix_free_fit_reaches_the_minimum(summarized, scanned, monkeypatch, collected_bytes):
-    monkeypatch.setattr(wide_products, "POINTS_WORTH_A_TASK", 10)
+    monkeypatch.setattr(wide_products, "PRODUCTS_WORTH_A_TASK", 90)
     monkeypatch.setattr(wide_products, "MAX_COLLECTED_BYTES", collected_bytes)
     regression = replace(INTERACTION, penalty=0.5)
     model, search = scanned.train.fit_products(regression)
@@ -206,6 +209,100 @@ def test_the_matrix_free_fit_stops_at_its_iteration_limit(scanned):
     assert (search.n_iterations, search.converged) == (1, False)
 
 
+@pytest.mark.parametrize("regression", [INTERACTION, POLYNOMIAL])
+def test_a_fit_by_passes_that_stops_short_is_an_error(scanned, regression):
+    with pytest.raises(ConvergenceError, match="more iterations than 2"):
+        scanned.train.fit(replace(regression, max_iterations=2))
+
+
+def test_a_search_for_signs_that_stops_short_is_an_error(monkeypatch):
+    monkeypatch.setattr(solvers, "MAX_SIGN_SEARCHES", 1)
+    with pytest.raises(ConvergenceError):
+        sample_of(*make_points()).fit(Regression(0.5, 0.5))
+
+
+def test_passes_over_a_few_thousand_wide_points_use_every_task(spark):
+    features = F.array_repeat(F.lit(1.0), 90).alias("features")
+    points = spark.range(0, 4700, numPartitions=8).select(F.lit(1.0).alias("label"), features)
+    with closing(wide_products._Blocks(points, 4700, 90)) as blocks:
+        by_task = blocks.sum(lambda y, _: len(y) * np.eye(8)[TaskContext.get().partitionId()], (8,))
+    assert by_task.min() > 500
+
+
+@pytest.mark.parametrize("width", [12, 32, 40])
+def test_expanded_models_are_the_minimisers_at_every_width(spark, tmp_path, width):
+    y, x = make_points(1600, width)
+    lines = lines_table(spark, [",".join(map(str, row)) for row in np.column_stack([y, x / 9])])
+    for name in ("song_lines", "wide_song_lines"):
+        lines.write.parquet(table_path(tmp_path, name))
+    (y, x), (test_y, test_x) = wide_songs(tmp_path, "train"), wide_songs(tmp_path, "test")
+
+    study = Study(split_points(lines, width), Expansion.POLYNOMIAL)
+    for regression in (INTERACTION, POLYNOMIAL):
+        terms, copies = expand(x, regression.expansion), regression.expansion.copies(width)
+        model = study.train.fit(regression)
+        z = (terms - terms.mean(axis=0)) / terms.std(axis=0)
+        l1 = regression.penalty * regression.l1_ratio
+        curvature = z.T @ z / len(y) + np.diag((regression.penalty - l1) / y.std() / copies)
+        active = np.flatnonzero(model.weights)
+        pull = z.T @ (y - y.mean()) / len(y) - l1 * np.sign(model.weights)
+        b = np.zeros(len(copies))
+        b[active] = np.linalg.solve(curvature[np.ix_(active, active)], pull[active])
+        assert np.array_equal(np.sign(b), np.sign(model.weights))
+        assert np.abs(curvature @ b - pull).max() <= l1 + 1e-10
+        test_z = (expand(test_x, regression.expansion) - terms.mean(axis=0)) / terms.std(axis=0)
+        expected = y.mean() + test_z @ b
+        assert predict(model, test_x) == pytest.approx(expected, rel=1e-6)
+        assert study.test.rmse(model) == pytest.approx(rms(expected - test_y), rel=1e-6)
+    errors = models.polynomial_elastic_net_rmse(spark, str(tmp_path)).where("split = 'test'")
+    assert errors.first().rmse == pytest.approx(rms(expected - test_y), rel=1e-6)
+
+
+def test_moments_and_correlations_are_the_same_in_narrow_bands(spark, monkeypatch):
+    monkeypatch.setattr(moments, "BAND_BYTES", 8 * 8 * 3)
+    y, x = make_points(width=7)
+    points = small_table(spark, zip(y, x.tolist()), "label double, features array<double>")
+    points, columns = points.repartition(3), np.column_stack([y, x]).T
+    covariance, correlation = np.cov(columns, bias=True), np.corrcoef(columns)
+    terms = Expansion.LINEAR.terms(7)
+    assert len(moments.banded(points, terms)) == 3
+    assert moments.total_moments(points, terms).covariance() == pytest.approx(covariance)
+    pairs = [(a, b, covariance[a, b], correlation[a, b]) for a, b in combinations(range(8), 2)]
+    assert_rows(diagnostics.correlations(points, 7), pairs)
+
+
+def test_a_cautious_descent_shrinks_its_step_until_it_no_longer_overshoots():
+    y, x = make_points()
+    number, alpha, last = descent.descend_cautiously(sample_of(y, x), alpha=1e9, n_steps=30)
+
+    def run(size):
+        weights, errors = np.zeros(3), []
+        for step in range(1, 31):
+            weights = weights - size / len(y) / np.sqrt(step) * (x @ weights - y) @ x
+            errors.append(rms(x @ weights - y))
+        return weights, max(errors)
+
+    assert alpha == pytest.approx(1e10 / 10**number)
+    assert run(alpha)[1] <= rms(y) < run(10 * alpha)[1]
+    assert last.model.weights == pytest.approx(run(alpha)[0])
+    with pytest.raises(DivergenceError):
+        descent.descend_cautiously(sample_of(y, x), alpha=1e300)
+
+
+def test_a_training_run_ends_like_a_plain_descent_with_its_last_step_size(spark, data_dir):
+    run = models.gd_training_run(spark, data_dir)
+    plain = models.gd_fit(spark, data_dir, alpha=run.first().alpha, n_steps=500)
+    assert_rows(run.select("term", "weight"), rows_of(plain))
+
+
+def test_a_resumed_job_does_not_read_the_songs_again(spark, hostile_dir, tmp_path):
+    unbroken = rows_of(models.gd_fit_to_convergence(spark, hostile_dir))
+    with pytest.raises(Stopped), stop_at_commit(2):
+        models.gd_fit_to_convergence(spark, hostile_dir, str(tmp_path))
+    resumed = models.gd_fit_to_convergence(spark, str(tmp_path / "no songs"), str(tmp_path))
+    assert_rows(resumed, unbroken)
+
+
 def test_an_overflowing_descent_is_an_error_but_a_failed_trial_is_not():
     sample = sample_of(*make_points())
     with pytest.raises(DivergenceError, match="step size"):

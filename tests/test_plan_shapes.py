@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyfit.plans import access_log, archive, lists, songs, tracks
+from tallyfit.plans import access_log, archive, lists, models, songs, tracks
 from tallyfit.sources.tables import read_for_parsing, table_path
 from tests.support import lines_table
 
@@ -21,10 +21,13 @@ def plan_of(capsys):
     [
         access_log.ingest_access_log,
         access_log.newly_broken_paths,
+        access_log.suggest_redirects,
+        archive.concurrent_visits,
         archive.directory_rollup,
         archive.hourly_error_rates,
         archive.host_sessions,
         lists.list_summaries,
+        models.baseline_predict,
         songs.quadratic_features,
         tracks.linear_predict,
     ],
@@ -40,6 +43,16 @@ def test_only_the_fields_in_use_are_parsed(spark, hostile_dir, plan_of):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_a_filter_on_the_status_repeats_no_search(spark, hostile_dir, plan_of):
+    jobs = access_log.filter_non_ok, access_log.ingest_access_log
+    filtered, whole = (plan_of(job(spark, hostile_dir)).count("regexp_") for job in jobs)
+    assert filtered == whole
+
+
+def test_the_first_point_takes_no_scan_of_the_whole_table(spark, hostile_dir, plan_of):
+    assert "parquet" not in plan_of(songs.first_point(spark, hostile_dir))
+
+
 def test_filters_and_columns_reach_the_scan(spark, hostile_dir, plan_of):
     plan = plan_of(archive.daily_top_not_found_paths(spark, hostile_dir))
     assert "EqualTo(status,404)" in plan
