@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import join_back
 from tallyfit.sources.scratch import materialize
 
 KINDS = ("segment", "ending")
@@ -27,8 +28,7 @@ def close_pairs(left: DataFrame, right: DataFrame, limit: int) -> DataFrame:
     Both sides have a unique ``id`` and a non-null ``text``. Edits are of single code points.
     """
     probes, index = _keys(left, limit, reach=limit), _keys(right, limit, reach=0)
-    crowds = materialize(index.groupBy("key").count(), "keys")
-    hits = materialize(probes.join(crowds, "key"), "keys")
+    hits = materialize(join_back(probes, index.groupBy("key").count(), "key"), "keys")
     costs = hits.groupBy("id").agg(
         *(F.sum(F.when(F.col("kind") == kind, F.col("count"))).alias(kind) for kind in KINDS)
     )

@@ -1,8 +1,10 @@
-"""Broadcasting behind a check of size."""
+"""Joins that hold up at any size: checked broadcasts, and figures joined back onto hot keys."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.sources.scratch import materialize
+
 # A million rows of a few numbers and a name take 100 to 200 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -13,3 +15,12 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     They are counted for this. More are left to a shuffle join, whose hot keys Spark splits.
     """
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def join_back(rows: DataFrame, figures: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which any share may have one key, with ``figures`` aggregated per key.
+
+    Spark splits a hot key among tasks only if both sides of a join come straight from a shuffle,
+    which an aggregate doesn't. So the figures are stored first.
+    """
+    return rows.join(materialize(figures, "figures"), list(keys), how)

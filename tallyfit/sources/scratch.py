@@ -10,7 +10,13 @@ from tallyfit.session import default_settings, is_local
 from tallyfit.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# While a result is stored, Spark may split a join's hot key even at the cost of one more shuffle,
+# and may free the shuffles' disk space as soon as it is done. The session's own values come first.
+STORING_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,12 +50,9 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once into scratch space, which cuts the lineage of every later use.
-
-    Nothing needs the shuffles behind them afterwards, so Spark may free that disk space at once.
-    """
+    """Compute ``rows`` once into scratch space, which cuts the lineage of every later use."""
     spark = rows.sparkSession
-    with default_settings(spark, RELEASE_SHUFFLES):
+    with default_settings(spark, STORING_SETTINGS):
         return write_table(rows, f"{scratch_folder(spark, purpose)}/rows", *partition_by)
 
 
