@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfit.operators.joins import join_back
 from tallyfit.sources.scratch import materialize
 
 
@@ -37,19 +38,18 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    # Stored, as Spark splits a hot key only if both sides of a join come straight from a shuffle.
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("b")), "parents")
+    return edges.groupBy("node").agg(F.min("root").alias("b"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours on its smallest one, or on itself."""
     parents = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(parents, "root", "left")
+    moved = join_back(edges, parents, "root", how="left")
     return moved.select("node", F.coalesce("b", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = join_back(edges, _smallest_neighbours(edges), "node")
     hung = F.when(F.col("root") == F.col("b"), F.col("node")).otherwise(F.col("root"))
     return _downward(joined.select(hung.alias("a"), "b"))

@@ -29,6 +29,7 @@ from tallyfit.llm.documents import doc_key, keyed, once_per_key, whole_text
 from tallyfit.llm.lsh_forest import LABEL, Forest, SortedTries, node_id
 from tallyfit.llm.overlaps import first_connected, overlap_counts
 from tallyfit.llm.words import Words
+from tallyfit.operators.joins import join_back
 from tallyfit.operators.running import with_running_total
 from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize
@@ -96,8 +97,8 @@ def _classified(
         )
     )
     rooted = materialize(rooted, "classes")
-    keepers = materialize(rooted.groupBy("root").agg(F.min("first").alias("keeper")), "keepers")
-    return members, rooted.join(keepers, "root")
+    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
+    return members, join_back(rooted, keepers, "root")
 
 
 def _sketched(rows: DataFrame, ngram: int, forest: Forest) -> DataFrame:
@@ -121,14 +122,13 @@ def _routes(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
         .select("text_id", F.posexplode(forest.paths(F.col("signature"))).alias("tree", "path"))
         .withColumn("top", node_id(tree, path, F.lit(forest.min_depth)))
     )
-    # Aggregates are stored before they are joined back, so that Spark can split a crowded node.
-    forks = materialize(leaves.groupBy("top").count().where("count > 1").select("top"), "forks")
-    leaves = materialize(leaves.join(forks, "top", "left_semi").drop("top"), "leaves")
+    forks = leaves.groupBy("top").count().where("count > 1").select("top")
+    leaves = materialize(join_back(leaves, forks, "top", how="left_semi").drop("top"), "leaves")
     visits = leaves.withColumn("level", F.explode(F.lit(forest.depths))).select(
         "text_id", "level", node_id(tree, path, F.col("level")).alias("node")
     )
     nodes = visits.groupBy("node").agg(F.count("*").alias("n"), F.min("text_id").alias("home"))
-    visits = materialize(visits.join(materialize(nodes.where("n > 1"), "nodes"), "node"), "visits")
+    visits = materialize(join_back(visits, nodes.where("n > 1"), "node"), "visits")
 
     neighbours = {
         depth: F.max(F.when(F.col("level") == depth, F.col("n") - 1).otherwise(0))
@@ -150,10 +150,9 @@ def _routes(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
         F.sort_array(F.collect_set("block")).alias("below"),
         F.sort_array(F.collect_set(F.when(asks, F.col("block")))).alias("asking"),
     )
-    asked = materialize(asked.where(F.size("asking") > 0), "nodes")
     met = F.collect_set(F.when(asks, F.col("below")).otherwise(F.col("asking")))
     return (
-        visits.join(asked, "node")
+        join_back(visits, asked.where(F.size("asking") > 0), "node")
         .groupBy("text_id", "depth", "block")
         .agg(F.array_distinct(F.flatten(met)).alias("meets"))
     )
