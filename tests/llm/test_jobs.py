@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyfit.llm import jobs, jobs_sql
+from tallyfit.llm.__main__ import main
 from tests.llm.corpus import checksum, ids_of
 from tests.llm.test_packing import n_sequences
 from tests.llm.test_pii import plain_spans
@@ -115,3 +116,10 @@ def test_toxicity_beats_always_guessing_clean_on_held_out_labels(spark, data_dir
     assert not learnt_from & {row.doc_id for row in held_out}
     n_wrong = sum(row.predicted != labels[row.doc_id] for row in held_out)
     assert n_wrong < sum(labels[row.doc_id] for row in held_out)
+
+
+def test_the_command_line_keeps_a_result_and_the_files_behind_it(spark, data_dir, tmp_path):
+    main(["page_archive", data_dir, str(tmp_path / "result"), "--work-dir", str(tmp_path)])
+    expected = rows_of(query(data_dir, jobs_sql.ARCHIVED_PAGES))
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), expected)
+    assert list(tmp_path.glob("archive/*.warc.zst"))
