@@ -27,6 +27,7 @@ from tallyfit.llm.warc_records import (
     record_id,
     target_uri,
 )
+from tallyfit.operators.joins import join_back
 from tallyfit.sources.scratch import materialize, write_table
 
 BATCH_BYTES = 4 * 2**20
@@ -163,8 +164,9 @@ def _planned(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     originals = firsts(rows.where(may_repeat), "payload").withColumn("is_original", F.lit(True))
     listed = materialize(rows.where(may_repeat).select(page), "pages")
-    revisited = firsts(listed).select("digest", "size", F.struct("page_id", "url").alias("original"))
-    revisits = listed.exceptAll(firsts(listed).select(page)).join(revisited, ["digest", "size"])
+    original = F.struct("page_id", "url").alias("original")
+    revisited = firsts(listed).select("digest", "size", original)
+    revisits = join_back(listed.exceptAll(firsts(listed).select(page)), revisited, "digest", "size")
     planned = originals.unionByName(revisits.withColumn("payload", F.lit(b"")), True)
     if min_revisit_bytes > 0:
         planned = planned.unionByName(rows.where(~may_repeat), True)
