@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import Batches, offsets_of
 from tallyfit.llm.cover_tree import NO_SCORE, DualTreeSearch, score_bounds
+from tallyfit.operators.joins import broadcast_if_few
 from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize
 from tallyfit.sources.tables import small_table
@@ -165,7 +166,8 @@ class _Cells:
             return pa.table(list(found), ["query_id", "vec_id", "score"])
 
         n_crowds = F.ceil(F.count("*") / self._block_rows).cast("int").alias("n_crowds")
-        crowds = visits.groupBy("cell", "block").agg(n_crowds)
+        crowds = materialize(visits.groupBy("cell", "block").agg(n_crowds), "crowds")
+        crowds = broadcast_if_few(crowds)
 
         def by_tile(rows: DataFrame, crowd: Column, *columns: str) -> GroupedData:
             placed = rows.join(crowds, ["cell", "block"]).withColumn("crowd", crowd)
