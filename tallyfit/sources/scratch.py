@@ -1,8 +1,9 @@
 """Scratch space in the cluster's shared folder, where results outlive any one executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ STORING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_INTERMEDIATE_FOLDERS: ContextVar[ExitStack | None] = ContextVar("folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -40,7 +43,10 @@ def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It is removed when the application ends."""
-    return _new_folder(spark, purpose).path
+    folder = _new_folder(spark, purpose)
+    if intermediate := _INTERMEDIATE_FOLDERS.get():
+        intermediate.callback(folder.close)
+    return folder.path
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -56,6 +62,17 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
         return write_table(rows, f"{scratch_folder(spark, purpose)}/rows", *partition_by)
 
 
+def materialize_only(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the result of ``compute``, and remove the scratch folders that it made on the way."""
+    with ExitStack() as intermediate:
+        outer = _INTERMEDIATE_FOLDERS.set(intermediate)
+        try:
+            rows = compute()
+        finally:
+            _INTERMEDIATE_FOLDERS.reset(outer)
+        return materialize(rows, purpose)
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read through ``spark`` and kept only within the block."""

@@ -9,7 +9,7 @@ from tallyfit.errors import StoredStateError
 from tallyfit.operators.columns import sums
 from tallyfit.sources.files import Location
 from tallyfit.sources.journal import Journal
-from tallyfit.sources.scratch import materialize, shared_folder, staged
+from tallyfit.sources.scratch import materialize, materialize_only, shared_folder, staged
 from tallyfit.sources.stored_table import FoldedTable, StoredTable
 from tallyfit.sources.tables import small_table
 from tests.support import Stopped, assert_rows, stop_at_commit
@@ -53,6 +53,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert_rows(stored, [("a", 1)])
 
 
+def test_only_the_steps_towards_a_stored_result_are_removed(spark):
+    earlier, steps = materialize(counts(spark, ("a", 1)), "test"), []
+
+    def compute():
+        steps.append(materialize(earlier.union(earlier), "test"))
+        return add_up(steps[0])
+
+    assert_rows(materialize_only(compute, "test"), [("a", 2)])
+    assert not Location(spark, steps[0].inputFiles()[0]).exists()
+    assert_rows(earlier, [("a", 1)])
+
+
 def test_a_journal_refuses_a_second_writer(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     first.record({"step": 1})
