@@ -6,6 +6,7 @@ and Pennacchiotti (2006): a pattern earns confidence from the trusted identifier
 and passes it on to the others, which in the next turn vouch for patterns that no seed has.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,9 @@ from tallyfit.sources.scratch import materialize
 BATCH_BYTES = 2**20
 SIEVE_BITS = 2**24
 
+# A task hands its counts on whenever it holds more than this many.
+MAX_CUES_IN_TASK = 500_000
+
 # Confidence only grows. Scoring ends once a step adds less than this to all patterns together.
 SETTLED_GAIN = 0.01
 
@@ -188,13 +192,20 @@ def _cue_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     sieve = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        totals: Counter[int] = Counter()
         for batch in by_size(batches, "text", BATCH_BYTES):
             words = Words(batch["text"])
             for size in range(1, pii_rules.CUE_WORDS + 1):
-                cues, counts = words.shingles(size)
-                cues = cues.view(np.int64)[np.repeat(words.counts >= size, counts)]
+                cues, n_cues = words.shingles(size)
+                cues = cues.view(np.int64)[np.repeat(words.counts >= size, n_cues)]
                 passing = sieve.value[(cues & (SIEVE_BITS - 1)) >> 6] >> (cues & 63) & 1
-                yield pa.record_batch(list(np.unique_counts(cues[passing == 1])), ["cue", "n"])
+                distinct, counts = np.unique_counts(cues[passing == 1])
+                totals.update(dict(zip(distinct.tolist(), counts.tolist(), strict=True)))
+            if len(totals) > MAX_CUES_IN_TASK:
+                yield pa.record_batch({"cue": list(totals), "n": list(totals.values())})
+                totals.clear()
+        if totals:
+            yield pa.record_batch({"cue": list(totals), "n": list(totals.values())})
 
     counts = docs.select(whole_text()).mapInArrow(count, "cue bigint, n bigint")
     return counts.groupBy("cue").agg(F.sum("n").alias("n_occurrences"))
