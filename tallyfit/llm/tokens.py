@@ -2,7 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -12,23 +14,75 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyfit.llm.arrays import Batches, binary_array, by_size, flat_bytes, offsets_of
+from tallyfit.llm.arrays import Batches, binary_array, by_size, flat_bytes, offsets_of, ranges
+from tallyfit.llm.words import mix
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How ids are laid out wherever a column holds them as bytes.
 ID_TYPE = np.dtype("<u4")
 
-BATCH_BYTES = 6 * 2**20
-MAX_REMEMBERED_WORDS = 400_000
+BATCH_BYTES = 2**20
 WORDS_PER_CALL = 64
 
+# How many words are remembered at most, how long each may be, and how many ids all may have.
+MEMORY_SLOTS = 2**21
+KEY_BYTES = 24
+MEMORY_IDS = 2**23
+
+
+class _WordMemory:
+    """The ids of words seen before. Each word has one slot, and evicts whichever was there."""
+
+    # What fills a key beyond a word of each length. UTF-8 never holds the byte 0xFF.
+    _FILLERS = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+
+    def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]):
+        self._encode = encode
+        # A slot holds a word's key, and then the start and number of its ids among all.
+        self._slots = np.zeros((MEMORY_SLOTS, KEY_BYTES // 8 + 1), np.uint64)
+        self._ids, self._n_ids = np.empty(MEMORY_IDS, ID_TYPE), 0
+
+    def ids_of(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the offsets, end to end, and how many each word has."""
+        if self._n_ids + len(data) > len(self._ids):
+            self._slots[:] = self._n_ids = 0
+            self._ids = np.empty(max(MEMORY_IDS, len(data)), ID_TYPE)
+        lengths = np.diff(offsets)
+        padded = data.tobytes() + bytes(KEY_BYTES)
+        keys = np.ndarray(len(data), f"V{KEY_BYTES}", padded, strides=1)[offsets[:-1]]
+        keys = keys.view(np.uint64).reshape(-1, KEY_BYTES // 8)
+        keys |= self._FILLERS.take(lengths, axis=0, mode="clip")
+        hashes = reduce(lambda so_far, part: mix(so_far) ^ part, keys.T)
+        slots = (mix(hashes) & (MEMORY_SLOTS - 1)).view(np.int64)
+
+        *stored, places = self._slots.take(slots, axis=0).T
+        is_new = (lengths > KEY_BYTES) | (places == 0)
+        for stored_part, part in zip(stored, keys.T, strict=True):
+            is_new |= stored_part != part
+        new = np.flatnonzero(is_new)
+        places[new] = self._learn(binary_array(data, offsets).take(new))
+        new = new[lengths[new] <= KEY_BYTES]
+        new = new[np.unique(slots[new], return_index=True)[1]]
+        self._slots[slots[new]] = np.column_stack([keys[new], places[new]])
+
+        starts, counts = (places >> 32).view(np.int64), (places & 0xFFFFFFFF).view(np.int64)
+        return self._ids.take(ranges(starts, counts)), counts
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        distinct = words.dictionary_encode()
+        ids, offsets = self._encode(distinct.dictionary)
+        places = (self._n_ids + offsets[:-1] << 32) + np.diff(offsets)
+        self._ids[self._n_ids :][: len(ids)] = ids
+        self._n_ids += len(ids)
+        return places[distinct.indices.to_numpy()]
+
 
 class TextEncoder:
     """Encodes texts exactly as the tokenizer does.
 
-    A byte-level BPE never merges across the white space that follows a word. For such a tokenizer
-    texts are cut there, and a word that has been seen before is not encoded again.
+    A byte-level BPE never merges across the end of a word. For such a tokenizer texts are cut
+    there, and a word that has been seen before is not encoded again.
     """
 
     def __init__(self, definition: str):
@@ -37,8 +91,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known_words = pa.array([], pa.binary())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = _WordMemory(self._encode_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offset of each text among them."""
@@ -49,31 +102,20 @@ class TextEncoder:
         cuts = _word_ends(data)
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
-
-        n_known = len(self._known_words)
-        words = pa.concat_arrays([self._known_words, binary_array(data, word_offsets)])
-        coded = words.dictionary_encode()
-        new_ids = self._encode_words(coded.dictionary[n_known:])
-        word_ids = pa.concat_arrays([self._known_ids, new_ids])
-        self._known_words = coded.dictionary[:MAX_REMEMBERED_WORDS]
-        self._known_ids = word_ids[:MAX_REMEMBERED_WORDS]
-
-        ids = word_ids.take(coded.indices[n_known:])
-        offsets = ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
-        return ids.values.to_numpy(), offsets.astype(np.int64)
+        ids, counts = self._memory.ids_of(data, word_offsets)
+        return ids, offsets_of(counts)[np.searchsorted(word_offsets, text_offsets)]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, and tell their ids apart by the bytes behind them."""
         data, offsets = flat_bytes(words)
         calls = ~_word_ends(data)[offsets]
         calls[::WORDS_PER_CALL] = True
         runs = binary_array(data, offsets[calls]).cast(pa.string()).to_pylist()
         ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), ID_TYPE)
-        starts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -87,7 +129,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or definition["normalizer"]
         or any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
         or not model["vocab"].keys() >= set(ByteLevel.alphabet())
-        or any(t["lstrip"] or t["rstrip"] or any(map(str.isspace, t["content"])) for t in added)
+        or any(t["lstrip"] or t["rstrip"] or re.search(r"[\s.,]", t["content"]) for t in added)
     ):
         return None
     sizes = {number: len(token) for token, number in model["vocab"].items()}
@@ -96,14 +138,17 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each offset, whether a space or line feed follows a character that is no white space.
+    """For each offset, whether a word is sure to end there.
 
-    Only visible ASCII and the two-byte characters from U+00C0 are taken for such characters.
+    That is so where a space or line feed follows visible ASCII or a two-byte character from
+    U+00C0, and where a full stop or comma follows one of a-z.
     """
     ends = np.zeros(len(data) + 1, bool)
     here, last, lead = data[2:], data[1:-1], data[:-2]
     visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     ends[2:-1] = ((here == ord(" ")) | (here == ord("\n"))) & visible
+    is_letter = (last >= ord("a")) & (last <= ord("z"))
+    ends[2:-1] |= ((here == ord(".")) | (here == ord(","))) & is_letter
     return ends
 
 

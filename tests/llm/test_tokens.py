@@ -15,7 +15,7 @@ from tallyfit.llm.token_files import TokenFileWriter, read_token_file, read_toke
 from tests.llm.corpus import ODD_ROWS, as_bytes, documents, ids_of, tokenizer
 
 FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x85", "a", "The", "é", "'s", "'", ".", "12"]
-FRAGMENTS += ["😀", "中", "\x00", "<|endoftext|>"]
+FRAGMENTS += ["😀", "中", "\x00", "\x00" * 24, ",", "<|endoftext|>"]
 
 
 @cache
@@ -33,10 +33,11 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name, texts):
 
 
 def test_words_beyond_those_remembered_are_still_encoded(monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 5)
+    monkeypatch.setattr(tokens, "MEMORY_SLOTS", 4)
+    monkeypatch.setattr(tokens, "MEMORY_IDS", 7000)
     forgetful = tokens.TextEncoder(tokenizer().to_str())
-    for start in (0, 3, 100):
-        text = " ".join(f"word{n}" for n in range(start, start + 200))
+    for start in (0, 3, 100, 0):
+        text = " ".join(f"{'w' * (n % 30)}{n}" for n in range(start, start + 200))
         assert [*forgetful.encode(pa.array([text]))[0], 0] == ids_of(text, 0)
 
 
@@ -70,7 +71,8 @@ def test_files_hold_every_row_in_order_of_id(spark, many_partitions, tmp_path):
     assert Counter((row.doc_id, row.ids) for row in read) == Counter(
         (doc_id, as_bytes(ids_of(text, 2))) for doc_id, text in rows
     )
-    assert [row.doc_id for row in read] == [None, None, *sorted(n for n, _ in rows if n is not None)]
+    known_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in read] == [None, None, *known_ids]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
     with pytest.raises(FileExistsError):
         write_tokens(documents(spark, rows), path)
