@@ -52,6 +52,31 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
 FROM docs LEFT JOIN found USING (n)
 """
 
+SIMILAR_DOCUMENTS = """
+WITH RECURSIVE docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS n, doc_id, coalesce(text, '') AS whole,
+           count(*) OVER (PARTITION BY coalesce(text, '')) AS n_copies,
+           regexp_extract_all(lower(whole), '[a-z0-9[:^ascii:]]+') AS words
+    FROM documents
+), sets AS (
+    SELECT n, if(len(words) = 0, [hash(whole)], list_distinct(
+        [hash(words[i:i + 4]) FOR i IN range(1, greatest(len(words) - 3, 2))]
+    )) AS shingles
+    FROM docs
+), members AS (SELECT n, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT a.n, b.n AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY a.n, b.n, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT n, doc_id AS class_id FROM docs
+    UNION SELECT other, class_id FROM reached JOIN links USING (n)
+)
+SELECT doc_id, class_id, n_links, n_copies
+FROM docs
+JOIN (SELECT n, min(class_id) AS class_id FROM reached GROUP BY n) USING (n)
+JOIN (SELECT n, count(*) - 1 AS n_links FROM links GROUP BY n) USING (n)
+"""
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,

@@ -45,8 +45,8 @@ def documents(spark, rows):
 
 def prose(generator: random.Random, n_words: int) -> str:
     syllables = ["ka", "lo", "mi", "tu", "ren", "sa", "vé", "on", "di", "ber", "yu", "fa"]
-    words = ("".join(generator.choices(syllables, k=generator.randint(1, 3))) for _ in range(n_words))
-    return " ".join(words)
+    words = (generator.choices(syllables, k=generator.randint(1, 3)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def words_of(text):

@@ -82,6 +82,6 @@ def test_winnowing_keeps_two_of_seven_grams(spark):
 
 def test_the_filter_keeps_clean_rows_whole(spark):
     docs = documents(spark, ODD_ROWS)
-    benchmark = small_table(spark, [(1, "delivered twice", 0)], "item_id int, text string, words int")
-    kept = drop_contaminated(docs, benchmark)
+    items = small_table(spark, [(1, "delivered twice", 0)], "item_id int, text string, words int")
+    kept = drop_contaminated(docs, items)
     assert Counter(kept.collect()) == Counter(row for row in docs.collect() if row.doc_id != 9005)

@@ -16,6 +16,8 @@ from tallyfit.llm.words import Words
 from tallyfit.sources.tables import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, words_of
 
+FRAGMENTS = ["a", "B", " ", ".", "É", "abcdefgh"]
+
 
 def shingles_of(text, size=5):
     words = words_of(text)
@@ -94,7 +96,8 @@ def test_recall_at_the_threshold_is_as_predicted_at_every_depth():
     forest, n_pairs = Forest(recall=0.9), 2000
     pool = np.random.default_rng(0).integers(2**64, size=(n_pairs, 50), dtype=np.uint64)
     pairs = np.concatenate([pool[:, :45].ravel(), pool[:, 5:].ravel()])
-    paths = forest.signatures(pairs, np.full(2 * n_pairs, 45)).reshape(2 * n_pairs, forest.n_trees, -1)
+    paths = forest.signatures(pairs, np.full(2 * n_pairs, 45))
+    paths = paths.reshape(2 * n_pairs, forest.n_trees, -1)
     for depth in forest.depths:
         tries = SortedTries(paths, np.full(2 * n_pairs, depth))
         found = tries.finds(np.arange(n_pairs), n_pairs + np.arange(n_pairs))
@@ -104,7 +107,7 @@ def test_recall_at_the_threshold_is_as_predicted_at_every_depth():
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "B", " ", ".", "É", "abcdefgh"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_shingle_hashes_are_equal_exactly_where_the_words_are(texts):
     hashes, counts = Words(pa.array(texts)).shingles(3)
     each = [shingles_of(text, 3) for text in texts]

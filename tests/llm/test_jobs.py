@@ -23,7 +23,8 @@ def query(data_dir, sql):
 
 @pytest.fixture
 def texts(data_dir):
-    return dict(sorted(rows_of(query(data_dir, "SELECT doc_id, coalesce(text, '') FROM documents"))))
+    table = query(data_dir, "SELECT doc_id, coalesce(text, '') FROM documents")
+    return dict(sorted(rows_of(table)))
 
 
 @pytest.mark.parametrize(
@@ -32,8 +33,9 @@ def texts(data_dir):
         (jobs.nearest_vectors, jobs_sql.NEAREST_VECTORS),
         (jobs.benchmark_contamination, jobs_sql.BENCHMARK_CONTAMINATION),
         (jobs.page_archive, jobs_sql.ARCHIVED_PAGES),
+        (jobs.similar_documents, jobs_sql.SIMILAR_DOCUMENTS),
     ],
-    ids=["vectors", "contamination", "archive"],
+    ids=["vectors", "contamination", "archive", "similarity"],
 )
 def test_job_matches_its_sql(spark, data_dir, job, sql):
     actual, expected = job(spark, data_dir).toArrow(), query(data_dir, sql)
@@ -47,7 +49,8 @@ def test_packing_is_within_a_thousandth_of_the_fewest_sequences(spark, data_dir,
     ids = {doc_id: ids_of(text, 0) for doc_id, text in texts.items()}
     n_tokens = sum(map(len, ids.values()))
     assert sum(row.length for row in packed) == n_tokens
-    assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length]) for row in packed)
+    for row in packed:
+        assert row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length])
     assert n_sequences(packed, 2048) <= 1.001 * n_tokens / 2048 + 1
 
 
@@ -79,26 +82,6 @@ def test_shards_hold_every_document_in_nearly_equal_bytes(spark, data_dir, texts
     assert max(loads) <= max(1.05 * sum(loads) / 40, 1.05 * max(row.size for row in rows))
 
 
-def test_links_equal_those_of_an_exact_join(spark, data_dir):
-    exact = r"""
-    WITH words AS (
-        SELECT doc_id, text, regexp_extract_all(lower(text), '[a-z0-9[:^ascii:]]+') AS w
-        FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
-    ), sets AS (
-        SELECT doc_id, if(len(w) = 0, [hash(text)],
-            list_distinct([hash(w[i:i + 4]) FOR i IN range(1, greatest(len(w) - 3, 2))])) AS s
-        FROM words
-    ), flat AS (SELECT doc_id, len(s) AS n, unnest(s) AS shingle FROM sets
-    ), links AS (
-        SELECT a.doc_id FROM flat a JOIN flat b USING (shingle)
-        GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 9 * count(*) >= 4 * (a.n + b.n)
-    )
-    SELECT doc_id, count(*) - 1 FROM links GROUP BY doc_id
-    """
-    found = jobs.similar_documents(spark, data_dir).select("doc_id", "n_links")
-    assert_rows(found, rows_of(query(data_dir, exact)))
-
-
 def test_no_line_is_left_twice(spark, data_dir, texts):
     rows = jobs.deduplicated_lines(spark, data_dir).collect()
     assert sorted(row.doc_id for row in rows) == list(texts)

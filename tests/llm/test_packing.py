@@ -20,7 +20,8 @@ def triplets(n_bins, capacity=100):
 
 def pieces_of(spark, lengths):
     rows = [(n, 0, length, "kept", "replaced") for n, length in enumerate(lengths)]
-    return small_table(spark, rows, "doc_id bigint, piece int, length bigint, rank string, offset string")
+    schema = "doc_id bigint, piece int, length bigint, rank string, offset string"
+    return small_table(spark, rows, schema)
 
 
 def n_sequences(packed, capacity):

@@ -28,8 +28,8 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
 }
-FRAGMENTS = ["a", "@", "@b.c", ".", " ", "-", "+", "+1", "(", "0", "255", "256", "1.2", "é", "😀", "٣"]
-FRAGMENTS += ["4111 1111", "1111 1111", "4111111111111111", "10.0.0.1"]
+FRAGMENTS = ["a", "@", "@b.c", ".", " ", "-", "+", "+1", "(", "0", "255", "256", "1.2"]
+FRAGMENTS += ["é", "😀", "٣", "4111 1111", "1111 1111", "4111111111111111", "10.0.0.1"]
 
 
 def plain_spans(text):

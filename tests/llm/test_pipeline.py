@@ -39,14 +39,16 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        removed.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
+        before, after = ({row.doc_id for row in table.collect()} for table in (docs, kept))
+        removed.append(before - after)
         docs = kept
     # The empty text 9002 is a copy of the null text before it.
     assert removed == [{n for n, _ in TOXIC}, {300}, {302, 9002}, {303}]
     assert docs.where("doc_id = 301").select("text", "n_chars").first() == ("a line of its own", 17)
 
     packed = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
-    assert sum(row.length for row in packed) == sum(len(ids_of(row.text, 0)) for row in docs.collect())
+    n_tokens = sum(len(ids_of(row.text, 0)) for row in docs.collect())
+    assert sum(row.length for row in packed) == n_tokens
 
 
 @pytest.mark.parametrize("rows, n_pieces", [([], 0), (CLEAN[:1] + PLANTED[:1], 1)])

@@ -28,7 +28,7 @@ def loads_of(rows):
     return loads
 
 
-def test_shards_are_even_and_only_an_oversized_group_is_split(spark, many_partitions, docs, tmp_path):
+def test_shards_are_even_and_split_only_oversized_groups(spark, many_partitions, docs, tmp_path):
     shard_map = ShardMaps(spark, str(tmp_path)).balance(docs, 10)
     rows = assign_shards(docs, shard_map).collect()
     loads = loads_of(rows)

@@ -15,7 +15,8 @@ def brute_force(queries, vectors, k):
 
 def search(spark, queries, vectors, k=5, **options):
     schema = "vec_id bigint, vector array<bigint>, score string, cell string"
-    tables = (small_table(spark, [(*row, "x", "y") for row in rows], schema) for rows in (queries, vectors))
+    sides = ([(*row, "x", "y") for row in rows] for rows in (queries, vectors))
+    tables = (small_table(spark, rows, schema) for rows in sides)
     return sorted(map(tuple, top_k_inner_products(*tables, k, **options).collect()))
 
 
@@ -37,15 +38,16 @@ def test_equals_scoring_all_pairs(spark, shape, block_rows):
 
 def test_odd_rows(spark):
     big = 2**30 + 1
-    usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (4, [0, 0]), (5, [big, 1]), (6, [big, 2]), (7, [-big])]
+    usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (4, [0, 0])]
+    usable += [(5, [big, 1]), (6, [big, 2]), (7, [-big])]
     unusable = [(None, [1, 1]), (8, None), (9, [1, None]), (10, [2**62, 0])]
     rows = usable + unusable + usable[:2]
     assert search(spark, rows, rows, k=9) == list(brute_force(usable, usable, 9))
 
 
-@pytest.mark.parametrize("queries, vectors", [([], [(1, [1])]), ([(1, [1])], []), ([(1, [1])], [(1, [1])])])
-def test_nothing_to_find(spark, queries, vectors):
-    assert search(spark, queries, vectors) == []
+@pytest.mark.parametrize("n_queries, n_vectors", [(0, 1), (1, 0), (1, 1)])
+def test_nothing_to_find(spark, n_queries, n_vectors):
+    assert search(spark, [(1, [1])] * n_queries, [(1, [1])] * n_vectors) == []
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
@@ -60,7 +62,8 @@ def test_children_are_nested_separated_and_covering():
     assert sorted(tree.order) == list(range(2000))
     for node, children in enumerate(tree.children):
         own = points[tree.order[tree.start[node] :][: tree.size[node]]]
-        assert np.linalg.norm(own - tree.centre[node], axis=1).max() == pytest.approx(tree.radius[node])
+        distances = np.linalg.norm(own - tree.centre[node], axis=1)
+        assert distances.max() == pytest.approx(tree.radius[node])
         if children:
             centres, scale = tree.centre[children], tree.radius[node] / SHRINK
             gaps = np.linalg.norm(centres[:, None] - centres, axis=2)

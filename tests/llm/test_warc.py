@@ -13,9 +13,10 @@ from tallyfit.sources.tables import small_table
 from tests.llm.corpus import LONG_TEXT
 
 # The headers inside the second page and its URL are made up to mislead a careless reader.
+MISLEADING = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n😀"
 PAGES = [
     (5, "http://example.org/5", "same"),
-    (1, "http://example.org/é\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n😀"),
+    (1, "http://example.org/é\r\nWARC-Type: revisit", MISLEADING),
     (3, "http://example.org/3", "same"),
     (3, "http://example.org/3", "same"),
     (None, None, "same"),
@@ -38,11 +39,12 @@ def test_copies_revisit_the_smallest_id_and_every_payload_comes_back(spark, tmp_
     found = Counter()
     for row in records.values():
         response = records[row.refers_to_record or row.record_id]
-        assert (row.payload_bytes, row.payload_digest) == (len(response.payload), response.payload_digest)
+        assert row.payload_bytes == len(response.payload)
+        assert row.payload_digest == response.payload_digest
         found[row.page_id, response.payload.decode()] += 1
     assert found == Counter((page_id, html or "") for page_id, _, html in PAGES)
-    revisits = {row.page_id: row.refers_to for row in records.values() if row.record_type == "revisit"}
-    assert revisits == {5: 3, 3: 3, None: 3, 8: 7, 10: 9}
+    revisits = [row for row in records.values() if row.record_type == "revisit"]
+    assert {row.page_id: row.refers_to for row in revisits} == {5: 3, 3: 3, None: 3, 8: 7, 10: 9}
 
 
 def test_small_payloads_are_all_responses(spark, tmp_path):
@@ -62,7 +64,8 @@ def test_a_record_is_fetched_without_reading_other_frames(spark, tmp_path):
 
     wanted = index.where("frame > 0 AND offset > 0")
     fetched = {row.page_id: row.payload for row in fetch_records(path, wanted).collect()}
-    assert fetched == {row.page_id: f"<p>{row.page_id}</p>".encode() for row in wanted.collect()} != {}
+    assert fetched
+    assert fetched == {row.page_id: f"<p>{row.page_id}</p>".encode() for row in wanted.collect()}
     with pytest.raises(Exception, match="frame 0 of a bundle is damaged"):
         read_archive(spark, path).collect()
 
