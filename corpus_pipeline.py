@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the same columns.
+All but the last return documents with the same columns, whatever those are called.
+
+Texts of any length are taken whole, and an empty table stays empty. Null and empty texts are scored
+like any text without words, and pass the line and benchmark stages. They are copies of each other,
+as are repeated rows, so one of each is packed. A null id or language is a value like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of exact or near copies."""
+    """Keep one document, with the smallest id, of every group of exact or near copies."""
     return drop_near_duplicates(docs)
 
 
