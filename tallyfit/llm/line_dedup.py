@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import Batches, by_size, rows_of
-from tallyfit.llm.documents import doc_key, keyed
+from tallyfit.llm.documents import doc_key, keyed, whole_text
 from tallyfit.llm.edit_distance import ParityFilter, within_edits
+from tallyfit.operators.joins import join_back
 from tallyfit.sources.scratch import materialize
 
 BATCH_BYTES = 4 * 2**20
@@ -80,7 +81,7 @@ def _cleaned(docs: DataFrame, max_edits: int, min_length: int, tile_size: int) -
 def _first_occurrences(docs: DataFrame) -> DataFrame:
     """Every distinct line that isn't blank, with a ``line_id`` and its first place."""
     lines = (
-        docs.select("doc_id", doc_key(), "text")
+        docs.select("doc_id", doc_key(), whole_text())
         .select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(~_is_blank(F.col("line")))
     )
@@ -111,11 +112,14 @@ def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
 def _bucket(shorter: int, segment: int, shift: int, n_segments: int) -> Column:
     length = F.col("length").cast("bigint") - shorter
     start, end = ((length * n / n_segments).cast("int") for n in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.col("line").substr(start + shift + 1, end - start))
+    part = F.col("points").substr(4 * (start + shift) + 1, 4 * (end - start))
+    return F.xxhash64(length, F.lit(segment), part)
 
 
 def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     """The lines of every ``bucket`` in which a probe finds another line, and which are indexed."""
+    # With four bytes to every character, a substring is found without scanning up to it.
+    lines = lines.select("line_id", "length", F.encode("line", "UTF-32").alias("points"))
     n_segments = max_edits + 1
     own = [(0, segment, 0) for segment in range(n_segments)]
     plan = own + [probe for probe in probe_plan(max_edits) if probe not in own]
@@ -126,7 +130,7 @@ def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
         .agg(F.when(F.count("*") == 1, F.min("line_id")).alias("only_line"))
     )
     probes = lines.select("line_id", F.posexplode(F.array(*buckets)).alias("probe", "bucket"))
-    hits = probes.join(index, "bucket").where(~F.col("line_id").eqNullSafe(F.col("only_line")))
+    hits = join_back(probes, index, "bucket").where("NOT line_id <=> only_line")
     prober = F.struct("line_id", (F.col("probe") < n_segments).alias("indexed"))
     found = F.struct(F.col("only_line").alias("line_id"), F.lit(True).alias("indexed"))
     return (
@@ -162,7 +166,7 @@ def _near_repeats(lines: DataFrame, max_edits: int, min_length: int, tile_size:
         yield pa.record_batch({"line_id": pa.array(repeats, pa.int64())})
 
     return (
-        met.join(grids, "bucket")
+        join_back(met, grids, "bucket")
         .select("line_id", "bucket", F.explode(tiles).alias("tile"))
         .join(lines, "line_id")
         .repartition("bucket", "tile")
