@@ -4,9 +4,14 @@ Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, 201
 ``max_edits + 1`` segments keeps one of them whole under that many edits. So each distinct line is
 indexed by its length and segments, and probes the index with the few substrings that could be a
 segment of a line as long as itself or slightly shorter. Lines that meet are then verified.
+
+A large bucket of the index is verified as a grid of bounded tiles. Where even that would be too
+much, as for lines made from one template, the shared segment is cut out and the rest joined again.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,8 +29,20 @@ BATCH_BYTES = 4 * 2**20
 FEW_LINES = 4
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """How verification is divided, which changes no result.
+
+    A tile holds about ``size`` characters of a bucket's index and as many of its probes. A bucket
+    whose index would take more than ``max_rows`` rows of tiles is joined again instead.
+    """
+
+    size: int = 2**21
+    max_rows: int = 16
+
+
 def dedupe_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tile_size: int = 2**21
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Each row's ``doc_id``, ``text`` without repeated lines, ``n_lines`` and ``n_removed``.
 
@@ -34,18 +51,17 @@ def dedupe_lines(
     deletions and substitutions. Earlier means a smaller ``doc_id``, with null first and ties
     broken by a hash of the text, and then a smaller line number. Blank lines always stay.
 
-    A null text stays null and has no lines. Rows equal in id and text don't remove each other's
-    lines. However many lines share a segment, a task holds about ``2 * tile_size`` characters.
+    A null text stays null and has no lines. Repeated rows don't remove each other's lines.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), max_edits, min_length, tile_size)
+    cleaned = _cleaned(docs.select("doc_id", "text"), max_edits, min_length, tiling)
     return cleaned.select("row.doc_id", "text", "n_lines", "n_removed")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tile_size: int = 2**21
+    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tiling: Tiling = Tiling()
 ) -> DataFrame:
     """``docs`` with the texts of :func:`dedupe_lines`, less those that it leaves blank."""
-    cleaned = _cleaned(docs, max_edits, min_length, tile_size)
+    cleaned = _cleaned(docs, max_edits, min_length, tiling)
     row = F.col("row").withField("text", F.col("text")).alias("row")
     return cleaned.where(~F.col("emptied")).select(row).select("row.*")
 
@@ -54,11 +70,12 @@ def _is_blank(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")) == ""
 
 
-def _cleaned(docs: DataFrame, max_edits: int, min_length: int, tile_size: int) -> DataFrame:
+def _cleaned(docs: DataFrame, max_edits: int, min_length: int, tiling: Tiling) -> DataFrame:
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be from 0 to below min_length")
     lines = materialize(_first_occurrences(docs), "lines")
-    repeats = materialize(_near_repeats(lines, max_edits, min_length, tile_size), "repeats")
+    long_lines = lines.where(F.col("length") >= min_length)
+    repeats = materialize(_near_repeats(long_lines, max_edits, tiling), "repeats")
     kept = (
         lines.join(repeats, "line_id", "left_anti")
         .groupBy("doc_key")
@@ -98,76 +115,117 @@ def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
 
     Some whole segment has no more edits on either side of it than it has segments there, which
     limits its shift from the start and from the end. Unshifted segments of the line's own length
-    are also its entries in the index.
+    are also its entries in the index, and come first.
     """
-    return [
+    plan = [
         (shorter, segment, shift)
         for shorter in range(max_edits + 1)
         for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
         if abs(shift - shorter) <= max_edits - segment
     ]
+    return sorted(plan, key=lambda probe: (probe[0], abs(probe[2])))
 
 
-def _bucket(shorter: int, segment: int, shift: int, n_segments: int) -> Column:
+def _span(probe: tuple[int, int, int], n_segments: int) -> tuple[Column, Column]:
+    """How many characters of a text of some ``length`` come before a probe, and are in it."""
+    shorter, segment, shift = probe
     length = F.col("length").cast("bigint") - shorter
     start, end = ((length * n / n_segments).cast("int") for n in (segment, segment + 1))
-    part = F.col("points").substr(4 * (start + shift) + 1, 4 * (end - start))
-    return F.xxhash64(length, F.lit(segment), part)
+    return start + shift, end - start
 
 
-def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The lines of every ``bucket`` in which a probe finds another line, and which are indexed."""
+def _meetings(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The ``entry_id`` and ``probe`` of all in each ``bucket`` where a probe finds another entry.
+
+    Entries meet only within their ``scope``, and only those that are ``indexable`` can be found.
+    """
+    n_segments, plan = max_edits + 1, probe_plan(max_edits)
     # With four bytes to every character, a substring is found without scanning up to it.
-    lines = lines.select("line_id", "length", F.encode("line", "UTF-32").alias("points"))
-    n_segments = max_edits + 1
-    own = [(0, segment, 0) for segment in range(n_segments)]
-    plan = own + [probe for probe in probe_plan(max_edits) if probe not in own]
-    buckets = [_bucket(*probe, n_segments) for probe in plan]
+    entries = entries.withColumn("points", F.encode("text", "UTF-32"))
+    buckets = []
+    for shorter, segment, shift in plan:
+        before, size = _span((shorter, segment, shift), n_segments)
+        part = F.col("points").substr(4 * before + 1, 4 * size)
+        buckets.append(F.xxhash64("scope", F.col("length") - shorter, F.lit(segment), part))
+
     index = (
-        lines.select("line_id", F.explode(F.array(*buckets[:n_segments])).alias("bucket"))
+        entries.where("indexable")
+        .select("entry_id", F.explode(F.array(*buckets[:n_segments])).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.when(F.count("*") == 1, F.min("line_id")).alias("only_line"))
+        .agg(F.when(F.count("*") == 1, F.min("entry_id")).alias("only_entry"))
     )
-    probes = lines.select("line_id", F.posexplode(F.array(*buckets)).alias("probe", "bucket"))
-    hits = join_back(probes, index, "bucket").where("NOT line_id <=> only_line")
-    prober = F.struct("line_id", (F.col("probe") < n_segments).alias("indexed"))
-    found = F.struct(F.col("only_line").alias("line_id"), F.lit(True).alias("indexed"))
-    return (
-        hits.select("bucket", F.inline(F.array(prober, found)))
-        .where(F.col("line_id").isNotNull())
-        .groupBy("bucket", "line_id")
-        .agg(F.max("indexed").alias("indexed"))
+    probes = entries.select("entry_id", F.posexplode(F.array(*buckets)).alias("probe", "bucket"))
+    hits = join_back(probes, index, "bucket").where("NOT entry_id <=> only_entry")
+    segment = F.lit([segment for _, segment, _ in plan])[F.col("probe")]
+    found = F.struct(F.col("only_entry").alias("entry_id"), segment.alias("probe"))
+    both = hits.select("bucket", F.inline(F.array(F.struct("entry_id", "probe"), found)))
+    return both.dropna().distinct()
+
+
+def _remainders(met: DataFrame, max_edits: int) -> DataFrame:
+    """New entries: the texts that met in a bucket, without the segment that they share there."""
+    spans = (_span(probe, max_edits + 1) for probe in probe_plan(max_edits))
+    span = F.array(*(F.array(*pair) for pair in spans))[F.col("probe")]
+    return met.select(
+        F.monotonically_increasing_id().alias("entry_id"),
+        "line_id",
+        "line_length",
+        F.col("bucket").alias("scope"),
+        F.col("indexed").alias("indexable"),
+        (F.col("length") - span[1]).alias("length"),
+        F.overlay("text", F.lit(""), span[0] + 1, span[1]).alias("text"),
     )
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, min_length: int, tile_size: int) -> DataFrame:
-    """The ``line_id`` of every distinct line that is close to an earlier one, at least once."""
-    lines = lines.where(F.col("length") >= min_length)
-    met = _meetings(lines, max_edits).join(lines.select("line_id", "length"), "line_id")
-    met = materialize(met, "meetings")
-
-    # A crowded bucket becomes a grid of tiles: parts of its index against parts of its probes.
-    grids = met.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(F.col("indexed"), F.col("length"))) / tile_size).alias("n_rows"),
-        F.ceil(F.sum("length") / tile_size).alias("n_columns"),
-    )
+def _tiles(lines: DataFrame, max_edits: int, tiling: Tiling) -> Iterator[DataFrame]:
+    """Level by level, each ``line_id`` with every ``bucket`` and ``tile`` it is verified in."""
     n_rows, n_columns, salt = F.col("n_rows"), F.col("n_columns"), F.xxhash64("line_id")
     column = F.sequence(F.pmod(salt, n_columns), n_rows * n_columns - 1, n_columns)
     row_start = F.pmod(salt, n_rows) * n_columns
     row = F.sequence(row_start, row_start + n_columns - 1)
     tiles = F.when(F.col("indexed"), F.array_union(row, column)).otherwise(column)
 
+    entries = lines.select(
+        F.col("line_id").alias("entry_id"),
+        "line_id",
+        F.col("length").alias("line_length"),
+        F.lit(0).alias("scope"),
+        F.lit(True).alias("indexable"),
+        "length",
+        F.col("line").alias("text"),
+    )
+    while True:
+        met = _meetings(entries, max_edits).join(entries.drop("scope", "text"), "entry_id")
+        indexed = F.col("indexable") & (F.col("probe") <= max_edits)
+        met = materialize(met.withColumn("indexed", indexed), "meetings")
+        grids = met.groupBy("bucket").agg(
+            F.ceil(F.sum(F.when(indexed, F.col("line_length"))) / tiling.size).alias("n_rows"),
+            F.ceil(F.sum("line_length") / tiling.size).alias("n_columns"),
+            (F.min("length") >= 2 * (max_edits + 1)).alias("can_be_cut"),
+        )
+        again = (n_rows > tiling.max_rows) & F.col("can_be_cut")
+        grids = materialize(grids.withColumn("again", again), "grids")
+        met = met.join(grids, "bucket")
+        yield met.where("NOT again").select("line_id", "bucket", F.explode(tiles).alias("tile"))
+        if not grids.where("again").count():
+            return
+        crowded = met.where("again").join(entries.select("entry_id", "text"), "entry_id")
+        entries = materialize(_remainders(crowded, max_edits), "entries")
+
+
+def _near_repeats(lines: DataFrame, max_edits: int, tiling: Tiling) -> DataFrame:
+    """The ``line_id`` of every distinct line that is close to an earlier one, at least once."""
+
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         repeats: set[int] = set()
         for _, tile in groupby(rows_of(by_size(batches, "line", BATCH_BYTES)), itemgetter(0, 1)):
-            _, _, line_ids, texts = zip(*tile, strict=True)
-            _mark_repeats(line_ids, texts, max_edits, repeats)
+            distinct = {line_id: line for _, _, line_id, line in tile}
+            _mark_repeats(list(distinct), list(distinct.values()), max_edits, repeats)
         yield pa.record_batch({"line_id": pa.array(repeats, pa.int64())})
 
     return (
-        join_back(met, grids, "bucket")
-        .select("line_id", "bucket", F.explode(tiles).alias("tile"))
+        reduce(DataFrame.union, _tiles(lines, max_edits, tiling))
         .join(lines, "line_id")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "doc_id", "doc_key", "number")
@@ -176,7 +234,7 @@ def _near_repeats(lines: DataFrame, max_edits: int, min_length: int, tile_size:
     )
 
 
-def _mark_repeats(line_ids: tuple, texts: tuple, max_edits: int, repeats: set[int]) -> None:
+def _mark_repeats(line_ids: list[int], texts: list[str], max_edits: int, repeats: set[int]) -> None:
     """Add the lines that are close to an earlier one. The first match settles a line."""
     sieve = ParityFilter(texts) if len(texts) > FEW_LINES else None
     for later in range(1, len(texts)):

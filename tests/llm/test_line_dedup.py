@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyfit.llm import line_dedup
 from tallyfit.llm.edit_distance import ParityFilter, within_edits
-from tallyfit.llm.line_dedup import dedupe_lines, drop_repeated_lines, probe_plan
+from tallyfit.llm.line_dedup import Tiling, dedupe_lines, drop_repeated_lines, probe_plan
+from tallyfit.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, documents
 
 
@@ -51,16 +53,36 @@ def test_banded_distance_and_its_filter_agree_with_the_full_table(a, b, limit):
         assert ParityFilter([a, b]).earlier_candidates(1, limit) == [0]
 
 
-@pytest.mark.parametrize("max_edits, tile_size", [(0, 2**21), (1, 100), (2, 2**21), (2, 60), (3, 200)])
-def test_equals_comparing_every_line_with_all_before_it(spark, many_partitions, max_edits, tile_size):
-    generator = random.Random(max_edits)
-    bases = ["", *("".join(generator.choices("abcé😀", k=n)) for n in (5, 8, 9, 12, 13, 17, 25))]
-    lines = [edited(generator, generator.choice(bases), generator.randint(0, 5)) for _ in range(400)]
+@pytest.mark.parametrize(
+    "max_edits, tiling",
+    [
+        (0, Tiling()),
+        (1, Tiling(100)),
+        (2, Tiling()),
+        (2, Tiling(60)),
+        (2, Tiling(100, max_rows=1)),
+        (3, Tiling(200)),
+    ],
+)
+def test_equals_comparing_every_line_with_all_before_it(spark, many_partitions, max_edits, tiling):
+    rng = random.Random(max_edits)
+    bases = ["", *("".join(rng.choices("abcé😀", k=n)) for n in (5, 8, 9, 12, 13, 17, 25))]
+    lines = [edited(rng, rng.choice(bases), rng.randint(0, 5)) for _ in range(400)]
     rows = [(n, "\n".join(lines[n::80])) for n in range(80)]
-    found = dedupe_lines(documents(spark, rows), max_edits, 8, tile_size).collect()
+    found = dedupe_lines(documents(spark, rows), max_edits, 8, tiling).collect()
     assert sorted(map(tuple, found)) == list(brute_force(rows, max_edits, 8))
 
 
+def test_lines_of_one_template_are_not_all_compared(spark):
+    rng = random.Random(0)
+    texts = [f"This page was last changed by {rng.getrandbits(64):016x}" for _ in range(3000)]
+    rows = [(n, len(text), text) for n, text in enumerate(texts)]
+    lines = small_table(spark, rows, "line_id bigint, length int, line string")
+    levels = line_dedup._tiles(lines, 2, Tiling(5000, max_rows=2))
+    sizes = Counter((row.bucket, row.tile) for level in levels for row in level.collect())
+    assert sum(size * size for size in sizes.values()) < 3000 * 3000 / 20
+
+
 def test_the_number_of_probes_is_the_published_minimum():
     for k in range(6):
         assert len(probe_plan(k)) == sum((k**2 - d**2) // 2 + k + 1 for d in range(k + 1))
@@ -75,8 +97,8 @@ def test_odd_rows_are_left_as_they_are(spark):
 
 def test_the_filter_keeps_other_columns_and_drops_emptied_documents(spark):
     long = "".join(f"{n:x}" for n in range(40_000))
-    rows = [(1, long), (2, f"X{long}Y\n"), (3, f"new\n{long[:999]}{long[1000:]}"), (4, None), (5, "")]
-    docs = documents(spark, rows)
+    rows = [(1, long), (2, f"X{long}Y\n"), (3, f"new\n{long[:999]}{long[1000:]}")]
+    docs = documents(spark, [*rows, (4, None), (5, "")])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     assert dict(row[:2] for row in kept.collect()) == {1: long, 3: "new", 4: None, 5: ""}
