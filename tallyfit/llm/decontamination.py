@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.llm.documents import doc_key, without
-from tallyfit.llm.words import WORD_PATTERN
 from tallyfit.operators.columns import with_column_once
 from tallyfit.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# All of ASCII but letters and digits. Java tests a list of characters much faster than ranges.
+_SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
+
 
 def find_leaks(
     docs: DataFrame,
@@ -72,7 +74,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: int)
         )
     )
     # Capitals are letters of words too, so counting needs no lower-casing.
-    n_words = F.regexp_count("text", F.lit(f"[A-Z{WORD_PATTERN.removesuffix('+')}]+"))
+    n_words = F.array_size(_split(F.col("text")))
     counted = docs.select(doc_key(), "doc_id", n_words.alias("n_words"))
     return counted.join(found, "doc_key", "left").select(
         "doc_id",
@@ -90,8 +92,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
 def _words() -> Column:
     text = F.coalesce("text", F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    return _split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATOR), "")
 
 
 def _fingerprints(texts: DataFrame, k: int, least: int, most: int) -> DataFrame:
