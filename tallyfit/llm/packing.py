@@ -90,6 +90,8 @@ def pack(
     for epoch in range(1, evolution.epochs):
         packings = _on_islands(packings, deal.breed_and_migrate, epoch, PACKINGS)
     places = _on_islands(packings, deal.breed_and_place, evolution.epochs, PLACES)
+    # Spark sizes the places by the few rows that they grow from, and would broadcast them all.
+    places = places.hint("merge")
     # A piece that fills a sequence by itself is on no island.
     placed = (
         F.col("row")
