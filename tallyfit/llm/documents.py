@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfit.sources.scratch import materialize
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as valid UTF-8, with null read as empty."""
@@ -25,6 +27,20 @@ def once_per_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_repeat", number).where("_repeat = 1").drop("_repeat")
 
 
+def stored_with_row_ids(rows: DataFrame) -> DataFrame:
+    """Store rows with a unique ``row_id``, which can stand in for them however large they are."""
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
+def with_results(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """The fields of each ``row``, to which the results of its ``row_id`` are added or assigned."""
+    row = F.col("row")
+    for name in results.drop("row_id").columns:
+        row = row.withField(name, F.col(name))
+    joined = rows.select("row_id", "row").join(results, "row_id")
+    return joined.select(row.alias("row")).select("row.*")
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_key`` is not among those of ``unwanted``."""
     return keyed(docs).join(unwanted.select("doc_key"), "doc_key", "left_anti").select("row.*")

@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import Batches, binary_array, offsets_of, ranges
 from tallyfit.llm.bin_genetics import Island
-from tallyfit.llm.documents import whole_text
+from tallyfit.llm.documents import stored_with_row_ids, whole_text, with_results
 from tallyfit.llm.tokens import DocumentEncoder
 from tallyfit.operators.running import with_row_number
 from tallyfit.session import shuffle_partitions
-from tallyfit.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
@@ -78,11 +77,11 @@ def pack(
     is an error. Further columns are kept, unless named like the two new ones. Repeated rows get a
     place each, and equal lengths are dealt in order of id. Sequence ids are not consecutive.
     """
-    rows = materialize(pieces.select(F.struct("*").alias("row")), "pieces")
+    rows = stored_with_row_ids(pieces.select(F.struct("*").alias("row")))
     deal = _Deal.of(rows, capacity, evolution)
     longest = (-F.col("row.length")).alias("longest")
-    sortable = rows.select("row", longest, "row.doc_id", "row.piece")
-    ranked = with_row_number(sortable, "rank", [], ["longest", "doc_id", "piece"])
+    sortable = rows.select(longest, "row.doc_id", "row.piece", "row_id")
+    ranked = with_row_number(sortable, "rank", [], sortable.columns)
 
     packings = pieces.sparkSession.range(deal.n_islands).select(
         F.col("id").alias("island"), F.lit(None).cast("array<int>").alias("packing")
@@ -93,12 +92,12 @@ def pack(
     # Spark sizes the places by the few rows that they grow from, and would broadcast them all.
     places = places.hint("merge")
     # A piece that fills a sequence by itself is on no island.
-    placed = (
-        F.col("row")
-        .withField("sequence_id", F.coalesce("sequence_id", F.col("rank") - 1))
-        .withField("offset", F.zeroifnull("offset"))
+    placed = ranked.join(places, "rank", "left").select(
+        "row_id",
+        F.coalesce("sequence_id", F.col("rank") - 1).alias("sequence_id"),
+        F.zeroifnull("offset").alias("offset"),
     )
-    return ranked.join(places, "rank", "left").select(placed.alias("row")).select("row.*")
+    return with_results(rows, placed)
 
 
 def assemble(packed: DataFrame) -> DataFrame:

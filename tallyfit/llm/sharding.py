@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.errors import StoredStateError
+from tallyfit.llm.documents import stored_with_row_ids, with_results
 from tallyfit.operators.running import with_row_number
 from tallyfit.sources.journal import Journal
 from tallyfit.sources.scratch import materialize
@@ -85,8 +86,9 @@ class ShardMaps:
 def assign_shards(docs: DataFrame, shard_map: ShardMap, *columns: Column | str) -> DataFrame:
     """``columns`` of every row, or all, with its ``virtual_slot``, ``shard`` and ``position``.
 
-    Positions run from 0 within a shard, by virtual slot and id, without gaps: repeated rows get
-    one each. Null texts form a group like any other. Columns of the three new names are replaced.
+    Positions run from 0 within a shard, by virtual slot and id, without gaps. Repeated rows share
+    a shard, and get a position each. Null texts form a group like any other, and an empty table
+    gives no rows. Columns of the three new names are replaced.
     """
     routed = docs.select(
         F.struct(*columns or "*").alias("row"),
@@ -95,15 +97,11 @@ def assign_shards(docs: DataFrame, shard_map: ShardMap, *columns: Column | str)
         shard_map.virtual_slot().alias("virtual_slot"),
         shard_map.shard().alias("shard"),
     )
-    order = ["virtual_slot", "doc_id", "group"]
-    numbered = with_row_number(materialize(routed, "routed"), "number", ["shard"], order)
-    row = (
-        F.col("row")
-        .withField("virtual_slot", F.col("virtual_slot"))
-        .withField("shard", F.col("shard"))
-        .withField("position", F.col("number") - 1)
-    )
-    return numbered.select(row.alias("row")).select("row.*")
+    rows = stored_with_row_ids(routed)
+    order = ["virtual_slot", "doc_id", "group", "row_id"]
+    numbered = with_row_number(rows.drop("row"), "number", ["shard"], order)
+    position = (F.col("number") - 1).alias("position")
+    return with_results(rows, numbered.select("row_id", "virtual_slot", "shard", position))
 
 
 def moved_records(docs: DataFrame, old: ShardMap, new: ShardMap) -> DataFrame:
