@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from tallyfit.llm.arrays import offsets_of, ranges, sorted_distinct
+from tallyfit.llm.arrays import offsets_of, ranges, slices_of_size, sorted_distinct
 from tallyfit.llm.words import Words, mix
 
 TABLE_ROWS = 2**20
@@ -24,14 +25,16 @@ PADDING = TABLE_ROWS
 GAP = max(WIDTHS) - 1
 
 POSITIONS_PER_STEP = 2**13
+CHARACTERS_PER_STEP = 2**18
 
 
-def word_rows(words: Words) -> np.ndarray:
-    """The four table rows of every word, as an array of shape (4, words)."""
+def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The four table rows of every word, in the shape (4, words), and each text's word count."""
+    words = Words(texts)
     hashes = words.hashes
     affixes = mix(words.prefixes(AFFIX_BYTES), 2), mix(words.suffixes(AFFIX_BYTES), 3)
     keys = hashes, hashes >> 32, *affixes
-    return np.stack([(key & (TABLE_ROWS - 1)).astype(np.int32) for key in keys])
+    return np.stack([(key & (TABLE_ROWS - 1)).astype(np.int32) for key in keys]), words.counts
 
 
 @dataclass
@@ -44,23 +47,23 @@ class TextCnn:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def probabilities(self, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for texts of ``counts`` words, in bounded steps."""
-        rows, starts = _with_gaps(rows, counts)
-        pooled = np.zeros((len(counts), len(self.output)), np.float32)
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability of label 1 for each text. Long ones are filtered in bounded steps."""
+        rows, starts = _with_gaps(*word_rows(texts))
+        pooled = np.zeros((len(texts), len(self.output)), np.float32)
         for low in range(0, starts[-1], POSITIONS_PER_STEP):
             high = min(low + POSITIONS_PER_STEP, starts[-1])
             _, responses = self._convolve(rows[:, low : high + GAP])
-            texts = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high))
-            strongest = np.maximum.reduceat(responses, np.maximum(starts[texts] - low, 0), axis=1)
-            pooled[texts] = np.maximum(pooled[texts], strongest.T + self.filter_bias)
+            within = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high))
+            strongest = np.maximum.reduceat(responses, np.maximum(starts[within] - low, 0), axis=1)
+            pooled[within] = np.maximum(pooled[within], strongest.T + self.filter_bias)
         return self._classify(pooled)
 
     def gradients(
-        self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray
+        self, texts: pa.Array, labels: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The gradient of the mean log loss: for each of ``dense()``, and for some table rows."""
-        rows, starts = _with_gaps(rows, counts)
+        rows, starts = _with_gaps(*word_rows(texts))
         windows, responses = self._convolve(rows)
         spans = zip(starts[:-1], starts[1:], strict=True)
         peaks = np.stack([low + responses[:, low:high].argmax(axis=1) for low, high in spans])
@@ -93,7 +96,7 @@ class TextCnn:
 
 
 def train(
-    texts: Sequence[np.ndarray],
+    texts: Sequence[str],
     labels: np.ndarray,
     steps: int = 800,
     batch_size: int = 32,
@@ -101,7 +104,7 @@ def train(
     table_rate: float = 0.02,
     seed: int = 0,
 ) -> TextCnn:
-    """Fit on the ``word_rows`` of each text: the table by plain descent, the rest by Adam.
+    """Fit on texts labelled 0 or 1: the table by plain descent, the rest by Adam.
 
     Without examples of both labels there is nothing to tell apart, and every text gets the
     smoothed share of label 1.
@@ -115,9 +118,7 @@ def train(
     squares = [np.zeros_like(weights) for weights in model.dense()]
     for step in range(1, steps + 1):
         batch = random.integers(len(texts), size=batch_size)
-        chosen = [texts[n] for n in batch]
-        counts = np.array([text.shape[1] for text in chosen])
-        dense, touched, by_row = model.gradients(np.hstack(chosen), counts, labels[batch])
+        dense, touched, by_row = model.gradients(pa.array([texts[n] for n in batch]), labels[batch])
         decay = 1 - (step - 1) / steps
         for weights, slope, mean, square in zip(model.dense(), dense, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
@@ -129,9 +130,7 @@ def train(
     return model
 
 
-def _untrained(
-    texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
-) -> TextCnn:
+def _untrained(texts: Sequence[str], labels: np.ndarray, random: np.random.Generator) -> TextCnn:
     """Starting weights whose first dimension already says how much a row points to label 1.
 
     Max pooling passes a gradient to one position per filter, so from a random start a rare telling
@@ -139,8 +138,11 @@ def _untrained(
     """
     share = (labels.sum() + 0.5) / (len(labels) + 2)
     seen = np.zeros((2, TABLE_ROWS + 1), np.float32)
-    for text, label in zip(texts, labels, strict=True):
-        seen[label, sorted_distinct(text.ravel())] += 1
+    for some in slices_of_size(np.fromiter(map(len, texts), np.int64), CHARACTERS_PER_STEP):
+        rows, counts = word_rows(pa.array(texts[some]))
+        each = np.hsplit(rows, offsets_of(counts)[1:-1])
+        for own, label in zip(each, labels[some], strict=True):
+            seen[label, sorted_distinct(own.ravel())] += 1
     table = random.standard_normal((TABLE_ROWS + 1, DIMENSIONS), np.float32)
     table *= 0.001 * seen.any(axis=0)[:, None]
     table[:, 0] = np.maximum(_least_share(seen[1], seen.sum(axis=0)) - share, 0)

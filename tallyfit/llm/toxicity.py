@@ -10,18 +10,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import Batches, by_size, offsets_of
+from tallyfit.llm.arrays import Batches, by_size, offsets_of, slices_of_size
 from tallyfit.llm.documents import doc_key, once_per_key, whole_text, without
-from tallyfit.llm.text_cnn import TextCnn, train, word_rows
+from tallyfit.llm.text_cnn import TextCnn, train
 from tallyfit.llm.words import Words
 from tallyfit.operators.joins import broadcast_if_few
 from tallyfit.sources.scratch import materialize
 from tallyfit.sources.tables import small_table
 
-BATCH_BYTES = 2**20
+BATCH_BYTES = 2**19
 DEFAULT_THRESHOLD = 0.5
 THRESHOLD_STEPS = 100
 
@@ -50,26 +50,24 @@ def fit_classifier(
             chosen.append((row.doc_key, len(chosen), row.label))
             room -= row.size
     wanted = small_table(docs.sparkSession, chosen, "doc_key string, place int, label int")
-    sample = once_per_key(texts.join(F.broadcast(wanted), "doc_key")).toArrow().sort_by("place")
-    return train(*training_examples(sample.to_batches()))
+    sample = once_per_key(texts.join(F.broadcast(wanted), "doc_key"))
+    examples = _without_near_copies(sorted(sample.select("place", "label", "text").collect()))
+    return train([row.text for row in examples], np.array([row.label for row in examples], int))
 
 
-def training_examples(batches: Batches) -> tuple[list[np.ndarray], np.ndarray]:
-    """The table rows and the ``label`` of each ``text``, without most near copies.
+def _without_near_copies(examples: list[Row]) -> list[Row]:
+    """The first example of each label and smallest shingle, which most near copies share.
 
-    Those would make every rare word of one toxic text look telling. They are recognised by having
-    the same label and the same smallest shingle.
+    Those would make every rare word of one toxic text look telling.
     """
-    examples = {}
-    for batch in by_size(batches, "text", BATCH_BYTES):
-        words = Words(batch["text"])
-        shingles, counts = words.shingles(5)
-        each_shingles = np.split(shingles, offsets_of(counts)[1:-1])
-        each_rows = np.split(word_rows(words), words.offsets[1:-1], axis=1)
-        labels = batch["label"].to_pylist()
-        for label, own, rows in zip(labels, each_shingles, each_rows, strict=True):
-            examples.setdefault((label, own.min(initial=2**64 - 1)), rows)
-    return list(examples.values()), np.array([label for label, _ in examples], np.int64)
+    firsts = {}
+    sizes = np.array([len(example.text) for example in examples], int)
+    for some in slices_of_size(sizes, BATCH_BYTES):
+        shingles, counts = Words(pa.array([example.text for example in examples[some]])).shingles(5)
+        each = np.split(shingles, offsets_of(counts)[1:-1])
+        for example, own in zip(examples[some], each, strict=True):
+            firsts.setdefault((example.label, own.min(initial=2**64 - 1)), example)
+    return list(firsts.values())
 
 
 def score_documents(docs: DataFrame, classifier: TextCnn) -> DataFrame:
@@ -82,8 +80,7 @@ def score_documents(docs: DataFrame, classifier: TextCnn) -> DataFrame:
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         model = TextCnn(**weights.value)
         for batch in by_size(batches, "text", BATCH_BYTES):
-            words = Words(batch["text"])
-            scores = model.probabilities(word_rows(words), words.counts)
+            scores = model.probabilities(batch["text"])
             yield batch.drop_columns("text").append_column("score", pa.array(scores))
 
     about = doc_key(), F.col("doc_id").cast("bigint"), F.col("lang").cast("string")

@@ -23,13 +23,7 @@ def examples(n_texts, toxic=INSULTS, clean=("",)):
 
 
 def fitted(texts, labels, **options):
-    batch = pa.record_batch({"text": texts, "label": labels})
-    return text_cnn.train(*toxicity.training_examples([batch]), **options)
-
-
-def encoded(texts):
-    words = Words(pa.array(texts))
-    return text_cnn.word_rows(words), words.counts
+    return text_cnn.train(texts, np.array(labels), **options)
 
 
 def label_table(spark, rows):
@@ -50,23 +44,24 @@ def test_wide_filters_learn_the_order_of_words():
     phrases = {"toxic": ["sour turnip"], "clean": ["turnip sour", "", "", "", "", ""]}
     model = fitted(*examples(1500, **phrases))
     texts, labels = examples(300, **phrases)
-    assert np.mean((model.probabilities(*encoded(texts)) >= 0.5) == labels) > 0.98
+    assert np.mean((model.probabilities(pa.array(texts)) >= 0.5) == labels) > 0.98
 
 
 def test_gradients_equal_finite_differences():
     texts, labels = examples(40)
     model = fitted(texts, labels, steps=3)
     model = text_cnn.TextCnn(**{name: w.astype(np.float64) for name, w in vars(model).items()})
-    rows, counts = encoded([*texts[:7], ""])
+    texts = pa.array([*texts[:7], ""])
+    rows, _ = text_cnn.word_rows(texts)
     model.table[rows] = np.random.default_rng(0).normal(0, 0.3, (*rows.shape, text_cnn.DIMENSIONS))
     labels = np.array(labels[:8])
-    dense, touched, by_row = model.gradients(rows, counts, labels)
+    dense, touched, by_row = model.gradients(texts, labels)
 
     def slope(weights, index):
         losses = []
         for change in (0.001, -0.002):
             weights[index] += change
-            scores = model.probabilities(rows, counts)
+            scores = model.probabilities(texts)
             losses.append(-np.log(np.where(labels, scores, 1 - scores)).mean())
         weights[index] += 0.001
         return pytest.approx((losses[0] - losses[1]) / 0.002, abs=2e-4, rel=0.01)
@@ -80,8 +75,8 @@ def test_gradients_equal_finite_differences():
 def test_a_score_does_not_depend_on_the_texts_around_it():
     model = fitted(*examples(100), steps=50)
     texts = ["zwarf", "", LONG_TEXT, "ka lo", "", f"{LONG_TEXT} grobnik", "zwarf ka"]
-    alone = [model.probabilities(*encoded([text]))[0] for text in texts]
-    assert model.probabilities(*encoded(texts)) == pytest.approx(alone, abs=1e-6)
+    alone = [model.probabilities(pa.array([text]))[0] for text in texts]
+    assert model.probabilities(pa.array(texts)) == pytest.approx(alone, abs=1e-6)
 
 
 def test_each_language_gets_its_own_threshold(spark):
