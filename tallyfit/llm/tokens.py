@@ -72,7 +72,7 @@ class _WordMemory:
     def _learn(self, words: pa.Array) -> np.ndarray:
         distinct = words.dictionary_encode()
         ids, offsets = self._encode(distinct.dictionary)
-        places = (self._n_ids + offsets[:-1] << 32) + np.diff(offsets)
+        places = ((self._n_ids + offsets[:-1]) << 32) + np.diff(offsets)
         self._ids[self._n_ids :][: len(ids)] = ids
         self._n_ids += len(ids)
         return places[distinct.indices.to_numpy()]

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from tallyfit.llm import text_cnn, toxicity
-from tallyfit.llm.words import Words
 from tallyfit.sources.tables import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
 
