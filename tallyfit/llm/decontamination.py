@@ -18,6 +18,9 @@ from tallyfit.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# A larger benchmark is broadcast only as a bitmap, of this many 64-bit cells at most.
+SIEVE_CELLS = 2**21
+
 # All of ASCII but letters and digits. Java tests a list of characters much faster than ranges.
 _SEPARATOR = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]"
 
@@ -52,8 +55,8 @@ def find_leaks(
     for k, least, most in passes:
         wanted = _fingerprints(items.where(F.col("needed").between(least, most)), k, least, most)
         wanted = wanted.withColumnsRenamed({"around": "item_around", "at": "item_at"})
-        wanted = _broadcast_if_small(wanted.drop("position").distinct(), max_broadcast_bytes)
-        hits = _fingerprints(texts, k, least, most).join(wanted, "fingerprint")
+        wanted = materialize(wanted.drop("position").distinct(), "fingerprints")
+        hits = _hits(_fingerprints(texts, k, least, most), wanted, max_broadcast_bytes)
         spans.append(_extended(hits, k, most))
     return reduce(DataFrame.unionByName, spans)
 
@@ -132,11 +135,20 @@ def _fingerprints(texts: DataFrame, k: int, least: int, most: int) -> DataFrame:
     return kept.select(*others, "fingerprint", "position", at.alias("at"), around.alias("around"))
 
 
-def _broadcast_if_small(fingerprints: DataFrame, max_bytes: int) -> DataFrame:
-    stored = materialize(fingerprints, "fingerprints")
+def _hits(found: DataFrame, wanted: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Join the documents' fingerprints with the items', shuffling few of the former or none."""
     text_bytes = F.octet_length(F.concat_ws("", "item_id", "item_around"))
-    n_bytes = stored.agg(F.sum(text_bytes + 16 * F.size("item_around") + 64)).first()[0] or 0
-    return F.broadcast(stored) if n_bytes <= max_bytes else stored.hint("merge")
+    n_bytes = wanted.agg(F.sum(text_bytes + 16 * F.size("item_around") + 64)).first()[0] or 0
+    if n_bytes <= max_broadcast_bytes:
+        return found.join(F.broadcast(wanted), "fingerprint")
+
+    cell = F.pmod(F.shiftright("fingerprint", 6), F.lit(SIEVE_CELLS))
+    bit = F.pmod("fingerprint", F.lit(64)).cast("int")
+    flags = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    sieve = wanted.groupBy(cell.alias("cell")).agg(flags.alias("flags"))
+    is_flagged = (cell == F.col("cell")) & (F.getbit("flags", bit) == 1)
+    passing = found.join(F.broadcast(sieve), is_flagged, "left_semi")
+    return passing.join(wanted.hint("merge"), "fingerprint")
 
 
 def _extended(hits: DataFrame, k: int, most: int) -> DataFrame:

@@ -48,7 +48,8 @@ def test_every_shared_window_is_found_among_tied_hashes(spark, options):
     assert report(spark, rows, items, **options) == Counter(brute_force(rows, items))
 
 
-def test_short_and_odd_items_against_odd_rows(spark):
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_bytes": 0}])
+def test_short_and_odd_items_against_odd_rows(spark, options):
     counted = [f"n{n}" for n in range(30)]
     rows = ODD_ROWS + [(n, f"x {' '.join(counted[n : 2 * n])} y") for n in range(7, 14)]
     items = [
@@ -65,7 +66,7 @@ def test_short_and_odd_items_against_odd_rows(spark):
         (9, " ".join(counted[12:22])),
         (7, LONG_TEXT[-200:]),
     ]
-    assert report(spark, rows, items) == Counter(brute_force(rows, items))
+    assert report(spark, rows, items, **options) == Counter(brute_force(rows, items))
 
 
 def test_empty_tables(spark):
