@@ -12,14 +12,17 @@ import numpy as np
 import pyarrow as pa
 
 LANE_LENGTH = 512
+
+# Together these keep every frequency within a signed 32-bit integer.
 WEIGHT_BITS = 10
-MAX_ORDER_0_BITS = 22
+MAX_ORDER_0_BITS = 21
+
 ORDER_2_SLOTS = 2**18
 N_STATES = 32
 WHOLE_CREDIT = 256
 STEPS_BETWEEN_CREDITS = 8
 STEPS_BETWEEN_REFITS = 32
-MAX_BLOCK_IDS = 2 ** (MAX_ORDER_0_BITS - 1)
+MAX_BLOCK_IDS = 2**MAX_ORDER_0_BITS
 
 _WORD = np.uint64(2**32)
 _FULL_RANGE = 2**64 - 1
@@ -69,10 +72,11 @@ class _Mixture:
 
     def _refit(self) -> None:
         spare = 2**self._order_0_bits - len(self._counts)
-        self._frequency = 1 + self._counts * spare // self._counts.sum()
-        self._below = np.cumsum(self._frequency) - self._frequency
+        self._frequency = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
+        self._below = np.cumsum(self._frequency, dtype=np.int32) - self._frequency
         self._symbol_at = None
-        self._weights = 1 + self._credit * (2**WEIGHT_BITS - 3) // self._credit.sum(axis=0)
+        weights = 1 + self._credit * (2**WEIGHT_BITS - 4) // self._credit.sum(axis=0)
+        self._weights = weights.astype(np.int32)
         self._weights[1:] <<= self._order_0_bits
 
     def predict(self) -> None:
@@ -91,7 +95,7 @@ class _Mixture:
         below += self._mass_1 * (first < ids) + self._mass_2 * (second < ids)
         own = self._scale * self._frequency.take(at)
         own += self._mass_1 * (first == ids) + self._mass_2 * (second == ids)
-        return below.view(np.uint64), own.view(np.uint64)
+        return below.astype(np.uint64), own.astype(np.uint64)
 
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the points: without the guesses' mass, by order 0."""
@@ -114,7 +118,7 @@ class _Mixture:
         self._step += 1
         is_doubling = self._step.bit_count() == 1
         if is_doubling or self._step % STEPS_BETWEEN_CREDITS == 0:
-            given = np.stack([self._mass_1 * hit_1, self._mass_2 * hit_2])
+            given = np.stack([self._mass_1 * hit_1, self._mass_2 * hit_2], dtype=np.int64)
             shares = given * WHOLE_CREDIT // frequencies.view(np.int64)
             for order, share in enumerate([WHOLE_CREDIT - shares.sum(axis=0), *shares]):
                 self._credit[order] += np.bincount(self._state, share, N_STATES).astype(np.int64)
@@ -194,7 +198,7 @@ def decode_block(block: bytes, n_ids: int) -> np.ndarray:
     for step in symbols:
         model.predict()
         span >>= model.bits
-        step[:] = model.ids_at((code // span).view(np.int64))
+        step[:] = model.ids_at((code // span).astype(np.int32))
         below, own = model.interval(step)
         code -= span * below
         span *= own

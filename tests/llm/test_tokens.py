@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyfit.llm import tokens
-from tallyfit.llm.range_coder import decode_block, encode_block
+from tallyfit.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block
 from tallyfit.llm.task_files import CorruptFileError
 from tallyfit.llm.token_files import TokenFileWriter, read_token_file, read_tokens, write_tokens
 from tests.llm.corpus import ODD_ROWS, as_bytes, documents, ids_of, tokenizer
@@ -49,6 +49,11 @@ def test_blocks_decode_to_what_was_encoded(n_ids, n_symbols):
     assert np.array_equal(decode_block(encode_block(ids), n_ids), ids)
 
 
+def test_a_full_block_of_distinct_ids_decodes():
+    ids = np.arange(MAX_BLOCK_IDS, dtype=np.uint32)
+    assert np.array_equal(decode_block(encode_block(ids), len(ids)), ids)
+
+
 def test_each_order_of_context_saves_bits():
     random = np.random.default_rng(0)
     skewed = random.choice(256, 100_000, p=[0.9] + [0.1 / 255] * 255)
