@@ -23,7 +23,7 @@ from tallyfit.llm.arrays import Batches, by_size, rows_of
 from tallyfit.llm.documents import doc_key, keyed, whole_text
 from tallyfit.llm.edit_distance import ParityFilter, within_edits
 from tallyfit.operators.joins import join_back
-from tallyfit.sources.scratch import materialize
+from tallyfit.sources.scratch import materialize, materialize_only
 
 BATCH_BYTES = 4 * 2**20
 FEW_LINES = 4
@@ -73,14 +73,7 @@ def _is_blank(text: Column) -> Column:
 def _cleaned(docs: DataFrame, max_edits: int, min_length: int, tiling: Tiling) -> DataFrame:
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be from 0 to below min_length")
-    lines = materialize(_first_occurrences(docs), "lines")
-    long_lines = lines.where(F.col("length") >= min_length)
-    repeats = materialize(_near_repeats(long_lines, max_edits, tiling), "repeats")
-    kept = (
-        lines.join(repeats, "line_id", "left_anti")
-        .groupBy("doc_key")
-        .agg(F.collect_list("number").alias("kept"))
-    )
+    kept = materialize_only(lambda: _kept_lines(docs, max_edits, min_length, tiling), "kept")
     split = keyed(docs).join(kept, "doc_key", "left")
     split = split.select("row", "kept", F.split("row.text", "\n").alias("lines"))
     blank = F.array_compact(F.transform("lines", lambda line, n: F.when(_is_blank(line), n)))
@@ -95,6 +88,15 @@ def _cleaned(docs: DataFrame, max_edits: int, min_length: int, tiling: Tiling) -
     )
 
 
+def _kept_lines(docs: DataFrame, max_edits: int, min_length: int, tiling: Tiling) -> DataFrame:
+    """For each ``doc_key``, the numbers of those of its non-blank lines that are ``kept``."""
+    lines = materialize(_first_occurrences(docs), "lines")
+    long_lines = lines.where(F.col("length") >= min_length)
+    repeats = materialize(_near_repeats(long_lines, max_edits, tiling), "repeats")
+    kept = lines.join(repeats, "line_id", "left_anti")
+    return kept.groupBy("doc_key").agg(F.collect_list("number").alias("kept"))
+
+
 def _first_occurrences(docs: DataFrame) -> DataFrame:
     """Every distinct line that isn't blank, with a ``line_id`` and its first place."""
     lines = (
