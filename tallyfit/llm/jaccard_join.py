@@ -32,7 +32,7 @@ from tallyfit.llm.words import Words
 from tallyfit.operators.joins import join_back
 from tallyfit.operators.running import with_running_total
 from tallyfit.session import shuffle_partitions
-from tallyfit.sources.scratch import materialize
+from tallyfit.sources.scratch import materialize, materialize_only
 
 BATCH_BYTES = 2**19
 
@@ -81,8 +81,11 @@ def _classified(
     )
     texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
 
-    routed = texts.join(_routes(texts, forest, block_texts), "text_id")
-    links = materialize(_verified(routed, rows, ngram, forest), "links")
+    def verified() -> DataFrame:
+        routed = texts.join(_routes(texts, forest, block_texts), "text_id")
+        return _verified(routed, rows, ngram, forest)
+
+    links = materialize_only(verified, "links")
     roots = connected_components(links.select("text_id", "connected_to")).toDF("text_id", "root")
     totals = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     rooted = (
