@@ -11,7 +11,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tallyfit.operators.columns import with_column_once
 from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize
 
@@ -20,6 +22,15 @@ Aggregate = Callable[[Column], Column]
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
 ROW_IN_PARTITION = 2**33 - 1
 
+# The sample that the blocks' boundaries are drawn from. They share out work, and change no result.
+SAMPLE_ROWS_PER_BLOCK = 100
+MAX_SAMPLE_ROWS = 500_000
+
+_WITH_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def with_running_total(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
@@ -56,19 +67,20 @@ def with_row_number(
     # Without keys a sorted block numbers itself, which saves the window and its shuffle.
     place = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION) + 1
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = _keyed(_as_blocks(ranges.withColumn("_within", place)), keys)
+    numbered = ranges.withColumns({"_within": place, "_block": F.spark_partition_id()})
+    # The blocks are stored, since Spark draws new ranges on every run.
+    blocks = _keyed(materialize(numbered, "blocks"), keys)
     parts = _with_carry(blocks, _carries(blocks, F.sum, F.lit(1)))
     return parts.select(*rows.columns, (F.col("_within") + F.zeroifnull("_carry")).alias(name))
 
 
-def _as_blocks(ranges: DataFrame) -> DataFrame:
-    """Store each row with its ``_block``, since Spark draws new ranges on every run."""
-    return materialize(ranges.withColumn("_block", F.spark_partition_id()), "blocks")
+def _key(keys: Sequence[str]) -> Column:
+    """The keys as one value, in which nulls are equal."""
+    return F.struct(*keys) if keys else F.lit(0)
 
 
 def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the keys as one value ``_key``, in which nulls are equal."""
-    return rows.withColumn("_key", F.struct(*keys) if keys else F.lit(0))
+    return rows.withColumn("_key", _key(keys))
 
 
 def _in_two_parts(
@@ -79,28 +91,59 @@ def _in_two_parts(
     value: Column,
     last_row: int,
 ) -> DataFrame:
-    """Add the aggregate up to ``last_row`` ``_within`` the block, and the ``_carry`` into it."""
-    blocks = _as_blocks(rows.repartitionByRange(*keys, *order))
+    """Add the aggregate up to ``last_row`` ``_within`` the block, and the ``_carry`` into it.
+
+    ``rows`` are computed once and shuffled once.
+    """
+    n_blocks = shuffle_partitions(rows.sparkSession)
+    placed = _keyed(materialize(rows, "rows"), keys).withColumn("_place", F.struct("_key", *order))
+    starts = _block_starts(placed, n_blocks)
+    blocks = _with_block(placed, starts, n_blocks)
+
     in_order = Window.partitionBy("_block", *keys).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, last_row)
-    one_block_per_task = blocks.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+    one_block_per_task = blocks.drop("_key", "_place").repartitionById(n_blocks, "_block")
     within = one_block_per_task.withColumn("_within", aggregate(value).over(so_far))
-    return _with_carry(_keyed(within, keys), _carries(_keyed(blocks, keys), aggregate, value))
+
+    # Only the keys with which a block or the next one starts can reach into another block.
+    first, following = (F.get(starts, F.col("_block") + n)["_key"] for n in (0, 1))
+    crossing = blocks.where((F.col("_key") == first) | (F.col("_key") == following))
+    return _with_carry(_keyed(within, keys), _carries(crossing, aggregate, value))
+
+
+def _block_starts(placed: DataFrame, n_blocks: int) -> Column:
+    """A constant, sorted array of the ``_place`` at which each block starts."""
+    n_wanted = min(SAMPLE_ROWS_PER_BLOCK * n_blocks, MAX_SAMPLE_ROWS)
+    sample = placed.sample(n_wanted / max(placed.count(), n_wanted), seed=0)
+    drawn = sample.agg(F.sort_array(F.collect_list("_place")).alias("drawn"))
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(n_blocks - 1)),
+        lambda block: F.get("drawn", (block / n_blocks * F.size("drawn")).cast("int")),
+    )
+    text = drawn.select(F.to_json(F.array_compact(starts), _WITH_MICROSECONDS)).first()[0]
+    array_type = ArrayType(placed.schema["_place"].dataType)
+    return F.sort_array(F.from_json(F.lit(text), array_type, _WITH_MICROSECONDS))
+
+
+def _with_block(placed: DataFrame, starts: Column, n_blocks: int) -> DataFrame:
+    """Add, by binary search, the last ``_block`` that starts no later than a row, or else 0."""
+    block, placed = F.col("_block"), placed.withColumn("_block", F.lit(0))
+    for bit in reversed(range((n_blocks - 1).bit_length())):
+        has_started = F.get(starts, block + 2**bit) <= F.col("_place")
+        placed = placed.withColumn("_block", block + F.when(has_started, 2**bit).otherwise(0))
+    return with_column_once(placed, "_block", block)
 
 
-def _carries(blocks: DataFrame, aggregate: Aggregate, value: Column) -> DataFrame:
-    """For each block's first and last key, the aggregate over its rows in earlier blocks.
+def _carries(crossing: DataFrame, aggregate: Aggregate, value: Column) -> DataFrame:
+    """For each ``_block`` and ``_key``, the aggregate over the key's rows in earlier blocks.
 
-    No other key can reach into another block. So there are at most two rows per shuffle
-    partition, which bounds both the window here and the broadcast of the result.
+    ``crossing`` has at most two keys per block, which bounds both the window here and the broadcast
+    of the result.
     """
-    totals = blocks.groupBy("_block", "_key").agg(aggregate(value).alias("total"))
-    entry = F.struct("_key", "total")
-    ends = totals.groupBy("_block").agg(F.array(F.min(entry), F.max(entry)).alias("ends"))
-    ends = ends.select("_block", F.inline(F.array_distinct("ends")))
+    totals = crossing.groupBy("_block", "_key").agg(aggregate(value).alias("total"))
     by_block = Window.partitionBy("_key").orderBy("_block")
     carry = aggregate(F.col("total")).over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-    return ends.select("_block", "_key", carry.alias("_carry"))
+    return totals.select("_block", "_key", carry.alias("_carry"))
 
 
 def _with_carry(blocks: DataFrame, carries: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -75,6 +76,37 @@ def test_a_hot_key_is_shared_between_tasks(rows):
     assert max(Counter(row.task for row in placed).values()) < len(ROWS) / 4
 
 
+@pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz"])
+def test_rows_within_one_millisecond_are_shared_between_tasks(spark, time_type):
+    times = [(None, datetime(2024, 3, 10) + timedelta(microseconds=n)) for n in range(1000)]
+    table = small_table(spark, times, f"key string, at {time_type}")
+    numbered = with_row_number(table, "place", ["key"], ["at"])
+    placed = sorted(numbered.select("at", "place", F.spark_partition_id().alias("task")).collect())
+    assert [row.place for row in placed] == list(range(1, 1001))
+    assert max(Counter(row.task for row in placed).values()) < len(times) / 4
+
+
+@pytest.mark.parametrize("n_blocks", [1, 3, 37])
+@pytest.mark.parametrize("n_rows", [0, 1, 5, 500])
+def test_any_number_of_blocks_gives_the_same_places(spark, monkeypatch, n_blocks, n_rows):
+    monkeypatch.setattr("tallyfit.operators.running.shuffle_partitions", lambda _: n_blocks)
+    table = spark.range(n_rows).withColumn("key", F.col("id") % 2)
+    expected = [(n, n % 2, n // 2 + 1) for n in range(n_rows)]
+    assert_rows(with_row_number(table, "place", ["key"], ["id"]), expected)
+
+
+def test_the_input_is_computed_once(spark, rows):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    with_row_number(rows.mapInArrow(counted, rows.schema), "place", ["key"], ["position"]).collect()
+    assert n_computed.value == len(ROWS)
+
+
 def test_exact_percentiles_at_their_boundaries(spark, many_partitions):
     histogram = [("wide", value, 1) for value in range(1, 201)] + [("tie", 1, 99), ("tie", 9, 1)]
     table = small_table(spark, histogram, "key string, value bigint, n bigint")
