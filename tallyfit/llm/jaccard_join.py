@@ -3,27 +3,23 @@
 1. Equal texts are reduced to one, which gets a MinHash signature.
 2. Spark counts the leaves under every node of the forest. From those counts each text decides how
    far to shorten its prefixes.
-3. Texts that have neighbours are cut into bounded blocks, neighbours mostly together. A text joins
-   the tile of its own and another block only if it has a candidate there.
-4. Each tile verifies its candidates on the full sets of shingles. It reports how many links each
+3. In a crowd of neighbours that fills more than a block, each text is verified against the crowd's
+   centre. Those close to it form a clique, whose links are certain and are only counted.
+4. Texts that have neighbours are cut into bounded blocks, neighbours mostly together. A text joins
+   the tile of its own and another block only if it has a candidate there outside its clique.
+5. Each tile verifies its candidates on the full sets of shingles. It reports how many links each
    text has and which texts hang together, so a large group of near copies is never listed in pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import (
-    Batches,
-    binary_array,
-    by_size,
-    flat_bytes,
-    offsets_of,
-    sorted_distinct,
-)
+from tallyfit.llm.arrays import Batches, binary_array, by_size, flat_bytes
+from tallyfit.llm.cliques import CLIQUES, find_cliques, links_within
 from tallyfit.llm.components import connected_components
 from tallyfit.llm.documents import doc_key, keyed, once_per_key, whole_text
 from tallyfit.llm.lsh_forest import LABEL, Forest, SortedTries, node_id
@@ -33,6 +29,7 @@ from tallyfit.operators.joins import join_back
 from tallyfit.operators.running import with_running_total
 from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize, materialize_only
+from tallyfit.sources.tables import small_table
 
 BATCH_BYTES = 2**19
 
@@ -81,11 +78,7 @@ def _classified(
     )
     texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()), "texts")
 
-    def verified() -> DataFrame:
-        routed = texts.join(_routes(texts, forest, block_texts), "text_id")
-        return _verified(routed, rows, ngram, forest)
-
-    links = materialize_only(verified, "links")
+    links = materialize_only(lambda: _links(texts, rows, ngram, forest, block_texts), "links")
     roots = connected_components(links.select("text_id", "connected_to")).toDF("text_id", "root")
     totals = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     rooted = (
@@ -117,8 +110,20 @@ def _sketched(rows: DataFrame, ngram: int, forest: Forest) -> DataFrame:
     return rows.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(sketch, schema)
 
 
-def _routes(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """For each text with candidates, its ``depth``, its ``block``, and the blocks it ``meets``."""
+def _links(
+    texts: DataFrame, rows: DataFrame, ngram: int, forest: Forest, block_texts: int
+) -> DataFrame:
+    """Rows whose ``n_links`` add up per ``text_id``, each with a text it is ``connected_to``."""
+    block_room = block_texts * SHINGLES_PER_TEXT
+    visits = _visits(texts, forest)
+    plans = _plans(texts, visits, forest)
+    cliques = _cliques(plans, rows, ngram, forest, block_room)
+    routed = texts.join(_routes(visits, plans, cliques, block_room), "text_id")
+    return _verified(routed, rows, ngram, forest).unionByName(links_within(cliques))
+
+
+def _visits(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``node`` that a text shares, with its ``level`` and its first text as ``home``."""
     tree, path = F.col("tree"), F.col("path")
     leaves = (
         texts.where("n_shingles > 0")
@@ -131,39 +136,77 @@ def _routes(texts: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
         "text_id", "level", node_id(tree, path, F.col("level")).alias("node")
     )
     nodes = visits.groupBy("node").agg(F.count("*").alias("n"), F.min("text_id").alias("home"))
-    visits = materialize(join_back(visits, nodes.where("n > 1"), "node"), "visits")
+    return materialize(join_back(visits, nodes.where("n > 1"), "node"), "visits")
+
 
+def _plans(texts: DataFrame, visits: DataFrame, forest: Forest) -> DataFrame:
+    """Each text that has neighbours, with its ``depth``, ``crowd`` and the ``room`` it needs."""
     neighbours = {
         depth: F.max(F.when(F.col("level") == depth, F.col("n") - 1).otherwise(0))
         for depth in forest.depths
     }
+    room = F.greatest("n_shingles", F.lit(SHINGLES_PER_TEXT)).alias("room")
     plans = (
         visits.groupBy("text_id")
-        .agg(forest.sufficient_depth(neighbours).alias("depth"), F.min("home").alias("home"))
-        .join(texts.select("text_id", "n_shingles"), "text_id")
+        .agg(forest.sufficient_depth(neighbours).alias("depth"), F.min("home").alias("crowd"))
+        .join(texts.select("text_id", "first.doc_key", "n_copies", room), "text_id")
     )
-    room = F.greatest("n_shingles", F.lit(SHINGLES_PER_TEXT))
-    plans = with_running_total(materialize(plans, "plans"), "end", room, [], ["home", "text_id"])
-    block = F.floor((F.col("end") - room) / (block_texts * SHINGLES_PER_TEXT))
-    visits = visits.join(plans.select("text_id", "depth", block.alias("block")), "text_id")
+    return materialize(plans, "plans")
+
+
+def _cliques(
+    plans: DataFrame, rows: DataFrame, ngram: int, forest: Forest, block_room: int
+) -> DataFrame:
+    """The cliques of the crowds that fill more than a block. Without any, no text is read."""
+    large = plans.groupBy("crowd").agg(F.sum("room").alias("room")).where(f"room > {block_room}")
+    crowded = materialize(join_back(plans, large, "crowd", how="left_semi"), "crowded")
+    if crowded.isEmpty():
+        return small_table(rows.sparkSession, [], CLIQUES)
+    texts = once_per_key(rows.join(crowded, "doc_key"))
+    texts = texts.select("text_id", "n_copies", "crowd", "text")
+    return materialize_only(lambda: find_cliques(texts, ngram, forest.threshold), "cliques")
+
+
+def _routes(visits: DataFrame, plans: DataFrame, cliques: DataFrame, block_room: int) -> DataFrame:
+    """Each text's ``depth``, ``clique`` and ``block``, and the blocks it ``meets``."""
+    room, asks = F.col("room"), F.col("level") == F.col("depth")
+    plans = plans.join(cliques, "text_id", "left").drop("doc_key", "n_copies")
+    plans = with_running_total(plans, "end", room, [], ["clique", "crowd", "text_id"])
+    block = F.floor((F.col("end") - room) / block_room).alias("block")
+    visits = visits.join(plans.select("text_id", "depth", "clique", block), "text_id")
     visits = materialize(visits.drop("n", "home"), "visits")
 
-    asks = F.col("level") == F.col("depth")
-    asked = visits.groupBy("node").agg(
-        F.sort_array(F.collect_set("block")).alias("below"),
-        F.sort_array(F.collect_set(F.when(asks, F.col("block")))).alias("asking"),
+    def blocks(wanted: Callable[[Column], Column]) -> Column:
+        return F.sort_array(F.array_distinct(F.filter("visitors", wanted)["block"]))
+
+    def is_outsider(visitor: Column) -> Column:
+        return ~visitor["clique"].eqNullSafe(F.col("main_clique"))
+
+    nodes = visits.groupBy("node").agg(
+        F.min("clique").alias("main_clique"),
+        F.collect_set(F.struct("block", "clique", asks.alias("asks"))).alias("visitors"),
+    )
+    asked = nodes.where(F.array_contains("visitors.asks", True)).select(
+        "node",
+        "main_clique",
+        blocks(lambda _: F.lit(True)).alias("below"),
+        blocks(lambda visitor: visitor["asks"]).alias("asking"),
+        blocks(is_outsider).alias("outsiders_below"),
+        blocks(lambda visitor: visitor["asks"] & is_outsider(visitor)).alias("outsiders_asking"),
     )
-    met = F.collect_set(F.when(asks, F.col("below")).otherwise(F.col("asking")))
+    everyone = F.when(asks, F.col("below")).otherwise(F.col("asking"))
+    outsiders = F.when(asks, F.col("outsiders_below")).otherwise(F.col("outsiders_asking"))
+    met = F.when(F.col("clique") == F.col("main_clique"), outsiders).otherwise(everyone)
     return (
-        join_back(visits, asked.where(F.size("asking") > 0), "node")
-        .groupBy("text_id", "depth", "block")
-        .agg(F.array_distinct(F.flatten(met)).alias("meets"))
+        join_back(visits, asked, "node")
+        .groupBy("text_id", "depth", "clique", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set(met))).alias("meets"))
     )
 
 
 def _verified(routed: DataFrame, rows: DataFrame, ngram: int, forest: Forest) -> DataFrame:
     """For each tile and linked text, its ``n_links`` there, and a text it is ``connected_to``."""
-    about = ["text_id", "block", "depth", "n_copies", "signature"]
+    about = ["text_id", "block", "depth", "clique", "n_copies", "signature"]
     tiled = (
         routed.select("first.doc_key", "meets", *about)
         .join(once_per_key(rows.drop("doc_id")), "doc_key")
@@ -186,11 +229,13 @@ def _verify_tile(tile: pa.Table, ngram: int, forest: Forest) -> pa.Table:
     labels = flat_bytes(tile["signature"].combine_chunks())[0].view(LABEL)
     tries = SortedTries(labels.reshape(len(tile), forest.n_trees, -1), tile["depth"].to_numpy())
     similar = tries.finds(left, right) | tries.finds(right, left).T
+    # Links within a clique have been counted already.
+    cliques, is_alone = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy()
+    similar &= (cliques[left, None] != cliques[right]) | is_alone[left, None] | is_alone[right]
 
     sets = []
     for batch in by_size(tile.to_batches(), "text", BATCH_BYTES):
-        shingles, counts = Words(batch["text"]).shingles(ngram)
-        sets.extend(map(sorted_distinct, np.split(shingles, offsets_of(counts)[1:-1])))
+        sets.extend(Words(batch["text"]).shingle_sets(ngram))
     sizes = np.array([len(one) for one in sets], np.int32)
     shared = overlap_counts([sets[n] for n in left], [sets[n] for n in right])
     similar &= shared / (sizes[left, None] + sizes[right] - shared) >= forest.threshold

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyfit.llm.arrays import flat_bytes, offsets_of, ranges
+from tallyfit.llm.arrays import flat_bytes, offsets_of, ranges, sorted_distinct
 
 # In lower-cased text, a word is a run of a-z, digits and characters outside ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -85,3 +85,8 @@ class Words:
             hashes[:-step] += following
         counts = np.maximum(self.counts - size + 1, self.counts > 0)
         return mix(hashes[ranges(self.offsets[:-1], counts)]), counts
+
+    def shingle_sets(self, size: int) -> list[np.ndarray]:
+        """The distinct :meth:`shingles` of each text, sorted."""
+        shingles, counts = self.shingles(size)
+        return [sorted_distinct(own) for own in np.split(shingles, offsets_of(counts)[1:-1])]

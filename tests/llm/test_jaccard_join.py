@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyfit.llm import jaccard_join as join_module
+from tallyfit.llm.cliques import find_cliques
 from tallyfit.llm.components import connected_components
 from tallyfit.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tallyfit.llm.lsh_forest import Forest, SortedTries
@@ -78,6 +81,36 @@ def test_exactly_one_row_of_each_class_stays(spark, rows):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(class_ids)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    verified, n_tiled = join_module._verified, []
+
+    def counted(routed, *others):
+        n_tiled.append(routed.select(F.explode("meets")).count())
+        return verified(routed, *others)
+
+    monkeypatch.setattr(join_module, "_verified", counted)
+    original = prose(random.Random(4), 100)
+    docs = documents(spark, [(n, f"{original} copy{n % 1000}") for n in range(1100)])
+    found = jaccard_join(docs, block_texts=16).collect()
+    assert Counter((row.class_id, row.n_links) for row in found) == {(0, 1099): 1100}
+    assert n_tiled == [0]
+
+
+def test_all_texts_of_a_clique_are_linked_even_across_crowds(spark):
+    words = [f"n{n}" for n in range(104)]
+    texts = [words] * 60 + [words[n:] for n in range(1, 16)] + [words[:-n] for n in range(1, 16)]
+    texts = [" ".join(text) for text in texts]
+    crowds = [(n, 1, n % 2, text) for n, text in enumerate(texts)]
+    crowds += [(-1, 1, 2, "nothing in common"), (-2, 1, 2, "with each other")]
+    table = small_table(spark, crowds, "text_id bigint, n_copies bigint, crowd bigint, text string")
+    members = find_cliques(table, 5, 0.8).collect()
+    assert len({row.clique for row in members}) == 1
+    # Up to nine of the hundred shingles may be missing.
+    assert {row.text_id for row in members} == {*range(69), *range(75, 84)}
+    sets = [set(shingles_of(texts[row.text_id])) for row in members]
+    assert all(len(a & b) / len(a | b) >= 0.8 for a, b in combinations(sets, 2))
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).count() == 0
 
