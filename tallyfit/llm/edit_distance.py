@@ -1,12 +1,43 @@
 """Deciding whether two strings are within a few edits of each other."""
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
 from tallyfit.llm.arrays import offsets_of
 
+ANCHOR_LENGTH = 10
+
+
+@dataclass(frozen=True)
+class EditLimit:
+    """``max_edits`` for every ``per_length`` characters, rounded, and ``max_edits`` at least."""
+
+    max_edits: int
+    per_length: int
+
+    def of(self, length: int) -> int:
+        """The limit for two strings of which the shorter has this length."""
+        grown = (2 * length * self.max_edits + self.per_length) // (2 * self.per_length)
+        return max(self.max_edits, grown)
+
+    @property
+    def grows_at(self) -> int:
+        """The first length whose limit is above ``max_edits``, which must not be 0."""
+        return -(-(2 * self.max_edits + 1) * self.per_length // (2 * self.max_edits))
+
+    def allows(self, a: str, b: str) -> bool:
+        """Whether two strings are within their limit of each other."""
+        return within_edits(a, b, self.of(min(len(a), len(b))))
+
+
+def code_points(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all strings, laid end to end, and each string's offset."""
+    points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+    return points, offsets_of(np.array([len(string) for string in strings]))
+
 
 def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether the Levenshtein distance, in code points, is ``limit`` at most.
@@ -18,18 +49,25 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     if distance > limit:
         return False
     a, b = _without_common_ends(a, b)
+    if _upper_bound(a, b, limit) <= limit:
+        return True
     width = 2 * limit + 1
     band = (1 << width) - 1
     last_diagonal = 1 << (limit + len(a) - len(b))
     falls = (1 << limit) - 1
     rises = band ^ falls
-    for column, character in enumerate(b):
-        top = column - limit
-        matches = 0
-        row = a.find(character, max(top, 0), top + width)
-        while row >= 0:
-            matches |= 1 << (row - top)
-            row = a.find(character, row + 1, top + width)
+    # Each character's rows in the band, as of the column in which it last entered.
+    seen: dict[str, tuple[int, int]] = {}
+    last_row, unseen = 1 << 2 * limit, (-limit, 0)
+    for column in range(-limit, len(b)):
+        if column + limit < len(a):
+            entering = a[column + limit]
+            then, rows = seen.get(entering, unseen)
+            seen[entering] = column, rows >> (column - then) | last_row
+        if column < 0:
+            continue
+        then, rows = seen.get(b[column], unseen)
+        matches = rows >> (column - then)
         level = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
         if not level & last_diagonal:
             distance += 1
@@ -41,6 +79,18 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return True
 
 
+def _upper_bound(a: str, b: str, limit: int) -> int:
+    """The cost of one quick alignment: halve both at a shared passage, and replace what is left."""
+    if min(len(a), len(b)) >= 2 * ANCHOR_LENGTH:
+        for cut in (len(a) // 2, len(a) // 4):
+            anchor = a[cut : cut + ANCHOR_LENGTH]
+            at = b.find(anchor, max(cut - limit, 0), cut + limit + ANCHOR_LENGTH)
+            if at >= 0:
+                halves = (a[:cut], b[:at]), (a[cut:], b[at:])
+                return sum(_upper_bound(*_without_common_ends(*half), limit) for half in halves)
+    return max(len(a), len(b))
+
+
 def _without_common_ends(a: str, b: str) -> tuple[str, str]:
     shorter = min(len(a), len(b))
     head = bisect_left(range(1, shorter + 1), True, key=lambda n: a[:n] != b[:n])
@@ -48,6 +98,12 @@ def _without_common_ends(a: str, b: str) -> tuple[str, str]:
     return a[head : len(a) - tail], b[head : len(b) - tail]
 
 
+def _pair_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    before = np.roll(points, 1)
+    before[starts] = 0
+    return (before * 257 + points) * np.uint32(0x9E3779B1)
+
+
 class ParityFilter:
     """Rules out most pairs of non-empty strings that are far apart, and none that are close.
 
@@ -57,16 +113,48 @@ class ParityFilter:
     """
 
     def __init__(self, strings: Sequence[str]):
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-        starts = offsets_of(np.array([len(string) for string in strings]))[:-1]
-        before = np.roll(points, 1)
-        before[starts] = 0
-        pairs = ((before * 257 + points) * np.uint32(0x9E3779B1)) >> 26
+        points, offsets = code_points(strings)
+        starts = offsets[:-1]
+        pairs = _pair_hashes(points, starts) >> 26
         self._singles = np.bitwise_xor.reduceat(np.uint64(1) << (points % 61), starts)
         self._pairs = np.bitwise_xor.reduceat(np.uint64(1) << pairs, starts)
 
     def earlier_candidates(self, index: int, limit: int) -> list[int]:
         """The strings before ``index`` that may be within ``limit`` edits of it."""
-        close = np.bitwise_count(self._pairs[:index] ^ self._pairs[index]) <= 4 * limit
-        close &= np.bitwise_count(self._singles[:index] ^ self._singles[index]) <= 2 * limit
-        return close.nonzero()[0].tolist()
+        return self.may_be_close(slice(index), index, limit).nonzero()[0].tolist()
+
+    def may_be_close(self, others: slice, index: int, limit: int) -> np.ndarray:
+        """Whether each of the ``others`` may be within ``limit`` edits of string ``index``."""
+        close = np.bitwise_count(self._pairs[others] ^ self._pairs[index]) <= 4 * limit
+        return close & (np.bitwise_count(self._singles[others] ^ self._singles[index]) <= 2 * limit)
+
+
+class CountFilter:
+    """A :class:`ParityFilter` followed by the full counts, which still tell at large limits."""
+
+    def __init__(self, strings: Sequence[str]):
+        points, offsets = code_points(strings)
+        self._parities, self._lengths = ParityFilter(strings), np.diff(offsets)
+        self._singles = self._counts(points % 61, 61)
+        self._pairs = self._counts(_pair_hashes(points, offsets[:-1]) >> 25, 128)
+
+    def _counts(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
+        counts = np.zeros(len(self._lengths) * n_classes, np.int32)
+        rows = np.repeat(np.arange(0, len(counts), n_classes), self._lengths)
+        np.add.at(counts, rows + classes, np.int32(1))
+        return counts.reshape(-1, n_classes)
+
+    def earlier_candidates(self, index: int, limit: int) -> Iterator[int]:
+        """The strings before ``index`` that may be close, in growing runs, the likeliest first."""
+        start = 0
+        while start < index:
+            run = slice(start, min(index, 8 * start + 64))
+            close = self._parities.may_be_close(run, index, limit)
+            close &= np.abs(self._lengths[run] - self._lengths[index]) <= limit
+            found = start + close.nonzero()[0]
+            if len(found):
+                apart = np.abs(self._singles[found] - self._singles[index]).sum(axis=1)
+                found = found[apart <= 2 * limit]
+                apart = np.abs(self._pairs[found] - self._pairs[index]).sum(axis=1)
+                yield from found[apart.argsort()[: np.count_nonzero(apart <= 4 * limit)]].tolist()
+            start = run.stop

@@ -63,7 +63,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line."""
+    """Every document without the lines that differ from an earlier one by 5%, or by two edits."""
     return dedupe_lines(read_documents(spark, data_dir))
 
 

@@ -7,6 +7,9 @@ segment of a line as long as itself or slightly shorter. Lines that meet are the
 
 A large bucket of the index is verified as a grid of bounded tiles. Where even that would be too
 much, as for lines made from one template, the shared segment is cut out and the rest joined again.
+
+Longer lines are allowed more edits, and meet by the segments that :mod:`tallyfit.llm.pivots` picks.
+Their buckets are verified in the same tiles, but never joined again.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.arrays import Batches, by_size, rows_of
 from tallyfit.llm.documents import doc_key, keyed, whole_text
-from tallyfit.llm.edit_distance import ParityFilter, within_edits
+from tallyfit.llm.edit_distance import CountFilter, EditLimit, ParityFilter
+from tallyfit.llm.pivots import candidate_buckets
 from tallyfit.operators.joins import join_back
 from tallyfit.sources.scratch import materialize, materialize_only
 
@@ -34,34 +38,47 @@ class Tiling:
     """How verification is divided, which changes no result.
 
     A tile holds about ``size`` characters of a bucket's index and as many of its probes. A bucket
-    whose index would take more than ``max_rows`` rows of tiles is joined again instead.
+    whose index would take more than ``max_rows`` rows of tiles is joined again instead. Long lines
+    are listed in pairs only where a segment brings ``max_partners`` of them together at most.
     """
 
     size: int = 2**21
     max_rows: int = 16
+    max_partners: int = 64
 
 
 def dedupe_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tiling: Tiling = Tiling()
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_length: int = 20,
+    tiling: Tiling = Tiling(),
+    per_length: int = 40,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``text`` without repeated lines, ``n_lines`` and ``n_removed``.
 
     A line ends at a line feed. It is removed if an earlier line, of the same or another document,
-    equals it, or if both have ``min_length`` characters and are within ``max_edits`` insertions,
-    deletions and substitutions. Earlier means a smaller ``doc_id``, with null first and ties
-    broken by a hash of the text, and then a smaller line number. Blank lines always stay.
+    equals it, or if both have ``min_length`` characters and are within a limit of insertions,
+    deletions and substitutions. The limit is ``max_edits`` for every ``per_length`` characters of
+    the shorter line, rounded, and ``max_edits`` at least: by default 5%, and no fewer than two.
+    Earlier means a smaller ``doc_id``, with null first and ties broken by a hash of the text, and
+    then a smaller line number. Blank lines always stay.
 
     A null text stays null and has no lines. Repeated rows don't remove each other's lines.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), max_edits, min_length, tiling)
+    limit = EditLimit(max_edits, per_length)
+    cleaned = _cleaned(docs.select("doc_id", "text"), limit, min_length, tiling)
     return cleaned.select("row.doc_id", "text", "n_lines", "n_removed")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 20, tiling: Tiling = Tiling()
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_length: int = 20,
+    tiling: Tiling = Tiling(),
+    per_length: int = 40,
 ) -> DataFrame:
     """``docs`` with the texts of :func:`dedupe_lines`, less those that it leaves blank."""
-    cleaned = _cleaned(docs, max_edits, min_length, tiling)
+    cleaned = _cleaned(docs, EditLimit(max_edits, per_length), min_length, tiling)
     row = F.col("row").withField("text", F.col("text")).alias("row")
     return cleaned.where(~F.col("emptied")).select(row).select("row.*")
 
@@ -70,10 +87,12 @@ def _is_blank(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")) == ""
 
 
-def _cleaned(docs: DataFrame, max_edits: int, min_length: int, tiling: Tiling) -> DataFrame:
-    if not 0 <= max_edits < min_length:
+def _cleaned(docs: DataFrame, limit: EditLimit, min_length: int, tiling: Tiling) -> DataFrame:
+    if not 0 <= limit.max_edits < min_length:
         raise ValueError("max_edits must be from 0 to below min_length")
-    kept = materialize_only(lambda: _kept_lines(docs, max_edits, min_length, tiling), "kept")
+    if limit.per_length < max(2 * limit.max_edits, 1):
+        raise ValueError("per_length must be positive, and twice max_edits at least")
+    kept = materialize_only(lambda: _kept_lines(docs, limit, min_length, tiling), "kept")
     split = keyed(docs).join(kept, "doc_key", "left")
     split = split.select("row", "kept", F.split("row.text", "\n").alias("lines"))
     blank = F.array_compact(F.transform("lines", lambda line, n: F.when(_is_blank(line), n)))
@@ -88,11 +107,11 @@ def _cleaned(docs: DataFrame, max_edits: int, min_length: int, tiling: Tiling) -
     )
 
 
-def _kept_lines(docs: DataFrame, max_edits: int, min_length: int, tiling: Tiling) -> DataFrame:
+def _kept_lines(docs: DataFrame, limit: EditLimit, min_length: int, tiling: Tiling) -> DataFrame:
     """For each ``doc_key``, the numbers of those of its non-blank lines that are ``kept``."""
     lines = materialize(_first_occurrences(docs), "lines")
     long_lines = lines.where(F.col("length") >= min_length)
-    repeats = materialize(_near_repeats(long_lines, max_edits, tiling), "repeats")
+    repeats = materialize(_near_repeats(long_lines, limit, tiling), "repeats")
     kept = lines.join(repeats, "line_id", "left_anti")
     return kept.groupBy("doc_key").agg(F.collect_list("number").alias("kept"))
 
@@ -180,14 +199,36 @@ def _remainders(met: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _tiles(lines: DataFrame, max_edits: int, tiling: Tiling) -> Iterator[DataFrame]:
-    """Level by level, each ``line_id`` with every ``bucket`` and ``tile`` it is verified in."""
+def _grid(tiling: Tiling) -> tuple[Column, Column]:
+    """Aggregates for the ``n_rows`` and ``n_columns`` of a bucket's tiles."""
+    length = F.col("line_length")
+    return (
+        F.ceil(F.sum(F.when(F.col("indexed"), length)) / tiling.size).alias("n_rows"),
+        F.ceil(F.sum(length) / tiling.size).alias("n_columns"),
+    )
+
+
+def _placed(met: DataFrame) -> DataFrame:
+    """Each line in every ``tile`` of a column of its grid, and of a row too if it is indexed."""
     n_rows, n_columns, salt = F.col("n_rows"), F.col("n_columns"), F.xxhash64("line_id")
     column = F.sequence(F.pmod(salt, n_columns), n_rows * n_columns - 1, n_columns)
     row_start = F.pmod(salt, n_rows) * n_columns
     row = F.sequence(row_start, row_start + n_columns - 1)
     tiles = F.when(F.col("indexed"), F.array_union(row, column)).otherwise(column)
+    return met.select("line_id", "bucket", "indexed", F.explode(tiles).alias("tile"))
 
+
+def _pivot_tiles(lines: DataFrame, limit: EditLimit, tiling: Tiling) -> DataFrame:
+    """Each long line's ``line_id`` with every ``bucket`` and ``tile`` it is verified in."""
+    lengths = lines.select("line_id", F.col("length").alias("line_length"))
+    lines = lines.withColumn("place", F.struct("doc_id", "doc_key", "number"))
+    met = candidate_buckets(lines, limit, tiling.max_partners).join(lengths, "line_id")
+    met = materialize(met, "meetings")
+    return _placed(join_back(met, met.groupBy("bucket").agg(*_grid(tiling)), "bucket"))
+
+
+def _tiles(lines: DataFrame, max_edits: int, tiling: Tiling) -> Iterator[DataFrame]:
+    """Level by level, each ``line_id`` with every ``bucket`` and ``tile`` it is verified in."""
     entries = lines.select(
         F.col("line_id").alias("entry_id"),
         "line_id",
@@ -202,45 +243,61 @@ def _tiles(lines: DataFrame, max_edits: int, tiling: Tiling) -> Iterator[DataFra
         indexed = F.col("indexable") & (F.col("probe") <= max_edits)
         met = materialize(met.withColumn("indexed", indexed), "meetings")
         grids = met.groupBy("bucket").agg(
-            F.ceil(F.sum(F.when(indexed, F.col("line_length"))) / tiling.size).alias("n_rows"),
-            F.ceil(F.sum("line_length") / tiling.size).alias("n_columns"),
+            *_grid(tiling),
             (F.min("length") >= 2 * (max_edits + 1)).alias("can_be_cut"),
         )
-        again = (n_rows > tiling.max_rows) & F.col("can_be_cut")
+        again = (F.col("n_rows") > tiling.max_rows) & F.col("can_be_cut")
         grids = materialize(grids.withColumn("again", again), "grids")
         met = met.join(grids, "bucket")
-        yield met.where("NOT again").select("line_id", "bucket", F.explode(tiles).alias("tile"))
+        yield _placed(met.where("NOT again"))
         if not grids.where("again").count():
             return
         crowded = met.where("again").join(entries.select("entry_id", "text"), "entry_id")
         entries = materialize(_remainders(crowded, max_edits), "entries")
 
 
-def _near_repeats(lines: DataFrame, max_edits: int, tiling: Tiling) -> DataFrame:
+def _near_repeats(lines: DataFrame, limit: EditLimit, tiling: Tiling) -> DataFrame:
     """The ``line_id`` of every distinct line that is close to an earlier one, at least once."""
+    if not limit.max_edits:
+        return lines.select("line_id").limit(0)
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         repeats: set[int] = set()
         for _, tile in groupby(rows_of(by_size(batches, "line", BATCH_BYTES)), itemgetter(0, 1)):
-            distinct = {line_id: line for _, _, line_id, line in tile}
-            _mark_repeats(list(distinct), list(distinct.values()), max_edits, repeats)
+            rows = list(tile)
+            distinct = {line_id: line for _, _, line_id, _, line in rows}
+            indexed = {line_id for _, _, line_id, is_indexed, _ in rows if is_indexed}
+            _mark_repeats(distinct, indexed, limit, repeats)
         yield pa.record_batch({"line_id": pa.array(repeats, pa.int64())})
 
+    short = lines.where(F.col("length") < limit.grows_at + limit.max_edits)
+    long_tiles = _pivot_tiles(lines.where(F.col("length") >= limit.grows_at), limit, tiling)
     return (
-        reduce(DataFrame.union, _tiles(lines, max_edits, tiling))
+        reduce(DataFrame.union, _tiles(short, limit.max_edits, tiling), long_tiles)
         .join(lines, "line_id")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "doc_id", "doc_key", "number")
-        .select("bucket", "tile", "line_id", "line")
+        .select("bucket", "tile", "line_id", "indexed", "line")
         .mapInArrow(verify, "line_id bigint")
     )
 
 
-def _mark_repeats(line_ids: list[int], texts: list[str], max_edits: int, repeats: set[int]) -> None:
-    """Add the lines that are close to an earlier one. The first match settles a line."""
-    sieve = ParityFilter(texts) if len(texts) > FEW_LINES else None
-    for later in range(1, len(texts)):
-        if line_ids[later] not in repeats:
-            earlier = sieve.earlier_candidates(later, max_edits) if sieve else range(later)
-            if any(within_edits(texts[n], texts[later], max_edits) for n in earlier):
-                repeats.add(line_ids[later])
+def _mark_repeats(
+    lines: dict[int, str], indexed: set[int], limit: EditLimit, repeats: set[int]
+) -> None:
+    """Add the lines that are close to an earlier one, where either of the two is ``indexed``.
+
+    The first match settles a line.
+    """
+    line_ids, texts = list(lines), list(lines.values())
+    first = next((n for n, line_id in enumerate(line_ids) if line_id in indexed), len(lines))
+    unsettled = [n for n in range(max(first, 1), len(lines)) if line_ids[n] not in repeats]
+    kind = CountFilter if len(texts[0]) >= limit.grows_at else ParityFilter
+    sieve = kind(texts) if unsettled and len(texts) > FEW_LINES else None
+    for later in unsettled:
+        n_edits = limit.of(len(texts[later]))
+        earlier = sieve.earlier_candidates(later, n_edits) if sieve else range(later)
+        if line_ids[later] not in indexed:
+            earlier = (n for n in earlier if line_ids[n] in indexed)
+        if any(limit.allows(texts[n], texts[later]) for n in earlier):
+            repeats.add(line_ids[later])

@@ -6,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyfit.llm import line_dedup
-from tallyfit.llm.edit_distance import ParityFilter, within_edits
+from tallyfit.llm.edit_distance import CountFilter, ParityFilter, within_edits
 from tallyfit.llm.line_dedup import Tiling, dedupe_lines, drop_repeated_lines, probe_plan
 from tallyfit.sources.tables import small_table
-from tests.llm.corpus import ODD_ROWS, documents
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 def levenshtein(a, b):
@@ -51,6 +51,7 @@ def test_banded_distance_and_its_filter_agree_with_the_full_table(a, b, limit):
     assert within_edits(a, b, limit) == close
     if close and a and b:
         assert ParityFilter([a, b]).earlier_candidates(1, limit) == [0]
+        assert list(CountFilter([a, b]).earlier_candidates(1, limit)) == [0]
 
 
 @pytest.mark.parametrize(
@@ -73,6 +74,38 @@ def test_equals_comparing_every_line_with_all_before_it(spark, many_partitions,
     assert sorted(map(tuple, found)) == list(brute_force(rows, max_edits, 8))
 
 
+def test_a_long_line_with_one_word_replaced_is_a_repeat(spark):
+    # The lines are made up for the test.
+    long, short = (f"{prose(random.Random(n), n)} {{}} and so on" for n in (75, 3))
+    rows = [(n, f"{long}\n{short}".format(word, word)) for n, word in enumerate(["winter", "July"])]
+    docs, expected = documents(spark, rows), {0: rows[0][1], 1: short.format("July")}
+    for operator in (dedupe_lines, drop_repeated_lines):
+        assert dict(row[:2] for row in operator(docs).collect()) == expected
+
+
+@pytest.mark.parametrize("tiling", [Tiling(max_partners=10**6), Tiling(2000, max_partners=3)])
+def test_the_growing_limit_equals_comparing_all_pairs(spark, many_partitions, tiling):
+    def limit(*lines):
+        return max(2, (min(map(len, lines)) + 10) // 20)
+
+    # Made-up lines, corrupted by about as many edits as they are allowed, at random or evenly.
+    rng, lines = random.Random(5), []
+    for length in [*range(46, 54), 69, 70, 90, 159, 160, 165, 170, 333, 1000, 9000]:
+        for text in (prose(rng, length), prose(rng, length), "la " * length, "a" * length):
+            base, n_edits = text[:length], limit(text[:length])
+            lines += [base, edited(rng, base, n_edits + 1), "x" * n_edits + base, base[n_edits:]]
+            for new in ("", "#", "%%"):
+                spots = {length * (2 * n + 1) // (2 * n_edits) for n in range(n_edits)}
+                lines.append("".join(new if n in spots else old for n, old in enumerate(base)))
+    rng.shuffle(lines)
+    found = dedupe_lines(documents(spark, list(enumerate(lines))), tiling=tiling).collect()
+    assert {row.doc_id for row in found if row.n_removed} == {
+        n
+        for n, line in enumerate(lines)
+        if any(within_edits(other, line, limit(other, line)) for other in lines[:n])
+    }
+
+
 def test_lines_of_one_template_are_not_all_compared(spark):
     rng = random.Random(0)
     texts = [f"This page was last changed by {rng.getrandbits(64):016x}" for _ in range(3000)]

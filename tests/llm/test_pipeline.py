@@ -18,6 +18,7 @@ PLANTED = [
     (301, "a line of its own\n" + CLEAN[1][1].split("\n")[1] + "!"),
     (302, "Some other opening " + CLEAN[2][1]),
     (303, f"{prose(GENERATOR, 50)} {ITEM} {prose(GENERATOR, 50)}"),
+    (304, CLEAN[3][1].upper()),
 ]
 
 
@@ -43,7 +44,7 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         removed.append(before - after)
         docs = kept
     # The empty text 9002 is a copy of the null text before it.
-    assert removed == [{n for n, _ in TOXIC}, {300}, {302, 9002}, {303}]
+    assert removed == [{n for n, _ in TOXIC}, {300, 302}, {304, 9002}, {303}]
     assert docs.where("doc_id = 301").select("text", "n_chars").first() == ("a line of its own", 17)
 
     packed = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
