@@ -4,21 +4,26 @@ The rules' matches are seeds, as are strings that look like random keys. The wor
 identifier are patterns. Spark scores the graph of patterns and identifiers in turns, after Pantel
 and Pennacchiotti (2006): a pattern earns confidence from the trusted identifiers that it extracts,
 and passes it on to the others, which in the next turn vouch for patterns that no seed has.
+
+Patterns are learnt from unbroken strings with a digit, an underscore or an at sign. The believed
+ones are then applied to all texts, where they extract values of any shape.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfit.llm import pii_rules
-from tallyfit.llm.arrays import Batches, by_size, rows_of
+from tallyfit.llm.arrays import Batches, by_size, offsets_of, rows_of
 from tallyfit.llm.documents import doc_key, whole_text
 from tallyfit.llm.words import Words
 from tallyfit.sources.scratch import materialize
@@ -43,6 +48,7 @@ MENTIONS = pa.schema(
         "patterns": pa.list_(pa.string()),
     }
 )
+PLACES = pa.schema([*list(MENTIONS)[:4], ("by", pa.string())])
 
 
 @dataclass(frozen=True)
@@ -70,9 +76,13 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     and ``phone``, listed in that order and then by start. Learnt spans follow. They overlap none of
     those, and are named after the seeds that led to them, as in ``phone_like``. An identifier that
     has been discovered anywhere is reported everywhere. Repeating it adds no trust.
+
+    Beside a believed pattern, a value may be digits in groups or any string up to white space. One
+    of only a word or two must be as selective as a pattern, or it is taken for prose, as the "is"
+    in "password is".
     """
     mentions = find_mentions(docs)
-    _, trusted = learn_patterns(docs, mentions, bootstrap)
+    patterns, trusted = learn_patterns(docs, mentions, bootstrap)
     place = ["doc_key", "start", "end", "by_rule"]
     ruled = mentions.where("by_rule").select(*place, "kind", F.lit(1.0).alias("confidence"))
     learnt = (
@@ -81,6 +91,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         .join(trusted, "value")
         .select(*place, F.concat("kind", F.lit("_like")).alias("kind"), "confidence")
     )
+    if not patterns.isEmpty():
+        learnt = _with_loose_values(learnt, docs, patterns, bootstrap)
     listed = F.array_position(F.lit(list(pii_rules.RULE_KINDS)), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence", "by_rule")
     ordered = F.sort_array(F.collect_set(F.struct(~F.col("by_rule"), listed, span.alias("span"))))
@@ -123,6 +135,61 @@ def learn_patterns(
     return patterns, extracted
 
 
+def _with_loose_values(
+    learnt: DataFrame, docs: DataFrame, patterns: DataFrame, bootstrap: Bootstrap
+) -> DataFrame:
+    """Add the values of other shapes that ``patterns`` extract, in place of any parts of them."""
+    cued = _places(docs, _with_cues(patterns, "pattern"), "pattern", pii_rules.cued_values)
+    if cued.isEmpty():
+        return learnt
+    values = _most_confident(cued).join(cued.groupBy("value").count(), "value")
+    values = _with_cues(values, "value")
+    selective = F.col("count") >= bootstrap.min_selectivity * F.zeroifnull("n_occurrences")
+    values = values.join(_cue_counts(docs, values), "cue", "left")
+    values = values.where(selective | (F.col("n_words") > pii_rules.CUE_WORDS))
+    values = materialize(values, "identifiers")
+    if values.isEmpty():
+        return learnt
+
+    beside = cued.drop("kind", "confidence").join(values, "value")
+    anywhere = _places(docs, values, "value", pii_rules.known_values)
+    named = {"by_rule": F.lit(False), "kind": F.concat("kind", F.lit("_like"))}
+    beside, anywhere = (one.withColumns(named).select(learnt.columns) for one in (beside, anywhere))
+    loose = materialize(beside.union(anywhere).distinct(), "spans")
+    wider = loose.select("doc_key", "start", "end").toDF("wide_key", "low", "high")
+    is_part = "doc_key = wide_key AND low <= start AND end <= high AND end - start < high - low"
+    return learnt.union(loose).join(wider, F.expr(is_part), "left_anti")
+
+
+def _places(docs: DataFrame, wanted: DataFrame, column: str, find: Callable) -> DataFrame:
+    """Each ``value`` that ``find`` gives for a string in ``column``, with that row of ``wanted``.
+
+    Only texts that hold a ``cue`` can have any. Values that overlap a rule's match are left out.
+    """
+    cue_sieve, sieve = _sieve(wanted, F.col("cue")), _sieve(wanted, F.crc32(column))
+
+    def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
+        cells = memoryview(sieve.value)
+
+        def is_wanted(string: str) -> bool:
+            bit = crc32(string.encode()) % SIEVE_BITS
+            return bool(cells[bit >> 6] >> (bit & 63) & 1)
+
+        for batch in by_size(batches, "text", BATCH_BYTES):
+            hinted = np.zeros(len(batch), bool)
+            for _, owners in _passing_cues(batch["text"], cue_sieve.value):
+                hinted[owners] = True
+            found = []
+            for key, text in rows_of([batch.filter(hinted)]):
+                places = pii_rules.apart_from(pii_rules.rule_spans(text), find(text, is_wanted))
+                found += [(key, start, end, text[start:end], by) for start, end, by in places]
+            if found:
+                yield pa.record_batch(list(zip(*found, strict=True)), PLACES)
+
+    places = docs.select(doc_key(), whole_text()).mapInArrow(scan, from_arrow_schema(PLACES))
+    return materialize(places.join(wanted.withColumnRenamed(column, "by"), "by"), "places")
+
+
 def _mentions_in(text: str) -> Iterator[tuple]:
     spans = pii_rules.rule_spans(text)
     for kind, start, end in spans:
@@ -164,14 +231,7 @@ def _selective_edges(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap)
         .agg(F.count("*").alias("n_values"), F.sum("count").alias("n_mentions"))
         .where(F.col("n_values") >= bootstrap.min_support)
     )
-
-    def add_cue(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cues, _ = Words(batch["pattern"]).shingles(pii_rules.CUE_WORDS)
-            yield batch.append_column("cue", pa.array(cues.view(np.int64)))
-
-    schema = "pattern string, n_values bigint, n_mentions bigint, cue bigint"
-    patterns = materialize(patterns.mapInArrow(add_cue, schema), "patterns")
+    patterns = _with_cues(patterns, "pattern")
     selective = patterns.join(_cue_counts(docs, patterns), "cue").where(
         F.col("n_mentions") >= bootstrap.min_selectivity * F.col("n_occurrences")
     )
@@ -179,27 +239,55 @@ def _selective_edges(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap)
     return materialize(edges, "edges")
 
 
+def _with_cues(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``n_words`` of a column, and the hash of the first of them as its ``cue``."""
+
+    def add_cue(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch[column])
+            cues, n_cues = words.shingles(pii_rules.CUE_WORDS)
+            firsts = pa.array(cues.view(np.int64)[offsets_of(n_cues)[:-1]])
+            counted = batch.append_column("n_words", pa.array(words.counts))
+            yield counted.append_column("cue", firsts)
+
+    schema = f"{rows.schema.toDDL()}, n_words bigint, cue bigint"
+    return materialize(rows.mapInArrow(add_cue, schema), "cues")
+
+
+def _sieve(rows: DataFrame, hashed: Column) -> Broadcast:
+    """A bitmap of fixed size, with a bit set for each row's hash."""
+    bit = F.pmod(hashed, F.lit(SIEVE_BITS)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    cells = rows.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(flag)).toArrow()
+    bitmap = np.zeros(SIEVE_BITS // 64, np.int64)
+    bitmap[cells[0].to_numpy()] = cells[1].to_numpy()
+    return rows.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _passing_cues(texts: pa.Array, sieve: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size of cue, those in the texts that pass the sieve, and which text each is in."""
+    words = Words(texts)
+    for size in range(1, pii_rules.CUE_WORDS + 1):
+        cues, n_cues = words.shingles(size)
+        cues = cues.view(np.int64)
+        passing = np.flatnonzero(sieve[(cues & (SIEVE_BITS - 1)) >> 6] >> (cues & 63) & 1)
+        owners = np.searchsorted(offsets_of(n_cues), passing, "right") - 1
+        whole = words.counts[owners] >= size
+        yield cues[passing[whole]], owners[whole]
+
+
 def _cue_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often the words of each pattern, its ``cue``, occur in the whole corpus.
 
     Tasks know the cues by a bitmap of fixed size. Whatever else passes it drops out in the join.
     """
-    bit = F.pmod("cue", F.lit(SIEVE_BITS)).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    cells = patterns.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(flag)).toArrow()
-    bitmap = np.zeros(SIEVE_BITS // 64, np.int64)
-    bitmap[cells[0].to_numpy()] = cells[1].to_numpy()
-    sieve = docs.sparkSession.sparkContext.broadcast(bitmap)
+    sieve = _sieve(patterns, F.col("cue"))
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         totals: Counter[int] = Counter()
         for batch in by_size(batches, "text", BATCH_BYTES):
-            words = Words(batch["text"])
-            for size in range(1, pii_rules.CUE_WORDS + 1):
-                cues, n_cues = words.shingles(size)
-                cues = cues.view(np.int64)[np.repeat(words.counts >= size, n_cues)]
-                passing = sieve.value[(cues & (SIEVE_BITS - 1)) >> 6] >> (cues & 63) & 1
-                distinct, counts = np.unique_counts(cues[passing == 1])
+            for cues, _ in _passing_cues(batch["text"], sieve.value):
+                distinct, counts = np.unique_counts(cues)
                 totals.update(dict(zip(distinct.tolist(), counts.tolist(), strict=True)))
             if len(totals) > MAX_CUES_IN_TASK:
                 yield pa.record_batch({"cue": list(totals), "n": list(totals.values())})

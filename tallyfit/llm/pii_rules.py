@@ -6,9 +6,9 @@ All scans take time in proportion to the text, also on long runs of letters or d
 import math
 import re
 import string
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 from tallyfit.llm.words import WORD_PATTERN
@@ -32,6 +32,14 @@ _WORD = re.compile(WORD_PATTERN)
 CUE_WORDS = 2
 _CUE_REACH = 80
 
+# Digits in groups, or else anything up to white space, a quote or an angle bracket.
+_RUN = re.compile(
+    r"""(?:[^\s"<>:=]*+[:=])?[+(]{0,2}[0-9]++(?:[ ()./-]{1,2}[0-9]++\b)++[^\s"<>]*|[^\s"<>]+"""
+)
+_CASED_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F\s]+")
+_SEPARATOR = re.compile(r"[\s\"<>:=]")
+_OPENING, _CLOSING = "'`([{‘“«:=,;", "'`)]}’”».,:;!?"
+
 Span = tuple[str, int, int]
 
 
@@ -49,12 +57,53 @@ def rule_spans(text: str) -> list[Span]:
 
 def other_identifiers(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
     """The start and end of whatever looks like an identifier and touches none of ``spans``."""
+    return apart_from(spans, (match.span() for match in _IDENTIFIER.finditer(text)))
+
+
+def apart_from(spans: list[Span], places: Iterator[tuple]) -> Iterator[tuple]:
+    """The ``places``, which open with a start and an end, that overlap none of ``spans``."""
     spans = sorted(spans, key=lambda span: span[1])
     starts = [start for _, start, _ in spans]
     reach = [0, *accumulate((end for _, _, end in spans), max)]
-    for match in _IDENTIFIER.finditer(text):
-        if reach[bisect_left(starts, match.end())] <= match.start():
-            yield match.span()
+    return (place for place in places if reach[bisect_left(starts, place[1])] <= place[0])
+
+
+def cued_values(text: str, is_wanted: Callable[[str], bool]) -> Iterator[tuple[int, int, str]]:
+    """The start, end and pattern of what stands beside a wanted pattern, in any shape or length.
+
+    Values that :func:`other_identifiers` finds whole are left to it.
+    """
+    words = [match.span() for match in _CASED_WORD.finditer(text)]
+    lowered = [text[start:end].lower() for start, end in words]
+    runs = [match.span() for match in _RUN.finditer(text)]
+
+    def run_of(word: int) -> tuple[int, int]:
+        return runs[bisect_right(runs, (words[word][0], len(text))) - 1]
+
+    def is_apart(word: int) -> bool:
+        return bool(_SEPARATOR.search(text, words[word - 1][1], words[word][0]))
+
+    found = []
+    for size in range(1, CUE_WORDS + 1):
+        for first in range(len(words) - size + 1):
+            after, cue = first + size, " ".join(lowered[first : first + size])
+            if after < len(words) and is_wanted(f"{cue} _") and is_apart(after):
+                start, end = run_of(after)
+                found.append((*_trimmed(text, max(start, words[after - 1][1]), end), f"{cue} _"))
+            if first and is_wanted(f"_ {cue}") and is_apart(first):
+                start, end = run_of(first - 1)
+                found.append((*_trimmed(text, start, min(end, words[first][0])), f"_ {cue}"))
+    for start, end, pattern in found:
+        if _CASED_WORD.search(_IDENTIFIER.sub("", text[start:end], count=1)):
+            yield start, end, pattern
+
+
+def known_values(text: str, is_wanted: Callable[[str], bool]) -> Iterator[tuple[int, int, str]]:
+    """The start, end and text of every wanted value that stands on its own."""
+    for match in _RUN.finditer(text):
+        start, end = _trimmed(text, *match.span())
+        if is_wanted(text[start:end]):
+            yield start, end, text[start:end]
 
 
 def looks_like_key(value: str) -> bool:
@@ -74,6 +123,13 @@ def patterns_around(text: str, start: int, end: int) -> list[str]:
     ]
 
 
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """A span without the punctuation around it. A bracket that closes within it stays."""
+    run = text[start:end].rstrip(_CLOSING)
+    value = run.lstrip(_OPENING.replace("(", "") if ")" in run else _OPENING)
+    return start + len(run) - len(value), start + len(run)
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain first, and then look back for its mailbox."""
     earliest = 0

@@ -52,6 +52,7 @@ def test_long_runs_are_scanned_in_linear_time():
     for unit in ["a", "1", "a@", "@a.b@", "1.", "+1 ", "_-"]:
         text = unit * 100_000
         list(pii_rules.other_identifiers(text, pii_rules.rule_spans(text)))
+        list(pii_rules.known_values(text, bool))
     assert pii_rules.rule_spans("0" * 9000 + ".1.1.1") == [("ip", 0, 9006)]
     assert time.process_time() - started < 10
 
@@ -79,6 +80,29 @@ def test_patterns_discover_unseen_identifiers_and_leave_others_alone(spark):
     assert learnt == {("email_like", value): 2 for value in expected}
 
 
+def test_believed_patterns_extract_values_of_any_shape(spark):
+    # These passwords, numbers and keys are made up for the test.
+    generator = random.Random(1)
+    keys = ["".join(generator.sample("0123456789abcdef", 16)) for _ in range(12)]
+    teaching = [f"password {key}" for key in keys]
+    teaching += [f"call me +1 555 010 00{n:02} tonight" for n in range(12)] + ["it is so"] * 9
+    expected = {
+        "My Password: Swordfish.": ["Swordfish"],
+        "İ said (Swordfish) again": ["Swordfish"],
+        "password=xyzzy": ["xyzzy"],
+        "password abc123def/GHI+jkl/9== then": ["abc123def/GHI+jkl/9=="],
+        "call me 555 123 4567, please": ["555 123 4567"],
+        "try (555) 765 4321 tonight": ["(555) 765 4321"],
+        "a password is needed": [],
+        "room 555 000 1111": [],
+    }
+    texts = [*expected, *teaching]
+    found = dict(find_personal_data(documents(spark, list(enumerate(texts)))).collect())
+    values = {text: [text[s.start : s.end] for s in found[n]] for n, text in enumerate(texts)}
+    assert {text: values[text] for text in expected} == expected
+    assert [len(values[text]) for text in teaching] == [1] * 24 + [0] * 9
+
+
 def test_confidence_falls_with_each_step_from_the_seeds(spark):
     docs = documents(spark, planted())
     mentions = find_mentions(docs)
