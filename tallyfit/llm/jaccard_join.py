@@ -117,19 +117,25 @@ def _links(
     block_room = block_texts * SHINGLES_PER_TEXT
     visits = _visits(texts, forest)
     plans = _plans(texts, visits, forest)
+    beyond = plans.where(F.col("depth") < forest.min_depth)
+    if not beyond.isEmpty():
+        visits = visits.unionByName(_shallow_visits(texts, beyond, forest))
+        plans = _plans(texts, visits, forest)
     cliques = _cliques(plans, rows, ngram, forest, block_room)
     routed = texts.join(_routes(visits, plans, cliques, block_room), "text_id")
     return _verified(routed, rows, ngram, forest).unionByName(links_within(cliques))
 
 
+def _leaves(texts: DataFrame, forest: Forest) -> DataFrame:
+    """The ``path`` through each ``tree`` of every text that has words."""
+    paths = F.posexplode(forest.paths(F.col("signature"))).alias("tree", "path")
+    return texts.where("n_shingles > 0").select("text_id", paths)
+
+
 def _visits(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each ``node`` that a text shares, with its ``level`` and its first text as ``home``."""
     tree, path = F.col("tree"), F.col("path")
-    leaves = (
-        texts.where("n_shingles > 0")
-        .select("text_id", F.posexplode(forest.paths(F.col("signature"))).alias("tree", "path"))
-        .withColumn("top", node_id(tree, path, F.lit(forest.min_depth)))
-    )
+    leaves = _leaves(texts, forest).withColumn("top", node_id(tree, path, F.lit(forest.min_depth)))
     forks = leaves.groupBy("top").count().where("count > 1").select("top")
     leaves = materialize(join_back(leaves, forks, "top", how="left_semi").drop("top"), "leaves")
     visits = leaves.withColumn("level", F.explode(F.lit(forest.depths))).select(
@@ -139,6 +145,19 @@ def _visits(texts: DataFrame, forest: Forest) -> DataFrame:
     return materialize(join_back(visits, nodes.where("n > 1"), "node"), "visits")
 
 
+def _shallow_visits(texts: DataFrame, askers: DataFrame, forest: Forest) -> DataFrame:
+    """All visits to the nodes above ``min_depth`` that ``askers`` go to. They change no crowd."""
+    levels = [row.depth for row in askers.select("depth").distinct().collect()]
+    node = node_id(F.col("tree"), F.col("path"), F.col("level")).alias("node")
+    asking = _leaves(texts.join(askers, "text_id", "left_semi"), forest)
+    asked = asking.join(askers.select("text_id", F.col("depth").alias("level")), "text_id")
+    visits = _leaves(texts, forest).withColumn("level", F.explode(F.lit(levels)))
+    visits = visits.select("text_id", "level", node)
+    visits = join_back(visits, asked.select(node).distinct(), "node", how="left_semi")
+    uncounted = {"n": F.lit(None).cast("bigint"), "home": F.col("text_id")}
+    return materialize(visits.withColumns(uncounted), "visits")
+
+
 def _plans(texts: DataFrame, visits: DataFrame, forest: Forest) -> DataFrame:
     """Each text that has neighbours, with its ``depth``, ``crowd`` and the ``room`` it needs."""
     neighbours = {

@@ -17,9 +17,10 @@ class Forest:
     """A text is a leaf in each of ``n_trees`` tries, at the end of a path of MinHash labels.
 
     Its candidates are the leaves that share a prefix of its path in some tree. Every text shortens
-    its prefixes, down to ``min_depth``, until the chance of finding *all* its partners of
-    similarity ``threshold`` is at least ``recall``. A text among many neighbours has more links
-    to lose, and so goes further than a lonely one.
+    its prefixes until the chance of finding *all* its partners of similarity ``threshold`` is at
+    least ``recall``. A text among many neighbours has more links to lose, and so goes further than
+    a lonely one. Its partners are estimated from its fullest node. Nodes are counted down to
+    ``min_depth``, and the count there decides how far beyond that a text goes.
     """
 
     threshold: float = 0.8
@@ -48,7 +49,13 @@ class Forest:
             F.when(neighbours[depth] * self.miss_chance(depth) <= 1 - self.recall, depth)
             for depth in self.depths
         ]
-        return F.coalesce(*enough, F.lit(self.min_depth))
+        # A node holds only this share of the partners that are right at the threshold.
+        partners = neighbours[self.min_depth] / self.threshold**self.min_depth
+        enough += [
+            F.when(partners * self.miss_chance(depth) <= 1 - self.recall, depth)
+            for depth in range(self.min_depth - 1, 0, -1)
+        ]
+        return F.coalesce(*enough, F.lit(0))
 
     def paths(self, signature: Column) -> Column:
         """A signature cut into its path through each tree."""

@@ -117,14 +117,24 @@ def test_no_documents_give_no_rows(spark):
 
 def test_prefixes_shorten_with_the_number_of_neighbours(spark):
     forest = Forest()
-    crowds = small_table(spark, [(1,), (10,), (10_000,)], "n int")
+    crowds = small_table(spark, [(1,), (10,), (300,), (10_000,), (10**6,), (10**9,)], "n int")
     depths = crowds.select(forest.sufficient_depth(dict.fromkeys(forest.depths, F.col("n"))))
-    assert [row[0] for row in depths.collect()] == [6, 5, 4]
+    assert [row[0] for row in depths.collect()] == [6, 5, 4, 3, 2, 1]
     assert Forest(recall=0.9).depths[0] > forest.depths[0]
     with pytest.raises(ValueError):
         Forest(threshold=0.3)
 
 
+def test_a_text_with_many_partners_at_the_threshold_finds_them_all(spark, many_partitions):
+    # With so few trees, prefixes of ``min_depth`` miss one such link in eight.
+    forest = Forest(recall=0.85, n_trees=4)
+    shared = [f"n{n}" for n in range(40)]
+    texts = [shared, *(shared + [f"x{n}y{m}" for m in range(10)] for n in range(300))]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = jaccard_join(docs, 1, forest, block_texts=64).collect()
+    assert Counter((row.class_id, row.n_links) for row in found) == {(0, 300): 1, (0, 1): 300}
+
+
 def test_recall_at_the_threshold_is_as_predicted_at_every_depth():
     forest, n_pairs = Forest(recall=0.9), 2000
     pool = np.random.default_rng(0).integers(2**64, size=(n_pairs, 50), dtype=np.uint64)
