@@ -9,12 +9,13 @@ A large bucket of the index is verified as a grid of bounded tiles. Where even t
 much, as for lines made from one template, the shared segment is cut out and the rest joined again.
 
 Longer lines are allowed more edits, and meet by the segments that :mod:`tallyfit.llm.pivots` picks.
-Their buckets are verified in the same tiles, but never joined again.
+Their buckets are verified in the same tiles, but never joined again. A large corpus is joined in
+bands of line lengths, each of which frees its scratch space before the next begins.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,12 +27,23 @@ from tallyfit.llm.arrays import Batches, by_size, rows_of
 from tallyfit.llm.documents import doc_key, keyed, whole_text
 from tallyfit.llm.edit_distance import CountFilter, EditLimit, ParityFilter
 from tallyfit.llm.pivots import candidate_buckets
-from tallyfit.operators.joins import join_back
+from tallyfit.operators.joins import join_back, sieved
+from tallyfit.session import default_settings
 from tallyfit.sources.scratch import materialize, materialize_only
 
 BATCH_BYTES = 4 * 2**20
 FEW_LINES = 4
 
+# Neighbouring bands overlap by the limit, so they are few, and begin at powers of this step only.
+MAX_BANDS, BAND_STEP = 4, 1.25
+
+# Each file of lines is ordered by length, and short pages let a band skip the lines of the others.
+LINE_TABLE_SETTINGS = {
+    "parquet.page.row.count.limit": "1024",
+    "parquet.compression.codec.zstd.level": "1",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -40,11 +52,13 @@ class Tiling:
     A tile holds about ``size`` characters of a bucket's index and as many of its probes. A bucket
     whose index would take more than ``max_rows`` rows of tiles is joined again instead. Long lines
     are listed in pairs only where a segment brings ``max_partners`` of them together at most.
+    Beyond ``band_size`` characters, they are joined in several bands of lengths.
     """
 
     size: int = 2**21
     max_rows: int = 16
     max_partners: int = 64
+    band_size: int = 2**28
 
 
 def dedupe_lines(
@@ -109,9 +123,13 @@ def _cleaned(docs: DataFrame, limit: EditLimit, min_length: int, tiling: Tiling)
 
 def _kept_lines(docs: DataFrame, limit: EditLimit, min_length: int, tiling: Tiling) -> DataFrame:
     """For each ``doc_key``, the numbers of those of its non-blank lines that are ``kept``."""
-    lines = materialize(_first_occurrences(docs), "lines")
-    long_lines = lines.where(F.col("length") >= min_length)
-    repeats = materialize(_near_repeats(long_lines, limit, tiling), "repeats")
+    with default_settings(docs.sparkSession, LINE_TABLE_SETTINGS):
+        lines = materialize(_first_occurrences(docs), "lines")
+    repeats = lines.select("line_id").limit(0)
+    if limit.max_edits:
+        for n, band in enumerate(_bands(lines.where(F.col("length") >= min_length), limit, tiling)):
+            find = partial(_near_repeats, band, limit, tiling, has_short_lines=n == 0)
+            repeats = repeats.union(materialize_only(find, "repeats"))
     kept = lines.join(repeats, "line_id", "left_anti")
     return kept.groupBy("doc_key").agg(F.collect_list("number").alias("kept"))
 
@@ -123,12 +141,35 @@ def _first_occurrences(docs: DataFrame) -> DataFrame:
         .select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(~_is_blank(F.col("line")))
     )
-    # The leading hash lets the sort behind the aggregate compare numbers instead of lines.
-    firsts = lines.groupBy(F.xxhash64("line"), "line").agg(
+    # The sort behind the aggregate compares this number instead of lines, and so orders by length.
+    leading = F.shiftleft(F.length("line").cast("bigint"), 32)
+    leading += F.shiftrightunsigned(F.xxhash64("line"), 32)
+    firsts = lines.groupBy(leading.alias("leading"), "line").agg(
         F.min(F.struct("doc_id", "doc_key", "number")).alias("first")
     )
     line_id = F.monotonically_increasing_id().alias("line_id")
-    return firsts.select(line_id, "first.*", F.length("line").alias("length"), "line")
+    length = F.shiftright("leading", 32).cast("int").alias("length")
+    return firsts.select(line_id, "first.*", length, "line")
+
+
+def _bands(lines: DataFrame, limit: EditLimit, tiling: Tiling) -> Iterator[DataFrame]:
+    """The lines in bands of about equal size, such that any two close lines share one.
+
+    Lines whose limit hasn't grown are in the first band only.
+    """
+    length = F.col("length")
+    steps = lines.where(length >= limit.grows_at).groupBy(F.floor(F.log(BAND_STEP, length)))
+    steps = sorted(steps.agg(F.min(length), F.sum(length)).collect())
+    total = sum(size for _, _, size in steps)
+    n_bands = min(MAX_BANDS, -(-total // tiling.band_size))
+    current = start = passed = 0
+    for _, shortest, size in steps:
+        band = (passed + size // 2) * n_bands // total
+        if passed and band > current:
+            yield lines.where(length.between(start, shortest - 1 + limit.of(shortest - 1)))
+            start = shortest
+        current, passed = band, passed + size
+    yield lines.where(length >= start)
 
 
 def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
@@ -256,10 +297,10 @@ def _tiles(lines: DataFrame, max_edits: int, tiling: Tiling) -> Iterator[DataFra
         entries = materialize(_remainders(crowded, max_edits), "entries")
 
 
-def _near_repeats(lines: DataFrame, limit: EditLimit, tiling: Tiling) -> DataFrame:
+def _near_repeats(
+    lines: DataFrame, limit: EditLimit, tiling: Tiling, has_short_lines: bool
+) -> DataFrame:
     """The ``line_id`` of every distinct line that is close to an earlier one, at least once."""
-    if not limit.max_edits:
-        return lines.select("line_id").limit(0)
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         repeats: set[int] = set()
@@ -270,11 +311,13 @@ def _near_repeats(lines: DataFrame, limit: EditLimit, tiling: Tiling) -> DataFra
             _mark_repeats(distinct, indexed, limit, repeats)
         yield pa.record_batch({"line_id": pa.array(repeats, pa.int64())})
 
-    short = lines.where(F.col("length") < limit.grows_at + limit.max_edits)
-    long_tiles = _pivot_tiles(lines.where(F.col("length") >= limit.grows_at), limit, tiling)
+    tiles = _pivot_tiles(lines.where(F.col("length") >= limit.grows_at), limit, tiling)
+    if has_short_lines:
+        short = lines.where(F.col("length") < limit.grows_at + limit.max_edits)
+        tiles = reduce(DataFrame.union, _tiles(short, limit.max_edits, tiling), tiles)
+    tiles = materialize(tiles, "tiles")
     return (
-        reduce(DataFrame.union, _tiles(short, limit.max_edits, tiling), long_tiles)
-        .join(lines, "line_id")
+        tiles.join(sieved(lines, tiles, "line_id"), "line_id")
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "doc_id", "doc_key", "number")
         .select("bucket", "tile", "line_id", "indexed", "line")

@@ -8,6 +8,9 @@ from tallyfit.sources.scratch import materialize
 # A million rows of a few numbers and a name take 100 to 200 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A sieve of this many 64-bit words lets 2% of other keys pass when it holds a million.
+SIEVE_WORDS = 2**18
+
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if they are few, so that the other side needn't move.
@@ -17,6 +20,22 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is among those of ``wanted``, and few others, without a shuffle.
+
+    It spares an inner join from moving rows that find no partner; a semi join gains nothing, since
+    Spark moves it ahead of the sieve. The keys, of one type on both sides, are broadcast as a Bloom
+    filter of bounded size, which lets more rows pass as it fills.
+    """
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    slot = {"_word": hashed.bitwiseAND(SIEVE_WORDS - 1), "_bits": first.bitwiseOR(second)}
+    sieve = wanted.withColumns(slot).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    passing = rows.withColumns(slot).join(F.broadcast(sieve), "_word")
+    return passing.where("(_set & _bits) = _bits").drop("_word", "_bits", "_set")
+
+
 def join_back(rows: DataFrame, figures: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, of which any share may have one key, with ``figures`` aggregated per key.
 
