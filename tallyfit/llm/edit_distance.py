@@ -23,6 +23,11 @@ class EditLimit:
         grown = (2 * length * self.max_edits + self.per_length) // (2 * self.per_length)
         return max(self.max_edits, grown)
 
+    def of_each(self, lengths: np.ndarray) -> np.ndarray:
+        """:meth:`of` for many lengths."""
+        grown = (2 * lengths * self.max_edits + self.per_length) // (2 * self.per_length)
+        return np.maximum(self.max_edits, grown)
+
     @property
     def grows_at(self) -> int:
         """The first length whose limit is above ``max_edits``, which must not be 0."""

@@ -262,7 +262,6 @@ def _placed(met: DataFrame) -> DataFrame:
 def _pivot_tiles(lines: DataFrame, limit: EditLimit, tiling: Tiling) -> DataFrame:
     """Each long line's ``line_id`` with every ``bucket`` and ``tile`` it is verified in."""
     lengths = lines.select("line_id", F.col("length").alias("line_length"))
-    lines = lines.withColumn("place", F.struct("doc_id", "doc_key", "number"))
     met = candidate_buckets(lines, limit, tiling.max_partners).join(lengths, "line_id")
     met = materialize(met, "meetings")
     return _placed(join_back(met, met.groupBy("bucket").agg(*_grid(tiling)), "bucket"))

@@ -5,12 +5,14 @@ any start, and are ranked by their content alone (Deng, Li and Feng, 2014). A li
 segments up to a rank at which more of them than its limit are disjoint: its pivots. Of two close
 lines, the one that stopped at the lower rank has a pivot that no edit touched, and the other has
 posted that segment too. So no close pair is missed, whatever the ranking.
+
+Some such pivot has no more edits on either side of it than it has pivots there (Li, Deng, Wang and
+Feng, 2011). So it meets only postings with nearly as many characters before and after them, which
+rules out most of the chance meetings that grow with the square of the corpus.
 """
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -33,7 +35,7 @@ from tallyfit.operators.joins import join_back
 from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize
 
-BATCH_BYTES = 2**21
+BATCH_BYTES, HASHED_BYTES = 2**22, 2**18
 SHARD_CHARACTERS = 2**22
 PAIRS_AT_ONCE = 2**20
 
@@ -42,108 +44,98 @@ SAMPLE_LINES, SAMPLE_LENGTH, COMMON_BITS = 2**15, 2**9, 24
 RANK_BITS = 6
 RANK_CUTOFFS = (9, 11, 13, 16, 20, 30, 64, 76, 96, 128)
 
-# From its high bits down, a posting has 24 of the segment's hash, 8 of the line's length class,
-# 8 of the segment's relative place, one that marks a pivot, and the low bits of the line's id.
-POSTING_BYTES, ID_BITS = 7, 15
-
-VOTES_NEEDED = 2
-MATCHES = ["bucket", "line_id", "votes", "crowded"]
-
-
-@dataclass(frozen=True)
-class LengthClasses:
-    """256 classes of the lengths whose limit has grown. The last has no upper end."""
+# From its high bits down, a posting has 24 of the segment's hash, the classes of the numbers of
+# characters before and after it, its turn among the pivots or else 0, and the line id's low bits.
+SIDE_BITS, TURN_BITS, ID_BITS = 10, 4, 15
+AFTER_SHIFT = TURN_BITS + ID_BITS
+KEY_SHIFT = SIDE_BITS + AFTER_SHIFT
+N_TURNS = 2**TURN_BITS - 1
 
-    limit: EditLimit
+# The classes are single numbers at first, and widen by under 1% each. The last has no upper end.
+CLASS_STARTS = (128 * np.expm1(np.arange(2**SIDE_BITS) / 128)).astype(np.int64)
+CLASS_ENDS = np.append(CLASS_STARTS[1:] - 1, 2**31)
+_CLASSES = np.repeat(np.arange(2**SIDE_BITS), np.append(np.diff(CLASS_STARTS), 1))
+CLASSES_PER_CROWD = 32
 
-    @cached_property
-    def starts(self) -> np.ndarray:
-        return (self.limit.grows_at * 1.02 ** np.arange(256)).astype(np.int64)
-
-    @property
-    def segment_size(self) -> int:
-        """A size of which every line holds as many disjoint segments as it needs pivots."""
-        edits = self.limit.max_edits
-        return (2 * edits + 1) * self.limit.per_length // (2 * edits * (edits + 2))
-
-    @cached_property
-    def n_untouched(self) -> np.ndarray:
-        """Pivots beyond the limit. Where a second has room, it rules out chance meetings."""
-        return np.where(self.starts >= 4 * self.limit.per_length, VOTES_NEEDED, 1)
-
-    def of(self, lengths: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.starts, lengths, "right") - 1
-
-    def reach(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per class, the lowest and highest of a close line, and how far a place can move."""
-        limits = np.array([self.limit.of(start) for start in self.starts.tolist()])
-        shortest = np.maximum(self.starts - limits, self.starts[0])
-        highest = np.append(self.of(self.starts[1:] - 1 + limits[1:]), 255)
-        drift = np.ceil(256 * (self.limit.max_edits / self.limit.per_length + 0.5 / shortest))
-        return self.of(shortest), highest, drift
+VOTES_NEEDED = 2
+MATCHES = ["bucket", "line_id", "votes"]
 
 
 def candidate_buckets(lines: DataFrame, limit: EditLimit, max_partners: int) -> DataFrame:
     """Each ``line_id`` by ``bucket``. Close lines share a bucket in which one is ``indexed``.
 
-    All ``lines`` are ``limit.grows_at`` long at least, and their ``place`` orders them. A pivot
-    that meets more than ``max_partners`` postings is not paired with them; their lines are gathered
-    in a crowd instead.
+    All ``lines`` are ``limit.grows_at`` long at least. A pivot that meets more than
+    ``max_partners`` postings is not paired with them; their lines are gathered in a crowd instead.
     """
-    classes = LengthClasses(limit)
     n_characters = lines.agg(F.sum("length")).first()[0] or 0
     n_shards = max(shuffle_partitions(lines.sparkSession), n_characters // SHARD_CHARACTERS)
-    bitmap = _common_segments(lines, classes.segment_size)
+    bitmap = _common_segments(lines, _segment_size(limit))
     shared = lines.sparkSession.sparkContext.broadcast(bitmap)
 
     def post(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "line", BATCH_BYTES):
             changes = 1 + np.flatnonzero(np.diff(batch["line_id"].to_numpy() >> ID_BITS))
             for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
-                yield _postings(batch[start:stop], classes, shared.value, n_shards)
+                yield _postings(batch[start:stop], limit, shared.value, n_shards)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _matches(pa.Table.from_batches(batches), classes, max_partners)
+        yield from _matches(pa.Table.from_batches(batches), limit, max_partners)
 
     matches = (
         lines.select("line_id", "line")
         .mapInArrow(post, "shard bigint, base_id bigint, postings binary")
         .groupBy("shard")
-        .applyInArrow(match, "bucket bigint, line_id bigint, votes bigint, crowded boolean")
+        .applyInArrow(match, "bucket bigint, line_id bigint, votes bigint")
+        .groupBy("bucket", "line_id")
+        .agg(F.sum("votes").alias("votes"))
+        .where(f"bucket < 0 OR votes >= {VOTES_NEEDED}")
     )
-    matches = materialize(matches, "matches")
-    pairs = _pairs(matches.where("NOT crowded"), lines)
-    return pairs.unionByName(_crowds(matches.where("crowded")))
-
-
-def _pairs(matches: DataFrame, lines: DataFrame) -> DataFrame:
-    """A bucket for each line, with the earlier ones that share enough pivots with it."""
-    votes = matches.groupBy("bucket", "line_id").agg(F.sum("votes").alias("votes"))
-    members = (
-        votes.where(F.col("votes") >= VOTES_NEEDED)
-        .select(F.sort_array(F.array("bucket", "line_id")).alias("pair"))
-        .select("pair", F.explode("pair").alias("line_id"))
-        .join(lines.select("line_id", "place"), "line_id")
-        .groupBy("pair")
-        .agg(F.max_by("line_id", "place").alias("bucket"))
-        .select("bucket", F.explode("pair").alias("line_id"))
-    )
-    return members.distinct().withColumn("indexed", F.col("bucket") == F.col("line_id"))
+    return _gathered(materialize(matches, "matches"))
 
 
-def _crowds(members: DataFrame) -> DataFrame:
-    """Index each line in one crowd, however many of its pivots are crowded, and visit it there.
+def _gathered(matches: DataFrame) -> DataFrame:
+    """Index each line once, at the first line its pivots lead to, and let its partners visit it.
 
-    Crowds get negative numbers, which keeps them apart from the buckets of single lines.
+    Near copies mostly choose the same line, so their texts travel once or twice, not once per pair.
     """
-    pivots = members.where("votes > 0")
-    homes = pivots.groupBy("bucket").agg(F.min("line_id").alias("home"))
-    crowds = join_back(pivots, homes, "bucket").groupBy("line_id")
-    crowds = materialize(crowds.agg((-1 - F.min("home")).alias("own")), "crowds")
-    routes = pivots.join(crowds, "line_id").select("bucket", F.col("own").alias("crowd"))
-    visits = join_back(members, routes.distinct(), "bucket").select("crowd", "line_id").distinct()
-    return visits.join(crowds, "line_id", "left").select(
-        F.col("crowd").alias("bucket"), "line_id", F.expr("crowd <=> own").alias("indexed")
+    bucket, line_id, is_pair = F.col("bucket"), F.col("line_id"), F.col("bucket") >= 0
+    pivots = matches.where("votes > 0").select(
+        "bucket",
+        F.when(is_pair, bucket).otherwise(line_id).alias("line_id"),
+        F.when(is_pair, F.least(bucket, line_id)).otherwise(-1 - bucket).alias("home"),
+    )
+    hosts = pivots.groupBy("line_id").agg(
+        F.min("home").alias("home"), F.collect_set("bucket").alias("buckets")
+    )
+    hosts = materialize(hosts, "hosts")
+    routes = hosts.select("home", F.explode("buckets").alias("bucket")).distinct()
+    visits = join_back(matches, routes, "bucket").select("home", "line_id", F.lit(False))
+    members = hosts.select("home", "line_id", F.lit(True)).union(visits)
+    members = members.toDF("bucket", "line_id", "indexed").groupBy("bucket", "line_id")
+    return members.agg(F.max("indexed").alias("indexed"))
+
+
+def _segment_size(limit: EditLimit) -> int:
+    """A size of which every line holds as many disjoint segments as it needs pivots."""
+    edits = limit.max_edits
+    return (2 * edits + 1) * limit.per_length // (2 * edits * (edits + 2))
+
+
+def _n_untouched(lengths: np.ndarray, limit: EditLimit) -> np.ndarray:
+    """Pivots beyond the limit. Where a second has room, it rules out chance meetings."""
+    return np.where(lengths >= 4 * limit.per_length, VOTES_NEEDED, 1)
+
+
+def _class_of(n_characters: np.ndarray) -> np.ndarray:
+    return _CLASSES.take(n_characters, mode="clip")
+
+
+def _reach(side: np.ndarray, n_pivots: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest class that a ``side`` can turn into, by an edit per pivot in it."""
+    fewest, most = CLASS_STARTS[side], CLASS_ENDS[side]
+    return (
+        _class_of(fewest - np.minimum(n_pivots, fewest // size)),
+        _class_of(most + np.minimum(n_pivots, most // size)),
     )
 
 
@@ -165,7 +157,7 @@ def _common_segments(lines: DataFrame, size: int) -> np.ndarray:
 
     def mark(batches: Batches) -> Iterator[pa.RecordBatch]:
         found = [np.empty(0, np.uint32)]
-        for batch in by_size(batches, "line", BATCH_BYTES):
+        for batch in by_size(batches, "line", HASHED_BYTES):
             hashes, _, overhanging = _segment_hashes(batch["line"], size)
             found.append(np.delete((hashes >> 32).astype(np.uint32), overhanging))
         seen, common = np.sort(np.concatenate(found)), np.zeros(2**COMMON_BITS, bool)
@@ -205,86 +197,129 @@ def _choose(
     return posted, is_pivot[posted]
 
 
-def _postings(
-    batch: pa.RecordBatch, classes: LengthClasses, common: np.ndarray, n_shards: int
-) -> pa.RecordBatch:
-    """The packed postings per shard, of lines whose ids differ only in their low bits."""
-    hashes, offsets, overhanging = _segment_hashes(batch["line"], classes.segment_size)
+def _packed(
+    batch: pa.RecordBatch, limit: EditLimit, common: np.ndarray, n_shards: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The postings of some lines, and the shard of each."""
+    size = _segment_size(limit)
+    hashes, offsets, overhanging = _segment_hashes(batch["line"], size)
     slots = (hashes >> (64 - COMMON_BITS)).view(np.int64)
     low = slots.astype(np.uint8)
     slots >>= 3
     ranks = (low & (2**RANK_BITS - 1)) | (common.take(slots) >> (low & 7) & 1) << RANK_BITS
     ranks[overhanging] = RANK_CUTOFFS[-1]
 
-    lengths, line_ids = np.diff(offsets), batch["line_id"].to_numpy()
-    own = classes.of(lengths)
-    n_pivots = classes.n_untouched[own] + [classes.limit.of(n) for n in lengths.tolist()]
-    posted, is_pivot = _choose(ranks, offsets, n_pivots, classes.segment_size)
+    lengths = np.diff(offsets)
+    n_pivots = limit.of_each(lengths) + _n_untouched(lengths, limit)
+    posted, is_pivot = _choose(ranks, offsets, n_pivots, size)
     counts = np.diff(np.searchsorted(posted, offsets))
-    places = (posted - np.repeat(offsets[:-1], counts)) * 256 // np.repeat(lengths, counts)
-    keys = (mix(hashes[posted]) >> 1).view(np.int64)
-    packed = np.repeat(own << 24 | line_ids % 2**ID_BITS, counts)
-    packed |= (keys & (2**24 - 1)) << 32 | places << 16 | is_pivot.astype(np.int64) << ID_BITS
+    keys = (mix(hashes[posted]) >> 8).view(np.int64)
+    packed = np.repeat(batch["line_id"].to_numpy() % 2**ID_BITS, counts)
+    packed |= (keys & (2**24 - 1)) << (KEY_SHIFT + SIDE_BITS)
+    packed |= _class_of(posted - np.repeat(offsets[:-1], counts)) << KEY_SHIFT
+    packed |= _class_of(np.repeat(offsets[1:] - size, counts) - posted) << AFTER_SHIFT
+    turns = 1 + ranges(0, n_pivots) * N_TURNS // np.repeat(n_pivots, n_pivots)
+    packed[np.flatnonzero(is_pivot)] |= turns << ID_BITS
+    return packed, ((keys >> 24) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
+
 
-    shards = ((keys >> 24) % n_shards).astype(np.min_scalar_type(n_shards))
+def _postings(
+    batch: pa.RecordBatch, limit: EditLimit, common: np.ndarray, n_shards: int
+) -> pa.RecordBatch:
+    """The packed postings per shard, of lines whose ids differ only in their low bits."""
+    parts = by_size([batch], "line", HASHED_BYTES)
+    each = [_packed(part, limit, common, n_shards) for part in parts]
+    packed, shards = map(np.concatenate, zip(*each, strict=True))
     packed = packed[np.argsort(shards, kind="stable")].astype("<i8", copy=False)
-    data = packed.view(np.uint8).reshape(-1, 8)[:, :POSTING_BYTES].ravel()
-    sizes = np.bincount(shards) * POSTING_BYTES
+    sizes = np.bincount(shards)
     used = np.flatnonzero(sizes)
-    base_ids = np.full(len(used), line_ids[0] >> ID_BITS << ID_BITS)
-    postings = binary_array(data, offsets_of(sizes[used]))
+    base_ids = np.full(len(used), batch["line_id"][0].as_py() >> ID_BITS << ID_BITS)
+    postings = binary_array(packed, offsets_of(sizes[used]))
     return pa.record_batch({"shard": used, "base_id": base_ids, "postings": postings})
 
 
-def _matches(
-    shard: pa.Table, classes: LengthClasses, max_partners: int
-) -> Iterator[pa.RecordBatch]:
-    """What the pivots of a shard meet, as ``MATCHES``.
+def _with_neighbours(shard: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The postings that may meet another, ordered by segment and place, and their lines' ids."""
+    data, offsets = flat_bytes(shard["postings"].combine_chunks())
+    packed, classes = data.view("<i8"), np.arange(2**SIDE_BITS)
+    ranked = np.sort(packed >> KEY_SHIFT << KEY_SHIFT | np.arange(len(packed)))
+    gap = np.abs(_reach(classes, CLASS_ENDS, size) - classes).max()
+    near = np.diff(ranked >> KEY_SHIFT) <= gap
+    order = ranked[np.append(near, False) | np.append(False, near)] & (2**KEY_SHIFT - 1)
+    base_ids = np.repeat(shard["base_id"].to_numpy(), np.diff(offsets) // packed.itemsize)
+    packed = packed[order]
+    return packed, base_ids[order] + packed % 2**ID_BITS
+
+
+def _fitting(windows: np.ndarray, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of each window with that of every posting in it, a bounded part at a time.
 
-    A pair has the pivot's line as its ``bucket``. A ``crowded`` bucket stands for a segment and a
-    band of lengths, and lists the lines that posted it, with ``votes`` where it is their pivot.
+    A window is a column: its first posting, its number of them, and the lowest and highest value.
     """
-    data, offsets = flat_bytes(shard["postings"].combine_chunks())
-    padded = np.append(data, np.uint8(0))
-    packed = np.ndarray(len(data) // POSTING_BYTES, "<u8", padded, strides=POSTING_BYTES)
-    ranked = np.sort(packed >> 24 << 32 | np.arange(len(packed), dtype=np.uint64))
-    keys, order = (ranked >> 32).view(np.int64), (ranked & (2**32 - 1)).view(np.int64)
-
-    lowest, highest, drift = classes.reach()
-    gap = max((highest - np.arange(256)).max(), (np.arange(256) - lowest).max())
-    near = np.diff(keys) <= gap
-    has_neighbour = np.flatnonzero(np.append(near, False) | np.append(False, near))
-    keys, order = keys[has_neighbour], order[has_neighbour]
-    packed = packed[order].astype(np.int64)
-    base_ids = np.repeat(shard["base_id"].to_numpy(), np.diff(offsets) // POSTING_BYTES)
-    line_ids, places = base_ids[order] + packed % 2**ID_BITS, packed >> 16 & 255
-
-    pivots, own = np.flatnonzero(packed >> ID_BITS & 1), keys & 255
-    firsts = np.searchsorted(keys, (keys - own + lowest[own])[pivots])
-    stops = np.searchsorted(keys, (keys - own + highest[own])[pivots], "right")
-    crowded = stops - firsts > max_partners
-    sizes = np.where(crowded, 0, stops - firsts)
+    firsts, sizes, lowest, highest = windows
     for part in slices_of_size(sizes, PAIRS_AT_ONCE):
-        pivot, other = np.repeat(pivots[part], sizes[part]), ranges(firsts[part], sizes[part])
-        fits = np.abs(places[pivot] - places[other]) <= drift[own[pivot]]
-        fits &= line_ids[pivot] != line_ids[other]
-        pivot, other = pivot[fits], other[fits]
-        votes = VOTES_NEEDED // classes.n_untouched[own[pivot]]
-        found = [line_ids[pivot], line_ids[other], votes, np.zeros(len(pivot), bool)]
-        yield from _summed(pa.table(found, MATCHES))
-
-    pivots, firsts, stops = pivots[crowded], firsts[crowded], stops[crowded]
-    bands, begins, n_pivots = np.unique(keys[pivots] >> 4, return_index=True, return_counts=True)
-    buckets = shard["shard"][0].as_py() << 28 | bands
-    sizes = stops[begins + n_pivots - 1] - firsts[begins]
-    members = np.append(pivots, ranges(firsts[begins], sizes))
-    buckets = np.append(np.repeat(buckets, n_pivots), np.repeat(buckets, sizes))
-    votes = np.repeat([1, 0], [len(pivots), sizes.sum()])
-    found = [buckets, line_ids[members], votes, np.ones(len(members), bool)]
-    yield from _summed(pa.table(found, MATCHES))
-
-
-def _summed(matches: pa.Table) -> list[pa.RecordBatch]:
-    groups = matches.group_by(["bucket", "line_id", "crowded"], use_threads=False)
+        window = np.repeat(np.arange(part.start, part.stop), sizes[part])
+        posting = ranges(firsts[part], sizes[part])
+        found = values[posting]
+        fits = (found >= lowest[window]) & (found <= highest[window])
+        yield window[fits], posting[fits]
+
+
+def _are_crowded(windows: np.ndarray, values: np.ndarray, max_partners: int) -> np.ndarray:
+    """Whether more than ``max_partners`` postings fit each window, or far more must be tried."""
+    sizes, trials = windows[1], (2 * max_partners, 32 * max_partners)
+    crowded = sizes > trials[-1]
+    for n_tried in trials:
+        doubtful = np.flatnonzero(~crowded & (sizes > max_partners))
+        heads = windows[:, doubtful]
+        heads[1] = np.minimum(heads[1], n_tried)
+        for window, _ in _fitting(heads, values):
+            crowded[doubtful[np.flatnonzero(np.bincount(window) > max_partners)]] = True
+    return crowded
+
+
+def _matches(shard: pa.Table, limit: EditLimit, max_partners: int) -> Iterator[pa.RecordBatch]:
+    """What the pivots of a shard meet, as ``MATCHES``.
+
+    A pair has the pivot's line as its ``bucket``. A crowd stands for a segment and a band of
+    lengths, and lists the lines that posted it, with ``votes`` where it is their pivot. Its
+    ``bucket`` is negative: -1 less the first of the latter lines.
+    """
+    size = _segment_size(limit)
+    packed, line_ids = _with_neighbours(shard, size)
+    keys, turns = packed >> KEY_SHIFT, packed >> ID_BITS & N_TURNS
+    before, after = keys & (2**SIDE_BITS - 1), packed >> AFTER_SHIFT & (2**SIDE_BITS - 1)
+    around = CLASS_STARTS[before] + CLASS_STARTS[after]
+
+    pivots = np.flatnonzero(turns)
+    longest = CLASS_ENDS[before[pivots]] + size + CLASS_ENDS[after[pivots]]
+    n_pivots, turn = limit.of_each(longest) + _n_untouched(longest, limit), turns[pivots]
+    left = _reach(before[pivots], (turn * n_pivots - 1) // N_TURNS, size)
+    right = _reach(after[pivots], (N_TURNS + 1 - turn) * n_pivots // N_TURNS - 1, size)
+    segments = keys[pivots] - before[pivots]
+    firsts = np.searchsorted(keys, segments + left[0])
+    stops = np.searchsorted(keys, segments + left[1], "right")
+    windows = np.stack([firsts, stops - firsts, *right])
+    crowded = _are_crowded(windows, after, max_partners)
+
+    windows[1, crowded] = 0
+    own, votes = line_ids[pivots], VOTES_NEEDED // _n_untouched(around[pivots] + size, limit)
+    for pivot, other in _fitting(windows, after):
+        differs = own[pivot] != line_ids[other]
+        yield from _summed(own[pivot[differs]], line_ids[other[differs]], votes[pivot[differs]])
+
+    bands = segments + _class_of(around[pivots]) // CLASSES_PER_CROWD
+    order = np.flatnonzero(crowded)[np.argsort(bands[crowded])]
+    _, begins, counts = np.unique(bands[order], return_index=True, return_counts=True)
+    lowest, highest = (CLASS_STARTS[a] + CLASS_STARTS[b] for a, b in zip(left, right, strict=True))
+    homes, firsts, lowest = (np.minimum.reduceat(x[order], begins) for x in (own, firsts, lowest))
+    stops, highest = (np.maximum.reduceat(x[order], begins) for x in (stops, highest))
+    yield from _summed(-1 - np.repeat(homes, counts), own[order], np.ones_like(order))
+    for crowd, other in _fitting(np.stack([firsts, stops - firsts, lowest, highest]), around):
+        yield from _summed(-1 - homes[crowd], line_ids[other], np.zeros_like(other))
+
+
+def _summed(*columns: np.ndarray) -> list[pa.RecordBatch]:
+    groups = pa.table(list(columns), MATCHES).group_by(["bucket", "line_id"], use_threads=False)
     sums = groups.aggregate([("votes", "sum")]).rename_columns({"votes_sum": "votes"})
     return sums.select(MATCHES).to_batches()
