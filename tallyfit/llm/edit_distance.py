@@ -1,14 +1,19 @@
 """Deciding whether two strings are within a few edits of each other."""
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyfit.llm.arrays import offsets_of
+from tallyfit.llm.arrays import offsets_of, ranges, slices_of_size
 
 ANCHOR_LENGTH = 10
+DIAGONALS_AT_ONCE, POINTS_AT_ONCE, MAX_STRIDE = 2**16, 2**20, 512
+
+# So few pairs are aligned faster one by one, and so long a run of strings is sieved faster alone.
+FEW_PAIRS, LONG_RUN = 4, 512
 
 
 @dataclass(frozen=True)
@@ -103,6 +108,75 @@ def _without_common_ends(a: str, b: str) -> tuple[str, str]:
     return a[head : len(a) - tail], b[head : len(b) - tail]
 
 
+class Aligner:
+    """Decides :func:`within_edits` for many pairs of some strings at once.
+
+    Edit by edit, it follows how far each diagonal of the band has come (Ukkonen, 1985). That takes
+    a step per edit instead of one per character, and all pairs take it together.
+    """
+
+    def __init__(self, strings: Sequence[str]):
+        self._strings = strings
+        self._points, offsets = code_points([*strings, " " * MAX_STRIDE])
+        self._strides = sliding_window_view(self._points, MAX_STRIDE)
+        self._starts, self.lengths = offsets[:-2], np.diff(offsets[:-1])
+
+    def within(self, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether the strings numbered ``a`` are within their ``limits`` of those in ``b``."""
+        close = np.zeros(len(a), bool)
+        possible = np.flatnonzero(np.abs(self.lengths[a] - self.lengths[b]) <= limits)
+        possible = possible[np.argsort(limits[possible])]
+        for part in slices_of_size(2 * limits[possible] + 1, DIAGONALS_AT_ONCE):
+            some = possible[part]
+            close[some] = self._align(a[some], b[some], limits[some])
+        return close
+
+    def _align(self, a: np.ndarray, b: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        close, pairs = np.zeros(len(a), bool), np.arange(len(a))
+        last = self.lengths[b] - self.lengths[a]
+        # A row per diagonal from the ``lowest`` on: how much of ``a`` is aligned there.
+        reached, lowest, n_edits = np.zeros((1, len(a)), np.int64), 0, 0
+        while len(pairs) > FEW_PAIRS:
+            if n_edits:
+                padded = np.full((len(reached) + 4, len(pairs)), -1)
+                padded[2:-2] = reached
+                reached = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
+                # Diagonals too far from the last one for the remaining edits are given up.
+                low = max(lowest - 1, (last - limits).min() + n_edits)
+                high = (last + limits).max() - n_edits
+                reached, lowest = reached[low - lowest + 1 : high - lowest + 2], low
+            diagonals = np.arange(lowest, lowest + len(reached))[:, None]
+            reached = self._slid(a, b, diagonals, reached)
+            arrived = ((diagonals == last) & (reached == self.lengths[a])).any(axis=0)
+            close[pairs[arrived]] = True
+            going = np.flatnonzero(~arrived & (limits > n_edits))
+            pairs, a, b, limits, last = (each[going] for each in (pairs, a, b, limits, last))
+            reached, n_edits = reached.take(going, axis=1), n_edits + 1
+        for pair, one, other, limit in zip(pairs, a, b, limits.tolist(), strict=True):
+            close[pair] = within_edits(self._strings[one], self._strings[other], limit)
+        return close
+
+    def _slid(
+        self, a: np.ndarray, b: np.ndarray, diagonals: np.ndarray, reached: np.ndarray
+    ) -> np.ndarray:
+        """How far each diagonal gets without a further edit, before either string ends."""
+        ends = np.minimum(self.lengths[a], self.lengths[b] - diagonals)
+        left = (reached + self._starts[a]).ravel()
+        right = (reached + diagonals + self._starts[b]).ravel()
+        room, gained = (ends - reached).ravel(), np.zeros(reached.size, np.int64)
+        agree = self._points.take(left, mode="clip") == self._points.take(right, mode="clip")
+        going, stride = np.flatnonzero(agree & (room > 0)), 1
+        while len(going):
+            stride = max(8, min(8 * stride, MAX_STRIDE, POINTS_AT_ONCE // len(going)))
+            strides, done = self._strides[:, :stride], gained[going]
+            differs = strides[left[going] + done] != strides[right[going] + done]
+            differs[:, -1] = True
+            n_equal = differs.argmax(axis=1)
+            gained[going] = done = done + n_equal
+            going = going[(n_equal == stride - 1) & (done < room[going])]
+        return np.minimum(reached + gained.reshape(reached.shape), ends)
+
+
 def _pair_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     before = np.roll(points, 1)
     before[starts] = 0
@@ -128,14 +202,19 @@ class ParityFilter:
         """The strings before ``index`` that may be within ``limit`` edits of it."""
         return self.may_be_close(slice(index), index, limit).nonzero()[0].tolist()
 
-    def may_be_close(self, others: slice, index: int, limit: int) -> np.ndarray:
-        """Whether each of the ``others`` may be within ``limit`` edits of string ``index``."""
+    def may_be_close(
+        self, others: slice | np.ndarray, index: int | np.ndarray, limit: int | np.ndarray
+    ) -> np.ndarray:
+        """Whether each of the ``others`` may be within ``limit`` edits of its string ``index``."""
         close = np.bitwise_count(self._pairs[others] ^ self._pairs[index]) <= 4 * limit
         return close & (np.bitwise_count(self._singles[others] ^ self._singles[index]) <= 2 * limit)
 
 
 class CountFilter:
-    """A :class:`ParityFilter` followed by the full counts, which still tell at large limits."""
+    """A :class:`ParityFilter` followed by the full counts, which still tell at large limits.
+
+    Counts wrap around in a byte, which can only make their differences smaller.
+    """
 
     def __init__(self, strings: Sequence[str]):
         points, offsets = code_points(strings)
@@ -144,22 +223,35 @@ class CountFilter:
         self._pairs = self._counts(_pair_hashes(points, offsets[:-1]) >> 25, 128)
 
     def _counts(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
-        counts = np.zeros(len(self._lengths) * n_classes, np.int32)
+        counts = np.zeros(len(self._lengths) * n_classes, np.int8)
         rows = np.repeat(np.arange(0, len(counts), n_classes), self._lengths)
-        np.add.at(counts, rows + classes, np.int32(1))
+        np.add.at(counts, rows + classes, np.int8(1))
         return counts.reshape(-1, n_classes)
 
-    def earlier_candidates(self, index: int, limit: int) -> Iterator[int]:
-        """The strings before ``index`` that may be close, in growing runs, the likeliest first."""
-        start = 0
-        while start < index:
-            run = slice(start, min(index, 8 * start + 64))
-            close = self._parities.may_be_close(run, index, limit)
-            close &= np.abs(self._lengths[run] - self._lengths[index]) <= limit
-            found = start + close.nonzero()[0]
-            if len(found):
-                apart = np.abs(self._singles[found] - self._singles[index]).sum(axis=1)
-                found = found[apart <= 2 * limit]
-                apart = np.abs(self._pairs[found] - self._pairs[index]).sum(axis=1)
-                yield from found[apart.argsort()[: np.count_nonzero(apart <= 4 * limit)]].tolist()
-            start = run.stop
+    def earlier_candidates(self, index: int, limit: int) -> list[int]:
+        """The strings before ``index`` that may be close, the likeliest first."""
+        return self.candidates(*np.array([[index], [0], [index], [limit]]))[1].tolist()
+
+    def candidates(
+        self, askers: np.ndarray, starts: np.ndarray, sizes: np.ndarray, limits: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each asker with those of its run of strings that may be close, the likeliest first."""
+        may_be_close, offsets = self._parities.may_be_close, offsets_of(sizes)
+        if offsets[-1] > LONG_RUN * len(sizes):
+            runs = map(slice, starts.tolist(), (starts + sizes).tolist())
+            close = np.concatenate(list(map(may_be_close, runs, askers.tolist(), limits.tolist())))
+        else:
+            close = may_be_close(ranges(starts, sizes), askers.repeat(sizes), limits.repeat(sizes))
+        found = np.flatnonzero(close)
+        n_found = np.diff(np.searchsorted(found, offsets))
+        a, b = askers.repeat(n_found), found + (starts - offsets[:-1]).repeat(n_found)
+        limits = limits.repeat(n_found)
+
+        kept = np.flatnonzero(np.abs(self._lengths[a] - self._lengths[b]) <= limits)
+        for counts, per_edit in ((self._singles, 2), (self._pairs, 4)):
+            a, b, limits = a[kept], b[kept], limits[kept]
+            apart = np.abs(counts.take(a, axis=0) - counts.take(b, axis=0))
+            apart = apart.view(np.uint8).sum(axis=1, dtype=np.uint16)
+            kept = np.flatnonzero(apart <= per_edit * limits)
+        kept = kept[np.argsort(a[kept] << 16 | apart[kept])]
+        return a[kept], b[kept]

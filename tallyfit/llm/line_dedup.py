@@ -16,24 +16,18 @@ bands of line lengths, each of which frees its scratch space before the next beg
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.llm.arrays import Batches, by_size, rows_of
 from tallyfit.llm.documents import doc_key, keyed, whole_text
-from tallyfit.llm.edit_distance import CountFilter, EditLimit, ParityFilter
+from tallyfit.llm.edit_distance import EditLimit
+from tallyfit.llm.line_tiles import verify_tiles
 from tallyfit.llm.pivots import candidate_buckets
 from tallyfit.operators.joins import join_back, sieved
 from tallyfit.session import default_settings
 from tallyfit.sources.scratch import materialize, materialize_only
 
-BATCH_BYTES = 4 * 2**20
-FEW_LINES = 4
-
 # Neighbouring bands overlap by the limit, so they are few, and begin at powers of this step only.
 MAX_BANDS, BAND_STEP = 4, 1.25
 
@@ -98,7 +92,7 @@ def drop_repeated_lines(
 
 
 def _is_blank(text: Column) -> Column:
-    return F.btrim(text, F.lit(" \t\r\n")) == ""
+    return F.ltrim(text, F.lit(" \t\r\n")) == ""
 
 
 def _cleaned(docs: DataFrame, limit: EditLimit, min_length: int, tiling: Tiling) -> DataFrame:
@@ -162,14 +156,18 @@ def _bands(lines: DataFrame, limit: EditLimit, tiling: Tiling) -> Iterator[DataF
     steps = sorted(steps.agg(F.min(length), F.sum(length)).collect())
     total = sum(size for _, _, size in steps)
     n_bands = min(MAX_BANDS, -(-total // tiling.band_size))
+    # A band reads only its share of each file, so a task takes several.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, lines.rdd.getNumPartitions() // max(n_bands, 1))
     current = start = passed = 0
     for _, shortest, size in steps:
         band = (passed + size // 2) * n_bands // total
         if passed and band > current:
-            yield lines.where(length.between(start, shortest - 1 + limit.of(shortest - 1)))
+            longest = shortest - 1 + limit.of(shortest - 1)
+            yield lines.where(length.between(start, longest)).coalesce(n_tasks)
             start = shortest
         current, passed = band, passed + size
-    yield lines.where(length >= start)
+    yield lines.where(length >= start).coalesce(n_tasks)
 
 
 def probe_plan(max_edits: int) -> list[tuple[int, int, int]]:
@@ -300,16 +298,6 @@ def _near_repeats(
     lines: DataFrame, limit: EditLimit, tiling: Tiling, has_short_lines: bool
 ) -> DataFrame:
     """The ``line_id`` of every distinct line that is close to an earlier one, at least once."""
-
-    def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
-        repeats: set[int] = set()
-        for _, tile in groupby(rows_of(by_size(batches, "line", BATCH_BYTES)), itemgetter(0, 1)):
-            rows = list(tile)
-            distinct = {line_id: line for _, _, line_id, _, line in rows}
-            indexed = {line_id for _, _, line_id, is_indexed, _ in rows if is_indexed}
-            _mark_repeats(distinct, indexed, limit, repeats)
-        yield pa.record_batch({"line_id": pa.array(repeats, pa.int64())})
-
     tiles = _pivot_tiles(lines.where(F.col("length") >= limit.grows_at), limit, tiling)
     if has_short_lines:
         short = lines.where(F.col("length") < limit.grows_at + limit.max_edits)
@@ -320,26 +308,5 @@ def _near_repeats(
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "doc_id", "doc_key", "number")
         .select("bucket", "tile", "line_id", "indexed", "line")
-        .mapInArrow(verify, "line_id bigint")
+        .mapInArrow(lambda batches: verify_tiles(batches, limit), "line_id bigint")
     )
-
-
-def _mark_repeats(
-    lines: dict[int, str], indexed: set[int], limit: EditLimit, repeats: set[int]
-) -> None:
-    """Add the lines that are close to an earlier one, where either of the two is ``indexed``.
-
-    The first match settles a line.
-    """
-    line_ids, texts = list(lines), list(lines.values())
-    first = next((n for n, line_id in enumerate(line_ids) if line_id in indexed), len(lines))
-    unsettled = [n for n in range(max(first, 1), len(lines)) if line_ids[n] not in repeats]
-    kind = CountFilter if len(texts[0]) >= limit.grows_at else ParityFilter
-    sieve = kind(texts) if unsettled and len(texts) > FEW_LINES else None
-    for later in unsettled:
-        n_edits = limit.of(len(texts[later]))
-        earlier = sieve.earlier_candidates(later, n_edits) if sieve else range(later)
-        if line_ids[later] not in indexed:
-            earlier = (n for n in earlier if line_ids[n] in indexed)
-        if any(limit.allows(texts[n], texts[later]) for n in earlier):
-            repeats.add(line_ids[later])

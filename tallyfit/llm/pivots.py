@@ -35,7 +35,7 @@ from tallyfit.operators.joins import join_back
 from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize
 
-BATCH_BYTES, HASHED_BYTES = 2**22, 2**18
+BATCH_BYTES, HASHED_BYTES = 2**22, 2**19
 SHARD_CHARACTERS = 2**22
 PAIRS_AT_ONCE = 2**20
 
@@ -139,17 +139,20 @@ def _reach(side: np.ndarray, n_pivots: np.ndarray, size: int) -> tuple[np.ndarra
     )
 
 
-def _segment_hashes(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash of the segment at each character, the lines' offsets, and where no segment fits."""
-    points, offsets = code_points(lines.to_pylist())
-    hashes, covered = points.astype(np.uint64), 1
-    factors = mix(np.arange(size, dtype=np.uint64)) | 1
+def _segment_hashes(lines: pa.Array, size: int) -> tuple[np.ndarray, ...]:
+    """Two hashes of the segment at each character, the lines' offsets, and where no segment fits.
+
+    The second hash covers only the segment's head, and tells apart segments that share the first.
+    """
+    hashes, offsets = code_points(lines.to_pylist())
+    heads, covered = hashes, 1
+    factors = mix(np.arange(size, dtype=np.uint64)).astype(np.uint32) | 1
     while covered < size:
         step = min(covered, size - covered)
-        hashes[:-step] += hashes[step:] * factors[covered]
+        heads, hashes = hashes, hashes * factors[covered]
+        hashes[:-step] += heads[step:]
         covered += step
-    hashes *= factors[0]
-    return hashes, offsets, (offsets[1:, None] - np.arange(1, size)).ravel()
+    return hashes * factors[0], heads, offsets, (offsets[1:, None] - np.arange(1, size)).ravel()
 
 
 def _common_segments(lines: DataFrame, size: int) -> np.ndarray:
@@ -158,8 +161,8 @@ def _common_segments(lines: DataFrame, size: int) -> np.ndarray:
     def mark(batches: Batches) -> Iterator[pa.RecordBatch]:
         found = [np.empty(0, np.uint32)]
         for batch in by_size(batches, "line", HASHED_BYTES):
-            hashes, _, overhanging = _segment_hashes(batch["line"], size)
-            found.append(np.delete((hashes >> 32).astype(np.uint32), overhanging))
+            hashes, _, _, overhanging = _segment_hashes(batch["line"], size)
+            found.append(np.delete(hashes, overhanging))
         seen, common = np.sort(np.concatenate(found)), np.zeros(2**COMMON_BITS, bool)
         common[seen[1:][seen[1:] == seen[:-1]] >> (32 - COMMON_BITS)] = True
         yield pa.record_batch({"bitmap": [np.packbits(common, bitorder="little").tobytes()]})
@@ -177,23 +180,24 @@ def _choose(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where the posted segments start, and which of them are pivots."""
     lengths, is_pivot = np.diff(offsets), np.zeros(len(ranks), bool)
-    cutoffs = np.zeros(len(lengths), np.uint8)
+    # Each line skips the cutoffs that would leave it too few segments even if none were common.
+    cutoffs, line = np.array(RANK_CUTOFFS, np.uint8), np.arange(len(lengths))
+    steps = np.searchsorted(cutoffs, 2**RANK_BITS / (lengths / n_pivots - size + 1))
     # Blanking the rest of each allowed segment, from the left, leaves the most disjoint ones.
-    segment, start_only = re.compile(b"\1.{%d}" % (size - 1), re.DOTALL), b"\1" + bytes(size - 1)
-    for cutoff in RANK_CUTOFFS:
-        line = np.flatnonzero(cutoffs == 0)
-        bounds = zip(offsets[line].tolist(), offsets[line + 1].tolist(), strict=True)
-        allowed = np.concatenate([ranks[start:stop] for start, stop in bounds]) < cutoff
+    segment, start_only = re.compile(b"\1" + b"." * (size - 1), re.DOTALL), b"\1" + bytes(size - 1)
+    remaining = ranks
+    while len(line):
+        allowed = remaining < np.repeat(cutoffs[steps[line]], lengths[line])
         picks = np.frombuffer(segment.sub(start_only, allowed.tobytes()), bool).nonzero()[0]
         starts = offsets_of(lengths[line])
         firsts = np.searchsorted(picks, starts)
-        done = np.flatnonzero(np.diff(firsts) >= n_pivots[line])
+        lacking = np.diff(firsts) < n_pivots[line]
+        done = np.flatnonzero(~lacking)
         wanted, moved = n_pivots[line[done]], offsets[line[done]] - starts[done]
         is_pivot[picks[ranges(firsts[done], wanted)] + np.repeat(moved, wanted)] = True
-        cutoffs[line[done]] = cutoff
-        if len(done) == len(line):
-            break
-    posted = np.flatnonzero(ranks < np.repeat(cutoffs, lengths))
+        remaining, line = remaining[np.repeat(lacking, lengths[line])], line[lacking]
+        steps[line] += 1
+    posted = np.flatnonzero(ranks < np.repeat(cutoffs[steps], lengths))
     return posted, is_pivot[posted]
 
 
@@ -202,8 +206,8 @@ def _packed(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The postings of some lines, and the shard of each."""
     size = _segment_size(limit)
-    hashes, offsets, overhanging = _segment_hashes(batch["line"], size)
-    slots = (hashes >> (64 - COMMON_BITS)).view(np.int64)
+    hashes, heads, offsets, overhanging = _segment_hashes(batch["line"], size)
+    slots = hashes >> (32 - COMMON_BITS)
     low = slots.astype(np.uint8)
     slots >>= 3
     ranks = (low & (2**RANK_BITS - 1)) | (common.take(slots) >> (low & 7) & 1) << RANK_BITS
@@ -213,7 +217,7 @@ def _packed(
     n_pivots = limit.of_each(lengths) + _n_untouched(lengths, limit)
     posted, is_pivot = _choose(ranks, offsets, n_pivots, size)
     counts = np.diff(np.searchsorted(posted, offsets))
-    keys = (mix(hashes[posted]) >> 8).view(np.int64)
+    keys = (mix(hashes[posted].astype(np.uint64) << 32 | heads[posted]) >> 8).view(np.int64)
     packed = np.repeat(batch["line_id"].to_numpy() % 2**ID_BITS, counts)
     packed |= (keys & (2**24 - 1)) << (KEY_SHIFT + SIDE_BITS)
     packed |= _class_of(posted - np.repeat(offsets[:-1], counts)) << KEY_SHIFT

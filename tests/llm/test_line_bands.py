@@ -3,8 +3,7 @@ import random
 from tallyfit.llm import line_dedup
 from tallyfit.llm.edit_distance import EditLimit
 from tallyfit.llm.line_dedup import Tiling, drop_repeated_lines
-from tallyfit.sources.files import Location
-from tallyfit.sources.scratch import shared_folder
+from tallyfit.sources import scratch
 from tests.llm.corpus import documents, prose
 
 LIMIT = EditLimit(2, 40)
@@ -18,13 +17,16 @@ def test_close_lengths_share_a_band_and_no_band_is_large(spark):
     assert max(map(sum, bands)) < sum(range(20, 1000)) / 2
 
 
-def test_each_band_frees_its_tables_and_no_repeat_is_lost_between_bands(spark, monkeypatch):
-    near_repeats, folder, held = line_dedup._near_repeats, Location(spark, shared_folder(spark)), []
+def test_each_band_frees_its_tables_and_no_repeat_is_lost_between_bands(
+    spark, monkeypatch, tmp_path
+):
+    near_repeats, held = line_dedup._near_repeats, []
 
     def watched(*arguments, **named):
-        held.append({name for name in folder.names() if "repeats" not in name})
+        held.append({table.name for table in tmp_path.iterdir() if "repeats" not in table.name})
         return near_repeats(*arguments, **named)
 
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     monkeypatch.setattr(line_dedup, "_near_repeats", watched)
     # Made-up lines of every length, then each lengthened by its limit, and by one more in front.
     lines = [prose(random.Random(n), n)[:n] for n in range(30, 300)]
