@@ -25,7 +25,7 @@ from tallyfit.llm.documents import doc_key, keyed, once_per_key, whole_text
 from tallyfit.llm.lsh_forest import LABEL, Forest, SortedTries, node_id
 from tallyfit.llm.overlaps import first_connected, overlap_counts
 from tallyfit.llm.words import Words
-from tallyfit.operators.joins import join_back
+from tallyfit.operators.joins import join_back, sieved
 from tallyfit.operators.running import with_running_total
 from tallyfit.session import shuffle_partitions
 from tallyfit.sources.scratch import materialize, materialize_only
@@ -121,6 +121,8 @@ def _links(
     if not beyond.isEmpty():
         visits = visits.unionByName(_shallow_visits(texts, beyond, forest))
         plans = _plans(texts, visits, forest)
+    # Most texts have no neighbour, and are left out before their words or signatures are shuffled.
+    texts, rows = sieved(texts, plans, "text_id"), sieved(rows, plans, "doc_key")
     cliques = _cliques(plans, rows, ngram, forest, block_room)
     routed = texts.join(_routes(visits, plans, cliques, block_room), "text_id")
     return _verified(routed, rows, ngram, forest).unionByName(links_within(cliques))
@@ -136,8 +138,8 @@ def _visits(texts: DataFrame, forest: Forest) -> DataFrame:
     """Each ``node`` that a text shares, with its ``level`` and its first text as ``home``."""
     tree, path = F.col("tree"), F.col("path")
     leaves = _leaves(texts, forest).withColumn("top", node_id(tree, path, F.lit(forest.min_depth)))
-    forks = leaves.groupBy("top").count().where("count > 1").select("top")
-    leaves = materialize(join_back(leaves, forks, "top", how="left_semi").drop("top"), "leaves")
+    forks = materialize(leaves.groupBy("top").count().where("count > 1").select("top"), "forks")
+    leaves = materialize(sieved(leaves, forks, "top").join(forks, "top").drop("top"), "leaves")
     visits = leaves.withColumn("level", F.explode(F.lit(forest.depths))).select(
         "text_id", "level", node_id(tree, path, F.col("level")).alias("node")
     )
@@ -149,11 +151,11 @@ def _shallow_visits(texts: DataFrame, askers: DataFrame, forest: Forest) -> Data
     """All visits to the nodes above ``min_depth`` that ``askers`` go to. They change no crowd."""
     levels = [row.depth for row in askers.select("depth").distinct().collect()]
     node = node_id(F.col("tree"), F.col("path"), F.col("level")).alias("node")
-    asking = _leaves(texts.join(askers, "text_id", "left_semi"), forest)
+    asking = _leaves(sieved(texts, askers, "text_id"), forest)
     asked = asking.join(askers.select("text_id", F.col("depth").alias("level")), "text_id")
+    asked = materialize(asked.select(node).distinct(), "asked")
     visits = _leaves(texts, forest).withColumn("level", F.explode(F.lit(levels)))
-    visits = visits.select("text_id", "level", node)
-    visits = join_back(visits, asked.select(node).distinct(), "node", how="left_semi")
+    visits = sieved(visits.select("text_id", "level", node), asked, "node").join(asked, "node")
     uncounted = {"n": F.lit(None).cast("bigint"), "home": F.col("text_id")}
     return materialize(visits.withColumns(uncounted), "visits")
 

@@ -96,6 +96,20 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, m
     assert n_tiled == [0]
 
 
+def test_texts_without_neighbours_are_not_shuffled_for_verification(spark, monkeypatch):
+    verified, offered = join_module._verified, []
+
+    def watched(routed, rows, *others):
+        offered.extend(row.doc_id for row in rows.collect())
+        return verified(routed, rows, *others)
+
+    monkeypatch.setattr(join_module, "_verified", watched)
+    texts = [prose(random.Random(n), 100) for n in range(300)]
+    found = jaccard_join(documents(spark, list(enumerate([*texts, f"{texts[7]} again"])))).collect()
+    assert {row.doc_id: row.class_id for row in found if row.n_links} == {7: 7, 300: 7}
+    assert sorted(offered) == [7, 300]
+
+
 def test_all_texts_of_a_clique_are_linked_even_across_crowds(spark):
     words = [f"n{n}" for n in range(104)]
     texts = [words] * 60 + [words[n:] for n in range(1, 16)] + [words[:-n] for n in range(1, 16)]
